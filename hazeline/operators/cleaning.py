@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import DECIMALS, lookup
 from hazeline.operators.quantiles import exact_quantiles
-from hazeline.sources.scratch import materialize
+from hazeline.sources.scratch import cached, materialize
 from hazeline.sources.small import small_table
 from hazeline.standards import HOUR_KEY, POLLUTANTS
 
@@ -71,21 +71,47 @@ def remove_outliers(readings: DataFrame, fences: Mapping[str, Fence] | None = No
     return readings.where(is_valid() & is_within(fit_fences(readings) if fences is None else fences))
 
 
+class Screening(NamedTuple):
+    """Fences fitted to some readings, with each pollutant's number of valid readings (below, above) them."""
+
+    fences: dict[str, Fence]
+    outliers: dict[str, tuple[int, int]]
+    before_cleaning: int
+    after_cleaning: int
+
+
+def _value_counts(readings: DataFrame) -> DataFrame:
+    """How often each value of each pollutant occurs. Sensors have few digits, so this is small."""
+    return readings.where(is_pollutant()).groupBy("pollutant", "value").count()
+
+
+def screen(readings: DataFrame) -> Screening:
+    """Fit the fences and count what they remove, in a single scan of the readings."""
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    with cached(_value_counts(readings)) as counts:
+        fences = fit_fences(counts, weight="count")
+        outside = is_valid() & ~is_within(fences)
+        low = F.col("value") < lookup(F.col("pollutant"), {pollutant: fence.lo for pollutant, fence in fences.items()})
+        totals = counts.groupBy("pollutant").agg(F.sum("count"), total(outside & low), total(outside & ~low)).collect()
+    outliers = {pollutant: (below, above) for pollutant, _, below, above in totals}
+    kept = sum(fence.n - sum(outliers[pollutant]) for pollutant, fence in fences.items())
+    return Screening(fences, outliers, sum(n for _, n, *_ in totals), kept)
+
+
 def count_outliers(readings: DataFrame) -> DataFrame:
     """Each pollutant's quartiles and fences, with the number of valid readings beyond either."""
-    fences = small_table(
+    screening = screen(readings)
+    return small_table(
         readings.sparkSession,
-        [(pollutant, *fence) for pollutant, fence in fit_fences(readings).items()],
-        "pollutant string, n bigint, q1 double, q3 double, lo double, hi double",
-    )
-    return (
-        readings.where(is_valid())
-        .join(F.broadcast(fences), "pollutant")
-        .groupBy("pollutant", "n", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"), "lo", "hi")
-        .agg(
-            F.count_if(F.col("value") < F.col("lo")).alias("n_below"),
-            F.count_if(F.col("value") > F.col("hi")).alias("n_above"),
-        )
+        [
+            (pollutant, n, q1, q3, q3 - q1, lo, hi, *screening.outliers[pollutant])
+            for pollutant, (n, q1, q3, lo, hi) in screening.fences.items()
+        ],
+        "pollutant string, n bigint, q1 double, q3 double, iqr double, lo double, hi double, "
+        "n_below bigint, n_above bigint",
     )
 
 
@@ -107,7 +133,7 @@ def trim_until_stable(readings: DataFrame) -> DataFrame:
 
     The readings are scanned once. Every pass works on the counts of their distinct values.
     """
-    counts = materialize(readings.where(is_valid()).groupBy("pollutant", "value").count())
+    counts = materialize(_value_counts(readings))
     history = {pollutant: [fence] for pollutant, fence in fit_fences(counts, weight="count").items()}
 
     def kept_by_all(passes: list[Fence]) -> Fence:

@@ -9,7 +9,7 @@ from hazeline.functions.numbers import lookup, zero_if_negligible
 from hazeline.functions.text import spaced
 from hazeline.functions.times import minute_text, month_of
 from hazeline.operators import sampling
-from hazeline.operators.cleaning import fit_fences, is_pollutant, remove_outliers
+from hazeline.operators.cleaning import remove_outliers, screen
 from hazeline.operators.features import (
     clean_station_hours,
     collect_scaler,
@@ -22,7 +22,7 @@ from hazeline.operators.ordering import number_rows, rank_few
 from hazeline.operators.pivot import pivot_station_hours
 from hazeline.schemas import TABLES
 from hazeline.sources.scratch import new_folder
-from hazeline.sources.tables import RowCounter, read_csv, read_table, report, write_csv, write_table
+from hazeline.sources.tables import read_csv, read_table, report, write_csv, write_table
 from hazeline.standards import FEATURES, HOUR_KEY, SEED
 
 __all__ = [
@@ -43,12 +43,11 @@ SAMPLE_SIZE = 2000
 def build_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the readings, pivot them to station-hours, standardize them and write ``features.csv``."""
     output = output or new_folder(spark, "build_features")
-    readings = read_table(spark, source, "readings").where(is_pollutant())
-    before, after = RowCounter(), RowCounter()
-    cleaned = after.watch(remove_outliers(before.watch(readings.drop("received_at")), fit_fences(readings)))
-    features, _ = standardize(pivot_station_hours(cleaned))
+    readings = read_table(spark, source, "readings")
+    fences, _, before, after = screen(readings)
+    features, _ = standardize(pivot_station_hours(remove_outliers(readings, fences)))
     n_rows = write_csv(features, output, "features")
-    report(spark, output, "build_features", before_cleaning=before.count, after_cleaning=after.count, station_hours=n_rows)
+    report(spark, output, "build_features", before_cleaning=before, after_cleaning=after, station_hours=n_rows)
     return read_csv(spark, output, "features", TABLES["features"])
 
 

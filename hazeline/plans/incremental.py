@@ -46,8 +46,9 @@ def resume_report_backfill(
     """
     output = output or new_folder(spark, "resume_report_backfill")
     pages = read_table(spark, source, "report_pages")
-    for cut in sorted(cuts):
-        Store(spark, output).apply(reports.load_unfinished_pages, pages.where(F.col("fetched_at") < wall_clock(cut)))
+    for run, cut in enumerate(sorted(cuts)):
+        offered = pages.where(F.col("fetched_at") < wall_clock(cut))
+        Store(spark, output).apply(reports.load_unfinished_pages, offered, batch=run)
     while Store(spark, output).apply(reports.load_unfinished_pages, read_table(spark, source, "report_pages")):
         pass
     return reports.backfill_progress(Store(spark, output))

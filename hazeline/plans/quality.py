@@ -8,7 +8,7 @@ from hazeline.operators import cleaning, quality
 from hazeline.operators.pivot import pivot_station_hours
 from hazeline.operators.spatial import NEIGHBOURHOOD_KM, estimate_from_neighbours
 from hazeline.sources.scratch import new_folder
-from hazeline.sources.tables import RowCounter, read_table, report, write_table
+from hazeline.sources.tables import read_table, report, write_table
 
 __all__ = [
     "outlier_fences",
@@ -42,12 +42,11 @@ def repeated_outlier_trim(spark: SparkSession, source: str) -> DataFrame:
 def clean_readings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the readings of the seven pollutants without missing, negative or outlying values."""
     output = output or new_folder(spark, "clean_readings")
-    readings = read_table(spark, source, "readings").drop("received_at").where(cleaning.is_pollutant())
-    before, after = RowCounter(), RowCounter()
-    cleaned = cleaning.remove_outliers(before.watch(readings), cleaning.fit_fences(readings))
-    stored = write_table(after.watch(cleaned), output, "clean_readings")
-    report(spark, output, "clean_readings", before_cleaning=before.count, after_cleaning=after.count)
-    return stored
+    readings = read_table(spark, source, "readings").drop("received_at")
+    fences, _, before, after = cleaning.screen(readings)
+    cleaned = write_table(cleaning.remove_outliers(readings, fences), output, "clean_readings")
+    report(spark, output, "clean_readings", before_cleaning=before, after_cleaning=after)
+    return cleaned
 
 
 def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The jobs run in any session."""
+"""A Spark session for the command line and for tests. The jobs run in any session and change no setting."""
 
 from __future__ import annotations
 
@@ -6,10 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A reading takes about four bytes of Parquet, so the usual least split of 4 MB is a million rows.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Streams and iterations run the same few dozen plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of each column operation takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("hazeline").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("hazeline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -27,6 +27,7 @@ TIME_KEY = "DATE_TIME"
 STATUS_PREFIX = "STATUS"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENTRY = "map<string,string>"
 _SCANNED = "n_tables bigint, inputs array<struct<station: string, onclick: string>>"
 _PAGES_PER_BATCH = 256
 
@@ -98,8 +99,16 @@ def _parse_entries(payload: Column) -> Column:
     ``from_json`` ignores text after the first complete value. Inside one more pair of brackets
     such text is either a syntax error or a second element, and both are rejected.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<array<map<string,string>>>", _STRICT_JSON)
-    return F.transform(F.array(wrapped), lambda values: F.when(F.size(values) == 1, values[0]))[0]
+
+    def parse(text: Column, data_type: str) -> Column:
+        return F.from_json(text, data_type, _STRICT_JSON)
+
+    def elements(data_type: str) -> Column:
+        wrapped = parse(F.concat(F.lit("["), payload, F.lit("]")), f"array<array<{data_type}>>")
+        return F.transform(F.array(wrapped), lambda values: F.when(F.size(values) == 1, values[0]))[0]
+
+    # The slower second reading is for arrays with something other than objects; those entries are null.
+    return F.coalesce(elements(_ENTRY), F.transform(elements("string"), lambda text: parse(text, _ENTRY)))
 
 
 def _with_payloads(scanned: DataFrame) -> DataFrame:
@@ -117,6 +126,12 @@ def _measure_key(entry: Column) -> Column:
     return F.get(measures, 0)
 
 
+def _field(entry: Column, key: Column | str) -> Column:
+    """The text under a key. As in most JSON readers, the last of repeated keys counts."""
+    from_end = F.array_position(F.reverse(F.map_keys(entry)), key).cast("int")
+    return F.get(F.map_values(entry), F.size(entry) - from_end)
+
+
 def extract_entries(pages: DataFrame) -> DataFrame:
     """One row per entry that measures something; ``ts`` is null where ``time_text`` is unusable.
 
@@ -132,11 +147,11 @@ def extract_entries(pages: DataFrame) -> DataFrame:
         .where(F.col("pollutant").isNotNull())
         .select(
             *kept,
-            parse_timestamp(entry[TIME_KEY]).alias("ts"),
+            parse_timestamp(_field(entry, TIME_KEY)).alias("ts"),
             "station",
             "pollutant",
-            parse_decimal(entry[F.col("pollutant")]).alias("value"),
-            entry[TIME_KEY].alias("time_text"),
+            parse_decimal(_field(entry, F.col("pollutant"))).alias("value"),
+            _field(entry, TIME_KEY).alias("time_text"),
         )
     )
 
@@ -160,7 +175,7 @@ def audit_extraction(pages: DataFrame) -> DataFrame:
     """Per ``page_id``, how many inputs and entries extraction finds, skips and keeps."""
     measured = F.filter("entries", lambda entry: _measure_key(entry).isNotNull())
     inputs = _with_payloads(scan_pages(pages.select("page_id", "html"))).withColumn(
-        "times", F.transform(measured, lambda entry: parse_timestamp(entry[TIME_KEY]))
+        "times", F.transform(measured, lambda entry: parse_timestamp(_field(entry, TIME_KEY)))
     )
 
     def total_size(array: Column | str) -> Column:

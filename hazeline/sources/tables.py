@@ -22,7 +22,7 @@ log = logging.getLogger("hazeline")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -45,8 +45,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """CSV files with a header, plain or gzipped. Columns match by position; a bad field is null."""
-    dialect = {option: value for option, value in _CSV_DIALECT.items() if option != "lineSep"}
-    reader = spark.read.schema(schema).options(**dialect, multiLine=True, nullValue=_UNUSED_NULL_TEXT)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_TEXT)
     return reader.csv(f"{folder}/{name}.csv")
 
 
@@ -57,40 +56,29 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows with a counter ``n`` that a write fills in passing."""
+    counter = Observation()
+    return rows.observe(counter, F.count("*").alias("n")), counter
+
+
 def write_csv(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> int:
     """Write gzipped CSV with headers in place of an earlier table, and return the row count."""
     times = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-    counter = RowCounter()
-    writer = counter.watch(rows).withColumns(times).write.mode("overwrite").partitionBy(*split_by)
-    writer.options(**_CSV_DIALECT, compression="gzip").csv(f"{folder}/{name}.csv")
-    return counter.count
+    rows, counter = _counted(rows.withColumns(times))
+    writer = rows.write.mode("overwrite").partitionBy(*split_by)
+    writer.options(**_CSV_DIALECT, lineSep="\n", compression="gzip").csv(f"{folder}/{name}.csv")
+    return counter.get["n"]
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> int:
     """Write one UTF-8 JSON record per line in place of an earlier table, and return the row count."""
-    counter = RowCounter()
-    counter.watch(rows).write.mode("overwrite").json(f"{folder}/{name}.json", ignoreNullFields=False)
-    return counter.count
+    rows, counter = _counted(rows)
+    rows.write.mode("overwrite").json(f"{folder}/{name}.json", ignoreNullFields=False)
+    return counter.get["n"]
 
 
 def report(spark: SparkSession, folder: str, job: str, **figures: Any) -> None:
     """Log a job's figures and keep them beside its output, as ``<job>.report.json``."""
     log.info("%s: %s (output in %s)", job, figures, folder)
     write_document(spark, f"{folder}/{job}.report.json", figures)
-
-
-class RowCounter:
-    """Counts the rows that pass one point of a plan during its first run, at no extra scan.
-
-    The count is for reports only: a stage that Spark has to repeat can count its rows again.
-    """
-
-    def __init__(self) -> None:
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._observation, F.count("*").alias("n"))
-
-    @property
-    def count(self) -> int:
-        return self._observation.get.get("n", 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import finite
 from hazeline.operators.cleaning import is_located
 from hazeline.schemas import TABLES
-from hazeline.sources.store import Store, Table, by_month
+from hazeline.sources.store import Store, Table, by_month, totals
 from hazeline.standards import HOUR_KEY
 
 
@@ -24,7 +24,13 @@ def _last_received(readings: DataFrame) -> DataFrame:
 CURRENT_READINGS = Table(
     "current_readings", f"{TABLES['readings']}, first_received_at timestamp_ntz", by_month("ts"), _last_received
 )
-KEYLESS_READINGS = Table("keyless_readings", TABLES["readings"])
+
+# Equal rows of a batch are stored once with their number, so a repeated batch adds nothing here either.
+KEYLESS_READINGS = Table(
+    "keyless_readings",
+    f"{TABLES['readings']}, copies bigint",
+    merge=totals(*HOUR_KEY, "pollutant", "value", "received_at", copies=F.max),
+)
 
 
 def merge_corrections(store: Store, readings: DataFrame) -> None:
@@ -32,4 +38,5 @@ def merge_corrections(store: Store, readings: DataFrame) -> None:
     has_key = is_located() & F.col("pollutant").isNotNull()
     arrivals = {"value": finite(F.col("value")), "first_received_at": F.col("received_at")}
     store.write(CURRENT_READINGS, readings.where(has_key).withColumns(arrivals))
-    store.write(KEYLESS_READINGS, readings.where(~has_key))
+    keyless = readings.where(~has_key).groupBy(*readings.columns).agg(F.count("*").alias("copies"))
+    store.write(KEYLESS_READINGS, keyless, merged=True)

@@ -39,10 +39,12 @@ def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees:
     A fixed fifth of the rows is never trained on. Both models are judged on that fifth of the new
     batch, and the winner scores the next batch.
     """
+    batch, partitions = store.write(HISTORY, labelled)
+    if not partitions:
+        return
     spark, models_folder = store.spark, f"{store.folder}/models"
     name = live_model_name(store)
     models = {name: initial if name == INITIAL_MODEL else load_model(spark, models_folder, name)}
-    batch = store.write(HISTORY, labelled).rows
     store.write(LIVE_PREDICTIONS, predict_with_each(batch, models))
 
     held_out = F.pmod(draw(), F.lit(TEST_SHARE.denominator)) < TEST_SHARE.numerator
