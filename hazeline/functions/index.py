@@ -23,11 +23,13 @@ def sub_index(exposure: str, bands: Sequence[Band], bridge_gaps: bool = False) -
         f"THEN {i_lo}D + {i_hi - i_lo}D * ({value} - {c_lo}D) / {c_hi - c_lo}D"
         for c_lo, c_hi, i_lo, i_hi in bands
     ]
-    highest, *lower = sorted(bands, key=lambda band: band.c_hi, reverse=True)
-    cases.append(f"WHEN {value} > {highest.c_hi}D THEN {INDEX_CEILING}D")
-    if bridge_gaps:
-        cases += [f"WHEN {value} > {band.c_hi}D THEN {band.i_hi}D" for band in lower]
-    return F.expr(f"CASE {' '.join(cases)} WHEN {value} IS NOT NULL THEN 0D END")
+    *lower, highest = sorted(bands, key=lambda band: band.c_hi)
+    steps = [(band.c_hi, band.i_hi) for band in lower if bridge_gaps] + [(highest.c_hi, INDEX_CEILING)]
+    table = ", ".join(f"struct({above}D AS above, {score}D AS score)" for above, score in steps)
+    # The lambda also keeps this projection out of whole-stage code generation, where six such
+    # expressions make one method that is too long for the JVM to compile.
+    outside = f"aggregate(array({table}), 0D, (score, step) -> if({value} > step.above, step.score, score))"
+    return F.expr(f"CASE {' '.join(cases)} WHEN {value} IS NOT NULL THEN {outside} END")
 
 
 def overall_aqi(sub_indices: Sequence[Column]) -> Column:

@@ -44,6 +44,12 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def first_greatest(values: Column, tolerance: float) -> Column:
+    """The position, from 0, of the first array element that is within ``tolerance`` of the greatest."""
+    near_top = F.transform(values, lambda value: value >= F.array_max(values) - tolerance)
+    return (F.array_position(near_top, True) - 1).cast("int")
+
+
 def lookup(key: Column, values: Mapping) -> Column:
     """The entry of a short mapping for ``key``, or null. Entries are constants or columns."""
     result = F.when(F.lit(False), None)

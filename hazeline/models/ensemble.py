@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from hazeline.sources.filesystem import exists, read_document, write_document
 from hazeline.sources.small import collect_small
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import claim_output, read_table
 from hazeline.standards import FEATURES, N_CLASSES
 
 LEAF = -1
 
+# Totals that differ by no more than summation noise are tied, and the lowest category wins.
+TIE_TOLERANCE = 1e-12
+
 # A model up to this size, about 160 MB of arrays, is sent to the executors whole.
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -57,11 +60,21 @@ class Trees(NamedTuple):
         return totals
 
 
+def winners(totals: np.ndarray) -> np.ndarray:
+    """The category that each row of totals predicts."""
+    return (totals >= totals.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1).astype(np.int32)
+
+
 def feature_columns(arrays: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as the matrix that :class:`Trees` takes."""
     return np.stack([array.to_numpy(zero_copy_only=False) for array in arrays])
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def _flatten(nodes: pa.Table) -> Trees:
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     column = {name: nodes[name].to_numpy() for name in nodes.column_names if name != "scores"}
@@ -106,6 +119,7 @@ def save_model(model: TreeModel, folder: str, name: str) -> TreeModel:
     if not name.isidentifier():
         raise ValueError(f"a model name may hold only letters, digits and underscores, not {name!r}")
     spark, location = model.nodes.sparkSession, _model_location(folder, name)
+    claim_output(spark, folder, "tree_nodes.parquet")
     model.nodes.write.mode("overwrite").parquet(location)
     write_document(spark, f"{location}/_model.json", {"features": model.features, "settings": dict(model.settings)})
     return load_model(spark, folder, name)

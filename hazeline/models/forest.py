@@ -16,12 +16,13 @@ from hazeline.concurrency import run_together
 from hazeline.functions.numbers import ratio_or_zero
 from hazeline.models.ensemble import LEAF, TreeModel
 from hazeline.operators.features import feature_vector
-from hazeline.sources.scratch import new_folder
+from hazeline.sources.scratch import checkpoint, new_folder
 from hazeline.standards import FEATURES, HOUR_KEY, N_CLASSES, SEED
 
 FEATURES_PER_SPLIT = 3
 
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 2
 
 # Most of MLlib's time on a small table goes into choosing splits, with one task per partition. With
 # fewer partitions than this, the trees are trained as several forests side by side.
@@ -48,18 +49,17 @@ def fit_forest(
     n_rows = labelled.count()
     if not n_rows:
         raise ValueError("there are no rows to train on")
-    n_tasks = math.ceil(n_rows / _ROWS_PER_TASK)
+    n_partitions = max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
     classes = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
-    examples = (
-        labelled.repartition(n_tasks, *HOUR_KEY)
+    examples = checkpoint(
+        labelled.repartition(n_partitions, *HOUR_KEY)
         .sortWithinPartitions(*HOUR_KEY)
         .select(
             array_to_vector(feature_vector(features)).alias("features"),
             F.col("category").cast("double").alias("label", metadata=classes),
         )
-        .checkpoint()
     )
-    n_parts = min(trees, math.ceil(_MIN_TASKS / n_tasks))
+    n_parts = min(trees, math.ceil(_MIN_TASKS / n_partitions))
 
     def fit_part(part: int) -> DataFrame:
         first, end = trees * part // n_parts, trees * (part + 1) // n_parts
@@ -80,6 +80,7 @@ def _node_table(spark: SparkSession, model: RandomForestClassificationModel, fir
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     is_leaf = F.col("leftChild") < 0
     cover = F.aggregate("impurityStats", F.lit(0.0), lambda total, weight: total + weight)
+    shares = F.transform("impurityStats", lambda weight: ratio_or_zero(F.when(is_leaf, weight), F.col("cover")))
     return saved.withColumn("cover", cover).select(
         (F.col("treeID") + first_tree).cast("bigint").alias("tree_no"),
         F.col("id").cast("bigint").alias("node_no"),
@@ -88,5 +89,5 @@ def _node_table(spark: SparkSession, model: RandomForestClassificationModel, fir
         F.col("leftChild").cast("bigint").alias("left_no"),
         F.col("rightChild").cast("bigint").alias("right_no"),
         F.col("cover").cast("bigint").alias("cover"),
-        F.transform("impurityStats", lambda weight: ratio_or_zero(F.when(is_leaf, weight), F.col("cover"))).alias("scores"),
+        shares.alias("scores"),
     )

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.models.ensemble import LEAF, TreeModel, feature_columns
+from hazeline.functions.numbers import first_greatest
+from hazeline.models.ensemble import LEAF, TIE_TOLERANCE, TreeModel, feature_columns, winners
 from hazeline.operators.features import feature_vector, filled
 from hazeline.sources.scratch import LoopState
 from hazeline.standards import HOUR_KEY, N_CLASSES
@@ -29,8 +30,7 @@ def with_prediction(rows: DataFrame, model: TreeModel, key: Sequence[str] = HOUR
     @F.arrow_udf("prediction int, score double")
     def vote(*features: pa.Array) -> pa.Array:
         totals = trees.totals(feature_columns(features))
-        best = totals.argmax(axis=1).astype(np.int32)
-        return pa.StructArray.from_arrays([best, totals.max(axis=1)], ["prediction", "score"])
+        return pa.StructArray.from_arrays([winners(totals), totals.max(axis=1)], ["prediction", "score"])
 
     return rows.withColumn("_vote", vote(*map(filled, model.features))).select(*rows.columns, "_vote.*")
 
@@ -57,12 +57,12 @@ def predict_by_joins(rows: DataFrame, model: TreeModel, key: Sequence[str]) -> D
             break
 
     totals = F.array(*(F.sum(F.col("scores")[category]) for category in range(N_CLASSES)))
-    best = F.array_max("totals")
+    prediction = first_greatest(F.col("totals"), TIE_TOLERANCE)
     return (
         walkers.join(model.nodes, ["tree_no", "node_no"])
         .groupBy(*key)
         .agg(totals.alias("totals"))
-        .select(*key, (F.array_position("totals", best) - 1).cast("int").alias("prediction"), best.alias("score"))
+        .select(*key, prediction.alias("prediction"), F.array_max("totals").alias("score"))
     )
 
 
@@ -94,7 +94,7 @@ def loss_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
             sums = []
             for done in range(n_rounds):
                 margins += trees.totals(columns, trees.roots[round_of_tree == done])
-                best = margins.argmax(axis=1)
+                best = winners(margins)
                 relative = margins.T - margins[rows, best]
                 loss = np.log(np.exp(relative).sum(axis=0)) - relative[label, rows]
                 sums.append({"round_no": done + 1, "n": len(label), "loss": loss.sum(), "hits": (best == label).sum()})

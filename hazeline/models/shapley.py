@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import denoise
-from hazeline.models.ensemble import LEAF, TreeModel, Trees, feature_columns
+from hazeline.models.ensemble import LEAF, TreeModel, Trees, as_lists, feature_columns, winners
 from hazeline.operators.features import feature_vector, filled
 from hazeline.operators.ordering import rank_few
 from hazeline.standards import N_CLASSES
@@ -104,10 +104,6 @@ def _attributions(forest: Sequence[_Paths], category: int, columns: np.ndarray)
     return total
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
 class Explainer:
     """Explains a model on any number of rows. The model goes to the rows, so nothing is shuffled."""
 
@@ -128,7 +124,7 @@ class Explainer:
         @F.arrow_udf("array<double>")
         def explain(*features: pa.Array) -> pa.Array:
             columns = feature_columns(features)
-            return _as_lists(np.hstack([_attributions(forest, category, columns) for category in classes]))
+            return as_lists(np.hstack([_attributions(forest, category, columns) for category in classes]))
 
         explained = rows.select(
             *keep, feature_vector(self.features).alias("values"), explain(*map(filled, self.features)).alias("shaps")
@@ -156,11 +152,11 @@ class Explainer:
         def explain(*features: pa.Array) -> pa.Array:
             columns = feature_columns(features)
             totals = trees.totals(columns)
-            best = totals.argmax(axis=1).astype(np.int32)
+            best = winners(totals)
             shaps = np.zeros(columns.shape[::-1])
             for category in np.unique(best):
                 shaps[best == category] = _attributions(forest, category, columns.compress(best == category, axis=1))
-            fields = [best, totals.max(axis=1), _as_lists(shaps)]
+            fields = [best, totals.max(axis=1), as_lists(shaps)]
             return pa.StructArray.from_arrays(fields, ["prediction", "margin", "shaps"])
 
         explained = rows.withColumn("_explained", explain(*map(filled, self.features)))
@@ -175,7 +171,8 @@ class Explainer:
 
 def feature_importance(attributions: DataFrame) -> DataFrame:
     """Each feature's mean absolute attribution, overall and per class; ``position`` 1 matters least."""
-    per_class = attributions.groupBy("feature", "class").agg(F.count("*").alias("n"), F.avg(F.abs("shap")).alias("mean"))
+    cells = attributions.groupBy("feature", "class")
+    per_class = cells.agg(F.count("*").alias("n"), F.avg(F.abs("shap")).alias("mean"))
     class_means = (F.max(F.when(F.col("class") == code, F.col("mean"))).alias(f"class_{code}") for code in ALL_CLASSES)
     return (
         per_class.groupBy("feature")

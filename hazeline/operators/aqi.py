@@ -113,7 +113,7 @@ def index_by_schemes(exposures: DataFrame, schemes: Mapping[str, Mapping[str, Se
         return small_table(exposures.sparkSession, [], schema)
     indices = {
         f"_scheme_{number}": overall_aqi(
-            [sub_index(exposure.column, bands[exposure.pollutant]) for exposure in EXPOSURES if exposure.pollutant in bands]
+            [sub_index(each.column, bands[each.pollutant]) for each in EXPOSURES if each.pollutant in bands]
         )
         for number, bands in enumerate(schemes.values())
     }

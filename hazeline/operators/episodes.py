@@ -68,7 +68,10 @@ def _overlap_links(episodes: DataFrame, radius_km: float) -> DataFrame:
         F.struct("end_ts", "position").alias("running"),
     )
     asking = episodes.join(nearby_places(episodes, radius_km), list(PLACE)).select(
-        *(F.col(near).alias(own) for own, near in zip(PLACE, NEAR_PLACE)), start_hour.alias("hour"), "position", "start_ts"
+        *(F.col(near).alias(own) for own, near in zip(PLACE, NEAR_PLACE)),
+        start_hour.alias("hour"),
+        "position",
+        "start_ts",
     )
     started_before = Window.partitionBy(*PLACE, "hour").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     return (

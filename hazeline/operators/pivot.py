@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import finite, zero_if_negligible
 from hazeline.operators.cleaning import is_pollutant, usable
-from hazeline.standards import CONCENTRATIONS, HOUR_KEY, POLLUTANT_COLUMNS
+from hazeline.standards import HOUR_KEY, POLLUTANT_COLUMNS
 
 
 def per_pollutant(aggregate: Callable[[Column], Column], value: Column, name: str = "{}") -> list[Column]:

@@ -40,7 +40,7 @@ def with_lookback(
     bodies = sliced.withColumns({"_head": head, **columns(in_slice)}).where("NOT _head")
     edges = sliced.withColumns({"_head": head, "_tail": tail}).where("_head OR _tail").drop("_tail")
     heads = edges.withColumns(columns(across_slices)).where("_head")
-    return bodies.unionByName(heads).drop("_slice", "_head")
+    return heads.unionByName(bodies).drop("_slice", "_head")
 
 
 def with_time_means(rows: DataFrame, keys: Sequence[str], means: Mapping[str, tuple[str, int]]) -> DataFrame:

@@ -10,7 +10,8 @@ from hazeline.standards import POLLUTANT_COLUMNS
 
 def for_each_pollutant(template: str) -> str:
     """A select list from a template over ``{pollutant}``, its name, and ``{column}``, its column."""
-    return ", ".join(template.format(pollutant=name, column=f'"{column}"') for name, column in POLLUTANT_COLUMNS.items())
+    items = (template.format(pollutant=name, column=f'"{column}"') for name, column in POLLUTANT_COLUMNS.items())
+    return ", ".join(items)
 
 
 POLLUTANT_NAMES = for_each_pollutant("'{pollutant}'")

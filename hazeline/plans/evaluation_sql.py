@@ -53,7 +53,8 @@ UNION ALL
 SELECT model, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM measures GROUP BY model"""
 
 MODEL_COMPARISON = f"""
-SELECT model, sum(support)::BIGINT AS n, round(sum(hits) / sum(support), 4) AS accuracy, round(wavg(f1, support), 4) AS f1,
+SELECT model, sum(support)::BIGINT AS n,
+       round(sum(hits) / sum(support), 4) AS accuracy, round(wavg(f1, support), 4) AS f1,
        round(wavg("precision", support), 4) AS "precision", round(wavg(recall, support), 4) AS recall
 FROM ({_per_category("model")}) GROUP BY model"""
 

@@ -49,7 +49,8 @@ def explain_model(
 
 def shap_values(spark: SparkSession, source: str, output: str | None = None, model: str = "boosted") -> DataFrame:
     """Attribute a stored model's margins to the features, for every labelled row and category."""
-    attributions = Explainer(load_model(spark, source, model)).explain_classes(read_for_scoring(spark, source), HOUR_KEY)
+    explainer = Explainer(load_model(spark, source, model))
+    attributions = explainer.explain_classes(read_for_scoring(spark, source), HOUR_KEY)
     return write_table(attributions.drop("feature_value"), output or new_folder(spark, "shap_values"), "attributions")
 
 
@@ -59,7 +60,9 @@ def global_feature_importance(spark: SparkSession, source: str, model: str = "bo
     return feature_importance(attributions).drop("n_rows")
 
 
-def class_attributions(spark: SparkSession, source: str, model: str = "boosted", category: int = GOOD_CATEGORY) -> DataFrame:
+def class_attributions(
+    spark: SparkSession, source: str, model: str = "boosted", category: int = GOOD_CATEGORY
+) -> DataFrame:
     """Pair each attribution for one category with its feature value, to show which values push towards it."""
     explainer = Explainer(load_model(spark, source, model))
     attributions = explainer.explain_classes(read_for_scoring(spark, source), HOUR_KEY, [category])

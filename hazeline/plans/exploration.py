@@ -31,7 +31,11 @@ __all__ = [
 
 
 def explore_readings(
-    spark: SparkSession, source: str, output: str | None = None, station: str = "movil_flota_9na", pollutant: str = "PM2.5"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    station: str = "movil_flota_9na",
+    pollutant: str = "PM2.5",
 ) -> DataFrame:
     """Profile the raw readings: rows per station, missing share per pollutant, and one daily series.
 

@@ -26,7 +26,8 @@ FROM ({CLEAN_STATION_HOURS})"""
 
 SCALER_STATISTICS = f"""
 SELECT pollutant, count(ts) AS n, count(ts) - count(x) AS n_filled,
-       avg(coalesce(x, 0)) FILTER (ts IS NOT NULL) AS centre, stddev_pop(coalesce(x, 0)) FILTER (ts IS NOT NULL) AS spread
+       avg(coalesce(x, 0)) FILTER (ts IS NOT NULL) AS centre,
+       stddev_pop(coalesce(x, 0)) FILTER (ts IS NOT NULL) AS spread
 FROM (SELECT unnest([{POLLUTANT_NAMES}]) AS pollutant) LEFT JOIN ({_UNSCALED}) USING (pollutant) GROUP BY pollutant"""
 
 FIRST_FEATURE_ROWS = f"""

@@ -82,8 +82,10 @@ def refresh_aqi_incrementally(
     The store remembers how far in arrival time it has got, so a repeated run counts no reading twice.
     """
     store = Store(spark, output or new_folder(spark, "refresh_aqi_incrementally"))
-    for readings in _instalments(read_table(spark, source, "readings"), "received_at", cuts):
-        station_hours.catch_up_index(store, readings)
+    for number, readings in enumerate(_instalments(read_table(spark, source, "readings"), "received_at", cuts)):
+        new = station_hours.not_yet_indexed(store, readings)
+        if number >= store.next_batch or not new.isEmpty():
+            store.apply(station_hours.catch_up_index, new)
     before = store.read_previous(station_hours.INDEX).select(
         *HOUR_KEY, F.col("aqi").alias("previous_aqi"), F.col("category").alias("previous_category")
     )

@@ -52,7 +52,8 @@ def corrected_aqi(spark: SparkSession, source: str) -> DataFrame:
 def aqi_rule_impact(spark: SparkSession, source: str) -> DataFrame:
     """Count per station how the categories change under the corrected rules; -1 stands for no category."""
     default = aqi.index_readings(read_table(spark, source, "readings"))
-    both = aqi.with_index(default.select(*HOUR_KEY, *CONCENTRATIONS, F.col("category").alias("before")), aqi.CORRECTED_RULES)
+    rated = default.select(*HOUR_KEY, *CONCENTRATIONS, F.col("category").alias("before"))
+    both = aqi.with_index(rated, aqi.CORRECTED_RULES)
     corrected = F.coalesce("category", F.lit(-1)).alias("corrected_category")
     return (
         both.groupBy("station", F.col("before").alias("category"), corrected)

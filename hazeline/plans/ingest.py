@@ -11,12 +11,19 @@ from hazeline.functions.numbers import finite
 from hazeline.functions.times import month_of
 from hazeline.operators.partitioning import use_all_cores
 from hazeline.schemas import RAW_READINGS
+from hazeline.sources import report_pages
 from hazeline.sources.csv_lines import validate_lines
-from hazeline.sources.report_pages import audit_extraction, dated, extract_entries, extract_readings, undated
 from hazeline.sources.scratch import cached, new_folder
 from hazeline.sources.tables import read_csv, read_table, report, write_csv, write_table
 
-__all__ = ["ingest_reports", "report_calendar", "report_extraction_audit", "load_raw_csv", "combine_reading_sources"]
+__all__ = [
+    "ingest_reports",
+    "report_calendar",
+    "report_extraction_audit",
+    "report_station_inputs",
+    "load_raw_csv",
+    "combine_reading_sources",
+]
 
 # Where a network publishes a day's report, and the period that the archive should cover.
 REPORT_URL = "https://aire.example/%s/horario?dia=%s"
@@ -38,15 +45,19 @@ def ingest_reports(spark: SparkSession, source: str, output: str | None = None)
     fetch counts, so a report that was fetched twice gives its readings twice.
     """
     output = output or new_folder(spark, "ingest_reports")
-    with cached(extract_entries(read_pages(spark, source))) as entries:
-        n_readings = write_csv(dated(entries).select(*_READING), output, "readings")
-        write_table(undated(entries), output, "undated_entries")
+    with cached(report_pages.extract_entries(read_pages(spark, source))) as entries:
+        n_readings = write_csv(report_pages.dated(entries).select(*_READING), output, "readings")
+        write_table(report_pages.undated(entries), output, "undated_entries")
     report(spark, output, "ingest_reports", readings_written=n_readings)
     return read_csv(spark, output, "readings", RAW_READINGS)
 
 
 def report_calendar(
-    spark: SparkSession, source: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY, url_template: str = REPORT_URL
+    spark: SparkSession,
+    source: str,
+    first_day: str = FIRST_DAY,
+    last_day: str = LAST_DAY,
+    url_template: str = REPORT_URL,
 ) -> DataFrame:
     """List every network's daily reports as ``stored``, ``failed`` in every fetch, or still ``missing``."""
     pages = read_table(spark, source, "report_pages")
@@ -66,7 +77,12 @@ def report_calendar(
 
 def report_extraction_audit(spark: SparkSession, source: str) -> DataFrame:
     """Account for everything that extraction skips in each page, so that changed markup is noticed."""
-    return audit_extraction(read_pages(spark, source))
+    return report_pages.audit_extraction(read_pages(spark, source))
+
+
+def report_station_inputs(spark: SparkSession, source: str) -> DataFrame:
+    """List the raw payload of every station input, to look at those that the audit counts as broken."""
+    return report_pages.extract_inputs(read_pages(spark, source))
 
 
 def load_raw_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -99,7 +115,7 @@ def combine_reading_sources(spark: SparkSession, source: str, output: str | None
     output = output or new_folder(spark, "combine_reading_sources")
     deliveries = {
         "table": read_table(spark, source, "readings"),
-        "pages": extract_readings(read_pages(spark, source)),
+        "pages": report_pages.extract_readings(read_pages(spark, source)),
         "csv": validate_lines(read_table(spark, source, "csv_lines")).where(F.col("status") == "ok"),
     }
     tagged = (rows.select(F.lit(name).alias("source"), *_READING) for name, rows in deliveries.items())
@@ -107,7 +123,7 @@ def combine_reading_sources(spark: SparkSession, source: str, output: str | None
     archive = reduce(DataFrame.unionByName, tagged).withColumns(
         {**texts, "value": finite(F.col("value")), "month": month_of(F.col("ts"))}
     )
-    n_readings = write_csv(archive.hint("rebalance", "month"), output, "archive", split_by=["month"])
+    n_readings = write_csv(archive, output, "archive", split_by=["month"])
     report(spark, output, "combine_reading_sources", readings_written=n_readings)
     stored = read_csv(spark, output, "archive", f"source string, {RAW_READINGS}, month date")
     return stored.select("source", "month", *_READING)

@@ -13,11 +13,13 @@ from hazeline.plans.common_sql import (
 CLEAN_READINGS = common_sql.CLEAN_READINGS
 
 OUTLIER_COUNTS = f"""
-SELECT pollutant, n, q1, q3, iqr, lo, hi, count(*) FILTER (value < lo) AS n_below, count(*) FILTER (value > hi) AS n_above
+SELECT pollutant, n, q1, q3, iqr, lo, hi,
+       count(*) FILTER (value < lo) AS n_below, count(*) FILTER (value > hi) AS n_above
 FROM ({VALID_READINGS}) JOIN ({FENCES}) USING (pollutant) GROUP BY ALL"""
 
 ROWS_PER_STAGE = f"""
-WITH features AS (SELECT ts, station FROM ({CLEAN_STATION_HOURS})), indexed AS (SELECT ts, station FROM ({STATION_HOURS}))
+WITH features AS (SELECT ts, station FROM ({CLEAN_STATION_HOURS})),
+     indexed AS (SELECT ts, station FROM ({STATION_HOURS}))
 SELECT 'raw' AS stage, 1 AS position, count(*) AS n_rows FROM readings
 UNION ALL SELECT 'pollutants', 2, count(*) FROM readings WHERE pollutant IN ({POLLUTANT_NAMES})
 UNION ALL SELECT 'valid', 3, count(*) FROM ({VALID_READINGS})

@@ -1,6 +1,6 @@
 """The results of the station jobs in SQL."""
 
-from hazeline.plans.common_sql import CATEGORY_TEXTS, DISPLAY_NAME, predictions
+from hazeline.plans.common_sql import CATEGORY_TEXTS, DISPLAY_NAME, for_each_pollutant, predictions
 from hazeline.plans.index_sql import INDEX_TABLE
 from hazeline.plans.quality_sql import DISTANCE_KM
 
@@ -21,6 +21,9 @@ FROM (SELECT station, max(ts) AS ts, arg_max(aqi, ts) AS aqi, arg_max(category,
       FROM ({INDEX_TABLE}) GROUP BY station)
 JOIN stations USING (station)"""
 
+HISTORY_MEANS = f"""
+SELECT station, avg(aqi) AS aqi, {for_each_pollutant("avg({column}) AS {column}")} FROM labelled_hours GROUP BY ALL"""
+
 NAME_MATCHES = f"""
 SELECT search_text, station, {DISPLAY_NAME} AS name
 FROM stations, (SELECT unnest(['MOVIL 5', 'RÍO', 'rio', ' - ', '_', '.', '']) AS search_text)

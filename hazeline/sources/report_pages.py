@@ -121,6 +121,17 @@ def _with_payloads(scanned: DataFrame) -> DataFrame:
     )
 
 
+def extract_inputs(pages: DataFrame) -> DataFrame:
+    """One row per input of a station table: its ``payload``, null without one, and how many entries that has."""
+    inputs = _with_payloads(scan_pages(pages)).where(F.col("station").isNotNull())
+    return inputs.select(
+        *pages.drop("html").columns,
+        "station",
+        F.nullif("payload", F.lit("")).alias("payload"),
+        F.array_size("entries").alias("n_entries"),
+    )
+
+
 def _measure_key(entry: Column) -> Column:
     measures = F.filter(F.map_keys(entry), lambda key: (key != TIME_KEY) & ~key.startswith(STATUS_PREFIX))
     return F.get(measures, 0)

@@ -45,6 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_intermediate(rows, new_folder(rows.sparkSession, "intermediate"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block writes several outputs from them."""

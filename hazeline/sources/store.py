@@ -177,7 +177,8 @@ class Store:
         name = f"{self.next_batch:08d}-{uuid.uuid4().hex}"
         location = f"{self.folder}/{table.name}/piece={name}"
         placed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", F.expr(table.partition))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(location)
+        # Merged rows come out of a shuffle in well-sized partitions; appended ones may be scattered.
+        (placed if table.merge else placed.hint("rebalance", "part")).write.partitionBy("part").parquet(location)
         added = [_Piece(name, part.removeprefix("part="), times_merged) for part in list_names(self.spark, location)]
         self._pieces.setdefault(table.name, []).extend(added)
         return added

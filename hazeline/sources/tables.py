@@ -33,26 +33,60 @@ _UNUSED_NULL_TEXT = "\uffff"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared schema: Parquet if the folder has it, otherwise CSV."""
+    """An input table with its declared schema: Parquet if the folder has it, otherwise CSV.
+
+    Raw readings in CSV may have any header and no time of arrival. Report pages may be a folder of
+    HTML files.
+    """
     parquet = f"{folder}/{name}.parquet"
-    if exists(spark, parquet) or not exists(spark, f"{folder}/{name}.csv"):
+    if exists(spark, parquet):
         return spark.read.schema(schemas.TABLES[name]).parquet(parquet)
+    if name == "report_pages" and exists(spark, f"{folder}/{name}"):
+        return read_page_files(spark, f"{folder}/{name}")
+    if not exists(spark, f"{folder}/{name}.csv"):
+        raise FileNotFoundError(f"there is no table {name} in {folder}")
     if name == "readings":
-        raw = read_csv(spark, folder, name, schemas.RAW_READINGS)
+        raw = read_csv(spark, folder, name, schemas.RAW_READINGS, any_header=True)
         return raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     return read_csv(spark, folder, name, schemas.TABLES[name])
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """CSV files with a header, plain or gzipped. Columns match by position; a bad field is null."""
+def read_csv(spark: SparkSession, folder: str, name: str, schema: str, any_header: bool = False) -> DataFrame:
+    """CSV files, plain or gzipped, whose header names the columns of ``schema`` in order. A bad field is null."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_TEXT)
-    return reader.csv(f"{folder}/{name}.csv")
+    return reader.csv(f"{folder}/{name}.csv", enforceSchema=any_header)
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded reports, ``<network>/<any name>.html``, as a table of pages whose ``url`` is the file's."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
+    path = F.col("_metadata.file_path")
+    return files.select(
+        F.xxhash64(path).alias("page_id"),
+        F.element_at(F.split(path, "/"), -2).alias("network"),
+        path.alias("url"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("html"),
+    )
+
+
+def claim_output(spark: SparkSession, folder: str, table: str) -> str:
+    """The location of an output table, after making sure that writing there replaces only earlier output.
+
+    Outputs carry the names of inputs, so a wrong folder could otherwise cost someone their data.
+    """
+    location, claim = f"{folder}/{table}", f"{folder}/_outputs/{table}"
+    if not exists(spark, claim):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} is not the output of an earlier run; choose another folder")
+        write_document(spark, claim, "written by hazeline")
+    return location
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    location = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(location)
+    location = claim_output(rows.sparkSession, folder, f"{name}.parquet")
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -66,15 +100,15 @@ def write_csv(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] =
     """Write gzipped CSV with headers in place of an earlier table, and return the row count."""
     times = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
     rows, counter = _counted(rows.withColumns(times))
-    writer = rows.write.mode("overwrite").partitionBy(*split_by)
-    writer.options(**_CSV_DIALECT, lineSep="\n", compression="gzip").csv(f"{folder}/{name}.csv")
+    writer = rows.write.mode("overwrite").partitionBy(*split_by).options(**_CSV_DIALECT)
+    writer.csv(claim_output(rows.sparkSession, folder, f"{name}.csv"), compression="gzip", lineSep="\n")
     return counter.get["n"]
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> int:
     """Write one UTF-8 JSON record per line in place of an earlier table, and return the row count."""
     rows, counter = _counted(rows)
-    rows.write.mode("overwrite").json(f"{folder}/{name}.json", ignoreNullFields=False)
+    rows.write.mode("overwrite").json(claim_output(rows.sparkSession, folder, f"{name}.json"), ignoreNullFields=False)
     return counter.get["n"]
 
 

@@ -11,7 +11,7 @@ from hazeline import schemas
 from hazeline.sources.filesystem import exists, is_folder, list_names
 from hazeline.sources.scratch import new_folder
 from hazeline.sources.store import Store
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import read_table, write_table
 
 # The files that are waiting when a stream starts are read in about this many batches.
 BACKLOG_BATCHES = 3
@@ -29,8 +29,7 @@ def open_feed(spark: SparkSession, source: str, table: str, work_folder: str) ->
         folder = f"{work_folder}/replay/{table}.parquet"
         if not exists(spark, f"{folder}/_SUCCESS"):
             rows = read_table(spark, source, table)
-            rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            write_table(rows, f"{work_folder}/replay", table, math.ceil(rows.count() / BACKLOG_BATCHES))
     files_per_batch = math.ceil(len(list_names(spark, folder)) / BACKLOG_BATCHES) or MAX_FILES_PER_BATCH
     reader = spark.readStream.schema(schemas.TABLES[table])
     return reader.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH)).parquet(folder)

@@ -120,12 +120,18 @@ def stream_model_quality(spark: SparkSession, source: str, output: str | None =
 
 
 def stream_model_refresh(
-    spark: SparkSession, source: str, output: str | None = None, model: str = "forest", trees: int = 24, max_depth: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str = "forest",
+    trees: int = 24,
+    max_depth: int = 10,
 ) -> DataFrame:
     """Retrain on arriving labels, and switch live scoring over whenever the new forest does better.
 
     Scoring starts with the stored ``model``. The result has one row per batch: the model that
     scored it, its challenger, the held-out weighted F1 of both, and whether the challenger took over.
     """
-    update = partial(model_refresh.refresh_model, initial=load_model(spark, source, model), trees=trees, max_depth=max_depth)
+    initial = load_model(spark, source, model)
+    update = partial(model_refresh.refresh_model, initial=initial, trees=trees, max_depth=max_depth)
     return follow(spark, source, "labelled_hours", output, update).read(model_refresh.DECISIONS)

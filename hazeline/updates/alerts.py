@@ -22,7 +22,8 @@ RATED_HOURS = Table(
 # an alert or disprove that it is one.
 UNHEALTHY_HOURS = Table(
     "alerts",
-    "station string, ts timestamp_ntz, aqi double, category int, previous_category int, is_alert boolean, revision bigint",
+    "station string, ts timestamp_ntz, aqi double, category int, previous_category int, "
+    "is_alert boolean, revision bigint",
     by_month("ts"),
     newest_revision(*HOUR_KEY),
 )
@@ -40,9 +41,8 @@ def update_alerts(store: Store, labelled: DataFrame) -> None:
     category = F.col("category")
     judged = around.where((category >= UNHEALTHY_CATEGORY) & (F.col("changed") | F.col("follows_change")))
     is_alert = F.coalesce(category > F.col("previous_category"), F.lit(True)).alias("is_alert")
-    store.write(
-        UNHEALTHY_HOURS, judged.select(*HOUR_KEY, "aqi", category, "previous_category", is_alert, store.revision()), merged=True
-    )
+    verdicts = judged.select(*HOUR_KEY, "aqi", category, "previous_category", is_alert, store.revision())
+    store.write(UNHEALTHY_HOURS, verdicts, merged=True)
 
 
 def stored_alerts(store: Store) -> DataFrame:

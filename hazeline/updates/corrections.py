@@ -16,7 +16,10 @@ def _last_received(readings: DataFrame) -> DataFrame:
     """The latest arrival wins, even if it withdraws the value. Among equally late ones the greatest does."""
     return (
         readings.groupBy(*HOUR_KEY, "pollutant")
-        .agg(F.max(F.struct("received_at", "value")).alias("last"), F.min("first_received_at").alias("first_received_at"))
+        .agg(
+            F.max(F.struct("received_at", "value")).alias("last"),
+            F.min("first_received_at").alias("first_received_at"),
+        )
         .select(*HOUR_KEY, "pollutant", "last.value", "last.received_at", "first_received_at")
     )
 

@@ -58,5 +58,6 @@ def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees:
         f1 = dict(scores.select("model", "f1").collect())
 
     promoted = challenger is not None and f1[challenger] >= f1[name] + MIN_F1_GAIN
-    decision = store.next_batch, batch.count(), n_training, n_test, name, f1.get(name), challenger, f1.get(challenger), promoted
+    sizes = batch.count(), n_training, n_test
+    decision = store.next_batch, *sizes, name, f1.get(name), challenger, f1.get(challenger), promoted
     store.write(DECISIONS, small_table(spark, [decision], DECISIONS.schema))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import wall_clock
 from hazeline.operators.partitioning import use_all_cores
 from hazeline.schemas import RAW_READINGS
 from hazeline.sources.report_pages import dated, extract_entries, extract_readings, undated
@@ -12,31 +13,43 @@ from hazeline.sources.scratch import cached
 from hazeline.sources.store import Store, Table, by_day
 
 PAGE_READINGS = Table("readings", f"page_id bigint, {RAW_READINGS}", by_day("ts"))
-UNDATED_ENTRIES = Table("undated_entries", "page_id bigint, station string, pollutant string, value double, time_text string")
-FINISHED_PAGES = Table("finished_pages", "page_id bigint, run_no int")
+UNDATED_ENTRIES = Table(
+    "undated_entries", "page_id bigint, station string, pollutant string, value double, time_text string"
+)
+FINISHED_PAGES = Table("finished_pages", "page_id bigint, fetched_at timestamp_ntz, run_no int")
 
 
-def append_pages(store: Store, pages: DataFrame) -> None:
-    """Append the readings of every page, and set aside the entries without a usable time."""
-    with cached(extract_entries(use_all_cores(pages.select("page_id", "html"), "page_id"))) as entries:
+def _append(store: Store, markup: DataFrame) -> None:
+    with cached(extract_entries(markup)) as entries:
         store.write(PAGE_READINGS, dated(entries))
         store.write(UNDATED_ENTRIES, undated(entries))
 
 
+def append_pages(store: Store, pages: DataFrame) -> None:
+    """Append the readings of every page, and set aside the entries without a usable time."""
+    _append(store, use_all_cores(pages.select("page_id", "html"), "page_id"))
+
+
 def load_unfinished_pages(store: Store, pages: DataFrame) -> bool:
-    """Append the pages that no earlier run has handled, record them as this run's, and say if there were any."""
-    unfinished = pages.select("page_id").join(store.read(FINISHED_PAGES), "page_id", "left_anti")
-    claimed = store.write(FINISHED_PAGES, unfinished.withColumn("run_no", F.lit(store.next_batch + 1)))
-    if claimed.partitions:
-        append_pages(store, pages.join(claimed.rows, "page_id", "left_semi"))
-    return bool(claimed.partitions)
+    """Append the pages that no earlier run has handled, record them as this run's, and say if there were any.
+
+    The unfinished pages are found without reading any markup. Their span of fetch times then lets
+    the scan skip the finished parts of the archive.
+    """
+    unfinished = pages.select("page_id", "fetched_at").join(store.read(FINISHED_PAGES), "page_id", "left_anti")
+    claimed, partitions = store.write(FINISHED_PAGES, unfinished.withColumn("run_no", F.lit(store.next_batch + 1)))
+    if partitions:
+        first, last = map(wall_clock, claimed.agg(F.min("fetched_at"), F.max("fetched_at")).first())
+        markup = pages.where(F.col("fetched_at").between(first, last)).select("page_id", "html")
+        _append(store, use_all_cores(markup, "page_id").join(claimed, "page_id", "left_semi"))
+    return bool(partitions)
 
 
 def backfill_progress(store: Store) -> DataFrame:
     """Each finished page with its run, and the number and time span of its stored readings."""
     loaded = store.read(PAGE_READINGS).groupBy("page_id")
     spans = loaded.agg(F.count("*").alias("n_readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return store.read(FINISHED_PAGES).join(spans, "page_id", "left").fillna(0, "n_readings")
+    return store.read(FINISHED_PAGES).drop("fetched_at").join(spans, "page_id", "left").fillna(0, "n_readings")
 
 
 def _newest_fetch(reports: DataFrame) -> DataFrame:

@@ -79,20 +79,20 @@ def update_index(store: Store, readings: DataFrame) -> None:
     store.write(INDEX, index.select(*HOUR_KEY, "aqi", "category", store.revision()), merged=True)
 
 
+def not_yet_indexed(store: Store, readings: DataFrame) -> DataFrame:
+    """The readings that arrived after everything that :func:`catch_up_index` has taken in."""
+    mark = store.marks.get("received_until")
+    return readings.where(F.col("received_at") > wall_clock(mark)) if mark else readings
+
+
 def catch_up_index(store: Store, readings: DataFrame) -> None:
-    """Apply, as one batch, those of the readings that arrived after everything that the store has taken in."""
-    if mark := store.marks.get("received_until"):
-        readings = readings.where(F.col("received_at") > wall_clock(mark))
+    """Update the index, and remember up to which time of arrival it is complete."""
     newest, n_undated = readings.agg(F.max("received_at"), F.count_if(F.col("received_at").isNull())).first()
     if n_undated:
         raise ValueError("an incremental update needs the time at which each reading was received")
-
-    def update(store: Store, batch: DataFrame) -> None:
-        update_index(store, batch)
-        store.marks["received_until"] = str(newest)
-
     if newest is not None:
-        store.apply(update, readings)
+        update_index(store, readings)
+        store.marks["received_until"] = str(newest)
 
 
 def update_predictions(store: Store, readings: DataFrame, scaler: Scaler, model: TreeModel) -> None:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import lookup
 from hazeline.functions.times import day_of, epoch_hour, from_epoch_hour
 from hazeline.operators.cleaning import is_pollutant, usable
 from hazeline.operators.spatial import with_coordinates
-from hazeline.operators.windows import SLICE_DAYS
 from hazeline.sources.store import Store, Table, by_month, totals
 from hazeline.standards import EXPOSURES
 
@@ -27,7 +26,8 @@ def update_daily_means(store: Store, readings: DataFrame) -> None:
     """Add readings to their days. A reading is late if it arrives on a later day than it was taken."""
     day = day_of(F.col("ts"))
     late = F.coalesce(day_of(F.col("received_at")) > day, F.lit(False))
-    terms = {"n": F.lit(1), "total": F.col("value"), "n_late": late.cast("int"), "total_on_time": F.when(~late, F.col("value"))}
+    value = F.col("value")
+    terms = {"n": F.lit(1), "total": value, "n_late": late.cast("int"), "total_on_time": F.when(~late, value)}
     store.write(DAILY_TOTALS, usable(readings).withColumns(terms).select(*_SENSOR, day.alias("day"), *terms))
 
 
@@ -54,25 +54,34 @@ WINDOW_TOTALS = Table(
 def update_sliding_exposures(store: Store, readings: DataFrame) -> None:
     """Add readings to the 24 or 8 windows that hold them; one window ends at every full hour.
 
-    The readings are summed per clock hour before they are multiplied. With neighbouring hours in
-    one task, the copies are summed up again before they reach a shuffle.
+    The readings are summed per clock hour first, so a sensor has at most 8,784 rows a year however
+    densely it reports. Each hour also stands for the empty ones after it whose windows it is in.
     """
     lengths = {exposure.pollutant: exposure.hours for exposure in EXPOSURES if exposure.hours > 1}
-    hour = F.col("hour")
-    windows = (
+    length, hour = lookup(F.col("pollutant"), lengths), F.col("hour")
+    series = Window.partitionBy(*_SENSOR).orderBy(hour)
+    hours = (
         usable(readings)
         .where(is_pollutant(list(lengths)))
         .groupBy(*_SENSOR, epoch_hour(F.col("ts")).alias("hour"))
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-        .repartition(*_SENSOR, F.floor(hour / (24 * SLICE_DAYS)))
-        .withColumn("end", F.explode(F.sequence(hour + 1, hour + lookup(F.col("pollutant"), lengths))))
-        .select(*_SENSOR, from_epoch_hour(F.col("end")).alias("window_end"), "n", "total")
+        .withColumn("span", F.least(F.lead(hour).over(series) - hour, length))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .withColumns({name: F.when(F.col("offset") == 0, F.col(name)) for name in ("n", "total")})
+        .withColumn("hour", hour + F.col("offset"))
     )
-    store.write(WINDOW_TOTALS, windows)
+
+    def trailing(column: str) -> Column:
+        sums = {size: F.sum(column).over(series.rangeBetween(1 - size, 0)) for size in set(lengths.values())}
+        return lookup(length, sums).alias(column)
+
+    windows = hours.select(*_SENSOR, from_epoch_hour(hour + 1).alias("window_end"), trailing("n"), trailing("total"))
+    store.write(WINDOW_TOTALS, windows, merged=True)
 
 
 def stored_sliding_exposures(store: Store) -> DataFrame:
-    return store.read(WINDOW_TOTALS).select(*_SENSOR, "window_end", "n", (F.col("total") / F.col("n")).alias("exposure"))
+    exposure = F.col("total") / F.col("n")
+    return store.read(WINDOW_TOTALS).select(*_SENSOR, "window_end", "n", exposure.alias("exposure"))
 
 
 def _merge_sensor_status(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ STATIONS = [
     ("pole_b", "arctic", 89.95, 180.0),
     ("ÑANDÚ.x", "unused", 0.0, 0.0),
 ]
-NAMES = [station for station, *_ in STATIONS[:-1]] + ["RÍO_9NA", " east", "", 'comma, "quote"\nline', "\U0001d400", "\uff21"]
+UNREGISTERED = ["RÍO_9NA", " east", "", 'comma, "quote"\nline', "\U0001d400", "\uff21"]
+NAMES = [station for station, *_ in STATIONS[:-1]] + UNREGISTERED
 
 # Bursts of reports: over an hour that daylight saving skips, a year's end, and a year apart.
 BURSTS = [datetime(2024, 3, 9, 20), datetime(2024, 3, 13, 12), datetime(2024, 12, 31, 6), datetime(2025, 3, 8, 22)]
@@ -31,7 +32,8 @@ BURSTS = [datetime(2024, 3, 9, 20), datetime(2024, 3, 13, 12), datetime(2024, 12
 def report_times(chance: random.Random, station: str) -> list[datetime]:
     hours = [start + timedelta(hours=hour) for start in BURSTS for hour in range(30) if chance.random() < 0.85]
     if station == "movil_flota_9na":
-        return sorted({hour + timedelta(microseconds=chance.randrange(3_600_000_000)) for hour in hours * 3} | set(hours))
+        between = {hour + timedelta(microseconds=chance.randrange(3_600_000_000)) for hour in hours * 3}
+        return sorted(between | set(hours))
     if station == "far_end":
         return sorted({*hours, *(BURSTS[0] + timedelta(days=9 * step) for step in range(40))})
     return hours
@@ -49,7 +51,8 @@ def readings(chance: random.Random) -> list[tuple]:
                     if pollutant != "SO2" or chance.random() < 0.1:
                         value = round(chance.lognormvariate(3, 0.9) * (100 if pollutant == "CO" else 1), 1)
                     delay = timedelta(minutes=chance.choice([5, 5, 5, 90, 60 * 24 * 70]))
-                    row = [ts, station, pollutant, chance.choice(faults) if chance.random() < 0.03 else value, ts + delay]
+                    reported = chance.choice(faults) if chance.random() < 0.03 else value
+                    row = [ts, station, pollutant, reported, ts + delay]
                     if chance.random() < 0.02:
                         row[chance.randrange(2)] = None
                     rows.append(tuple(row))

@@ -68,7 +68,8 @@ def read_page(html: str | None) -> tuple[list[tuple], Counter]:
             continue
         counts["n_entries"] += len(entries)
         for entry in entries:
-            readings += _reading(table.get("id").replace("talbe_", ""), entry if isinstance(entry, dict) else {}, counts)
+            fields = entry if isinstance(entry, dict) else {}
+            readings += _reading(table.get("id").replace("talbe_", ""), fields, counts)
     return readings, counts
 
 

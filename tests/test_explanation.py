@@ -71,7 +71,8 @@ def test_attributions_add_up_to_the_predicted_margin(spark, small_tables, attrib
     assert len(attributions) == 55 * len(sums) == 55 * len(predicted)
     np.testing.assert_allclose(sums.shap + sums.base, sums.score, atol=1e-12)
 
-    expected = own.groupby(["station", "feature"]).agg(n=("shap", "size"), signed=("shap", "mean"), size=("size", "mean"))
+    groups = own.groupby(["station", "feature"])
+    expected = groups.agg(n=("shap", "size"), signed=("shap", "mean"), size=("size", "mean"))
     expected["rank"] = expected["size"].round(9).groupby("station").rank(method="first", ascending=False)
     found = explanation.station_prediction_drivers(spark, small_tables).toPandas()
     np.testing.assert_allclose(found.set_index(["station", "feature"]).sort_index(), expected, atol=1e-12)
@@ -90,7 +91,8 @@ def test_importance_is_the_mean_absolute_attribution(spark, small_tables, attrib
 
 
 def test_a_sample_of_a_larger_table_gives_about_the_same_importance(spark, medium_tables):
-    sampled, whole = (tuples(job(spark, medium_tables)) for job in (explanation.explain_model, explanation.global_feature_importance))
+    sampled = tuples(explanation.explain_model(spark, medium_tables))
+    whole = tuples(explanation.global_feature_importance(spark, medium_tables))
     assert {row[1] for row in sampled} == {2000}
     assert [row[2] for row in sampled] == pytest.approx([row[1] for row in whole], rel=0.1)
 

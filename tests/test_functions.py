@@ -23,7 +23,8 @@ def evaluate(spark):
 
 
 def test_sub_index_interpolates_within_bands(evaluate):
-    expected = {0: 0, 6: 25, 12: 50, 13: 51, 25: 75.5, 37: 100, 38: 101, 55: 150, 151: 201, 500: 500, 501: 500, None: None}
+    expected = {0: 0, 6: 25, 12: 50, 13: 51, 25: 75.5, 37: 100, 38: 101, 55: 150, 151: 201, 500: 500}
+    expected |= {501: 500, None: None}
     assert evaluate(index.sub_index("x", DEFAULT_BANDS["PM2.5"]), expected) == list(expected.values())
 
 
@@ -50,7 +51,8 @@ def test_categories_include_their_upper_end(evaluate):
 
 
 def test_overall_index_skips_missing_sub_indices(evaluate):
-    assert evaluate(index.overall_aqi([F.col("x"), F.lit(None).cast("double"), F.col("x") / 2]), [75.5, None]) == [75.5, None]
+    sub_indices = [F.col("x"), F.lit(None).cast("double"), F.col("x") / 2]
+    assert evaluate(index.overall_aqi(sub_indices), [75.5, None]) == [75.5, None]
 
 
 def test_display_names(evaluate):
@@ -61,7 +63,8 @@ def test_display_names(evaluate):
 def test_only_real_times_in_the_one_format_are_parsed(evaluate):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
     good = ["2024-03-10T02:30:00", "2024-03-10 02:30:00"]
-    bad = ["2024-03-10T24:00:00", "2023-02-29T00:00:00", "2024-3-10T02:30:00", "2024-03-10T02:30:00\n", "2024-03-10", None]
+    impossible = ["2024-03-10T24:00:00", "2023-02-29T00:00:00"]
+    bad = [*impossible, "2024-3-10T02:30:00", "2024-03-10T02:30:00\n", "2024-03-10", None]
     assert evaluate(times.parse_timestamp(F.col("x")), good + bad, "string") == [skipped_hour] * 2 + [None] * len(bad)
 
 
@@ -77,11 +80,13 @@ def test_time_arithmetic_ignores_daylight_saving(evaluate):
 
 
 def test_cycles(evaluate):
-    assert evaluate(F.array(*times.cyclic_encode(F.col("x"), 24)), [6, 24]) == [pytest.approx([1, 0]), pytest.approx([0, 1])]
+    points = evaluate(F.array(*times.cyclic_encode(F.col("x"), 24)), [6, 24])
+    assert points == [pytest.approx([1, 0]), pytest.approx([0, 1])]
 
 
 def test_rounding_removes_noise_and_survives_huge_values(evaluate):
-    assert evaluate(numbers.denoise(F.col("x")), [12.000000000000002, 0.1 + 0.2, 1e308, None]) == [12.0, 0.3, 1e308, None]
+    values = [12.000000000000002, 0.1 + 0.2, 1e308, None]
+    assert evaluate(numbers.denoise(F.col("x")), values) == [12.0, 0.3, 1e308, None]
 
 
 def test_non_finite_values_become_null(evaluate):

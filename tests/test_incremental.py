@@ -44,7 +44,8 @@ def stop_once(monkeypatch):
 
 
 def page_readings(folder):
-    return {page["page_id"]: (page, read_page(page["html"])[0]) for page in load_table(folder, "report_pages").to_pylist()}
+    pages = load_table(folder, "report_pages").to_pylist()
+    return {page["page_id"]: (page, read_page(page["html"])[0]) for page in pages}
 
 
 def tagged_readings(folder):
@@ -100,6 +101,12 @@ def test_refresh_after_a_stop_counts_no_reading_twice(spark, awkward_tables, tmp
     assert_same_rows(incremental.refresh_aqi_incrementally(spark, awkward_tables, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize(("cut", "previous"), [("2023-01-01", (None, None)), ("2030-01-01", (50.0, 0))])
+def test_refresh_with_all_readings_on_one_side_of_the_cut(spark, tmp_path, cut, previous):
+    source = save_table(tmp_path, "readings", [(at(0), "a", "PM10", 54.0, at(1))])
+    assert tuples(incremental.refresh_aqi_incrementally(spark, source, cuts=[cut])) == [(at(0), "a", 50, 0, *previous)]
+
+
 def test_a_late_reading_rewrites_only_its_own_and_the_next_23_rows(spark, tmp_path):
     history = [(at(100 * step), station, "PM10", 10.0 + step, at(9000)) for step in range(80) for station in "ab"]
     late = [(at(3050), "a", "PM10", 600.0, at(9001))]
@@ -164,7 +171,8 @@ def test_stream_survives_disorder_and_a_stop(spark, small_tables, tmp_path, stop
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small_tables, tmp_path):
     for _ in range(2):
-        assert_same_rows(jobs.stream_ingest_reports(spark, small_tables, str(tmp_path)), tagged_readings(small_tables), 0)
+        stored = jobs.stream_ingest_reports(spark, small_tables, str(tmp_path))
+        assert_same_rows(stored, tagged_readings(small_tables), 0)
         assert Store(spark, str(tmp_path)).next_batch == 3
 
 

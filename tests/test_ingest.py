@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 
 from hazeline.plans import features, ingest
 from hazeline.schemas import RAW_READINGS
+from hazeline.sources.csv_lines import EXPORT_HEADER
 from hazeline.sources.report_pages import audit_extraction, extract_readings
 from hazeline.sources.small import small_table
 from hazeline.sources.tables import read_csv, read_table, write_csv
 from tests.brute_force import read_page
-from tests.helpers import as_arrow, assert_same_rows, at, executed_plan, load_report, load_table, save_table, tuples
+from tests.helpers import as_arrow, assert_same_rows, at, executed_plan, load_report, load_table, tuples
 
 TIME = '"DATE_TIME":"2024-01-01T01:00:00"'
 INPUT = f"""<input onclick='plot([{{{TIME},"CO":9}}])'>"""
@@ -41,7 +42,10 @@ PAGES = {
     "after layout table": (in_table(f"<table>{INPUT}</table>{INPUT}"), [("north", "CO", 9.0)] * 2),
     "nested stations": (in_table(in_table(INPUT, "inner")), [("inner", "CO", 9.0), ("north", "CO", 9.0)]),
     "entities in id": (in_table(INPUT, "&ntilde;&#111;&#x27;&quot;"), [("ño'\"", "CO", 9.0)]),
-    "text before mark": (f"<TABLE title='a > b' ID=copy_talbe_x>{INPUT.replace('onclick', 'ONCLICK ')}", [("copy_x", "CO", 9.0)]),
+    "text before mark": (
+        f"<TABLE title='a > b' ID=copy_talbe_x>{INPUT.replace('onclick', 'ONCLICK ')}",
+        [("copy_x", "CO", 9.0)],
+    ),
     "data attribute": (in_table(INPUT.replace("onclick", "data-onclick")), []),
     "bare attribute": (in_table("<input onclick>"), []),
     "encoded": (in_table(INPUT.replace('"', "&quot;")), [("north", "CO", 9.0)]),
@@ -50,7 +54,10 @@ PAGES = {
     "first measure": (with_payload(f'[{{"STATUS1":0,"NO":null,{TIME},"CO":9}}]'), [("north", "NO", None)]),
     "lower-case status": (with_payload(f'[{{{TIME},"status":1,"CO":9}}]'), [("north", "status", 1.0)]),
     "no measure": (with_payload(f'[{{{TIME},"STATUS":1}},{{}}]'), []),
-    "texts": (with_payload(f'[{{{TIME},"CO":"-7.5"}},{{{TIME},"NO":"n/a"}}]'), [("north", "CO", -7.5), ("north", "NO", None)]),
+    "texts": (
+        with_payload(f'[{{{TIME},"CO":"-7.5"}},{{{TIME},"NO":"n/a"}}]'),
+        [("north", "CO", -7.5), ("north", "NO", None)],
+    ),
     "not numbers": (with_payload(f'[{{{TIME},"CO":true}},{{"CO":[1],{TIME}}}]'), [("north", "CO", None)] * 2),
     "bad times": (with_payload('[{"CO":1},{"DATE_TIME":null,"CO":1},{"DATE_TIME":"2024-02-30T01:00:00","CO":1}]'), []),
     "two payloads": (with_payload(f'[{{{TIME},"CO":1}}], [{{{TIME},"CO":2}}]'), [("north", "CO", 1.0)]),
@@ -60,7 +67,10 @@ PAGES = {
     "single quotes": (in_table("<input onclick=\"plot([{'DATE_TIME':'2024-01-01T01:00:00','CO':1}])\">"), []),
     "not a number": (with_payload(f'[{{{TIME},"CO":NaN}}]'), []),
     "trailing comma": (with_payload(f'[{{{TIME},"CO":1,}}]'), []),
-    "stray values": (with_payload(f'[{{{TIME},"CO":1}},5,null,{{{TIME},"CO":2}}]'), [("north", "CO", 1.0), ("north", "CO", 2.0)]),
+    "stray values": (
+        with_payload(f'[{{{TIME},"CO":1}},5,null,{{{TIME},"CO":2}}]'),
+        [("north", "CO", 1.0), ("north", "CO", 2.0)],
+    ),
     "repeated key": (with_payload(f'[{{{TIME},"CO":1,"CO":2}}]'), [("north", "CO", 2.0)]),
 }
 
@@ -91,18 +101,37 @@ def test_extraction_parses_once_and_does_not_shuffle(pages):
 
 
 def test_ingest_matches_a_plain_reading_of_the_pages(spark, medium_tables, tmp_path):
-    stored = {page["page_id"]: read_page(page["html"]) for page in load_table(medium_tables, "report_pages").to_pylist()}
+    pages = load_table(medium_tables, "report_pages").to_pylist()
+    stored = {page["page_id"]: read_page(page["html"]) for page in pages}
     expected = [reading for readings, _ in stored.values() for reading in readings]
     ingest.ingest_reports(spark, medium_tables, str(tmp_path))
 
     assert_same_rows(ingest.ingest_reports(spark, medium_tables, str(tmp_path)), as_arrow(expected, RAW_READINGS), 0)
     assert load_report(tmp_path, "ingest_reports") == {"readings_written": len(expected)}
-    assert len(load_table(tmp_path, "undated_entries")) == sum(counts["n_bad_time"] for _, counts in stored.values()) > 0
+    n_undated = sum(counts["n_bad_time"] for _, counts in stored.values())
+    assert len(load_table(tmp_path, "undated_entries")) == n_undated > 0
     with gzip.open(next(tmp_path.glob("readings.csv/*.csv.gz")), "rt") as file:
         assert file.readline() == "ts,station,pollutant,value\n"
 
     audit = ingest.report_extraction_audit(spark, medium_tables)
-    assert tuples(audit) == sorted((page, *(counts[c] for c in audit.columns[1:])) for page, (_, counts) in stored.items())
+    counted = [(page, *(counts[column] for column in audit.columns[1:])) for page, (_, counts) in stored.items()]
+    assert tuples(audit) == sorted(counted)
+    assert ingest.report_station_inputs(spark, medium_tables).count() == sum(row[2] for row in counted)
+
+
+def test_pages_can_be_a_folder_of_html_files(spark, tmp_path):
+    (network := tmp_path / "report_pages" / "city").mkdir(parents=True)
+    (network / "2024-01-01.html").write_text(in_table(f"\n{INPUT}\n", "río"), "utf-8")
+    (network / "notes.txt").write_text(in_table(INPUT))
+    assert tuples(read_table(spark, str(tmp_path), "report_pages").select("network")) == [("city",)]
+    assert tuples(ingest.ingest_reports(spark, str(tmp_path))) == [(at(1), "río", "CO", 9.0)]
+
+
+def test_a_job_never_replaces_a_table_that_it_did_not_write(spark, awkward_tables, tmp_path):
+    (tmp_path / "readings.parquet").write_text("someone's data")
+    with pytest.raises(FileExistsError):
+        ingest.load_raw_csv(spark, awkward_tables, str(tmp_path))
+    assert (tmp_path / "readings.parquet").read_text() == "someone's data"
 
 
 def test_features_are_the_same_from_raw_csv_and_from_parquet(spark, small_tables, tmp_path):
@@ -111,7 +140,7 @@ def test_features_are_the_same_from_raw_csv_and_from_parquet(spark, small_tables
 
 
 def test_foreign_csv_is_read_by_position(spark, tmp_path):
-    lines = ["fecha_hora,estacion,contaminante,valor", "2024-01-01T01:00:00,a,CO,1.5", "never,a,CO,", "2024-01-01 02:00:00,,CO,x"]
+    lines = [EXPORT_HEADER, "2024-01-01T01:00:00,a,CO,1.5", "never,a,CO,", "2024-01-01 02:00:00,,CO,x"]
     (tmp_path / "readings.csv").write_bytes("\r\n".join(lines).encode())
     assert tuples(read_table(spark, str(tmp_path), "readings").drop("received_at")) == [
         (None, "a", "CO", None),
@@ -145,6 +174,9 @@ def test_rejected_lines_keep_their_text_and_reason(spark, awkward_tables, tmp_pa
 
 
 def test_archive_holds_every_source_row_once_after_a_rerun(spark, awkward_tables, tmp_path):
+    def finite_or_none(value):
+        return value if math.isfinite(value or 0) else None
+
     pages = load_table(awkward_tables, "report_pages")["html"].to_pylist()
     sources = {
         "table": [row[:4] for row in tuples(load_table(awkward_tables, "readings"))],
@@ -152,7 +184,7 @@ def test_archive_holds_every_source_row_once_after_a_rerun(spark, awkward_tables
         "csv": [row[3:] for row in ingest.load_raw_csv(spark, awkward_tables).collect() if row.status == "ok"],
     }
     expected = [
-        (name, ts and date(ts.year, ts.month, 1), ts, station or None, pollutant or None, value if math.isfinite(value or 0) else None)
+        (name, ts and date(ts.year, ts.month, 1), ts, station or None, pollutant or None, finite_or_none(value))
         for name, rows in sources.items()
         for ts, station, pollutant, value in rows
     ]

@@ -61,6 +61,7 @@ JOBS_AND_SQL = {
     index.dominant_pollutant: index_sql.DOMINANT_POLLUTANTS,
     stations.export_station_snapshot: stations_sql.STATION_SNAPSHOT,
     stations.station_current_status: stations_sql.CURRENT_STATUS,
+    stations.station_history_means: stations_sql.HISTORY_MEANS,
     stations.search_stations: stations_sql.NAME_MATCHES,
     stations.daily_station_aqi: stations_sql.DAILY_INDEX,
     stations.unhealthy_episodes: stations_sql.EPISODES,

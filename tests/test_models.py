@@ -114,13 +114,13 @@ def test_deep_forests_keep_their_limits(binned):
 @pytest.mark.parametrize("family", ["forest", "boosted"])
 def test_shared_grid_search_equals_one_fit_per_candidate_and_fold(spark, small_tables, monkeypatch, family):
     select, fit, grid = {
-        "forest": (selection.select_forest, deep_forest.grow_forest, {"trees": (1, 3), "max_depth": (2, None), "min_split": (9,)}),
-        "boosted": (selection.select_boosted, boosting.boost, {"trees": (1, 3), "max_depth": (1, 3), "learning_rate": (0.3,)}),
+        "forest": (selection.select_forest, deep_forest.grow_forest, {"max_depth": (2, None), "min_split": (9,)}),
+        "boosted": (selection.select_boosted, boosting.boost, {"max_depth": (1, 3), "learning_rate": (0.3,)}),
     }[family]
     monkeypatch.setattr(deep_forest, "BUNDLE_ROWS", 200)
     rows = with_folds(read_table(spark, small_tables, "labelled_hours"), n_folds=2)
     data = bin_training_rows(rows)
-    found = select(data, grid)
+    found = select(data, {"trees": (1, 3), **grid})
 
     def fold_f1(candidate, fold):
         others = type(data)(data.rows.where(F.col("fold") != fold), data.n_rows, data.features, data.edges)
@@ -172,7 +172,8 @@ def test_reloaded_models_predict_the_same(spark, medium_tables):
 
 
 def test_selection_reports_every_candidate_and_feeds_evaluation(spark, small_tables, tmp_path):
-    grids = {"trees": (4, 8), "max_depth": (3, None), "min_split": (2, 5)}, {"trees": (2, 4), "learning_rate": (0.1, 0.5)}
+    forest_grid = {"trees": (4, 8), "max_depth": (3, None), "min_split": (2, 5)}
+    grids = forest_grid, {"trees": (2, 4), "learning_rate": (0.1, 0.5)}
     found = training.train_and_select_models(spark, small_tables, str(tmp_path), *grids)
     assert [row[:6] for row in tuples(found)][3:7] == [
         ("boosted", 4, 4, 4, None, 0.5),
@@ -197,7 +198,9 @@ def test_stations_are_predicted_by_forests_that_never_saw_them(spark, medium_tab
     assert load_report(tmp_path, "cross_validate_by_station")["f1_per_fold"] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("indices", "expected"), [({"a": 10.0}, [("a", None)]), ({"a": 10.0, "b": 120.0}, [("a", 2), ("b", 0)])])
+@pytest.mark.parametrize(
+    ("indices", "expected"), [({"a": 10.0}, [("a", None)]), ({"a": 10.0, "b": 120.0}, [("a", 2), ("b", 0)])]
+)
 def test_cross_validation_with_hardly_any_stations(spark, tmp_path, indices, expected):
     rows = [labelled_row(at(hour), station, [aqi] * 7, aqi) for station, aqi in indices.items() for hour in range(9)]
     found = training.cross_validate_by_station(spark, save_table(tmp_path, "labelled_hours", rows), trees=2)
@@ -211,10 +214,14 @@ def test_forecast_covers_the_last_fifth_and_beats_the_commonest_category(spark,
     is_future = pairs.target_ts > pairs.target_ts.min() + 0.8 * (pairs.target_ts.max() - pairs.target_ts.min())
 
     found = training.forecast_next_day(spark, medium_tables, str(tmp_path)).toPandas()
-    assert len(found) == is_future.sum() == len(found.merge(pairs[is_future].rename(columns={"category": "current_category"})))
+    future = pairs[is_future].rename(columns={"category": "current_category"})
+    assert len(found) == len(future) == len(found.merge(future))
     assert gain_over_commonest(found, pairs.label[~is_future].mode()[0]) > 0.1
     assert load_report(tmp_path, "forecast_next_day")["f1"] == pytest.approx(
-        {"forecast": weighted_f1(found.label, found.prediction), "no_change": weighted_f1(found.label, found.current_category)}
+        {
+            "forecast": weighted_f1(found.label, found.prediction),
+            "no_change": weighted_f1(found.label, found.current_category),
+        }
     )
 
 

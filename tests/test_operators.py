@@ -38,14 +38,16 @@ def series(spark):
         hours = -600.0
         for _ in range(900):
             hours += chance.choice([1, 8, 24, chance.expovariate(1 / usual_hours) + 0.001])
-            rows.append((station, at(hours), chance.choice([None, 1e200, *[chance.random()] * 30]), int(chance.random() < 0.9)))
+            value = chance.choice([None, 1e200, *[chance.random()] * 30])
+            rows.append((station, at(hours), value, int(chance.random() < 0.9)))
     return small_table(spark, rows, "station string, ts timestamp_ntz, x double, state int").cache()
 
 
 @pytest.mark.parametrize("lookback", [1, 23])
 def test_lookback_equals_one_window_per_station(series, lookback):
     def columns(window):
-        return {"mean": F.avg("x").over(window.rowsBetween(-lookback, 0)), "earlier": F.lag("ts", lookback).over(window)}
+        mean = F.avg("x").over(window.rowsBetween(-lookback, 0))
+        return {"mean": mean, "earlier": F.lag("ts", lookback).over(window)}
 
     expected = series.withColumns(columns(Window.partitionBy("station").orderBy("ts")))
     assert_same_rows(with_lookback(series, ["station"], lookback, columns), expected, 0)
@@ -81,7 +83,8 @@ def test_quantiles_are_exact_for_any_distribution(spark):
         "tiny": 10.0 ** chance.uniform(-30, -5, 500),
         "huge": 10.0 ** chance.uniform(-5, 308, 500),
     }
-    rows = small_table(spark, [(name, value) for name, values in groups.items() for value in values], "name string, value double")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    rows = small_table(spark, pairs, "name string, value double")
     probabilities = [0, 0.25, 0.5, 0.9, 1]
     found = exact_quantiles(rows, ["name"], probabilities)
     assert found == exact_quantiles(rows.groupBy("name", "value").count(), ["name"], probabilities, "count")
@@ -103,7 +106,8 @@ def test_missing_values_are_zero_before_scaling_and_constants_score_zero(spark):
     rows = [(at(hour), "a", "CO", 0.7) for hour in range(3)] + [(at(1), "a", "PM10", 2), (at(2), "a", "PM10", 4)]
     features, scaler = standardize(pivot_station_hours(small_table(spark, rows, RAW_READINGS)))
     assert scaler["PM10"] == pytest.approx((2, 1.632993))
-    np.testing.assert_allclose(tuples(features.select("pm10", "co", "so2")), [[-1.224745, 0, 0], [0, 0, 0], [1.224745, 0, 0]], 1e-6)
+    expected = [[-1.224745, 0, 0], [0, 0, 0], [1.224745, 0, 0]]
+    np.testing.assert_allclose(tuples(features.select("pm10", "co", "so2")), expected, 1e-6)
 
 
 def test_an_hour_of_outliers_has_no_features_but_feeds_later_labels(spark):
@@ -178,7 +182,8 @@ def test_coverage_is_close_and_ignores_order_and_repeats(spark, medium_tables, t
     coverage = exploration.approx_monthly_coverage(spark, medium_tables).cache()
     assert coverage.count() == (valid.month.nunique() + 1) * 8
     for month, pollutant, n_readings, estimate in coverage.collect():
-        rows = valid[((valid.month == month) | (month == "all")) & ((valid.pollutant == pollutant) | (pollutant == "all"))]
+        rows = valid[(valid.month == month) | (month == "all")]
+        rows = rows[(rows.pollutant == pollutant) | (pollutant == "all")]
         assert n_readings == len(rows)
         assert estimate == pytest.approx(len(rows.drop_duplicates(["station", "hour"])), rel=0.03, abs=2)
 
@@ -191,8 +196,13 @@ def test_coverage_is_close_and_ignores_order_and_repeats(spark, medium_tables, t
 @pytest.mark.parametrize(("n_profiles", "n_clusters"), [(1, 1), (3, 3), (60, 4)])
 def test_clusters_are_stable_and_numbered_by_first_station(spark, tmp_path, n_profiles, n_clusters):
     profiles = np.random.default_rng(2).normal(size=(n_profiles, 7)).tolist()
-    rows = [labelled_row(at(hour), f"s{n:02d}", profiles[n % n_profiles], 10.0) for n in range(80) for hour in range(1 + n % 7)]
-    found = stations.cluster_stations(spark, save_table(tmp_path, "labelled_hours", rows)).toPandas().sort_values("station")
+    rows = [
+        labelled_row(at(hour), f"s{number:02d}", profiles[number % n_profiles], 10.0)
+        for number in range(80)
+        for hour in range(1 + number % 7)
+    ]
+    source = save_table(tmp_path, "labelled_hours", rows)
+    found = stations.cluster_stations(spark, source).toPandas().sort_values("station")
     points = found[list(CONCENTRATIONS)]
     distances = np.linalg.norm(points.values[:, None] - points.groupby(found.cluster).mean().values, axis=2)
     assert found.cluster.unique().tolist() == list(range(n_clusters))

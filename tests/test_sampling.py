@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -38,7 +39,8 @@ def test_split_keeps_the_category_shares_and_favours_no_station(spark, medium_ta
 
 def test_rare_categories_may_get_no_test_row(spark):
     rows = small_table(spark, [(at(hour), "a", 0 if hour else 4) for hour in range(9)], KEYS_AND_CATEGORY)
-    assert tuples(sampling.with_split(rows).groupBy("category", "split").count()) == [(0, "test", 2), (0, "train", 6), (4, "train", 1)]
+    sizes = sampling.with_split(rows).groupBy("category", "split").count()
+    assert tuples(sizes) == [(0, "test", 2), (0, "train", 6), (4, "train", 1)]
 
 
 def test_a_rare_category_fills_only_the_first_folds(spark):
@@ -47,7 +49,8 @@ def test_a_rare_category_fills_only_the_first_folds(spark):
 
 
 @pytest.mark.parametrize(
-    "operator", [sampling.with_split, sampling.with_folds, sampling.with_station_folds, lambda rows: sampling.exact_sample(rows, 50)]
+    "operator",
+    [sampling.with_split, sampling.with_folds, sampling.with_station_folds, partial(sampling.exact_sample, size=50)],
 )
 def test_layout_does_not_matter(spark, small_tables, many_partitions, operator):
     rows = read_table(spark, small_tables, "labelled_hours")
