@@ -141,4 +141,6 @@ def load_model(spark: SparkSession, folder: str, name: str) -> TreeModel:
 def load_models(spark: SparkSession, folder: str) -> dict[str, TreeModel]:
     """All models of a folder's ``tree_nodes`` table, by name."""
     names = collect_small(read_table(spark, folder, "tree_nodes").select("model").distinct(), "model names")
+    if not names:
+        raise ValueError(f"there are no models in {folder}")
     return {name: load_model(spark, folder, name) for (name,) in sorted(names)}

@@ -16,7 +16,7 @@ from hazeline.concurrency import run_together
 from hazeline.functions.numbers import ratio_or_zero
 from hazeline.models.ensemble import LEAF, TreeModel
 from hazeline.operators.features import feature_vector
-from hazeline.sources.scratch import checkpoint, new_folder
+from hazeline.sources.scratch import checkpoint, write_intermediate
 from hazeline.standards import FEATURES, HOUR_KEY, N_CLASSES, SEED
 
 FEATURES_PER_SPLIT = 3
@@ -75,8 +75,7 @@ def fit_forest(
 
 def _node_table(spark: SparkSession, model: RandomForestClassificationModel, first_tree: int) -> DataFrame:
     """An MLlib forest as a node table. Its saved form is the only public view of its nodes."""
-    folder = new_folder(spark, "forest")
-    model.save(folder)
+    folder = write_intermediate(spark, model.save)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     is_leaf = F.col("leftChild") < 0
     cover = F.aggregate("impurityStats", F.lit(0.0), lambda total, weight: total + weight)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +33,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hazeline/{label}-{uuid.uuid4().hex}"
 
 
-def _write_intermediate(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    filesystem, path = resolve(rows.sparkSession, folder)
+def write_intermediate(spark: SparkSession, write: Callable[[str], object]) -> str:
+    """Have ``write`` fill a new folder that lasts until the application ends, and return its location."""
+    folder = new_folder(spark, "intermediate")
+    write(folder)
+    filesystem, path = resolve(spark, folder)
     filesystem.deleteOnExit(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
-    return _write_intermediate(rows, new_folder(rows.sparkSession, "intermediate"))
+    """Compute ``rows`` once, into an intermediate table."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(write_intermediate(spark, rows.write.parquet))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,9 +73,9 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next version, which may be computed from the current one, and drop the current one."""
-        outdated, self._folder = self._folder, new_folder(rows.sparkSession, "intermediate")
-        written = _write_intermediate(rows, self._folder)
+        spark = rows.sparkSession
+        outdated, self._folder = self._folder, write_intermediate(spark, rows.write.parquet)
         if outdated:
-            filesystem, path = resolve(rows.sparkSession, outdated)
+            filesystem, path = resolve(spark, outdated)
             filesystem.delete(path, True)
-        return written
+        return spark.read.schema(rows.schema).parquet(self._folder)

@@ -2,8 +2,8 @@
 
 Readings come up to two months late and none may be dropped, so no watermark could ever release
 Spark's state. The jobs therefore keep their state in partitioned tables of a store and touch only
-what a batch changes. Each job catches up with its input and returns the stored result; running it
-again with the same ``output`` continues where it stopped.
+what a batch changes. Each job catches up with its input and returns the stored result, or with an
+interval ``every`` keeps running. Started again with the same ``output``, it continues where it stopped.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from hazeline.models.ensemble import load_model
 from hazeline.operators.features import collect_scaler
 from hazeline.sources.store import Store, Table, newest_revision
 from hazeline.sources.tables import read_table, write_json
-from hazeline.streaming.feed import follow
+from hazeline.streaming.feed import Feed
 from hazeline.updates import alerts, model_refresh, reports, station_hours, summaries
 
 __all__ = [
@@ -41,35 +41,47 @@ DAILY_QUALITY = Table(
 )
 
 
-def stream_ingest_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_ingest_reports(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append the readings of arriving report pages to a stored table, each with its page."""
-    return follow(spark, source, "report_pages", output, reports.append_pages).read(reports.PAGE_READINGS)
+    store = Feed(spark, source, output, every).follow("report_pages", reports.append_pages)
+    return store.read(reports.PAGE_READINGS)
 
 
-def stream_station_hours(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_station_hours(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the wide station-hour table current as single readings arrive."""
-    store = follow(spark, source, "readings", output, station_hours.update_station_hours)
+    store = Feed(spark, source, output, every).follow("readings", station_hours.update_station_hours)
     return station_hours.stored_station_hours(store)
 
 
-def stream_daily_means(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_daily_means(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily means per station and pollutant, beside what they were when the day ended."""
-    return summaries.stored_daily_means(follow(spark, source, "readings", output, summaries.update_daily_means))
+    store = Feed(spark, source, output, every).follow("readings", summaries.update_daily_means)
+    return summaries.stored_daily_means(store)
 
 
-def stream_sliding_exposures(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_sliding_exposures(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the 24-hour and 8-hour mean exposures that end at every clock hour."""
-    store = follow(spark, source, "readings", output, summaries.update_sliding_exposures)
+    store = Feed(spark, source, output, every).follow("readings", summaries.update_sliding_exposures)
     return summaries.stored_sliding_exposures(store)
 
 
-def stream_aqi(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_aqi(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the index and category of every station-hour equal to what the batch job would compute."""
-    store = follow(spark, source, "readings", output, station_hours.update_index)
+    store = Feed(spark, source, output, every).follow("readings", station_hours.update_index)
     return store.read(station_hours.INDEX).drop("revision")
 
 
-def stream_station_status(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_station_status(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Publish each registered station's newest value of every pollutant as JSON after every batch."""
     stations = read_table(spark, source, "stations")
 
@@ -77,22 +89,31 @@ def stream_station_status(spark: SparkSession, source: str, output: str | None =
         summaries.update_sensor_status(store, readings)
         write_json(summaries.stored_sensor_status(store, stations), store.folder, "station_status")
 
-    return summaries.stored_sensor_status(follow(spark, source, "readings", output, update), stations)
+    store = Feed(spark, source, output, every).follow("readings", update)
+    return summaries.stored_sensor_status(store, stations)
 
 
-def stream_unhealthy_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_unhealthy_alerts(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert when a station enters an unhealthy category from a better one; late rows can retract it."""
-    return alerts.stored_alerts(follow(spark, source, "labelled_hours", output, alerts.update_alerts))
+    store = Feed(spark, source, output, every).follow("labelled_hours", alerts.update_alerts)
+    return alerts.stored_alerts(store)
 
 
-def stream_scoring(spark: SparkSession, source: str, output: str | None = None, model: str = "forest") -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, model: str = "forest"
+) -> DataFrame:
     """Keep a stored model's prediction for every station-hour current. Outliers are not removed."""
     scaler = collect_scaler(read_table(spark, source, "stored_scaler"))
     update = partial(station_hours.update_predictions, scaler=scaler, model=load_model(spark, source, model))
-    return follow(spark, source, "readings", output, update).read(station_hours.PREDICTIONS).drop("revision")
+    store = Feed(spark, source, output, every).follow("readings", update)
+    return store.read(station_hours.PREDICTIONS).drop("revision")
 
 
-def stream_model_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_model_quality(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each model's accuracy per day and over all days so far.
 
     One row per model and day is little enough to stay in Spark's own aggregation state.
@@ -109,7 +130,7 @@ def stream_model_quality(spark: SparkSession, source: str, output: str | None =
     def update(store: Store, days: DataFrame) -> None:
         store.write(DAILY_QUALITY, days.select("*", store.revision()), merged=True)
 
-    days = follow(spark, source, "prediction_log", output, update, count_days).read(DAILY_QUALITY)
+    days = Feed(spark, source, output, every).follow("prediction_log", update, count_days).read(DAILY_QUALITY)
     so_far = Window.partitionBy("model").orderBy("day")
     return days.drop("revision").withColumns(
         {
@@ -123,6 +144,7 @@ def stream_model_refresh(
     spark: SparkSession,
     source: str,
     output: str | None = None,
+    every: str | None = None,
     model: str = "forest",
     trees: int = 24,
     max_depth: int = 10,
@@ -134,4 +156,5 @@ def stream_model_refresh(
     """
     initial = load_model(spark, source, model)
     update = partial(model_refresh.refresh_model, initial=initial, trees=trees, max_depth=max_depth)
-    return follow(spark, source, "labelled_hours", output, update).read(model_refresh.DECISIONS)
+    store = Feed(spark, source, output, every).follow("labelled_hours", update)
+    return store.read(model_refresh.DECISIONS)

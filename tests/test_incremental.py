@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -176,6 +179,28 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
         assert Store(spark, str(tmp_path)).next_batch == 3
 
 
+def test_a_running_stream_picks_up_a_late_delivery_of_an_old_file(spark, tmp_path):
+    def deliver_and_wait(number, modified):
+        pq.write_table(as_arrow([(at(1), "a", "CO", float(number), at(2))], TABLES["readings"]), tmp_path / "draft")
+        os.utime(tmp_path / "draft", (modified, modified))
+        (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while Store(spark, output).next_batch < number and time.monotonic() < deadline and not running.done():
+            time.sleep(0.2)
+
+    (inbox := tmp_path / "readings.parquet").mkdir()
+    output = str(tmp_path / "output")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_daily_means, spark, str(tmp_path), output, every="1 second")
+        try:
+            deliver_and_wait(1, time.time())
+            deliver_and_wait(2, time.time() - 60 * 86_400)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result().select("n", "mean_value")) == [(2, 1.5)]
+
+
 def test_a_better_model_takes_over_live_scoring(spark, small_tables, tmp_path):
     # Made-up labels that follow ozone alone, which the stored forest cannot know.
     scores = np.random.default_rng(6).normal(size=(1500, 7)).tolist()

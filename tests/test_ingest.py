@@ -139,6 +139,14 @@ def test_features_are_the_same_from_raw_csv_and_from_parquet(spark, small_tables
     assert_same_rows(features.build_features(spark, str(tmp_path)), features.build_features(spark, small_tables))
 
 
+def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
+    write_csv(small_table(spark, [(1.0, 2.0)], "co double, no double"), str(tmp_path), "rows")
+    stored = read_csv(spark, str(tmp_path), "rows", "co double, no double")
+    assert (stored.count(), tuples(stored.select("no"))) == (1, [(2.0,)])
+    with pytest.raises(Exception, match="rows.csv"):
+        read_csv(spark, str(tmp_path), "rows", "no double, co double").collect()
+
+
 def test_foreign_csv_is_read_by_position(spark, tmp_path):
     lines = [EXPORT_HEADER, "2024-01-01T01:00:00,a,CO,1.5", "never,a,CO,", "2024-01-01 02:00:00,,CO,x"]
     (tmp_path / "readings.csv").write_bytes("\r\n".join(lines).encode())
