@@ -37,6 +37,10 @@ class ForestSettings:
     max_depth: int | None = 10
     min_split: int = 2
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_split < 2 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError(f"a forest needs trees, some depth and at least two rows to split: {self}")
+
 
 def fit_forest(
     labelled: DataFrame, trees: int = 100, max_depth: int = 10, features: Sequence[str] = FEATURES, seed: int = SEED

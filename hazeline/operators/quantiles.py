@@ -36,19 +36,19 @@ def exact_quantiles(
     value = F.col("value")
     holds_rank = F.col("rank").between(F.col("before"), F.col("before") + F.col("size") - 1)
 
-    positions = F.expr(f"array({', '.join(f'{probability}D * (n - 1)' for probability in probabilities)})")
-    ranks = F.array_distinct(F.flatten(F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at)))))
+    position = F.col("probability") * (F.col("n") - 1)
     cells = (
         _count_cells(values, keys, F.signum(value) * F.log1p(F.abs(value)))
         .withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-        .withColumn("rank", F.explode(ranks))
+        .withColumn("probability", F.explode(F.lit(list(map(float, probabilities)))))
+        .withColumn("rank", F.explode(F.array(F.floor(position), F.ceil(position))))
     )
 
     sizes, ranked = {}, {}
     while True:
         brackets = cells.where(holds_rank).select(*keys, "n", "rank", F.col("before").alias("below"), "low", "high")
         unresolved = []
-        for bracket in collect_small(brackets, "quantile positions"):
+        for bracket in set(collect_small(brackets, "quantile positions")):
             key = bracket[: len(keys)]
             sizes[key], ranked[key, bracket.rank] = bracket.n, bracket.low
             if bracket.low < bracket.high:

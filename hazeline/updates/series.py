@@ -15,7 +15,7 @@ from hazeline.sources.small import collect_small
 from hazeline.sources.store import Store, Table, by_month, totals
 from hazeline.standards import HOUR_KEY
 
-# The key and the partitions that a table needs in order to be a series.
+# A series is a table with this key and these partitions, whose ``revision`` is that of a row's last change.
 SERIES_KEY = (*HOUR_KEY, "day")
 SERIES_PARTITION = by_month("day")
 
@@ -36,14 +36,13 @@ def upsert_with_neighbours(store: Store, series: Table, rows: DataFrame, reach:
     changes = store.write(series, rows).rows
     hours = changes.select(*_STATION_DAY, hour_bit("ts").alias("hour_bits"), store.revision())
     touched = store.write(calendar, hours).rows
+    in_this_batch = F.col("revision") == store.next_batch
     if is_first_batch:
-        return changes.withColumn("changed", F.lit(True))
+        return changes.withColumn("changed", in_this_batch)
 
-    days = store.read(calendar, matching=touched.select("station"))
-    needed = _days_within_reach(days, F.col("revision") == store.next_batch, reach)
+    needed = _days_within_reach(store.read(calendar, matching=touched.select("station")), in_this_batch, reach)
     months = {month for (month,) in collect_small(needed.selectExpr(SERIES_PARTITION).distinct(), "months")}
-    flags = changes.select(*SERIES_KEY, F.lit(True).alias("changed"))
-    return store.read(series, months, needed).join(flags, list(SERIES_KEY), "left").fillna(False, "changed")
+    return store.read(series, months, needed).withColumn("changed", in_this_batch)
 
 
 def _days_within_reach(days: DataFrame, touched: Column, reach: int) -> DataFrame:

@@ -25,9 +25,9 @@ _COUNTS = [f"n_{column}" for column in CONCENTRATIONS]
 HOUR_TOTALS = Table(
     "station_hours",
     f"ts timestamp_ntz, station string, day date, {columns_of(_SUMS, 'double')}, "
-    f"{columns_of(_COUNTS, 'bigint')}, last_received_at timestamp_ntz",
+    f"{columns_of(_COUNTS, 'bigint')}, last_received_at timestamp_ntz, revision bigint",
     SERIES_PARTITION,
-    totals(*SERIES_KEY, last_received_at=F.max),
+    totals(*SERIES_KEY, last_received_at=F.max, revision=F.max),
 )
 INDEX = Table(
     "index",
@@ -43,13 +43,14 @@ PREDICTIONS = Table(
 )
 
 
-def _as_totals(readings: DataFrame) -> DataFrame:
+def _as_totals(store: Store, readings: DataFrame) -> DataFrame:
     return usable(readings).select(
         *HOUR_KEY,
         day_of(F.col("ts")).alias("day"),
         *per_pollutant(F.zeroifnull, F.col("value"), "sum_{}"),
         *per_pollutant(F.zeroifnull, F.lit(1), "n_{}"),
         F.col("received_at").alias("last_received_at"),
+        store.revision(),
     )
 
 
@@ -59,7 +60,7 @@ def _means() -> list[Column]:
 
 def update_station_hours(store: Store, readings: DataFrame) -> None:
     """Average the usable readings into their station-hours."""
-    store.write(HOUR_TOTALS, _as_totals(readings))
+    store.write(HOUR_TOTALS, _as_totals(store, readings))
 
 
 def stored_station_hours(store: Store) -> DataFrame:
@@ -73,7 +74,7 @@ def update_index(store: Store, readings: DataFrame) -> None:
     def exposures(series: WindowSpec) -> dict[str, Column]:
         return {**rolling_means(series), "affected": F.max("changed").over(series.rowsBetween(-EXPOSURE_REACH, 0))}
 
-    around = upsert_with_neighbours(store, HOUR_TOTALS, _as_totals(readings), EXPOSURE_REACH)
+    around = upsert_with_neighbours(store, HOUR_TOTALS, _as_totals(store, readings), EXPOSURE_REACH)
     averaged = with_lookback(around.select(*HOUR_KEY, *_means(), "changed"), ["station"], EXPOSURE_REACH, exposures)
     index = score_exposures(finish_exposures(averaged.where("affected")))
     store.write(INDEX, index.select(*HOUR_KEY, "aqi", "category", store.revision()), merged=True)
@@ -97,7 +98,7 @@ def catch_up_index(store: Store, readings: DataFrame) -> None:
 
 def update_predictions(store: Store, readings: DataFrame, scaler: Scaler, model: TreeModel) -> None:
     """Upsert the predicted category of the station-hours that the readings change."""
-    changes = store.write(HOUR_TOTALS, _as_totals(readings))
+    changes = store.write(HOUR_TOTALS, _as_totals(store, readings))
     changed = store.read(HOUR_TOTALS, changes.partitions, changes.rows.select(*SERIES_KEY))
     scored = with_prediction(to_features(changed.select(*HOUR_KEY, *_means()), scaler), model)
     store.write(PREDICTIONS, scored.select(*HOUR_KEY, "prediction", store.revision()), merged=True)
