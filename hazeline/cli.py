@@ -65,13 +65,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show the start of its result. A job that writes nothing itself is saved to ``--output``."""
-    parsed = build_parser().parse_args(arguments)
+    parser = build_parser()
+    parsed = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
 
     job = JOBS[parsed.job]
     options = {name: getattr(parsed, name) for name in _options(job)}
-    result = job(get_session(parsed.master), parsed.source, **options)
+    try:
+        result = job(get_session(parsed.master), parsed.source, **options)
+    except (FileNotFoundError, FileExistsError) as wrong_folder:
+        parser.error(str(wrong_folder))
     if parsed.output and "output" not in options:
         result = write_table(result, parsed.output, parsed.job)
     result.show(truncate=40)

@@ -2,7 +2,7 @@
 
 MLlib's k-means starts from a sample that depends on the partitioning and may end with an empty
 cluster. Here the start is the farthest-first traversal, an emptied cluster is refilled, and the
-iteration runs until no station wants to move. Only the centres leave the cluster of executors.
+iteration runs until no station wants to move. Only the centres are ever collected.
 """
 
 from __future__ import annotations
@@ -50,8 +50,9 @@ def cluster_profiles(profiles: DataFrame, columns: Sequence[str], k: int = 4) ->
             centres.append(tuple(farthest[0]))
         clusters = _assign(profiles, columns, centres).groupBy("cluster")
         means = clusters.agg(F.min("station"), *map(F.avg, columns)).drop("cluster").collect()
-        previous, centres = centres, [row[1:] for row in sorted(means)]
-        if len(centres) == len(previous) and max(map(math.dist, centres, previous)) < NEGLIGIBLE:
+        moved = [row[1:] for row in sorted(means)]
+        if len(moved) == len(centres) and max(map(math.dist, moved, centres)) < NEGLIGIBLE:
             break
+        centres = moved
     clustered = _assign(profiles, columns, centres or [(0.0,) * len(columns)])
     return clustered.withColumn("distance", zero_if_negligible(F.col("distance")))

@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 
 
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a table by ``key`` if it has fewer splits than there are cores; a larger one stays put."""
+    """Spread a table by ``key`` if it has too few splits to keep all cores busy; a larger one stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < 2 * cores else scan

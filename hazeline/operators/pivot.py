@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import finite, zero_if_negligible
+from hazeline.functions.numbers import finite, lookup, zero_if_negligible
 from hazeline.operators.cleaning import is_pollutant, usable
 from hazeline.standards import HOUR_KEY, POLLUTANT_COLUMNS
 
@@ -35,6 +35,16 @@ def pivot_network_hours(readings: DataFrame) -> DataFrame:
     return measured.groupBy("ts").agg(*per_pollutant(lambda value: zero_if_negligible(F.avg(value)), F.col("value")))
 
 
+def unpivot(wide: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Seven rows for each one, with ``pollutant`` and that pollutant's column as ``name``.
+
+    Unlike ``DataFrame.unpivot`` this keeps the partitioning of the wide table.
+    """
+    values = {pollutant: F.col(column) for pollutant, column in POLLUTANT_COLUMNS.items()}
+    long = wide.withColumn("pollutant", F.explode(F.lit(list(values))))
+    return long.select(*keys, "pollutant", lookup(F.col("pollutant"), values).alias(name))
+
+
 def last_known(columns: Sequence[str]) -> list[Column]:
     """Aggregates for each column's latest value that is not null; they may come from different times."""
     return [F.max_by(column, F.when(F.col(column).isNotNull(), F.col("ts"))).alias(column) for column in columns]

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import finite, lookup, zero_if_negligible
+from hazeline.functions.numbers import finite, zero_if_negligible
 from hazeline.functions.times import day_of, epoch_hour, month_of
 from hazeline.operators.cleaning import usable
-from hazeline.operators.pivot import pivot_network_hours
+from hazeline.operators.pivot import pivot_network_hours, unpivot
 from hazeline.operators.quantiles import exact_quantiles
 from hazeline.sources.scratch import materialize
 from hazeline.sources.small import small_table
-from hazeline.standards import HOUR_KEY, POLLUTANT_COLUMNS, POLLUTANTS
+from hazeline.standards import CONCENTRATIONS, HOUR_KEY
 
 
 def records_per_station(readings: DataFrame) -> DataFrame:
@@ -24,16 +24,8 @@ def records_per_station(readings: DataFrame) -> DataFrame:
 
 def missing_percent(readings: DataFrame) -> DataFrame:
     """Per pollutant, the percentage of times with any measurement at which no station has this one."""
-    shares = (
-        (F.avg(F.col(column).isNull().cast("int")) * 100).alias(column) for column in POLLUTANT_COLUMNS.values()
-    )
-    return _by_pollutant(pivot_network_hours(readings).agg(*shares), [], "pct_missing")
-
-
-def _by_pollutant(wide: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    values = {pollutant: F.col(column) for pollutant, column in POLLUTANT_COLUMNS.items()}
-    long = wide.withColumn("pollutant", F.explode(F.lit(list(POLLUTANTS))))
-    return long.select(*keys, "pollutant", lookup(F.col("pollutant"), values).alias(name))
+    shares = ((F.avg(F.col(column).isNull().cast("int")) * 100).alias(column) for column in CONCENTRATIONS)
+    return unpivot(pivot_network_hours(readings).agg(*shares), [], "pct_missing")
 
 
 def select_series(readings: DataFrame, station: str, pollutant: str) -> DataFrame:
@@ -68,7 +60,7 @@ def cycle_profile(station_hours: DataFrame) -> DataFrame:
     """Count, mean and exact median of each pollutant per month of the year and hour of the day."""
     keys = ["pollutant", "month", "hour"]
     counts = materialize(
-        _by_pollutant(station_hours, HOUR_KEY, "value")
+        unpivot(station_hours, HOUR_KEY, "value")
         .where(F.col("value").isNotNull())
         .groupBy("pollutant", F.month("ts").alias("month"), F.hour("ts").alias("hour"), "value")
         .count()
@@ -87,12 +79,12 @@ def compare_with_prior_year(station_hours: DataFrame) -> DataFrame:
     """Monthly means per station and pollutant, beside the mean of twelve months before."""
     summaries = (
         F.struct(F.count(column).alias("n"), F.avg(column).alias("mean_value")).alias(column)
-        for column in POLLUTANT_COLUMNS.values()
+        for column in CONCENTRATIONS
     )
     months = station_hours.groupBy("station", month_of(F.col("ts")).alias("month")).agg(*summaries)
     series = Window.partitionBy("station", "pollutant").orderBy(F.year("month") * 12 + F.month("month"))
     return (
-        _by_pollutant(months, ["station", "month"], "summary")
+        unpivot(months, ["station", "month"], "summary")
         .select("station", "pollutant", "month", "summary.*")
         .where(F.col("n") > 0)
         .withColumn("prior_mean", F.max("mean_value").over(series.rangeBetween(-12, -12)))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import wall_clock
-from hazeline.sources.scratch import new_folder
 from hazeline.sources.store import Store
 from hazeline.sources.tables import read_table
 from hazeline.standards import HOUR_KEY
@@ -44,21 +43,21 @@ def resume_report_backfill(
     One run takes the pages fetched before each cut. Further runs take all pages, until one finds
     nothing left to do. Each learns from the stored record alone which pages are finished.
     """
-    output = output or new_folder(spark, "resume_report_backfill")
+    store = Store.of_job(spark, output, "resume_report_backfill")
     pages = read_table(spark, source, "report_pages")
     for run, cut in enumerate(sorted(cuts)):
         offered = pages.where(F.col("fetched_at") < wall_clock(cut))
-        Store(spark, output).apply(reports.load_unfinished_pages, offered, batch=run)
-    while Store(spark, output).apply(reports.load_unfinished_pages, read_table(spark, source, "report_pages")):
+        store.apply(reports.load_unfinished_pages, offered, batch=run)
+    while store.apply(reports.load_unfinished_pages, read_table(spark, source, "report_pages")):
         pass
-    return reports.backfill_progress(Store(spark, output))
+    return reports.backfill_progress(store)
 
 
 def upsert_refetched_reports(
     spark: SparkSession, source: str, output: str | None = None, cuts: Sequence[str] = ("2025-01-01",)
 ) -> DataFrame:
     """Keep the readings of each report's newest usable fetch. Applying a fetch again changes nothing."""
-    store = Store(spark, output or new_folder(spark, "upsert_refetched_reports"))
+    store = Store.of_job(spark, output, "upsert_refetched_reports")
     for pages in _instalments(read_table(spark, source, "report_pages"), "fetched_at", cuts):
         store.apply(reports.upsert_reports, pages)
     return reports.current_report_readings(store)
@@ -68,7 +67,7 @@ def merge_reading_corrections(
     spark: SparkSession, source: str, output: str | None = None, cuts: Sequence[str] = ("2025-01-01",)
 ) -> DataFrame:
     """Keep the last received value per time, station and variable. Merging a row again changes nothing."""
-    store = Store(spark, output or new_folder(spark, "merge_reading_corrections"))
+    store = Store.of_job(spark, output, "merge_reading_corrections")
     for readings in _instalments(read_table(spark, source, "readings"), "received_at", cuts):
         store.apply(corrections.merge_corrections, readings)
     return store.read(corrections.CURRENT_READINGS)
@@ -81,7 +80,7 @@ def refresh_aqi_incrementally(
 
     The store remembers how far in arrival time it has got, so a repeated run counts no reading twice.
     """
-    store = Store(spark, output or new_folder(spark, "refresh_aqi_incrementally"))
+    store = Store.of_job(spark, output, "refresh_aqi_incrementally")
     for number, readings in enumerate(_instalments(read_table(spark, source, "readings"), "received_at", cuts)):
         new = station_hours.not_yet_indexed(store, readings)
         if number >= store.next_batch or not new.isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.evaluation import once
 from hazeline.functions.numbers import parse_decimal
 from hazeline.functions.times import parse_timestamp
 
@@ -49,9 +50,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     reading = {"ts": F.col("ts"), "station": station, "pollutant": pollutant, "value": F.col("value")}
     return (
         lines.where(~F.col("line").isin("", EXPORT_HEADER))
-        .withColumn("fields", _split_fields(F.col("line")))
+        .withColumn("fields", once(_split_fields(F.col("line"))))
         .withColumns({"ts": parse_timestamp(time_text), "value": parse_decimal(value_text)})
-        .withColumn("status", status)
+        .withColumn("status", once(status))
         .select(
             *lines.columns,
             "status",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.functions.evaluation import once
 from hazeline.functions.numbers import parse_decimal
 from hazeline.functions.times import parse_timestamp
 
@@ -154,16 +155,11 @@ def extract_entries(pages: DataFrame) -> DataFrame:
     return (
         _with_payloads(scan_pages(pages))
         .select(*kept, "station", F.explode_outer("entries").alias("entry"))
-        .select("*", F.explode(F.array(_measure_key(entry))).alias("pollutant"))
+        .withColumn("pollutant", once(_measure_key(entry)))
         .where(F.col("pollutant").isNotNull())
-        .select(
-            *kept,
-            parse_timestamp(_field(entry, TIME_KEY)).alias("ts"),
-            "station",
-            "pollutant",
-            parse_decimal(_field(entry, F.col("pollutant"))).alias("value"),
-            _field(entry, TIME_KEY).alias("time_text"),
-        )
+        .withColumns({"value": parse_decimal(_field(entry, F.col("pollutant"))), "time_text": _field(entry, TIME_KEY)})
+        .withColumn("ts", once(parse_timestamp(F.col("time_text"))))
+        .select(*kept, "ts", "station", "pollutant", "value", "time_text")
     )
 
 

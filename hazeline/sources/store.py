@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.sources.filesystem import Journal, list_names
+from hazeline.sources.scratch import new_folder
 from hazeline.sources.small import small_table
 
 # This many pieces of a partition, all merged equally often, are rewritten as one.
@@ -102,6 +103,11 @@ class Store:
         self._journal = Journal(spark, f"{folder}/journal")
         self._load()
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, output: str | None, job: str) -> Store:
+        """A job's store in an output folder, which other jobs may share; without one, a new and empty store."""
+        return cls(spark, f"{output}/{job}" if output else new_folder(spark, job))
+
     def _load(self) -> None:
         state = self._journal.latest() or _EMPTY
         self.next_batch: int = state["next_batch"]
@@ -113,8 +119,9 @@ class Store:
     ) -> Result | None:
         """Run ``update(store, rows)`` and publish all its writes and ``marks``, or none if it fails.
 
-        ``batch`` numbers the deliveries from 0. One that was applied before is skipped; without a
-        number the rows count as the next delivery.
+        Every call starts from the stored state alone, as a new process would. ``batch`` numbers the
+        deliveries from 0. One that was applied before is skipped; without a number the rows count
+        as the next delivery.
         """
         self._load()
         if batch is not None and batch < self.next_batch:

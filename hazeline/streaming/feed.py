@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hazeline import schemas
 from hazeline.sources.filesystem import exists, is_folder, list_names
-from hazeline.sources.scratch import new_folder
 from hazeline.sources.store import Store
 from hazeline.sources.tables import read_table, write_table
 
@@ -22,67 +20,56 @@ MAX_FILES_PER_BATCH = 10_000
 _ANY_AGE = "36500d"
 
 
-@dataclass(frozen=True)
-class Feed:
-    """The input tables in ``source`` as streams into the store in ``output``.
-
-    With an interval ``every``, such as ``"1 minute"``, a stream runs until it is stopped. Without
-    one it ends when it has caught up. Either way the next one goes on from there.
+def follow(
+    store: Store,
+    source: str,
+    table: str,
+    update: Callable[[Store, DataFrame], object],
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> None:
+    """Apply ``update`` to each batch of an input table that the store has not seen.
+
+    With an interval ``every``, such as ``"1 minute"``, the stream runs until it is stopped; without
+    one it ends when it has caught up. Spark repeats the batch that a stop interrupted under the same
+    number, by which the store knows whether it has it. ``prepare`` transforms the stream first;
+    after an aggregation, a batch holds the groups that changed.
     """
 
-    spark: SparkSession
-    source: str
-    output: str | None = None
-    every: str | None = None
-
-    def follow(
-        self,
-        table: str,
-        update: Callable[[Store, DataFrame], object],
-        prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-    ) -> Store:
-        """Apply ``update`` to each batch of a table that the store has not seen, and return the store.
-
-        Spark repeats the batch that a stop interrupted under the same number, by which the store
-        knows whether it has it. ``prepare`` transforms the stream first; after an aggregation, a
-        batch holds the groups that changed.
-        """
-        store = Store(self.spark, self.output or new_folder(self.spark, f"{table}-stream"))
-
-        def apply(rows: DataFrame, batch: int) -> None:
-            if batch < store.next_batch:
-                # Spark's own aggregation state only advances if the batch is computed.
-                rows.write.format("noop").mode("append").save()
-            store.apply(update, rows, batch)
-
-        query = (
-            prepare(self._open(table, f"{store.folder}/replay"))
-            .writeStream.outputMode("update")
-            .foreachBatch(apply)
-            .option("checkpointLocation", f"{store.folder}/checkpoint")
-            .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
-            .start()
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        return store
-
-    def _open(self, table: str, replay_folder: str) -> DataFrame:
-        """A table as a stream with its declared schema.
-
-        A table that is a folder is followed where it is, and files added to it later are picked up.
-        A single file is cut into parts once, in its own order, and replayed from those.
-        """
-        folder = f"{self.source}/{table}.parquet"
-        if not is_folder(self.spark, folder):
-            folder = f"{replay_folder}/{table}.parquet"
-            if not exists(self.spark, f"{folder}/_SUCCESS"):
-                rows = read_table(self.spark, self.source, table)
-                write_table(rows, replay_folder, table, math.ceil(rows.count() / BACKLOG_BATCHES))
-        files_per_batch = MAX_FILES_PER_BATCH
-        if not self.every and (waiting := len(list_names(self.spark, folder))):
-            files_per_batch = min(files_per_batch, math.ceil(waiting / BACKLOG_BATCHES))
-        reader = self.spark.readStream.schema(schemas.TABLES[table])
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+    def apply(rows: DataFrame, batch: int) -> None:
+        if batch < store.next_batch:
+            # Spark's own aggregation state only advances if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        store.apply(update, rows, batch)
+
+    query = (
+        prepare(_open_stream(store, source, table, catching_up=not every))
+        .writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{store.folder}/checkpoint")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _open_stream(store: Store, source: str, table: str, catching_up: bool) -> DataFrame:
+    """A table as a stream with its declared schema.
+
+    A table that is a folder is followed where it is, and files added to it later are picked up. A
+    single file is cut into parts once, in its own order, and replayed from those.
+    """
+    spark, folder = store.spark, f"{source}/{table}.parquet"
+    if not is_folder(spark, folder):
+        folder = f"{store.folder}/replay/{table}.parquet"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            rows = read_table(spark, source, table)
+            write_table(rows, f"{store.folder}/replay", table, math.ceil(rows.count() / BACKLOG_BATCHES))
+    files_per_batch = MAX_FILES_PER_BATCH
+    if catching_up and (waiting := len(list_names(spark, folder))):
+        files_per_batch = min(files_per_batch, math.ceil(waiting / BACKLOG_BATCHES))
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)

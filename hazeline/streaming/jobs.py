@@ -18,7 +18,7 @@ from hazeline.models.ensemble import load_model
 from hazeline.operators.features import collect_scaler
 from hazeline.sources.store import Store, Table, newest_revision
 from hazeline.sources.tables import read_table, write_json
-from hazeline.streaming.feed import Feed
+from hazeline.streaming.feed import follow
 from hazeline.updates import alerts, model_refresh, reports, station_hours, summaries
 
 __all__ = [
@@ -45,7 +45,8 @@ def stream_ingest_reports(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append the readings of arriving report pages to a stored table, each with its page."""
-    store = Feed(spark, source, output, every).follow("report_pages", reports.append_pages)
+    store = Store.of_job(spark, output, "stream_ingest_reports")
+    follow(store, source, "report_pages", reports.append_pages, every)
     return store.read(reports.PAGE_READINGS)
 
 
@@ -53,7 +54,8 @@ def stream_station_hours(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the wide station-hour table current as single readings arrive."""
-    store = Feed(spark, source, output, every).follow("readings", station_hours.update_station_hours)
+    store = Store.of_job(spark, output, "stream_station_hours")
+    follow(store, source, "readings", station_hours.update_station_hours, every)
     return station_hours.stored_station_hours(store)
 
 
@@ -61,7 +63,8 @@ def stream_daily_means(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily means per station and pollutant, beside what they were when the day ended."""
-    store = Feed(spark, source, output, every).follow("readings", summaries.update_daily_means)
+    store = Store.of_job(spark, output, "stream_daily_means")
+    follow(store, source, "readings", summaries.update_daily_means, every)
     return summaries.stored_daily_means(store)
 
 
@@ -69,13 +72,15 @@ def stream_sliding_exposures(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the 24-hour and 8-hour mean exposures that end at every clock hour."""
-    store = Feed(spark, source, output, every).follow("readings", summaries.update_sliding_exposures)
+    store = Store.of_job(spark, output, "stream_sliding_exposures")
+    follow(store, source, "readings", summaries.update_sliding_exposures, every)
     return summaries.stored_sliding_exposures(store)
 
 
 def stream_aqi(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the index and category of every station-hour equal to what the batch job would compute."""
-    store = Feed(spark, source, output, every).follow("readings", station_hours.update_index)
+    store = Store.of_job(spark, output, "stream_aqi")
+    follow(store, source, "readings", station_hours.update_index, every)
     return store.read(station_hours.INDEX).drop("revision")
 
 
@@ -89,7 +94,8 @@ def stream_station_status(
         summaries.update_sensor_status(store, readings)
         write_json(summaries.stored_sensor_status(store, stations), store.folder, "station_status")
 
-    store = Feed(spark, source, output, every).follow("readings", update)
+    store = Store.of_job(spark, output, "stream_station_status")
+    follow(store, source, "readings", update, every)
     return summaries.stored_sensor_status(store, stations)
 
 
@@ -97,7 +103,8 @@ def stream_unhealthy_alerts(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise an alert when a station enters an unhealthy category from a better one; late rows can retract it."""
-    store = Feed(spark, source, output, every).follow("labelled_hours", alerts.update_alerts)
+    store = Store.of_job(spark, output, "stream_unhealthy_alerts")
+    follow(store, source, "labelled_hours", alerts.update_alerts, every)
     return alerts.stored_alerts(store)
 
 
@@ -107,7 +114,8 @@ def stream_scoring(
     """Keep a stored model's prediction for every station-hour current. Outliers are not removed."""
     scaler = collect_scaler(read_table(spark, source, "stored_scaler"))
     update = partial(station_hours.update_predictions, scaler=scaler, model=load_model(spark, source, model))
-    store = Feed(spark, source, output, every).follow("readings", update)
+    store = Store.of_job(spark, output, "stream_scoring")
+    follow(store, source, "readings", update, every)
     return store.read(station_hours.PREDICTIONS).drop("revision")
 
 
@@ -130,9 +138,10 @@ def stream_model_quality(
     def update(store: Store, days: DataFrame) -> None:
         store.write(DAILY_QUALITY, days.select("*", store.revision()), merged=True)
 
-    days = Feed(spark, source, output, every).follow("prediction_log", update, count_days).read(DAILY_QUALITY)
+    store = Store.of_job(spark, output, "stream_model_quality")
+    follow(store, source, "prediction_log", update, every, prepare=count_days)
     so_far = Window.partitionBy("model").orderBy("day")
-    return days.drop("revision").withColumns(
+    return store.read(DAILY_QUALITY).drop("revision").withColumns(
         {
             "accuracy": F.col("n_correct") / F.col("n"),
             "running_accuracy": F.sum("n_correct").over(so_far) / F.sum("n").over(so_far),
@@ -156,5 +165,6 @@ def stream_model_refresh(
     """
     initial = load_model(spark, source, model)
     update = partial(model_refresh.refresh_model, initial=initial, trees=trees, max_depth=max_depth)
-    store = Feed(spark, source, output, every).follow("labelled_hours", update)
+    store = Store.of_job(spark, output, "stream_model_refresh")
+    follow(store, source, "labelled_hours", update, every)
     return store.read(model_refresh.DECISIONS)

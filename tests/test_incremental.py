@@ -71,7 +71,8 @@ def test_backfill_survives_a_stop_in_mid_write(spark, small_tables, tmp_path, st
     with pytest.raises(Stop):
         incremental.resume_report_backfill(spark, small_tables, str(tmp_path))
     assert_same_rows(incremental.resume_report_backfill(spark, small_tables, str(tmp_path)), unbroken)
-    assert_same_rows(Store(spark, str(tmp_path)).read(reports.PAGE_READINGS), tagged_readings(small_tables), 0)
+    store = Store.of_job(spark, str(tmp_path), "resume_report_backfill")
+    assert_same_rows(store.read(reports.PAGE_READINGS), tagged_readings(small_tables), 0)
 
 
 def test_the_newest_usable_fetch_replaces_a_report(spark, medium_tables, tmp_path):
@@ -91,7 +92,7 @@ def test_merging_corrections_again_changes_nothing(spark, awkward_tables, tmp_pa
     for cuts in (["2024-03-11", "2025-01-01"], []):
         merged = incremental.merge_reading_corrections(spark, awkward_tables, str(tmp_path), cuts)
         assert_same_rows(merged, database.sql(incremental_sql.CURRENT_READINGS).to_arrow_table(), 0)
-        quarantined = Store(spark, str(tmp_path)).read(corrections.KEYLESS_READINGS)
+        quarantined = Store.of_job(spark, str(tmp_path), "merge_reading_corrections").read(corrections.KEYLESS_READINGS)
         assert tuples(quarantined.groupBy().sum("copies")) == keyless.fetchall()
 
 
@@ -169,14 +170,14 @@ def test_stream_survives_disorder_and_a_stop(spark, small_tables, tmp_path, stop
     sql = JOBS_AND_SQL.get(job)
     expected = duckdb_over(small_tables).sql(sql).to_arrow_table() if sql else tagged_readings(small_tables)
     assert_same_rows(job(spark, str(source), output), expected)
-    assert Store(spark, output).next_batch == 2
+    assert Store.of_job(spark, output, job.__name__).next_batch == 2
 
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small_tables, tmp_path):
     for _ in range(2):
         stored = jobs.stream_ingest_reports(spark, small_tables, str(tmp_path))
         assert_same_rows(stored, tagged_readings(small_tables), 0)
-        assert Store(spark, str(tmp_path)).next_batch == 3
+        assert Store.of_job(spark, str(tmp_path), "stream_ingest_reports").next_batch == 3
 
 
 def test_a_running_stream_picks_up_a_late_delivery_of_an_old_file(spark, tmp_path):
@@ -185,7 +186,8 @@ def test_a_running_stream_picks_up_a_late_delivery_of_an_old_file(spark, tmp_pat
         os.utime(tmp_path / "draft", (modified, modified))
         (tmp_path / "draft").rename(inbox / f"{number}.parquet")
         deadline = time.monotonic() + 120
-        while Store(spark, output).next_batch < number and time.monotonic() < deadline and not running.done():
+        while Store.of_job(spark, output, "stream_daily_means").next_batch < number:
+            assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
     (inbox := tmp_path / "readings.parquet").mkdir()
@@ -213,6 +215,6 @@ def test_a_better_model_takes_over_live_scoring(spark, small_tables, tmp_path):
     for earlier, later in zip(decisions, decisions[1:]):
         assert later.live_model == (earlier.challenger if earlier.promoted else earlier.live_model)
         assert later.live_f1 > 0.9
-    scored = Store(spark, f"{source}/output").read(model_refresh.LIVE_PREDICTIONS)
+    scored = Store.of_job(spark, f"{source}/output", "stream_model_refresh").read(model_refresh.LIVE_PREDICTIONS)
     assert scored.count() == len(rows)
     assert set(pc.unique(scored.toArrow()["model"]).to_pylist()) == {decision.live_model for decision in decisions}

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from hazeline.plans import features, ingest
 from hazeline.schemas import RAW_READINGS
-from hazeline.sources.csv_lines import EXPORT_HEADER
+from hazeline.sources.csv_lines import EXPORT_HEADER, validate_lines
 from hazeline.sources.report_pages import audit_extraction, extract_readings
 from hazeline.sources.small import small_table
 from hazeline.sources.tables import read_csv, read_table, write_csv
@@ -169,6 +169,11 @@ def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
     assert tuples(read_csv(spark, folder, "rows", RAW_READINGS)) == tuples(as_arrow(rows, RAW_READINGS))
 
 
+def test_filtering_by_status_does_not_split_a_line_again(spark, awkward_tables):
+    good_lines = validate_lines(read_table(spark, awkward_tables, "csv_lines")).where("status = 'ok'")
+    assert executed_plan(good_lines).count("split(") == 1
+
+
 def test_rejected_lines_keep_their_text_and_reason(spark, awkward_tables, tmp_path):
     statuses = [row.status for row in ingest.load_raw_csv(spark, awkward_tables, str(tmp_path)).collect()]
     n_ok = statuses.count("ok")
