@@ -23,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves have no row, like nodes without an edge.
     """
     state = LoopState()
-    links = state.advance(_contract(edges.select("a", "b")))
+    links = state.advance(_condense(edges.select("a", "b")))
     while not _are_stars(links):
-        links = state.advance(_contract(_small_star(_large_star(links))))
+        links = state.advance(_condense(_small_star(_large_star(links))))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _condense(edges: DataFrame) -> DataFrame:
     """Resolve what each batch of edges connects by itself. Afterwards every edge has ``a > b``.
 
     With neighbouring ids in the same batch this leaves little, often nothing, to the joins.

@@ -1,4 +1,4 @@
-"""Using the stored models, and judging how well they and their predecessors predict."""
+"""Using the stored models, and measuring how well they and their predecessors predict."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def evaluate_models(spark: SparkSession, source: str, output: str | None = None)
 
 
 def boosting_loss_curve(spark: SparkSession, source: str, model: str = "boosted") -> DataFrame:
-    """Show log loss and accuracy after each boosting round, to judge how many of them are needed."""
+    """Show log loss and accuracy after each boosting round, to see how many of them are needed."""
     return loss_by_round(read_for_scoring(spark, source), load_model(spark, source, model))
 
 

@@ -79,6 +79,8 @@ def refresh_aqi_incrementally(
     """Update a stored index with new and late readings, and show each row before and after the last update.
 
     The store remembers how far in arrival time it has got, so a repeated run counts no reading twice.
+    Readings must therefore be added to the table in the order of their arrival; for files that come
+    in any order, use ``stream_aqi``.
     """
     store = Store.of_job(spark, output, "refresh_aqi_incrementally")
     for number, readings in enumerate(_instalments(read_table(spark, source, "readings"), "received_at", cuts)):

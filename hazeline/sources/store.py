@@ -58,13 +58,6 @@ class Table:
         return self.merge(rows) if self.merge else rows
 
 
-class Written(NamedTuple):
-    """What a write added to a table."""
-
-    rows: DataFrame
-    partitions: list[str]
-
-
 class _Piece(NamedTuple):
     name: str
     partition: str
@@ -112,6 +105,7 @@ class Store:
         state = self._journal.latest() or _EMPTY
         self.next_batch: int = state["next_batch"]
         self.marks: dict[str, str] = dict(state["marks"])
+        self._last_written: dict[str, list[_Piece]] = {}
         self._pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in state["pieces"].items()}
 
     def apply(
@@ -158,12 +152,13 @@ class Store:
         """The number of the batch being applied, as the column that :func:`newest_revision` goes by."""
         return F.lit(self.next_batch).alias("revision")
 
-    def write(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
-        """Upsert ``rows`` by the table's merge rule, or append them if it has none.
+    def write(self, table: Table, rows: DataFrame, merged: bool = False) -> list[str]:
+        """Upsert ``rows`` by the table's merge rule, or append them if it has none; returns their partitions.
 
         ``merged`` promises one row per key, which saves a shuffle.
         """
         added = self._add_piece(table, rows if merged else table.fold(rows), times_merged=0)
+        self._last_written[table.name] = added
         for times_merged in itertools.count():
             peers = [piece for piece in self._pieces[table.name] if piece.times_merged == times_merged]
             sizes = Counter(piece.partition for piece in peers)
@@ -172,7 +167,11 @@ class Store:
                 break
             self._add_piece(table, self._merged(table, sorted(crowded)), times_merged + 1)
             self._pieces[table.name] = [piece for piece in self._pieces[table.name] if piece not in crowded]
-        return Written(self._scan(table, added), [piece.partition for piece in added])
+        return [piece.partition for piece in added]
+
+    def just_written(self, table: Table) -> DataFrame:
+        """The rows of this update's last write to a table, read back instead of computed again."""
+        return self._scan(table, self._last_written[table.name])
 
     def unused_folders(self, table: Table) -> list[str]:
         """Pieces that were merged away or never published, for the owner's retention policy to remove."""
@@ -191,11 +190,16 @@ class Store:
         return added
 
     def _merged(self, table: Table, pieces: Sequence[_Piece], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, pieces)
+        """The rows of some pieces. Only partitions with several pieces need a shuffle."""
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        overlapping = len({piece.partition for piece in pieces}) < len(pieces)
-        return table.fold(rows) if overlapping else rows
+            rows = self._scan(table, pieces)
+            return table.fold(rows.join(matching, matching.columns, "left_semi").select(*rows.columns))
+        if table.merge is None:
+            return self._scan(table, pieces)
+        sizes = Counter(piece.partition for piece in pieces)
+        settled = self._scan(table, [piece for piece in pieces if sizes[piece.partition] == 1])
+        overlapping = self._scan(table, [piece for piece in pieces if sizes[piece.partition] > 1])
+        return settled.unionByName(table.fold(overlapping))
 
     def _scan(self, table: Table, pieces: Sequence[_Piece]) -> DataFrame:
         if not pieces:

@@ -30,7 +30,7 @@ UNHEALTHY_HOURS = Table(
 
 
 def update_alerts(store: Store, labelled: DataFrame) -> None:
-    """Judge each new row that has an index against its predecessor, and its successor against it."""
+    """Compare each new row that has an index with its predecessor, and its successor with it."""
 
     def predecessor(series: WindowSpec) -> dict[str, Column]:
         return {"previous_category": F.lag("category").over(series), "follows_change": F.lag("changed").over(series)}
@@ -39,10 +39,10 @@ def update_alerts(store: Store, labelled: DataFrame) -> None:
     rated = rated.select(*HOUR_KEY, day_of(F.col("ts")).alias("day"), "aqi", "category", store.revision())
     around = with_lookback(upsert_with_neighbours(store, RATED_HOURS, rated, 1), ["station"], 1, predecessor)
     category = F.col("category")
-    judged = around.where((category >= UNHEALTHY_CATEGORY) & (F.col("changed") | F.col("follows_change")))
+    affected = around.where((category >= UNHEALTHY_CATEGORY) & (F.col("changed") | F.col("follows_change")))
     is_alert = F.coalesce(category > F.col("previous_category"), F.lit(True)).alias("is_alert")
-    verdicts = judged.select(*HOUR_KEY, "aqi", category, "previous_category", is_alert, store.revision())
-    store.write(UNHEALTHY_HOURS, verdicts, merged=True)
+    revised = affected.select(*HOUR_KEY, "aqi", category, "previous_category", is_alert, store.revision())
+    store.write(UNHEALTHY_HOURS, revised, merged=True)
 
 
 def stored_alerts(store: Store) -> DataFrame:

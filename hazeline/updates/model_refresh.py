@@ -36,12 +36,12 @@ def live_model_name(store: Store) -> str:
 def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees: int, max_depth: int) -> None:
     """Score a batch with the live model, then let a forest trained on all labels so far challenge it.
 
-    A fixed fifth of the rows is never trained on. Both models are judged on that fifth of the new
+    A fixed fifth of the rows is never trained on. Both models are compared on that fifth of the new
     batch, and the winner scores the next batch.
     """
-    batch, partitions = store.write(HISTORY, labelled)
-    if not partitions:
+    if not store.write(HISTORY, labelled):
         return
+    batch = store.just_written(HISTORY)
     spark, models_folder = store.spark, f"{store.folder}/models"
     name = live_model_name(store)
     models = {name: initial if name == INITIAL_MODEL else load_model(spark, models_folder, name)}

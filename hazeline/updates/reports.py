@@ -37,12 +37,13 @@ def load_unfinished_pages(store: Store, pages: DataFrame) -> bool:
     the scan skip the finished parts of the archive.
     """
     unfinished = pages.select("page_id", "fetched_at").join(store.read(FINISHED_PAGES), "page_id", "left_anti")
-    claimed, partitions = store.write(FINISHED_PAGES, unfinished.withColumn("run_no", F.lit(store.next_batch + 1)))
-    if partitions:
-        first, last = map(wall_clock, claimed.agg(F.min("fetched_at"), F.max("fetched_at")).first())
-        markup = pages.where(F.col("fetched_at").between(first, last)).select("page_id", "html")
-        _append(store, use_all_cores(markup, "page_id").join(claimed, "page_id", "left_semi"))
-    return bool(partitions)
+    if not store.write(FINISHED_PAGES, unfinished.withColumn("run_no", F.lit(store.next_batch + 1))):
+        return False
+    claimed = store.just_written(FINISHED_PAGES)
+    first, last = map(wall_clock, claimed.agg(F.min("fetched_at"), F.max("fetched_at")).first())
+    markup = pages.where(F.col("fetched_at").between(first, last)).select("page_id", "html")
+    _append(store, use_all_cores(markup, "page_id").join(claimed, "page_id", "left_semi"))
+    return True
 
 
 def backfill_progress(store: Store) -> DataFrame:

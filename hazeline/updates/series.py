@@ -33,14 +33,15 @@ def upsert_with_neighbours(store: Store, series: Table, rows: DataFrame, reach:
         merge=totals(*_STATION_DAY, hour_bits=F.bit_or, revision=F.max),
     )
     is_first_batch = store.is_empty(series)
-    changes = store.write(series, rows).rows
-    hours = changes.select(*_STATION_DAY, hour_bit("ts").alias("hour_bits"), store.revision())
-    touched = store.write(calendar, hours).rows
+    store.write(series, rows)
+    changes = store.just_written(series)
+    store.write(calendar, changes.select(*_STATION_DAY, hour_bit("ts").alias("hour_bits"), store.revision()))
     in_this_batch = F.col("revision") == store.next_batch
     if is_first_batch:
         return changes.withColumn("changed", in_this_batch)
 
-    needed = _days_within_reach(store.read(calendar, matching=touched.select("station")), in_this_batch, reach)
+    days = store.read(calendar, matching=store.just_written(calendar).select("station"))
+    needed = _days_within_reach(days, in_this_batch, reach)
     months = {month for (month,) in collect_small(needed.selectExpr(SERIES_PARTITION).distinct(), "months")}
     return store.read(series, months, needed).withColumn("changed", in_this_batch)
 

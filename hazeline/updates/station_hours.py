@@ -98,7 +98,7 @@ def catch_up_index(store: Store, readings: DataFrame) -> None:
 
 def update_predictions(store: Store, readings: DataFrame, scaler: Scaler, model: TreeModel) -> None:
     """Upsert the predicted category of the station-hours that the readings change."""
-    changes = store.write(HOUR_TOTALS, _as_totals(store, readings))
-    changed = store.read(HOUR_TOTALS, changes.partitions, changes.rows.select(*SERIES_KEY))
+    months = store.write(HOUR_TOTALS, _as_totals(store, readings))
+    changed = store.read(HOUR_TOTALS, months, store.just_written(HOUR_TOTALS).select(*SERIES_KEY))
     scored = with_prediction(to_features(changed.select(*HOUR_KEY, *_means()), scaler), model)
     store.write(PREDICTIONS, scored.select(*HOUR_KEY, "prediction", store.revision()), merged=True)
