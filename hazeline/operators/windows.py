@@ -1,7 +1,7 @@
 """Windows over time series of any length.
 
 A window partitioned by station gives all rows of a busy station to one task. The operators here
-cut each series into slices of two weeks, work on the slices in parallel, and mend the few rows
+cut each series into slices of time, work on the slices in parallel, and mend the few rows
 at the cuts. Every series is ordered by a ``ts`` column that is unique within it.
 """
 
@@ -13,14 +13,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import MICROS_PER_HOUR, day_of, epoch_micros
+from hazeline.functions.times import MICROS_PER_HOUR, epoch_hour, epoch_micros
 
-# At one row per second, the densest reporting there is, a slice has 1.2 million rows.
-SLICE_DAYS = 14
+# At one row per second a slice of two weeks has 1.2 million rows. For a feed with finer times, this
+# session setting narrows the slices, down to one hour. Results do not depend on it.
+SLICE_HOURS_SETTING = "spark.hazeline.sliceHours"
+DEFAULT_SLICE_HOURS = 14 * 24
 
 
-def time_slice(ts: Column) -> Column:
-    return F.floor(F.unix_date(day_of(ts)) / SLICE_DAYS)
+def _slice_hours(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_HOURS_SETTING, str(DEFAULT_SLICE_HOURS)))
+
+
+def time_slice(rows: DataFrame) -> Column:
+    """The number of the slice that each of the rows falls in."""
+    return F.floor(epoch_hour(F.col("ts")) / _slice_hours(rows))
 
 
 def with_lookback(
@@ -33,7 +40,7 @@ def with_lookback(
     """
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("ts")
     across_slices = Window.partitionBy(*keys).orderBy("ts")
-    sliced = rows.withColumn("_slice", time_slice(F.col("ts")))
+    sliced = rows.withColumn("_slice", time_slice(rows))
     head = F.row_number().over(in_slice) <= lookback
     tail = F.lead("ts", lookback).over(in_slice).isNull()
 
@@ -51,7 +58,7 @@ def with_time_means(rows: DataFrame, keys: Sequence[str], means: Mapping[str, tu
     window, so that each window is the end of one block plus the start of the next, and both of
     those are running sums. Nothing is subtracted, so a spike leaves no trace in later windows.
     """
-    slice_micros = SLICE_DAYS * 24 * MICROS_PER_HOUR
+    slice_micros = _slice_hours(rows) * MICROS_PER_HOUR
     reach = max(hours for _, hours in means.values()) * MICROS_PER_HOUR
     micros = F.col("_micros")
     home = _floor_to(micros, slice_micros)
@@ -130,7 +137,7 @@ def find_runs(
         )
 
     ts = F.col("ts")
-    points = rows.withColumns({"_slice": time_slice(ts), "start_ts": ts, "end_ts": ts, "n": F.lit(1)}).withColumns(
+    points = rows.withColumns({"_slice": time_slice(rows), "start_ts": ts, "end_ts": ts, "n": F.lit(1)}).withColumns(
         {"_opens": F.lag("start_ts").over(order).isNull(), "_closes": F.lead("start_ts").over(order).isNull()}
     )
     at_cut = F.col("_opens") | F.col("_closes")

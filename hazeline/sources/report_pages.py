@@ -9,6 +9,7 @@ the same functions serve batches and streams.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -60,14 +61,21 @@ class _StationInputs(HTMLParser):
             self.open_tables.pop()
 
 
-def _scan_page(html: str) -> tuple[int, list[tuple[str, ...]]]:
+def _parse(html: str) -> _StationInputs:
+    """Markup that the parser itself gives up on ends the page, as a broken download would, but not the job."""
     parser = _StationInputs()
-    if _QUOTE_STAND_IN in html:
+    with suppress(AssertionError, ValueError):
         parser.feed(html)
-        return parser.n_tables, parser.inputs
+    return parser
+
+
+def _scan_page(html: str) -> tuple[int, list[tuple[str, ...]]]:
+    if _QUOTE_STAND_IN in html:
+        page = _parse(html)
+        return page.n_tables, page.inputs
     # The parser decodes entities one Python call at a time, and nearly all of them are quotes.
-    parser.feed(html.replace("&quot;", _QUOTE_STAND_IN))
-    return parser.n_tables, [tuple(text.replace(_QUOTE_STAND_IN, '"') for text in found) for found in parser.inputs]
+    page = _parse(html.replace("&quot;", _QUOTE_STAND_IN))
+    return page.n_tables, [tuple(text.replace(_QUOTE_STAND_IN, '"') for text in found) for found in page.inputs]
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:

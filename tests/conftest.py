@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from hazeline.operators.windows import DEFAULT_SLICE_HOURS, SLICE_HOURS_SETTING
 from hazeline.schemas import TABLES
 from hazeline.session import get_session
 from tests.awkward import write_awkward_tables
@@ -61,6 +62,11 @@ def many_partitions(spark):
     yield from _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture(params=[3, DEFAULT_SLICE_HOURS], ids=["narrow slices", "default slices"])
+def any_slice_width(spark, request):
+    yield from _setting(spark, SLICE_HOURS_SETTING, str(request.param))
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """Let no Arrow batch hold more than a sliver of a small table."""

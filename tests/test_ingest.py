@@ -94,6 +94,12 @@ def test_markup_and_payload_variants(extracted, name):
     assert audits[name] == {column: counts[column] for column in audits[name]} | {"page_id": name}
 
 
+@pytest.mark.parametrize("junk", [f"<p>&#{'9' * 5000};</p>", "<![junk[", "<!-- open", "<input onclick='[{"], ids=len)
+def test_hopeless_markup_ends_its_page_but_not_the_job(spark, junk):
+    pages = small_table(spark, [(in_table(INPUT) + junk,), (in_table(INPUT),)], "html string")
+    assert tuples(extract_readings(pages)) == [(at(1), "north", "CO", 9.0)] * 2
+
+
 def test_extraction_parses_once_and_does_not_shuffle(pages):
     plan = executed_plan(extract_readings(pages))
     assert "Exchange" not in plan

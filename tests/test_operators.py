@@ -44,7 +44,7 @@ def series(spark):
 
 
 @pytest.mark.parametrize("lookback", [1, 23])
-def test_lookback_equals_one_window_per_station(series, lookback):
+def test_lookback_equals_one_window_per_station(series, any_slice_width, lookback):
     def columns(window):
         mean = F.avg("x").over(window.rowsBetween(-lookback, 0))
         return {"mean": mean, "earlier": F.lag("ts", lookback).over(window)}
@@ -53,7 +53,7 @@ def test_lookback_equals_one_window_per_station(series, lookback):
     assert_same_rows(with_lookback(series, ["station"], lookback, columns), expected, 0)
 
 
-def test_time_means_equal_a_self_join(series):
+def test_time_means_equal_a_self_join(series, any_slice_width):
     others = series.select("station", F.col("ts").alias("then"), F.col("x").alias("y"))
     age = F.col("ts") - F.col("then")
     means = (F.avg(F.when(age < timedelta(hours=h), F.col("y"))).alias(f"mean_{h}") for h in (5, 24))
@@ -62,7 +62,7 @@ def test_time_means_equal_a_self_join(series):
 
 
 @pytest.mark.parametrize("max_gap", [None, timedelta(hours=24)])
-def test_runs_are_joined_across_slices(series, max_gap):
+def test_runs_are_joined_across_slices(series, any_slice_width, max_gap):
     runs = []
     for station, ts, _, state in tuples(series):
         if runs and runs[-1][:2] == (station, state) and ts - runs[-1][3] <= (max_gap or timedelta.max):
