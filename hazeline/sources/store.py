@@ -87,7 +87,7 @@ def newest_revision(*key: str) -> Callable[[DataFrame], DataFrame]:
 class Store:
     """The tables of one job in one folder, as of the last batch that was applied in full.
 
-    ``marks`` holds a few texts that an update may set, such as how far it has read its input.
+    ``marks`` holds a few texts or numbers that an update may set, such as how far it has read its input.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -104,7 +104,7 @@ class Store:
     def _load(self) -> None:
         state = self._journal.latest() or _EMPTY
         self.next_batch: int = state["next_batch"]
-        self.marks: dict[str, str] = dict(state["marks"])
+        self.marks: dict[str, str | int] = dict(state["marks"])
         self._last_written: dict[str, list[_Piece]] = {}
         self._pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in state["pieces"].items()}
 

@@ -161,7 +161,8 @@ def stream_model_refresh(
     """Retrain on arriving labels, and switch live scoring over whenever the new forest does better.
 
     Scoring starts with the stored ``model``. The result has one row per batch: the model that
-    scored it, its challenger, the held-out weighted F1 of both, and whether the challenger took over.
+    scored it, its challenger if one was trained, the held-out weighted F1 of both, and whether the
+    challenger took over.
     """
     initial = load_model(spark, source, model)
     update = partial(model_refresh.refresh_model, initial=initial, trees=trees, max_depth=max_depth)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,48 +18,60 @@ from hazeline.sources.store import Store, Table, by_month
 
 INITIAL_MODEL = "initial"
 
+# Training waits until the labels have grown by this share. Its total cost then stays proportional
+# to their number, however small the batches are.
+MIN_GROWTH = 0.25
+
 # A challenger must be this much better, so that noise does not swap models back and forth.
 MIN_F1_GAIN = 0.002
 
-HISTORY = Table("labelled_hours", TABLES["labelled_hours"], by_month("ts"))
+HISTORY = Table("labelled_hours", f"{TABLES['labelled_hours']}, revision bigint", by_month("ts"))
 LIVE_PREDICTIONS = Table("prediction_log", TABLES["prediction_log"], by_month("ts"))
 DECISIONS = Table(
     "decisions",
-    "batch_no bigint, n_rows bigint, n_training bigint, n_held_out bigint, "
-    "live_model string, live_f1 double, challenger string, challenger_f1 double, promoted boolean",
+    "batch_no bigint, n_rows bigint, live_model string, "
+    "challenger string, n_held_out bigint, live_f1 double, challenger_f1 double, promoted boolean",
 )
 
 
-def live_model_name(store: Store) -> str:
-    promotions = store.read(DECISIONS).where("promoted")
-    return promotions.agg(F.max_by("challenger", "batch_no")).first()[0] or INITIAL_MODEL
+class _Challenge(NamedTuple):
+    challenger: str | None = None
+    n_held_out: int | None = None
+    live_f1: float | None = None
+    challenger_f1: float | None = None
+    promoted: bool = False
 
 
 def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees: int, max_depth: int) -> None:
-    """Score a batch with the live model, then let a forest trained on all labels so far challenge it.
-
-    A fixed fifth of the rows is never trained on. Both models are compared on that fifth of the new
-    batch, and the winner scores the next batch.
-    """
-    if not store.write(HISTORY, labelled):
+    """Score a batch with the live model and, if there are enough new labels, let a new forest challenge it."""
+    if not store.write(HISTORY, labelled.select("*", store.revision())):
         return
-    batch = store.just_written(HISTORY)
-    spark, models_folder = store.spark, f"{store.folder}/models"
-    name = live_model_name(store)
-    models = {name: initial if name == INITIAL_MODEL else load_model(spark, models_folder, name)}
-    store.write(LIVE_PREDICTIONS, predict_with_each(batch, models))
+    batch, marks = store.just_written(HISTORY), store.marks
+    name = marks.get("live_model", INITIAL_MODEL)
+    live = initial if name == INITIAL_MODEL else load_model(store.spark, f"{store.folder}/models", name)
+    store.write(LIVE_PREDICTIONS, predict_with_each(batch, {name: live}))
 
+    n_rows, outcome = batch.count(), _Challenge()
+    marks["n_rows"] = marks.get("n_rows", 0) + n_rows
+    if marks["n_rows"] >= marks.get("n_rows_at_challenge", 0) * (1 + MIN_GROWTH):
+        outcome = _challenge(store, live, marks.get("batch_of_challenge", -1), trees, max_depth)
+    if outcome.challenger:
+        marks.update(n_rows_at_challenge=marks["n_rows"], batch_of_challenge=store.next_batch)
+    if outcome.promoted:
+        marks["live_model"] = outcome.challenger
+    store.write(DECISIONS, small_table(store.spark, [(store.next_batch, n_rows, name, *outcome)], DECISIONS.schema))
+
+
+def _challenge(store: Store, live: TreeModel, last_challenge: int, trees: int, max_depth: int) -> _Challenge:
+    """Train on all labels but a fixed fifth, and compare on the rows of that fifth since the last challenge."""
     held_out = F.pmod(draw(), F.lit(TEST_SHARE.denominator)) < TEST_SHARE.numerator
-    training, test = store.read(HISTORY).where(~held_out), batch.where(held_out)
-    n_training, n_test = training.count(), test.count()
-    challenger, f1 = None, {}
-    if n_training and n_test:
-        challenger = f"challenger_{store.next_batch}"
-        models[challenger] = save_model(fit_forest(training, trees, max_depth), models_folder, challenger)
-        scores = summarize(count_outcomes(predict_with_each(test, models), ["model"]), ["model"])
-        f1 = dict(scores.select("model", "f1").collect())
-
-    promoted = challenger is not None and f1[challenger] >= f1[name] + MIN_F1_GAIN
-    sizes = batch.count(), n_training, n_test
-    decision = store.next_batch, *sizes, name, f1.get(name), challenger, f1.get(challenger), promoted
-    store.write(DECISIONS, small_table(spark, [decision], DECISIONS.schema))
+    history = store.read(HISTORY)
+    training, test = history.where(~held_out), history.where(held_out & (F.col("revision") > last_challenge))
+    if training.isEmpty() or test.isEmpty():
+        return _Challenge()
+
+    name = f"challenger_{store.next_batch}"
+    challenger = save_model(fit_forest(training, trees, max_depth), f"{store.folder}/models", name)
+    outcomes = count_outcomes(predict_with_each(test, {"live": live, "new": challenger}), ["model"])
+    old, new = sorted(summarize(outcomes, ["model"]).collect())
+    return _Challenge(name, new.n, old.f1, new.f1, new.f1 >= old.f1 + MIN_F1_GAIN)

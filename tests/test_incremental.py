@@ -6,6 +6,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazeline.models.ensemble import load_model
 from hazeline.plans import incremental, incremental_sql
 from hazeline.schemas import TABLES
 from hazeline.sources.filesystem import Journal
@@ -218,3 +220,17 @@ def test_a_better_model_takes_over_live_scoring(spark, small_tables, tmp_path):
     scored = Store.of_job(spark, f"{source}/output", "stream_model_refresh").read(model_refresh.LIVE_PREDICTIONS)
     assert scored.count() == len(rows)
     assert set(pc.unique(scored.toArrow()["model"]).to_pylist()) == {decision.live_model for decision in decisions}
+
+
+def test_a_few_new_labels_are_scored_without_retraining(spark, small_tables, tmp_path):
+    initial = load_model(spark, small_tables, "forest")
+    update = partial(model_refresh.refresh_model, initial=initial, trees=1, max_depth=2)
+    store = Store(spark, str(tmp_path))
+    for hours in (range(100), range(100, 110), range(110, 140)):
+        rows = [labelled_row(at(hour), "a", [0.0] * 7, 120.0) for hour in hours]
+        store.apply(update, small_table(spark, rows, TABLES["labelled_hours"]))
+    assert tuples(store.read(model_refresh.DECISIONS).select("batch_no", "live_model", "challenger", "promoted")) == [
+        (0, "initial", "challenger_0", True),
+        (1, "challenger_0", None, False),
+        (2, "challenger_0", "challenger_2", False),
+    ]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.models import boosting, deep_forest, ensemble, selection
+from hazeline.models import boosting, deep_forest, ensemble, gini, selection
 from hazeline.models.binning import bin_training_rows
 from hazeline.models.boosting import BoostingSettings
 from hazeline.models.ensemble import load_model, save_model
@@ -100,6 +100,21 @@ def test_a_deep_forest_does_not_depend_on_where_its_crown_ends(labelled, binned,
     assert_same_rows(scores(), shallow_crown, 0)
 
 
+def test_a_mass_of_inseparable_rows_never_reaches_one_task(spark, monkeypatch):
+    def finish_if_bounded(crown, rows, limits, finish=gini.finish_subtrees):
+        if len(rows) > 40:
+            raise MemoryError
+        return finish(crown, rows, limits)
+
+    copies = [labelled_row(at(0), f"s{number}", [0.0] * 7, 10.0 + 60 * (number % 2)) for number in range(300)]
+    others = [labelled_row(at(hour), "a", [float(hour)] * 7, 10.0 * hour) for hour in range(1, 20)]
+    data = bin_training_rows(small_table(spark, copies + others, TABLES["labelled_hours"]))
+    monkeypatch.setattr(deep_forest, "BUNDLE_ROWS", 20)
+    monkeypatch.setattr(gini, "finish_subtrees", finish_if_bounded)
+    nodes = deep_forest.grow_forest(data, ForestSettings(2, None)).nodes.toPandas()
+    assert nodes[nodes.feature_no < 0].cover.max() > 200
+
+
 def test_deep_forests_keep_their_limits(binned):
     def depth(tree, node_no=0):
         node = tree[node_no]
