@@ -7,6 +7,7 @@ that is about logarithmic in the component's size, also for long chains, and nev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,46 +15,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import salted_join
+from hazeline.operators.partitioning import gathered
 from hazeline.sources.scratch import LoopState
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges between the ids ``a`` and ``b``: each ``node`` with the least id of its ``component``.
 
-    The least nodes themselves have no row, like nodes without an edge.
+    The least nodes themselves have no row, like nodes without an edge. The result is a stored table.
     """
     state = LoopState()
-    links = state.advance(_condense(edges.select("a", "b")))
+    links = state.advance(edges.select("a", "b"))
+    tasks = max(1, math.ceil(links.count() / edges_per_task))
+    links = state.advance(_condense(links.coalesce(tasks), edges_per_task))
     while not _are_stars(links):
-        links = state.advance(_condense(_small_star(_large_star(links))))
+        links = state.advance(_condense(_small_star(_large_star(links)).coalesce(tasks), edges_per_task))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _condense(edges: DataFrame) -> DataFrame:
-    """Resolve what each batch of edges connects by itself. Afterwards every edge has ``a > b``.
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each position's least connected position, after adding the edges in the two rows of ``ends``."""
+    root = root.copy()
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-    With neighbouring ids in the same batch this leaves little, often nothing, to the joins.
-    """
+
+def _condense(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Resolve what each task's edges connect by themselves. Afterwards every edge has ``a > b``."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            linked = nodes != nodes[root]
-            yield pa.record_batch({"a": nodes[linked], "b": nodes[root][linked]})
+        for part in gathered(batches, edges_per_task):
+            nodes, ends = np.unique(np.stack([part["a"].to_numpy(), part["b"].to_numpy()]), return_inverse=True)
+            least = nodes[merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))]
+            yield pa.record_batch({"a": nodes[nodes != least], "b": least[nodes != least]})
 
-    return edges.sortWithinPartitions("b").mapInArrow(to_stars, "a bigint, b bigint").distinct()
+    return edges.mapInArrow(to_stars, "a bigint, b bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's greater neighbours to its least neighbour."""
     least = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-    moved = links.join(least.withColumnRenamed("node", "b"), "b", "left")
+    moved = salted_join(links, least.withColumnRenamed("node", "b"), "b", spread_by="a", how="left")
     return moved.select("a", F.coalesce("least", "b").alias("b")).distinct()
 
 
@@ -61,11 +69,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Move every node and its lesser neighbours to the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     moving = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return links.join(least, "a").select(moving.alias("a"), F.col("least").alias("b"))
+    return salted_join(links, least, "a", spread_by="b").select(moving.alias("a"), F.col("least").alias("b"))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to another has no further edge."""
     ends = links.select(F.posexplode(F.array("a", "b")).alias("end", "node"))
     nodes = ends.groupBy("node").agg((F.min("end") == 0).alias("points"), F.count("*").alias("degree"))
-    return nodes.where(F.col("points") & (F.col("degree") > 1)).isEmpty()
+    return nodes.where(F.col("points") & (F.col("degree") > 1)).count() == 0

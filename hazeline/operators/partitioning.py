@@ -1,7 +1,10 @@
-"""Parallelism for steps whose cost per byte is far above that of a scan."""
+"""The sizes of tasks and of the batches inside them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -9,3 +12,16 @@ def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a table by ``key`` if it has too few splits to keep all cores busy; a larger one stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches joined into tables of about so many rows."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)

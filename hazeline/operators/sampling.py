@@ -7,12 +7,14 @@ the table, and a task that is run again draws the same rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import lookup
+from hazeline.operators.joins import attach
 from hazeline.operators.ordering import number_rows
 from hazeline.sources.small import collect_small, small_table
 from hazeline.standards import HOUR_KEY, SEED
@@ -24,9 +26,9 @@ TEST_SHARE = Fraction(1, 5)
 _CELL_BITS = 16
 
 
-def draw(seed: int = SEED) -> Column:
+def draw(seed: int = SEED, key: Sequence[str] = HOUR_KEY) -> Column:
     """A row's lot: uniform over the 64-bit integers."""
-    return F.xxhash64(F.lit(seed), *HOUR_KEY)
+    return F.xxhash64(F.lit(seed), *key)
 
 
 def category_sizes(rows: DataFrame) -> dict[int, int]:
@@ -34,14 +36,14 @@ def category_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(collect_small(rows.groupBy("category").count(), "category sizes")))
 
 
-def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+def exact_sample(rows: DataFrame, size: int, seed: int = SEED, key: Sequence[str] = HOUR_KEY) -> DataFrame:
     """Exactly ``size`` rows, uniformly and without replacement; all rows if there are fewer."""
     # Only the lowest lots can win. Keeping four times as many as needed spares the final task the
     # best rows of every partition, and leaves too few with a probability below 1e-80.
     share = (4 * size + 200) / max(rows.count(), 1)
     if share < 1:
-        rows = rows.where(draw(seed) < int(share * 2**64) - 2**63)
-    return rows.orderBy(draw(seed), *HOUR_KEY).limit(size)
+        rows = rows.where(draw(seed, key) < int(share * 2**64) - 2**63)
+    return rows.orderBy(draw(seed, key), *key).limit(size)
 
 
 def allot_test_rows(sizes: dict[int, int], test_share: Fraction) -> dict[int, int]:
@@ -105,4 +107,4 @@ def with_station_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold`` by dealing whole stations out in the order of their names."""
     stations = number_rows(rows.select("station").distinct(), ["station"])
     folds = stations.select("station", ((F.col("position") - 1) % n_folds).cast("int").alias("fold"))
-    return rows.join(folds, "station").select(*rows.columns, "fold")
+    return attach(rows, folds, "station", spread_by="ts").select(*rows.columns, "fold")

@@ -48,6 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(write_intermediate(spark, rows.write.parquet))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new location for the files of one block, which are removed when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that nothing reads after the block."""
+    with scratch_folder(rows.sparkSession, "temporary") as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
