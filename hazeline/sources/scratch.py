@@ -10,11 +10,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.filesystem import resolve
 
+_made_in_block: ContextVar[list[str]] = ContextVar("intermediate tables of the innermost block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,46 +37,51 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hazeline/{label}-{uuid.uuid4().hex}"
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = resolve(spark, own_folder)
+    filesystem.cancelDeleteOnExit(path)
+    filesystem.delete(path, True)
+
+
 def write_intermediate(spark: SparkSession, write: Callable[[str], object]) -> str:
-    """Have ``write`` fill a new folder that lasts until the application ends, and return its location."""
+    """Have ``write`` fill a new folder, and return its location.
+
+    The folder lasts until the enclosing :func:`short_lived_intermediates` ends, or else the application.
+    """
     folder = new_folder(spark, "intermediate")
+    _made_in_block.get([]).append(folder)
     write(folder)
     filesystem, path = resolve(spark, folder)
     filesystem.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes in a block when it ends, so that none pile up."""
+    token = _made_in_block.set(folders := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table."""
     spark = rows.sparkSession
     return spark.read.schema(rows.schema).parquet(write_intermediate(spark, rows.write.parquet))
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new location for the files of one block, which are removed when the block ends."""
-    folder = new_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        filesystem, path = resolve(spark, folder)
-        filesystem.delete(path, True)
-
-
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that nothing reads after the block."""
-    with scratch_folder(rows.sparkSession, "temporary") as folder:
-        rows.write.parquet(folder)
+    folder = write_intermediate(rows.sparkSession, rows.write.parquet)
+    try:
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
-    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    finally:
+        _remove(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -95,6 +104,43 @@ class LoopState:
         spark = rows.sparkSession
         outdated, self._folder = self._folder, write_intermediate(spark, rows.write.parquet)
         if outdated:
-            filesystem, path = resolve(spark, outdated)
-            filesystem.delete(path, True)
+            _remove(spark, outdated)
         return spark.read.schema(rows.schema).parquet(self._folder)
+
+
+class KeptVersions:
+    """An RDD that an iteration derives again and again from itself, kept on the executors.
+
+    Every so many versions one is also checkpointed to the shared folder, so that the partitions of
+    a lost executor are a few steps away. Each version must be used before the next is kept.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint_every: int):
+        folder = shared_folder(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+        self._spark, self._checkpoint_every, self._n_versions = spark, checkpoint_every, 0
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+
+    def keep(self, version: RDD) -> RDD:
+        self._release(spared=1)
+        self._cached.append(version.persist(StorageLevel.MEMORY_AND_DISK))
+        self._n_versions += 1
+        if self._n_versions % self._checkpoint_every == 0:
+            version.checkpoint()
+            self._checkpointed.append(version)
+        return version
+
+    def __enter__(self) -> KeptVersions:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(spared=0)
+
+    def _release(self, spared: int) -> None:
+        while len(self._cached) > spared:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > spared:
+            if folder := self._checkpointed.pop(0).getCheckpointFile():
+                _remove(self._spark, folder)

@@ -26,6 +26,9 @@ CYCLES = ("hour_sin", "hour_cos", "month_sin", "month_cos")
 # Model inputs, in the order in which stored trees number them.
 FEATURES = CONCENTRATIONS + CYCLES
 
+# By default, trees split a feature at one of this many quantiles.
+N_BINS = 64
+
 
 class Exposure(NamedTuple):
     """The averaging period over which a pollutant enters the index."""
