@@ -8,7 +8,7 @@ training rows that reached a node.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -28,8 +28,10 @@ LEAF = -1
 # Totals that differ by no more than summation noise are tied, and the lowest category wins.
 TIE_TOLERANCE = 1e-12
 
-# A model up to this size, about 160 MB of arrays, is sent to the executors whole.
-MAX_BROADCAST_NODES = 2_000_000
+# A model goes to the executors in groups of trees of up to this size, about 80 MB of arrays.
+GROUP_NODES = 1_000_000
+
+_MAX_TREES = 10_000_000
 
 
 class Trees(NamedTuple):
@@ -98,16 +100,28 @@ class TreeModel:
     settings: Mapping[str, Any] = field(default_factory=dict)
 
     @cached_property
-    def trees(self) -> Trees | None:
-        """The model as arrays, or None if it is too large to broadcast."""
-        nodes = self.nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
-        return _flatten(nodes) if len(nodes) <= MAX_BROADCAST_NODES else None
+    def group_ranges(self) -> list[tuple[int, int]]:
+        """The first and last tree number of each group. A tree above ``GROUP_NODES`` is a group by itself."""
+        ranges, filled = [], GROUP_NODES
+        for tree_no, size in sorted(collect_small(self.nodes.groupBy("tree_no").count(), "trees", _MAX_TREES)):
+            if filled + size > GROUP_NODES:
+                ranges.append((tree_no, tree_no))
+                filled = 0
+            ranges[-1], filled = (ranges[-1][0], tree_no), filled + size
+        return ranges
+
+    @cached_property
+    def first_group(self) -> Trees:
+        """The first group, which usually is the whole model, is kept for the next use."""
+        return self._load(*self.group_ranges[0])
+
+    def groups(self) -> Iterator[Trees]:
+        """The model as arrays, one group after the other."""
+        yield self.first_group
+        yield from (self._load(first, last) for first, last in self.group_ranges[1:])
 
-    def require_trees(self) -> Trees:
-        """The arrays of a model whose size is set by its rounds and depth, not by its training rows."""
-        if self.trees is None:
-            raise ValueError(f"expected a model of at most {MAX_BROADCAST_NODES} nodes")
-        return self.trees
+    def _load(self, first: int, last: int) -> Trees:
+        return _flatten(self.nodes.where(F.col("tree_no").between(first, last)).toArrow())
 
 
 def _model_location(folder: str, name: str) -> str:
@@ -133,7 +147,7 @@ def load_model(spark: SparkSession, folder: str, name: str) -> TreeModel:
         saved = read_document(spark, description)
         return TreeModel(nodes, tuple(saved["features"]), saved["settings"])
     model = TreeModel(nodes)
-    if model.trees is not None and not len(model.trees.roots):
+    if not model.group_ranges:
         raise ValueError(f"there is no model {name!r} in {folder}")
     return model
 

@@ -5,33 +5,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.concurrency import run_together
-from hazeline.functions.numbers import ratio_or_zero
-from hazeline.models.ensemble import LEAF, TreeModel
+from hazeline.functions.numbers import first_greatest, ratio_or_zero
+from hazeline.models.ensemble import LEAF, TIE_TOLERANCE, TreeModel
 from hazeline.operators.features import feature_vector
-from hazeline.sources.scratch import checkpoint, write_intermediate
+from hazeline.sources.scratch import write_intermediate
 from hazeline.standards import FEATURES, HOUR_KEY, N_CLASSES, SEED
 
 FEATURES_PER_SPLIT = 3
 
-_ROWS_PER_PARTITION = 100_000
-_MIN_PARTITIONS = 2
+# A forest averages over the cuts of its trees, so it needs fewer bins than boosting.
+FOREST_BINS = 32
 
-# Most of MLlib's time on a small table goes into choosing splits, with one task per partition. With
-# fewer partitions than this, the trees are trained as several forests side by side.
-_MIN_TASKS = 8
+_ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_depth`` None is unlimited. ``min_split`` is the fewest sampled rows that a node needs to split."""
+    """``max_depth`` None is unlimited. ``min_split`` is the fewest distinct rows that a node needs to split."""
 
     trees: int = 100
     max_depth: int | None = 10
@@ -43,49 +40,73 @@ class ForestSettings:
 
 
 def fit_forest(
-    labelled: DataFrame, trees: int = 100, max_depth: int = 10, features: Sequence[str] = FEATURES, seed: int = SEED
+    labelled: DataFrame,
+    trees: int = 100,
+    max_depth: int = 10,
+    features: Sequence[str] = FEATURES,
+    seed: int = SEED,
+    bins: int = FOREST_BINS,
 ) -> TreeModel:
-    """Learn ``category`` with Gini trees on bootstrap samples; their leaves hold class shares.
+    """Learn ``category`` with Gini trees on bootstrap samples; their leaves hold class shares."""
+    return from_mllib(labelled.sparkSession, fit_mllib(labelled, trees, max_depth, features, seed, bins), features)
+
+
+def fit_mllib(
+    labelled: DataFrame,
+    trees: int,
+    max_depth: int,
+    features: Sequence[str] = FEATURES,
+    seed: int = SEED,
+    bins: int = FOREST_BINS,
+) -> RandomForestClassificationModel:
+    """One MLlib forest with one seed, whatever the size of the table.
 
     MLlib draws its samples per partition. The rows are therefore laid out by their key and their
-    number alone, which gives the same forest for any input order and on any cluster.
+    number alone, which gives the same forest for any input order, on any cluster and after any retry.
     """
     n_rows = labelled.count()
     if not n_rows:
         raise ValueError("there are no rows to train on")
-    n_partitions = max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
     classes = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
-    examples = checkpoint(
-        labelled.repartition(n_partitions, *HOUR_KEY)
+    examples = (
+        labelled.repartition(max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION)), *HOUR_KEY)
         .sortWithinPartitions(*HOUR_KEY)
         .select(
             array_to_vector(feature_vector(features)).alias("features"),
             F.col("category").cast("double").alias("label", metadata=classes),
         )
     )
-    n_parts = min(trees, math.ceil(_MIN_TASKS / n_partitions))
+    shape = {"numTrees": trees, "maxDepth": max_depth, "maxBins": bins}
+    return RandomForestClassifier(**shape, featureSubsetStrategy=str(FEATURES_PER_SPLIT), seed=seed).fit(examples)
 
-    def fit_part(part: int) -> DataFrame:
-        first, end = trees * part // n_parts, trees * (part + 1) // n_parts
-        estimator = RandomForestClassifier(
-            numTrees=end - first, maxDepth=max_depth, featureSubsetStrategy=str(FEATURES_PER_SPLIT), seed=seed + part
-        )
-        return _node_table(labelled.sparkSession, estimator.fit(examples), first)
 
-    nodes = reduce(DataFrame.unionByName, run_together(labelled.sparkSession, fit_part, range(n_parts)))
-    settings = {"family": "forest", **asdict(ForestSettings(trees, max_depth)), "seed": seed}
-    return TreeModel(nodes, tuple(features), settings)
+def predict_with_mllib(
+    rows: DataFrame, model: RandomForestClassificationModel, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add the ``prediction`` that MLlib's own votes give, with ties going to the lowest category."""
+    voted = model.transform(rows.withColumn("features", array_to_vector(feature_vector(features))))
+    voted = voted.withColumn("_votes", vector_to_array("rawPrediction"))
+    return voted.select(*rows.columns, first_greatest(F.col("_votes"), TIE_TOLERANCE).alias("prediction"))
+
+
+def from_mllib(
+    spark: SparkSession, model: RandomForestClassificationModel, features: Sequence[str] = FEATURES
+) -> TreeModel:
+    """An MLlib forest in the library's own format."""
+    shape = asdict(ForestSettings(model.getNumTrees, model.getMaxDepth()))
+    settings = {"family": "forest", **shape, "seed": model.getSeed(), "bins": model.getMaxBins()}
+    return TreeModel(_node_table(spark, model), tuple(features), settings)
 
 
-def _node_table(spark: SparkSession, model: RandomForestClassificationModel, first_tree: int) -> DataFrame:
-    """An MLlib forest as a node table. Its saved form is the only public view of its nodes."""
+def _node_table(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+    """A forest's saved form is the only public view of its nodes."""
     folder = write_intermediate(spark, model.save)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     is_leaf = F.col("leftChild") < 0
     cover = F.aggregate("impurityStats", F.lit(0.0), lambda total, weight: total + weight)
     shares = F.transform("impurityStats", lambda weight: ratio_or_zero(F.when(is_leaf, weight), F.col("cover")))
     return saved.withColumn("cover", cover).select(
-        (F.col("treeID") + first_tree).cast("bigint").alias("tree_no"),
+        F.col("treeID").cast("bigint").alias("tree_no"),
         F.col("id").cast("bigint").alias("node_no"),
         F.when(is_leaf, LEAF).otherwise(F.col("split.featureIndex")).alias("feature_no"),
         F.when(is_leaf, 0.0).otherwise(F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),

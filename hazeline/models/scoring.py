@@ -1,8 +1,12 @@
-"""Predictions of tree models."""
+"""Predictions of tree models.
+
+Whatever a model says about a row is a sum over its trees. The model therefore goes to the rows in
+groups of bounded size, and each row carries its sums from one group to the next. Nothing is shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -10,60 +14,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import first_greatest
-from hazeline.models.ensemble import LEAF, TIE_TOLERANCE, TreeModel, feature_columns, winners
-from hazeline.operators.features import feature_vector, filled
-from hazeline.sources.scratch import LoopState
+from hazeline.models.ensemble import TreeModel, Trees, as_lists, feature_columns, winners
+from hazeline.operators.features import filled
+from hazeline.sources.scratch import LoopState, materialize
 from hazeline.standards import HOUR_KEY, N_CLASSES
 
+SUMS = "_sums"
+
+# What a group of trees adds to the sums of some rows, given their (feature, row) matrix.
+Term = Callable[[Trees, np.ndarray], np.ndarray]
+
+
+def _as_matrix(sums: pa.Array) -> np.ndarray:
+    return sums.flatten().to_numpy().reshape(len(sums), -1)
+
+
+def _add_group(
+    rows: DataFrame,
+    trees: Trees,
+    inputs: Sequence[str],
+    term: Term,
+    finish: Callable[[np.ndarray], pa.Array] = as_lists,
+    result_type: str = "array<double>",
+) -> DataFrame:
+    def add(*columns: pa.Array) -> pa.Array:
+        return finish(_as_matrix(columns[0]) + term(trees, feature_columns(columns[1:])))
+
+    add.__name__ = term.__name__
+    return rows.withColumn(SUMS, F.arrow_udf(add, result_type)(SUMS, *map(filled, inputs)))
 
-def with_prediction(rows: DataFrame, model: TreeModel, key: Sequence[str] = HOUR_KEY) -> DataFrame:
-    """Add ``prediction``, the category with the greatest total or the lowest of several, and that ``score``.
 
-    A model that fits in memory goes to the rows, which are scored in Arrow batches without a
-    shuffle. With a larger one the rows, identified by ``key``, are joined to its nodes instead.
+def _before_each_group(
+    rows: DataFrame, model: TreeModel, inputs: Sequence[str], term: Term
+) -> Iterator[tuple[Trees, DataFrame]]:
+    """Each group of trees, with the rows and their sums over the groups before it."""
+    state, rows = LoopState(), rows.withColumn(SUMS, F.array(F.lit(0.0)))
+    for number, trees in enumerate(model.groups(), start=1):
+        yield trees, rows
+        if number < len(model.group_ranges):
+            rows = state.advance(_add_group(rows, trees, inputs, term))
+
+
+def sum_over_trees(
+    rows: DataFrame,
+    model: TreeModel,
+    term: Term,
+    also: Sequence[str] = (),
+    finish: Callable[[np.ndarray], pa.Array] = as_lists,
+    result_type: str = "array<double>",
+) -> DataFrame:
+    """Add the column ``SUMS``: what ``finish`` makes of the sum of ``term`` over all groups of trees.
+
+    ``term`` sees the model's features, followed by the numeric columns ``also``.
     """
-    trees = model.trees
-    if trees is None:
-        return rows.join(predict_by_joins(rows, model, key), list(key)).select(*rows.columns, "prediction", "score")
+    inputs = [*model.features, *also]
+    for trees, so_far in _before_each_group(rows, model, inputs, term):
+        last = so_far, trees
+    return _add_group(*last, inputs, term, finish, result_type)
 
-    @F.arrow_udf("prediction int, score double")
-    def vote(*features: pa.Array) -> pa.Array:
-        totals = trees.totals(feature_columns(features))
-        return pa.StructArray.from_arrays([winners(totals), totals.max(axis=1)], ["prediction", "score"])
 
-    return rows.withColumn("_vote", vote(*map(filled, model.features))).select(*rows.columns, "_vote.*")
+def with_prediction(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Add ``prediction``, the category with the greatest total or the lowest of several, and that ``score``."""
 
+    def decide(totals: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([winners(totals), totals.max(axis=1)], ["prediction", "score"])
 
-def predict_by_joins(rows: DataFrame, model: TreeModel, key: Sequence[str]) -> DataFrame:
-    """``key``, ``prediction`` and ``score``, by moving every row down every tree one level per join."""
-    tree_numbers = model.nodes.agg(F.collect_set("tree_no")).first()[0]
-    walkers = rows.select(
-        *key,
-        feature_vector(model.features).alias("features"),
-        F.explode(F.lit(tree_numbers)).alias("tree_no"),
-        F.lit(0).cast("bigint").alias("node_no"),
-    )
-    at_leaf = F.col("feature_no") == LEAF
-    goes_left = F.get("features", F.col("feature_no")) <= F.col("threshold")
-    next_node = F.when(at_leaf, F.col("node_no")).when(goes_left, F.col("left_no")).otherwise(F.col("right_no"))
-
-    state = LoopState()
-    while True:
-        placed = walkers.join(model.nodes, ["tree_no", "node_no"])
-        moved = placed.select(*key, "features", "tree_no", next_node.alias("node_no"), at_leaf.alias("arrived"))
-        walkers = state.advance(moved)
-        if walkers.where(~F.col("arrived")).isEmpty():
-            break
-
-    totals = F.array(*(F.sum(F.col("scores")[category]) for category in range(N_CLASSES)))
-    prediction = first_greatest(F.col("totals"), TIE_TOLERANCE)
-    return (
-        walkers.join(model.nodes, ["tree_no", "node_no"])
-        .groupBy(*key)
-        .agg(totals.alias("totals"))
-        .select(*key, prediction.alias("prediction"), F.array_max("totals").alias("score"))
-    )
+    voted = sum_over_trees(rows, model, Trees.totals, finish=decide, result_type="prediction int, score double")
+    return voted.select(*rows.columns, f"{SUMS}.*")
 
 
 def predict_with_each(labelled: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
@@ -82,28 +99,35 @@ def loss_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
 
     One walk over the trees serves all rounds, and a task emits only its sums per round.
     """
-    trees = model.require_trees()
+    rows, sums = labelled.select("category", *map(filled, model.features)), []
+    next_trees = [first for first, _ in model.group_ranges[1:]]
+    for number, (trees, so_far) in enumerate(_before_each_group(rows, model, model.features, Trees.totals)):
+        if number < len(next_trees):
+            sums.append(materialize(_sum_losses(so_far, trees).where(F.col("round") < next_trees[number] // N_CLASSES)))
+        else:
+            sums.append(_sum_losses(so_far, trees))
+    n = F.sum("n")
+    return (
+        reduce(DataFrame.unionByName, sums)
+        .groupBy((F.col("round") + 1).cast("int").alias("round_no"))
+        .agg(n.alias("n"), (F.sum("loss") / n).alias("log_loss"), (F.sum("hits") / n).alias("accuracy"))
+    )
+
+
+def _sum_losses(rows: DataFrame, trees: Trees) -> DataFrame:
+    """Partial sums after each ``round``, counted from 0, that a group has trees of."""
     round_of_tree = trees.tree_numbers // N_CLASSES
-    n_rounds = int(round_of_tree.max()) + 1
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, label = feature_columns(batch.columns[1:]), batch["category"].to_numpy()
-            rows = np.arange(len(label))
-            margins = np.zeros((len(label), N_CLASSES))
-            sums = []
-            for done in range(n_rounds):
-                margins += trees.totals(columns, trees.roots[round_of_tree == done])
+            columns, label = feature_columns(batch.columns[1:-1]), batch["category"].to_numpy()
+            rows, margins, sums = np.arange(len(label)), _as_matrix(batch[SUMS]), []
+            for done in np.unique(round_of_tree).tolist():
+                margins = margins + trees.totals(columns, trees.roots[round_of_tree == done])
                 best = winners(margins)
                 relative = margins.T - margins[rows, best]
                 loss = np.log(np.exp(relative).sum(axis=0)) - relative[label, rows]
-                sums.append({"round_no": done + 1, "n": len(label), "loss": loss.sum(), "hits": (best == label).sum()})
+                sums.append({"round": done, "n": len(label), "loss": loss.sum(), "hits": (best == label).sum()})
             yield pa.RecordBatch.from_pylist(sums)
 
-    n = F.sum("n")
-    return (
-        labelled.select("category", *map(filled, model.features))
-        .mapInArrow(sum_losses, "round_no bigint, n bigint, loss double, hits bigint")
-        .groupBy(F.col("round_no").cast("int").alias("round_no"))
-        .agg(n.alias("n"), (F.sum("loss") / n).alias("log_loss"), (F.sum("hits") / n).alias("accuracy"))
-    )
+    return rows.mapInArrow(sum_losses, "round bigint, n bigint, loss double, hits bigint")

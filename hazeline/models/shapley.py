@@ -15,19 +15,20 @@ The integrand is a polynomial, so Gauss-Legendre quadrature with a few points is
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import denoise
-from hazeline.models.ensemble import LEAF, TreeModel, Trees, as_lists, feature_columns, winners
-from hazeline.operators.features import feature_vector, filled
+from hazeline.models.ensemble import LEAF, TreeModel, Trees
+from hazeline.models.scoring import SUMS, sum_over_trees, with_prediction
+from hazeline.operators.features import feature_vector
 from hazeline.operators.ordering import rank_few
 from hazeline.standards import N_CLASSES
 
@@ -36,6 +37,9 @@ ALL_CLASSES = tuple(range(N_CLASSES))
 # What a path demands of a feature that it never tests: (above, up to, share of the cover).
 _UNTESTED = (-math.inf, math.inf, 1.0)
 
+# A tree is applied to so few rows at once that their tests on all its paths stay below this number.
+_TESTS_AT_ONCE = 1 << 21
+
 
 class _Paths(NamedTuple):
     """One tree's splits, and its leaves with the tests on their paths, as (test, leaf) matrices."""
@@ -81,7 +85,12 @@ def _tree_attributions(paths: _Paths, category: int, columns: np.ndarray) -> np.
     examples = np.empty(pattern.max() + 1, np.int64)
     examples[pattern] = np.arange(len(pattern))
 
-    values = columns[:, examples][paths.feature]
+    parts = np.array_split(examples, min(len(examples), 1 + len(examples) * paths.feature.size // _TESTS_AT_ONCE))
+    return np.concatenate([_leaf_games(paths, category, columns[:, part]) for part in parts]).take(pattern, axis=0)
+
+
+def _leaf_games(paths: _Paths, category: int, columns: np.ndarray) -> np.ndarray:
+    values = columns[paths.feature]
     share = paths.share[..., None]
     lift = ((values > paths.above[..., None]) & (values <= paths.up_to[..., None])) - share
     integral = 0
@@ -90,49 +99,45 @@ def _tree_attributions(paths: _Paths, category: int, columns: np.ndarray) -> np.
         integral += weight * factors.prod(axis=0) / factors
     parts = lift * integral * paths.scores[:, category, None]
 
-    attributions = np.zeros((len(examples), len(columns)))
+    attributions = np.zeros(columns.shape[::-1])
     for feature in np.unique(paths.feature):
         attributions[:, feature] = parts[paths.feature == feature].cumsum(axis=0)[-1]
-    return attributions.take(pattern, axis=0)
+    return attributions
 
 
-def _attributions(forest: Sequence[_Paths], category: int, columns: np.ndarray) -> np.ndarray:
+def _attributions(trees: Trees, category: int, columns: np.ndarray) -> np.ndarray:
     total = np.zeros(columns.shape[::-1])
-    for paths in forest:
-        if len(total) and paths.scores[:, category].any():
-            total += _tree_attributions(paths, category, columns)
+    for root in trees.roots[np.logical_or.reduceat(trees.scores[:, category] != 0, trees.roots)]:
+        total += _tree_attributions(_trace_paths(trees, root), category, columns)
     return total
 
 
+def _expected_totals(trees: Trees) -> np.ndarray:
+    """The leaves' scores, weighted by their shares of their trees' training rows."""
+    root_covers = np.repeat(trees.cover[trees.roots], np.diff(trees.roots, append=len(trees.cover)))
+    return (trees.cover / root_covers * (trees.feature == LEAF)) @ trees.scores
+
+
 class Explainer:
-    """Explains a model on any number of rows. The model goes to the rows, so nothing is shuffled."""
+    """Explains a model of any size on any number of rows. The model goes to the rows, so nothing is shuffled."""
 
     def __init__(self, model: TreeModel):
         self.features = model.features
-        self._trees = model.require_trees()
-        self._forest = [_trace_paths(self._trees, root) for root in self._trees.roots]
+        self._model = model
+        self._expected = sum(map(_expected_totals, model.groups()))
 
     def base_value(self, category: Column) -> Column:
         """The model's total for a category when no feature is known."""
-        expected = sum((paths.share.prod(axis=0) @ paths.scores for paths in self._forest), np.zeros(N_CLASSES))
-        return F.lit(expected.tolist())[category]
+        return F.lit(self._expected.tolist())[category]
 
     def explain_classes(self, rows: DataFrame, keep: Sequence[str], classes: Sequence[int] = ALL_CLASSES) -> DataFrame:
         """One row per input row, ``class`` and ``feature``, with ``feature_value``, ``shap`` and ``base_value``."""
-        forest, n_features = self._forest, len(self.features)
-
-        @F.arrow_udf("array<double>")
-        def explain(*features: pa.Array) -> pa.Array:
-            columns = feature_columns(features)
-            return as_lists(np.hstack([_attributions(forest, category, columns) for category in classes]))
-
-        explained = rows.select(
-            *keep, feature_vector(self.features).alias("values"), explain(*map(filled, self.features)).alias("shaps")
-        )
-        feature_no = F.col("position") % n_features
-        category = F.lit(list(classes))[(F.col("position") / n_features).cast("int")]
+        explained = self._with_attributions(rows, classes)
+        explained = explained.select(*keep, feature_vector(self.features).alias("values"), SUMS)
+        feature_no = F.col("position") % len(self.features)
+        category = F.lit(list(classes))[(F.col("position") / len(self.features)).cast("int")]
         # The outer form keeps Spark from adding an emptiness filter, which would call the function again.
-        return explained.select("*", F.posexplode_outer("shaps").alias("position", "shap")).select(
+        return explained.select("*", F.posexplode_outer(SUMS).alias("position", "shap")).select(
             *keep,
             category.alias("class"),
             F.lit(list(self.features))[feature_no].alias("feature"),
@@ -141,38 +146,51 @@ class Explainer:
             self.base_value(category).alias("base_value"),
         )
 
+    def mean_sizes(self, rows: DataFrame) -> DataFrame:
+        """Per ``feature`` and ``class``, the ``mean`` absolute attribution of the ``n`` rows, which stay unexpanded."""
+        cells = (
+            F.expr(f"struct('{feature}' AS feature, {category} AS class, avg(abs({SUMS}[{position}])) AS mean)")
+            for position, (category, feature) in enumerate(itertools.product(ALL_CLASSES, self.features))
+        )
+        means = self._with_attributions(rows, ALL_CLASSES).agg(F.count("*").alias("n"), F.array(*cells).alias("cells"))
+        return means.where("n > 0").select("n", F.inline("cells"))
+
+    def _with_attributions(self, rows: DataFrame, classes: Sequence[int]) -> DataFrame:
+        def explain(trees: Trees, columns: np.ndarray) -> np.ndarray:
+            return np.hstack([_attributions(trees, category, columns) for category in classes])
+
+        return sum_over_trees(rows, self._model, explain)
+
     def explain_predictions(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction``, its ``margin`` and ``base_value``, and a ``shap_<feature>`` for each feature.
 
         Only the predicted category is explained, which for a boosted model takes a fifth of the trees.
         """
-        trees, forest = self._trees, self._forest
 
-        @F.arrow_udf("prediction int, margin double, shaps array<double>")
-        def explain(*features: pa.Array) -> pa.Array:
-            columns = feature_columns(features)
-            totals = trees.totals(columns)
-            best = winners(totals)
+        def explain(trees: Trees, inputs: np.ndarray) -> np.ndarray:
+            columns, best = inputs[:-1], inputs[-1].astype(int)
             shaps = np.zeros(columns.shape[::-1])
             for category in np.unique(best):
-                shaps[best == category] = _attributions(forest, category, columns.compress(best == category, axis=1))
-            fields = [best, totals.max(axis=1), as_lists(shaps)]
-            return pa.StructArray.from_arrays(fields, ["prediction", "margin", "shaps"])
+                shaps[best == category] = _attributions(trees, category, columns.compress(best == category, axis=1))
+            return shaps
 
-        explained = rows.withColumn("_explained", explain(*map(filled, self.features)))
-        return explained.select(
+        return sum_over_trees(with_prediction(rows, self._model), self._model, explain, also=["prediction"]).select(
             *rows.columns,
-            "_explained.prediction",
-            "_explained.margin",
-            self.base_value(F.col("_explained.prediction")).alias("base_value"),
-            *(F.col("_explained.shaps")[number].alias(f"shap_{name}") for number, name in enumerate(self.features)),
+            "prediction",
+            F.col("score").alias("margin"),
+            self.base_value(F.col("prediction")).alias("base_value"),
+            *(F.col(SUMS)[number].alias(f"shap_{name}") for number, name in enumerate(self.features)),
         )
 
 
 def feature_importance(attributions: DataFrame) -> DataFrame:
     """Each feature's mean absolute attribution, overall and per class; ``position`` 1 matters least."""
     cells = attributions.groupBy("feature", "class")
-    per_class = cells.agg(F.count("*").alias("n"), F.avg(F.abs("shap")).alias("mean"))
+    return rank_features(cells.agg(F.count("*").alias("n"), F.avg(F.abs("shap")).alias("mean")))
+
+
+def rank_features(per_class: DataFrame) -> DataFrame:
+    """:func:`feature_importance` from the means per feature and class."""
     class_means = (F.max(F.when(F.col("class") == code, F.col("mean"))).alias(f"class_{code}") for code in ALL_CLASSES)
     return (
         per_class.groupBy("feature")
