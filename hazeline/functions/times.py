@@ -7,6 +7,7 @@ session's zone and move the hour that daylight saving skips, so nothing here use
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_SIGNED_YEAR = r"(?<!\p{Alnum})[+-]\d{4}"
+_END_OF_DAY = r"(?<=[T ])24(?=:00(?::00)?\z)"
 
 
 def wall_clock(moment: datetime | str) -> Column:
@@ -22,9 +25,24 @@ def wall_clock(moment: datetime | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real time written ``yyyy-MM-ddTHH:mm:ss``, with T or a space; any other text gives null."""
-    return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, formats: Sequence[str] = (), end_of_day: bool = False) -> Column:
+    """A real time written ``yyyy-MM-ddTHH:mm:ss``, with T or a space; any other text gives null.
+
+    ``formats`` are further Spark datetime patterns, without a zone, that are tried in turn. With
+    ``end_of_day``, a time of exactly 24:00 is the start of the next day.
+    """
+    if end_of_day:
+        days = F.make_dt_interval(days=text.rlike(_END_OF_DAY).cast("int"))
+        return parse_timestamp(F.regexp_replace(text, _END_OF_DAY, "00"), formats) + days
+    standard = F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in formats))
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    """Spark's only forgiving parser yields instants, so the text is read as UTC, which skips no hour."""
+    instant = F.try_to_timestamp(F.when(~text.rlike(_SIGNED_YEAR), F.concat(text, F.lit(" Z"))), F.lit(f"{pattern} X"))
+    moment = wall_clock("1970-01-01") + (F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND"))
+    return F.when(F.year(moment) > 0, moment)
 
 
 def day_of(ts: Column) -> Column:

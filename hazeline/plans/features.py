@@ -21,8 +21,8 @@ from hazeline.operators.features import (
 from hazeline.operators.ordering import number_rows, rank_few
 from hazeline.operators.pivot import pivot_station_hours
 from hazeline.schemas import TABLES
-from hazeline.sources.scratch import new_folder
-from hazeline.sources.tables import read_csv, read_table, report, write_csv, write_table
+from hazeline.sources.scratch import materialize, new_folder
+from hazeline.sources.tables import locate, read_csv, read_table, report, write_csv, write_table
 from hazeline.standards import FEATURES, HOUR_KEY, SEED
 
 __all__ = [
@@ -40,10 +40,21 @@ __all__ = [
 SAMPLE_SIZE = 2000
 
 
-def build_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the readings, pivot them to station-hours, standardize them and write ``features.csv``."""
+def _parsed_readings(spark: SparkSession, source: str, time_format: str | None) -> DataFrame:
+    """The readings, for a job that scans them more than once. Text is parsed only the first time."""
+    table = locate(spark, source, "readings", time_format)
+    return materialize(table.read()) if table.format == "csv" else table.read()
+
+
+def build_features(
+    spark: SparkSession, source: str, output: str | None = None, time_format: str | None = None
+) -> DataFrame:
+    """Clean the readings, pivot them to station-hours, standardize them and write ``features.csv``.
+
+    Times in raw CSV may be in ISO form or in ``time_format``, a pattern such as ``dd/MM/yyyy HH:mm``.
+    """
     output = output or new_folder(spark, "build_features")
-    readings = read_table(spark, source, "readings")
+    readings = _parsed_readings(spark, source, time_format)
     fences, _, before, after = screen(readings)
     features, _ = standardize(pivot_station_hours(remove_outliers(readings, fences)))
     n_rows = write_csv(features, output, "features")
@@ -51,10 +62,12 @@ def build_features(spark: SparkSession, source: str, output: str | None = None)
     return read_csv(spark, output, "features", TABLES["features"])
 
 
-def build_labelled_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def build_labelled_table(
+    spark: SparkSession, source: str, output: str | None = None, time_format: str | None = None
+) -> DataFrame:
     """Write the features with the index and category of the unscaled readings as ``labelled_hours.csv``."""
     output = output or new_folder(spark, "build_labelled_table")
-    labelled, _ = standardize(label_station_hours(read_table(spark, source, "readings")))
+    labelled, _ = standardize(label_station_hours(_parsed_readings(spark, source, time_format)))
     n_rows = write_csv(labelled.orderBy("station", "ts"), output, "labelled_hours")
     report(spark, output, "build_labelled_table", labelled_rows=n_rows)
     return read_csv(spark, output, "labelled_hours", TABLES["labelled_hours"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import finite
 from hazeline.functions.times import month_of
 from hazeline.operators.partitioning import use_all_cores
-from hazeline.schemas import RAW_READINGS
+from hazeline.schemas import RAW_READINGS, REJECTED_LINES
 from hazeline.sources import report_pages
-from hazeline.sources.csv_lines import validate_lines
+from hazeline.sources.csv_lines import LocalFormats, validate_lines
 from hazeline.sources.scratch import cached, new_folder
-from hazeline.sources.tables import read_csv, read_table, report, write_csv, write_table
+from hazeline.sources.tables import claim_output, read_csv, read_table, report, write_csv, write_table
 
 __all__ = [
     "ingest_reports",
@@ -22,6 +23,7 @@ __all__ = [
     "report_extraction_audit",
     "report_station_inputs",
     "load_raw_csv",
+    "recover_rejected_lines",
     "combine_reading_sources",
 ]
 
@@ -30,6 +32,10 @@ REPORT_URL = "https://aire.example/%s/horario?dia=%s"
 FIRST_DAY = "2024-01-01"
 LAST_DAY = "2025-12-31"
 
+# How networks that do not follow the export standard write times and missing values.
+DAY_FIRST_FORMATS = ("dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm")
+LOCAL_MISSING_TEXTS = ("----", "sin dato")
+
 _READING = ("ts", "station", "pollutant", "value")
 
 
@@ -38,14 +44,17 @@ def read_pages(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(read_table(spark, source, "report_pages").select("page_id", "html"), "page_id")
 
 
-def ingest_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_reports(
+    spark: SparkSession, source: str, output: str | None = None, time_format: str | None = None
+) -> DataFrame:
     """Turn the stored report pages into the long table of readings.
 
     Writes ``readings.csv``, and ``undated_entries`` for measurements without a usable time. Every
-    fetch counts, so a report that was fetched twice gives its readings twice.
+    fetch counts, so a report that was fetched twice gives its readings twice. Times may be in
+    ISO form or in ``time_format``, a pattern such as ``dd/MM/yyyy HH:mm``.
     """
     output = output or new_folder(spark, "ingest_reports")
-    with cached(report_pages.extract_entries(read_pages(spark, source))) as entries:
+    with cached(report_pages.extract_entries(read_pages(spark, source), time_format)) as entries:
         n_readings = write_csv(report_pages.dated(entries).select(*_READING), output, "readings")
         write_table(report_pages.undated(entries), output, "undated_entries")
     report(spark, output, "ingest_reports", readings_written=n_readings)
@@ -75,9 +84,9 @@ def report_calendar(
     )
 
 
-def report_extraction_audit(spark: SparkSession, source: str) -> DataFrame:
+def report_extraction_audit(spark: SparkSession, source: str, time_format: str | None = None) -> DataFrame:
     """Account for everything that extraction skips in each page, so that changed markup is noticed."""
-    return report_pages.audit_extraction(read_pages(spark, source))
+    return report_pages.audit_extraction(read_pages(spark, source), time_format)
 
 
 def report_station_inputs(spark: SparkSession, source: str) -> DataFrame:
@@ -92,19 +101,60 @@ def load_raw_csv(spark: SparkSession, source: str, output: str | None = None) ->
     reason, and the number of both per file as ``file_counts``.
     """
     output = output or new_folder(spark, "load_raw_csv")
-    is_ok = F.col("status") == "ok"
-    validated = validate_lines(read_table(spark, source, "csv_lines"))
-    lines = write_table(validated.withColumn("line", F.when(~is_ok, F.col("line"))), output, "validated_lines")
-
-    write_table(lines.where(is_ok).select(*_READING), output, "readings")
-    rejected = lines.where(~is_ok).select("file_name", "line_no", "line", F.col("status").alias("reason"))
-    write_table(rejected, output, "rejected_lines")
-    per_file = lines.groupBy("file_name").agg(F.count_if(is_ok).alias("loaded"), F.count_if(~is_ok).alias("rejected"))
-    totals = write_table(per_file, output, "file_counts").agg(
-        F.count("*").alias("files"), F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")
+    lines = write_table(_with_reason(validate_lines(read_table(spark, source, "csv_lines"))), output, "validated_lines")
+    readings = lines.where(F.isnull("reason")).select(*_READING, F.lit("loaded").alias("origin"))
+    readings.write.mode("overwrite").partitionBy("origin").parquet(claim_output(spark, output, "readings.parquet"))
+    _account_for(lines, output, "load_raw_csv", "loaded", quarantine="rejected_lines", counts="file_counts")
+    return lines.drop("line", "reason")
+
+
+def recover_rejected_lines(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loaded: str | None = None,
+    time_formats: Sequence[str] = DAY_FIRST_FORMATS,
+    separators: Sequence[str] = (";",),
+    decimal_mark: str = ",",
+    missing_texts: Sequence[str] = LOCAL_MISSING_TEXTS,
+) -> DataFrame:
+    """Read the quarantined CSV lines again under local formats, and return each one's old and new status.
+
+    ``loaded`` is an output folder of ``load_raw_csv``; without one, ``source`` is first loaded into
+    ``output``. The recovered readings become a partition of its ``readings``, which a rerun replaces
+    rather than doubles. Lines that still fail go to ``unrecovered_lines``, and the number of both per
+    file to ``recovery_counts``. A time of 24:00 is the start of the next day.
+    """
+    output = output or new_folder(spark, "recover_rejected_lines")
+    if not loaded:
+        load_raw_csv(spark, source, loaded := output)
+    local = LocalFormats(separators, time_formats, True, decimal_mark, missing_texts)
+    rejected = spark.read.schema(REJECTED_LINES).parquet(f"{loaded}/rejected_lines.parquet")
+    retried = validate_lines(rejected.withColumnRenamed("reason", "old_status"), local)
+    lines = write_table(_with_reason(retried), output, "retried_lines")
+    readings = lines.where(F.isnull("reason")).select(*_READING)
+    readings.write.mode("overwrite").parquet(f"{claim_output(spark, loaded, 'readings.parquet')}/origin=recovered")
+    _account_for(lines, output, "recover_rejected_lines", "recovered", "unrecovered_lines", "recovery_counts")
+    return lines.drop("line", "reason")
+
+
+def _with_reason(validated: DataFrame) -> DataFrame:
+    """Give rejected lines a ``reason``. Good ones no longer need their text."""
+    is_rejected = F.col("status") != "ok"
+    kept = {"line": F.col("line"), "reason": F.col("status")}
+    return validated.withColumns({name: F.when(is_rejected, column) for name, column in kept.items()})
+
+
+def _account_for(lines: DataFrame, output: str, job: str, accepted: str, quarantine: str, counts: str) -> None:
+    """Write the rejected lines and the counts per file, and report the totals."""
+    write_table(lines.where(F.isnotnull("reason")).select("file_name", "line_no", "line", "reason"), output, quarantine)
+    per_file = lines.groupBy("file_name").agg(
+        F.count_if(F.isnull("reason")).alias(accepted), F.count("reason").alias("rejected")
+    )
+    totals = write_table(per_file, output, counts).agg(
+        F.count("*").alias("files"), F.sum(accepted).alias(accepted), F.sum("rejected").alias("rejected")
     )
-    report(spark, output, "load_raw_csv", **totals.first().asDict())
-    return lines.drop("line")
+    report(lines.sparkSession, output, job, **totals.first().asDict())
 
 
 def combine_reading_sources(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

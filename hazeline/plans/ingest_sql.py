@@ -28,3 +28,35 @@ SELECT file_name, line_no,
        if(status = 'ok', moment, NULL) AS ts, if(status = 'ok', fields[2], NULL) AS station,
        if(status = 'ok', fields[3], NULL) AS pollutant, if(status = 'ok', number, NULL) AS value
 FROM typed"""
+
+
+def _four_fields(separator: str) -> str:
+    return rf"""if(regexp_full_match(line || '{separator}',
+                          '(("([^"]|"")*"|[^"{separator}][^{separator}]*|){separator}){{4}}'),
+        list_transform(regexp_extract_all(line || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1),
+                       lambda field: if(field[1] = '"', replace(field[2:-2], '""', '"'), field)), NULL)"""
+
+
+RETRIED_LINES = rf"""
+WITH split AS (
+    SELECT file_name, line_no, status AS old_status, coalesce({_four_fields(",")}, {_four_fields(";")}) AS fields
+    FROM ({VALIDATED_LINES}) JOIN csv_lines USING (file_name, line_no) WHERE status <> 'ok'),
+rewritten AS (
+    SELECT *, replace(fields[4], ',', '.') AS digits,
+           if(regexp_full_match(fields[1], '\d\d/\d\d/\d{{4}} \d\d:\d\d(:\d\d)?'),
+              regexp_replace(fields[1] || ':00', '(..)/(..)/(....) (.{{8}}).*', '\3-\2-\1 \4'), fields[1]) AS iso
+    FROM split),
+typed AS (
+    SELECT *, if(regexp_full_match(iso, '\d{{4}}-\d\d-\d\d[T ](([01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00)'),
+                 try_cast(iso AS TIMESTAMP), NULL) AS moment,
+           if(regexp_full_match(digits, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'),
+              try_cast(digits AS DOUBLE), NULL) AS number
+    FROM rewritten)
+SELECT file_name, line_no, old_status,
+       CASE WHEN fields IS NULL THEN 'bad_fields' WHEN moment IS NULL THEN 'bad_time'
+            WHEN '' IN (fields[2], fields[3]) THEN 'no_name'
+            WHEN fields[4] IN ('', 'NaN', '----', 'sin dato') OR isfinite(number) THEN 'ok'
+            ELSE 'bad_value' END AS status,
+       if(status = 'ok', moment, NULL) AS ts, if(status = 'ok', fields[2], NULL) AS station,
+       if(status = 'ok', fields[3], NULL) AS pollutant, if(status = 'ok', number, NULL) AS value
+FROM typed"""

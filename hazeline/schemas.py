@@ -24,6 +24,10 @@ MODEL_NODES = (
     "left_no bigint, right_no bigint, cover bigint, scores array<double>"
 )
 
+REJECTED_LINES = "file_name string, line_no bigint, line string, reason string"
+
+FENCES = "pollutant string, n bigint, q1 double, q3 double, lo double, hi double"
+
 TABLES = {
     "readings": f"{RAW_READINGS}, received_at timestamp_ntz",
     "report_pages": "page_id bigint, network string, url string, fetched_at timestamp_ntz, html string",

@@ -6,6 +6,10 @@ instead: every line is either a reading or rejected with a reason.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,21 @@ EXPORT_HEADER = "fecha_hora,estacion,contaminante,valor"
 MISSING_VALUE_TEXTS = ("", "NaN")
 
 _N_FIELDS = 4
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_RECORD = rf"\A{','.join([_FIELD] * _N_FIELDS)}\z"
+
+
+@dataclass(frozen=True)
+class LocalFormats:
+    """How an export may be written besides the standard way, which is always tried first."""
+
+    separators: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
+    end_of_day: bool = False
+    decimal_mark: str | None = None
+    missing_texts: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if any(len(separator) != 1 or separator == '"' for separator in self.separators):
+            raise ValueError("a separator is one character other than the quote")
 
 
 def _unquote(field: Column) -> Column:
@@ -27,13 +44,24 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _split_fields(line: Column) -> Column:
+def _split_fields(line: Column, separator: str) -> Column:
     """The fields of a line; null if it has quotes and is not a well-formed record of four."""
-    quoted = F.array(*(_unquote(F.regexp_extract(line, _RECORD, group + 1)) for group in range(_N_FIELDS)))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+    separator = re.escape(separator)
+    field = rf'("[^"]*+(?:""[^"]*+)*+"|(?!")[^{separator}]*+)'
+    record = rf"\A{separator.join([field] * _N_FIELDS)}\z"
+    quoted = F.array(*(_unquote(F.regexp_extract(line, record, group + 1)) for group in range(_N_FIELDS)))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(line.rlike(record), quoted)
+
+
+def _fields(line: Column, other_separators: Sequence[str]) -> Column:
+    """The fields by the first separator that gives four."""
+    if not other_separators:
+        return _split_fields(line, ",")
+    attempts = F.array(*(_split_fields(line, separator) for separator in (",", *other_separators)))
+    return F.get(F.filter(attempts, lambda fields: F.array_size(fields) == _N_FIELDS), 0)
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, local: LocalFormats = LocalFormats()) -> DataFrame:
     """Add a ``status`` to every line and, where it is ``ok``, the reading that the line holds.
 
     Empty lines and headers are skipped wherever they stand. The status is the first fault found:
@@ -44,14 +72,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.array_size("fields").eqNullSafe(_N_FIELDS), "bad_fields")
         .when(F.col("ts").isNull(), "bad_time")
         .when((station == "") | (pollutant == ""), "no_name")
-        .when(F.col("value").isNull() & ~value_text.isin(*MISSING_VALUE_TEXTS), "bad_value")
+        .when(F.col("value").isNull() & ~value_text.isin(*MISSING_VALUE_TEXTS, *local.missing_texts), "bad_value")
         .otherwise("ok")
     )
+    ts = parse_timestamp(time_text, local.time_formats, local.end_of_day)
+    value = parse_decimal(F.translate(value_text, local.decimal_mark, ".") if local.decimal_mark else value_text)
     reading = {"ts": F.col("ts"), "station": station, "pollutant": pollutant, "value": F.col("value")}
     return (
         lines.where(~F.col("line").isin("", EXPORT_HEADER))
-        .withColumn("fields", once(_split_fields(F.col("line"))))
-        .withColumns({"ts": parse_timestamp(time_text), "value": parse_decimal(value_text)})
+        .withColumn("fields", once(_fields(F.col("line"), local.separators)))
+        .withColumns({"ts": ts, "value": value})
         .withColumn("status", once(status))
         .select(
             *lines.columns,

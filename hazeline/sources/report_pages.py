@@ -8,8 +8,8 @@ the same functions serve batches and streams.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import suppress
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from hazeline.functions.evaluation import once
 from hazeline.functions.numbers import parse_decimal
 from hazeline.functions.times import parse_timestamp
+from hazeline.sources.tables import time_formats
 
 # The report format: the mark in a station table's id (misspelt at the source), the payload in a
 # handler, and the keys of an entry that are not its measurement.
@@ -36,6 +37,12 @@ _PAGES_PER_BATCH = 256
 # A Unicode noncharacter that stands in for &quot; while a page is parsed.
 _QUOTE_STAND_IN = "\ufdd0"
 
+# A comment as the HTML standard has it, which Python's parser knows only in its usual form.
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+
+# Eight digits are already beyond Unicode. Python refuses to convert thousands of them.
+_LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class _StationInputs(HTMLParser):
     """Collects (station, onclick) for the inputs inside station tables, however deeply nested."""
@@ -60,12 +67,23 @@ class _StationInputs(HTMLParser):
         if tag == "table" and self.open_tables:
             self.open_tables.pop()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Whatever else begins with ``<!`` ends at the next ``>``, as in a browser."""
+        return self.parse_bogus_comment(i)
+
 
 def _parse(html: str) -> _StationInputs:
-    """Markup that the parser itself gives up on ends the page, as a broken download would, but not the job."""
+    """Read a page to its end. A comment, tag or script that is never closed counts as text and hides nothing."""
     parser = _StationInputs()
-    with suppress(AssertionError, ValueError):
-        parser.feed(html)
+    parser.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
+    while ">" in parser.rawdata:
+        rest = parser.rawdata if parser.cdata_elem else parser.rawdata[1:]
+        parser.reset()
+        parser.feed(rest)
     return parser
 
 
@@ -152,7 +170,7 @@ def _field(entry: Column, key: Column | str) -> Column:
     return F.get(F.map_values(entry), F.size(entry) - from_end)
 
 
-def extract_entries(pages: DataFrame) -> DataFrame:
+def extract_entries(pages: DataFrame, time_format: str | None = None) -> DataFrame:
     """One row per entry that measures something; ``ts`` is null where ``time_text`` is unusable.
 
     The first key that is neither the time nor a status names the variable. Its value is null
@@ -166,7 +184,7 @@ def extract_entries(pages: DataFrame) -> DataFrame:
         .withColumn("pollutant", once(_measure_key(entry)))
         .where(F.col("pollutant").isNotNull())
         .withColumns({"value": parse_decimal(_field(entry, F.col("pollutant"))), "time_text": _field(entry, TIME_KEY)})
-        .withColumn("ts", once(parse_timestamp(F.col("time_text"))))
+        .withColumn("ts", once(parse_timestamp(F.col("time_text"), time_formats(pages.sparkSession, time_format))))
         .select(*kept, "ts", "station", "pollutant", "value", "time_text")
     )
 
@@ -186,11 +204,12 @@ def extract_readings(pages: DataFrame) -> DataFrame:
     return dated(extract_entries(pages))
 
 
-def audit_extraction(pages: DataFrame) -> DataFrame:
+def audit_extraction(pages: DataFrame, time_format: str | None = None) -> DataFrame:
     """Per ``page_id``, how many inputs and entries extraction finds, skips and keeps."""
+    formats = time_formats(pages.sparkSession, time_format)
     measured = F.filter("entries", lambda entry: _measure_key(entry).isNotNull())
     inputs = _with_payloads(scan_pages(pages.select("page_id", "html"))).withColumn(
-        "times", F.transform(measured, lambda entry: parse_timestamp(_field(entry, TIME_KEY)))
+        "times", F.transform(measured, lambda entry: parse_timestamp(_field(entry, TIME_KEY), formats))
     )
 
     def total_size(array: Column | str) -> Column:

@@ -7,17 +7,24 @@ one's source.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeline import schemas
-from hazeline.sources.filesystem import exists, write_document
+from hazeline.functions.times import parse_timestamp
+from hazeline.sources.filesystem import exists, list_names, write_document
 
 log = logging.getLogger("hazeline")
 
+# The pattern of the times in raw input that does not write them the ISO way, for all jobs of a session.
+TIME_FORMAT_SETTING = "spark.hazeline.timeFormat"
+
 # RFC 4180 quoting with nothing trimmed, so that every text reads back as it was written.
 _CSV_DIALECT = {
     "header": True,
@@ -32,34 +39,83 @@ _CSV_DIALECT = {
 _UNUSED_NULL_TEXT = "\uffff"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class InputTable:
+    """Where and how a table is stored, so that it can be read whole, file by file or as a stream."""
+
+    spark: SparkSession
+    location: str
+    format: str
+    schema: str
+    finish: Callable[[DataFrame], DataFrame]
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, or the rows of some of its :meth:`files`."""
+        paths = [self.location] if files is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        return self.finish(self.spark.read.load(paths, self.format, self.schema, **self.options))
+
+    def stream(self, **options: Any) -> DataFrame:
+        reader = self.spark.readStream.options(**self.options, **options)
+        return self.finish(reader.load(self.location, self.format, self.schema))
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and time last ``modified`` of each file. No file is opened."""
+        listed = self.spark.read.load(self.location, "binaryFile", **{**self.options, "recursiveFileLookup": True})
+        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def locate(spark: SparkSession, folder: str, name: str, time_format: str | None = None) -> InputTable:
     """An input table with its declared schema: Parquet if the folder has it, otherwise CSV.
 
-    Raw readings in CSV may have any header and no time of arrival. Report pages may be a folder of
-    HTML files.
+    Raw readings in CSV may have any header, no time of arrival, and times in a stated format. Report
+    pages may be downloaded files, ``report_pages/<network>/<any name>.html``.
     """
-    parquet = f"{folder}/{name}.parquet"
+    schema, parquet, csv = schemas.TABLES[name], f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
+
+    def declared(rows: DataFrame) -> DataFrame:
+        return rows.select(*StructType.fromDDL(schema).names)
+
     if exists(spark, parquet):
-        return spark.read.schema(schemas.TABLES[name]).parquet(parquet)
+        return InputTable(spark, parquet, "parquet", schema, declared)
     if name == "report_pages" and exists(spark, f"{folder}/{name}"):
-        return read_page_files(spark, f"{folder}/{name}")
-    if not exists(spark, f"{folder}/{name}.csv"):
+        options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.html"}
+        return InputTable(spark, f"{folder}/{name}", "text", "value string", _as_pages, options)
+    if not exists(spark, csv):
         raise FileNotFoundError(f"there is no table {name} in {folder}")
-    if name == "readings":
-        raw = read_csv(spark, folder, name, schemas.RAW_READINGS, any_header=True)
-        return raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    return read_csv(spark, folder, name, schemas.TABLES[name])
+
+    # A file can be read by many tasks only if no record spans lines. A gzipped one cannot anyway,
+    # so there, as in the library's own output, quoted line breaks are honoured.
+    compressed = {file.endswith(".gz") for file in list_names(spark, csv)} == {True}
+    options = {**_CSV_DIALECT, "multiLine": compressed, "nullValue": _UNUSED_NULL_TEXT}
+    if name != "readings":
+        return InputTable(spark, csv, "csv", schema, declared, options | {"enforceSchema": False})
+
+    typed = {"received_at": F.lit(None).cast("timestamp_ntz")}
+    if formats := time_formats(spark, time_format):
+        typed["ts"] = parse_timestamp(F.col("ts"), formats)
+    stored = schemas.RAW_READINGS.replace("timestamp_ntz", "string") if formats else schemas.RAW_READINGS
+    return InputTable(spark, csv, "csv", stored, lambda rows: declared(rows.withColumns(typed)), options)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, time_format: str | None = None) -> DataFrame:
+    """The whole of the table that :func:`locate` finds."""
+    return locate(spark, folder, name, time_format).read()
+
+
+def time_formats(spark: SparkSession, stated: str | None = None) -> list[str]:
+    """The ways of writing a time that raw input may use besides ISO: the stated one, or else the session's."""
+    pattern = stated or spark.conf.get(TIME_FORMAT_SETTING, None)
+    return [pattern] if pattern else []
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: str, any_header: bool = False) -> DataFrame:
-    """CSV files, plain or gzipped, whose header names the columns of ``schema`` in order. A bad field is null."""
+def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """What :func:`write_csv` wrote. The header must name the columns of ``schema`` in order."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_TEXT)
-    return reader.csv(f"{folder}/{name}.csv", enforceSchema=any_header)
+    return reader.csv(f"{folder}/{name}.csv", enforceSchema=False)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Downloaded reports, ``<network>/<any name>.html``, as a table of pages whose ``url`` is the file's."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
+def _as_pages(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return files.select(
         F.xxhash64(path).alias("page_id"),
