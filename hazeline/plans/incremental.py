@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date in instalments, each of which is all or nothing.
 
-An input is taken in the order of its arrival, cut at the given times. With the ``output`` of an
-earlier run, a job continues from what that run completed.
+The first load is taken in the order of arrival, cut at the given times. With the ``output`` of an
+earlier run, a job continues from what that run completed and reads only the files that are new.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import wall_clock
+from hazeline.sources.deliveries import catch_up
 from hazeline.sources.store import Store
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import locate
 from hazeline.standards import HOUR_KEY
 from hazeline.updates import corrections, reports, station_hours
 
@@ -25,31 +25,16 @@ __all__ = [
 ]
 
 
-def _instalments(rows: DataFrame, arrival: str, cuts: Sequence[str]) -> list[DataFrame]:
-    """The rows that arrived before the first cut, between two cuts, and from the last cut on."""
-    parts = []
-    for cut in sorted(cuts):
-        earlier = F.col(arrival) < wall_clock(cut)
-        parts.append(rows.where(earlier))
-        rows = rows.where(~earlier | F.col(arrival).isNull())
-    return [*parts, rows]
-
-
 def resume_report_backfill(
     spark: SparkSession, source: str, output: str | None = None, cuts: Sequence[str] = ("2025-01-01",)
 ) -> DataFrame:
     """Load the page archive in runs that lose and repeat no page, and show what each page gave.
 
-    One run takes the pages fetched before each cut. Further runs take all pages, until one finds
-    nothing left to do. Each learns from the stored record alone which pages are finished.
+    One run takes the pages fetched before each cut, and another all the rest. Each learns from the
+    stored record alone which pages are finished, so a further one finds nothing to do.
     """
     store = Store.of_job(spark, output, "resume_report_backfill")
-    pages = read_table(spark, source, "report_pages")
-    for run, cut in enumerate(sorted(cuts)):
-        offered = pages.where(F.col("fetched_at") < wall_clock(cut))
-        store.apply(reports.load_unfinished_pages, offered, batch=run)
-    while store.apply(reports.load_unfinished_pages, read_table(spark, source, "report_pages")):
-        pass
+    catch_up(store, locate(spark, source, "report_pages"), reports.load_unfinished_pages, "fetched_at", cuts)
     return reports.backfill_progress(store)
 
 
@@ -58,8 +43,7 @@ def upsert_refetched_reports(
 ) -> DataFrame:
     """Keep the readings of each report's newest usable fetch. Applying a fetch again changes nothing."""
     store = Store.of_job(spark, output, "upsert_refetched_reports")
-    for pages in _instalments(read_table(spark, source, "report_pages"), "fetched_at", cuts):
-        store.apply(reports.upsert_reports, pages)
+    catch_up(store, locate(spark, source, "report_pages"), reports.upsert_reports, "fetched_at", cuts)
     return reports.current_report_readings(store)
 
 
@@ -68,8 +52,7 @@ def merge_reading_corrections(
 ) -> DataFrame:
     """Keep the last received value per time, station and variable. Merging a row again changes nothing."""
     store = Store.of_job(spark, output, "merge_reading_corrections")
-    for readings in _instalments(read_table(spark, source, "readings"), "received_at", cuts):
-        store.apply(corrections.merge_corrections, readings)
+    catch_up(store, locate(spark, source, "readings"), corrections.merge_corrections, "received_at", cuts)
     return store.read(corrections.CURRENT_READINGS)
 
 
@@ -78,15 +61,12 @@ def refresh_aqi_incrementally(
 ) -> DataFrame:
     """Update a stored index with new and late readings, and show each row before and after the last update.
 
-    The store remembers how far in arrival time it has got, so a repeated run counts no reading twice.
-    Readings must therefore be added to the table in the order of their arrival; for files that come
-    in any order, use ``stream_aqi``.
+    Deliver readings as further files of the table, in any order and with any times of arrival; none
+    is counted twice. If an earlier file is rewritten or removed, the index is made afresh.
     """
     store = Store.of_job(spark, output, "refresh_aqi_incrementally")
-    for number, readings in enumerate(_instalments(read_table(spark, source, "readings"), "received_at", cuts)):
-        new = station_hours.not_yet_indexed(store, readings)
-        if number >= store.next_batch or not new.isEmpty():
-            store.apply(station_hours.catch_up_index, new)
+    readings = locate(spark, source, "readings")
+    catch_up(store, readings, station_hours.update_index, "received_at", cuts, station_hours.INDEX_TABLES)
     before = store.read_previous(station_hours.INDEX).select(
         *HOUR_KEY, F.col("aqi").alias("previous_aqi"), F.col("category").alias("previous_category")
     )

@@ -67,11 +67,15 @@ class Journal:
         self._next_entry = 0
 
     def latest(self) -> Any | None:
-        names = list_names(self._spark, self._folder)
-        if not names:
-            return None
-        self._next_entry = int(names[-1].removesuffix(".json")) + 1
-        return read_document(self._spark, f"{self._folder}/{names[-1]}")
+        """The last entry. Entries have no gaps, so it is found by probing in doubling steps, without a listing."""
+        step = 1
+        while exists(self._spark, self._location(self._next_entry + step - 1)):
+            self._next_entry += step
+            step *= 2
+        while step := step // 2:
+            if exists(self._spark, self._location(self._next_entry + step - 1)):
+                self._next_entry += step
+        return read_document(self._spark, self._location(self._next_entry - 1)) if self._next_entry else None
 
     def previous(self) -> Any | None:
         """The entry before the one last read or appended."""

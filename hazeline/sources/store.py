@@ -22,12 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.sources.filesystem import Journal, list_names
-from hazeline.sources.scratch import new_folder
-from hazeline.sources.small import small_table
+from hazeline.sources.scratch import new_folder, short_lived_intermediates
+from hazeline.sources.small import collect_small, small_table
 
 # This many pieces of a partition, all merged equally often, are rewritten as one.
 PIECES_PER_MERGE = 8
 
+# Station series are also partitioned into this many buckets of stations. One suits a country's
+# networks; choose it so that a day of one bucket is some hundreds of megabytes.
+STATION_BUCKETS_SETTING = "spark.hazeline.stationBuckets"
+
+_MAX_PARTITIONS = 10_000_000
 _EMPTY = {"next_batch": 0, "marks": {}, "pieces": {}}
 
 Result = TypeVar("Result")
@@ -45,14 +50,16 @@ def by_day(column: str) -> str:
 class Table:
     """A table of a :class:`Store`.
 
-    ``partition`` is a SQL expression over the key that names a row's folder. ``merge`` folds the
-    rows of each key into one, in any order and grouping; without it the table only grows.
+    ``partition`` is a SQL expression over the key that names a row's folder, which ``by_station``
+    divides further. ``merge`` folds the rows of each key into one, in any order and grouping; without
+    it the table only grows.
     """
 
     name: str
     schema: str
     partition: str = "'all'"
     merge: Callable[[DataFrame], DataFrame] | None = None
+    by_station: bool = False
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
@@ -104,7 +111,7 @@ class Store:
     def _load(self) -> None:
         state = self._journal.latest() or _EMPTY
         self.next_batch: int = state["next_batch"]
-        self.marks: dict[str, str | int] = dict(state["marks"])
+        self.marks: dict[str, str | float] = dict(state["marks"])
         self._last_written: dict[str, list[_Piece]] = {}
         self._pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in state["pieces"].items()}
 
@@ -122,7 +129,8 @@ class Store:
             return None
         self.next_batch = self.next_batch if batch is None else batch
         try:
-            result = update(self, rows)
+            with short_lived_intermediates(self.spark):
+                result = update(self, rows)
             self._journal.append({"next_batch": self.next_batch + 1, "marks": self.marks, "pieces": self._pieces})
             return result
         finally:
@@ -148,6 +156,35 @@ class Store:
     def is_empty(self, table: Table) -> bool:
         return not self._pieces.get(table.name)
 
+    def partition_of(self, table: Table) -> Column:
+        """The partition that a row belongs to. A store keeps the number of station buckets that it began with."""
+        if not table.by_station:
+            return F.expr(table.partition)
+        n_buckets = self.marks.setdefault("station buckets", int(self.spark.conf.get(STATION_BUCKETS_SETTING, "1")))
+        return F.concat_ws("_", F.expr(table.partition), F.pmod(F.xxhash64("station"), F.lit(n_buckets)))
+
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows with the given ``keys``, read from only the partitions that those lie in."""
+        partitions = collect_small(keys.select(self.partition_of(table)).distinct(), "partitions", _MAX_PARTITIONS)
+        return self.read(table, {partition for (partition,) in partitions}, keys)
+
+    def partitions(self, table: Table) -> set[str]:
+        return {piece.partition for piece in self._pieces.get(table.name, [])}
+
+    def clear(self, table: Table) -> None:
+        """Let this update start a table afresh. Its files stay until the owner removes them."""
+        self._pieces[table.name] = []
+
+    def publish(self, name: str, records: DataFrame) -> None:
+        """Write a new version of some public UTF-8 JSON. It becomes the current one together with this update."""
+        self.marks[f"published {name}"] = version = f"{name}.json/{self.next_batch:08d}-{uuid.uuid4().hex}"
+        records.write.json(f"{self.folder}/{version}", ignoreNullFields=False)
+
+    def published(self, name: str) -> str | None:
+        """The folder of the current version, which is finished and never changes."""
+        version = self.marks.get(f"published {name}")
+        return version and f"{self.folder}/{version}"
+
     def revision(self) -> Column:
         """The number of the batch being applied, as the column that :func:`newest_revision` goes by."""
         return F.lit(self.next_batch).alias("revision")
@@ -182,9 +219,9 @@ class Store:
     def _add_piece(self, table: Table, rows: DataFrame, times_merged: int) -> list[_Piece]:
         name = f"{self.next_batch:08d}-{uuid.uuid4().hex}"
         location = f"{self.folder}/{table.name}/piece={name}"
-        placed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", F.expr(table.partition))
-        # Merged rows come out of a shuffle in well-sized partitions; appended ones may be scattered.
-        (placed if table.merge else placed.hint("rebalance", "part")).write.partitionBy("part").parquet(location)
+        placed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", self.partition_of(table))
+        # Rebalancing gives a small partition one file, and splits a large one.
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(location)
         added = [_Piece(name, part.removeprefix("part="), times_merged) for part in list_names(self.spark, location)]
         self._pieces.setdefault(table.name, []).extend(added)
         return added
@@ -204,12 +241,5 @@ class Store:
     def _scan(self, table: Table, pieces: Sequence[_Piece]) -> DataFrame:
         if not pieces:
             return small_table(self.spark, [], table.schema)
-        root = f"{self.folder}/{table.name}"
-        wanted = ", ".join(f"'{piece.name}/{piece.partition}'" for piece in pieces)
-        return (
-            self.spark.read.schema(f"{table.schema}, piece string, part string")
-            .option("basePath", root)
-            .parquet(*sorted({f"{root}/piece={piece.name}" for piece in pieces}))
-            .where(f"concat(piece, '/', part) IN ({wanted})")
-            .drop("piece", "part")
-        )
+        folders = (f"{self.folder}/{table.name}/piece={piece.name}/part={piece.partition}" for piece in pieces)
+        return self.spark.read.schema(table.schema).parquet(*sorted(folders))

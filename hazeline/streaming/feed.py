@@ -7,10 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hazeline import schemas
-from hazeline.sources.filesystem import exists, is_folder, list_names
+from hazeline.sources.filesystem import exists, is_folder, read_document, write_document
 from hazeline.sources.store import Store
-from hazeline.sources.tables import read_table, write_table
+from hazeline.sources.tables import InputTable, locate, write_table
 
 # A stream that only catches up reads a table's files in about this many batches.
 BACKLOG_BATCHES = 3
@@ -59,17 +58,31 @@ def follow(
 def _open_stream(store: Store, source: str, table: str, catching_up: bool) -> DataFrame:
     """A table as a stream with its declared schema.
 
-    A table that is a folder is followed where it is, and files added to it later are picked up. A
-    single file is cut into parts once, in its own order, and replayed from those.
+    A folder of Parquet, CSV or HTML files is followed where it is, and files added to it later are picked up.
     """
-    spark, folder = store.spark, f"{source}/{table}.parquet"
-    if not is_folder(spark, folder):
-        folder = f"{store.folder}/replay/{table}.parquet"
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            rows = read_table(spark, source, table)
-            write_table(rows, f"{store.folder}/replay", table, math.ceil(rows.count() / BACKLOG_BATCHES))
+    followed = locate(store.spark, source, table)
+    if not is_folder(store.spark, followed.location) or exists(store.spark, f"{store.folder}/replay"):
+        followed = _replay(store, followed, table)
     files_per_batch = MAX_FILES_PER_BATCH
-    if catching_up and (waiting := len(list_names(spark, folder))):
+    if catching_up and (waiting := followed.files().count()):
         files_per_batch = min(files_per_batch, math.ceil(waiting / BACKLOG_BATCHES))
-    reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+    return followed.stream(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def _replay(store: Store, single_file: InputTable, table: str) -> InputTable:
+    """A single file, which Spark cannot stream, cut into parts once and in its own order.
+
+    Which rows of a changed file are new cannot be known, so a change is an error rather than ignored.
+    """
+    spark, folder = store.spark, f"{store.folder}/replay"
+    version = [[file.length, file.modified] for file in single_file.files().take(2)]
+    if not exists(spark, f"{folder}/version.json"):
+        rows = single_file.read()
+        write_table(rows, folder, table, math.ceil(rows.count() / BACKLOG_BATCHES))
+        write_document(spark, f"{folder}/version.json", version)
+    if read_document(spark, f"{folder}/version.json") != version:
+        raise ValueError(
+            f"{single_file.location} has changed since this stream began with it as a single file; "
+            "start in a new output folder, and deliver further rows as files of a folder"
+        )
+    return locate(spark, folder, table)

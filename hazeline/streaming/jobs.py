@@ -4,6 +4,7 @@ Readings come up to two months late and none may be dropped, so no watermark cou
 Spark's state. The jobs therefore keep their state in partitioned tables of a store and touch only
 what a batch changes. Each job catches up with its input and returns the stored result, or with an
 interval ``every`` keeps running. Started again with the same ``output``, it continues where it stopped.
+``models``, ``scaler`` and ``stations`` are the folders of those tables if they are not in ``source``.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from hazeline.functions.times import day_of
 from hazeline.models.ensemble import load_model
 from hazeline.operators.features import collect_scaler
 from hazeline.sources.store import Store, Table, newest_revision
-from hazeline.sources.tables import read_table, write_json
+from hazeline.sources.tables import read_table
 from hazeline.streaming.feed import follow
-from hazeline.updates import alerts, model_refresh, reports, station_hours, summaries
+from hazeline.updates import alerts, model_refresh, reports, station_hours, station_map, summaries
 
 __all__ = [
     "stream_ingest_reports",
@@ -28,6 +29,7 @@ __all__ = [
     "stream_sliding_exposures",
     "stream_aqi",
     "stream_station_status",
+    "stream_map_refresh",
     "stream_unhealthy_alerts",
     "stream_scoring",
     "stream_model_quality",
@@ -85,18 +87,51 @@ def stream_aqi(spark: SparkSession, source: str, output: str | None = None, ever
 
 
 def stream_station_status(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, stations: str | None = None
 ) -> DataFrame:
-    """Publish each registered station's newest value of every pollutant as JSON after every batch."""
-    stations = read_table(spark, source, "stations")
+    """Publish each registered station's newest value of every pollutant as JSON after every batch.
+
+    ``Store.published("station_status")`` names the current version, which is always a finished one.
+    """
+    registry = read_table(spark, stations or source, "stations")
 
     def update(store: Store, readings: DataFrame) -> None:
         summaries.update_sensor_status(store, readings)
-        write_json(summaries.stored_sensor_status(store, stations), store.folder, "station_status")
+        store.publish("station_status", summaries.stored_sensor_status(store, registry))
 
     store = Store.of_job(spark, output, "stream_station_status")
     follow(store, source, "readings", update, every)
-    return summaries.stored_sensor_status(store, stations)
+    return summaries.stored_sensor_status(store, registry)
+
+
+def stream_map_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    model: str = "forest",
+    models: str | None = None,
+    scaler: str | None = None,
+    stations: str | None = None,
+) -> DataFrame:
+    """Publish the station map as JSON after every batch of report pages. A replaced copy leaves no trace in it.
+
+    ``Store.published("station_map")`` names the current version, which is always a finished one.
+    """
+    records = partial(
+        station_map.map_records,
+        stations=read_table(spark, stations or source, "stations"),
+        scaler=collect_scaler(read_table(spark, scaler or models or source, "stored_scaler")),
+        model=load_model(spark, models or source, model),
+    )
+
+    def update(store: Store, pages: DataFrame) -> None:
+        station_map.update_map(store, pages)
+        store.publish("station_map", records(store))
+
+    store = Store.of_job(spark, output, "stream_map_refresh")
+    follow(store, source, "report_pages", update, every)
+    return records(store)
 
 
 def stream_unhealthy_alerts(
@@ -109,11 +144,20 @@ def stream_unhealthy_alerts(
 
 
 def stream_scoring(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, model: str = "forest"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    model: str = "forest",
+    models: str | None = None,
+    scaler: str | None = None,
 ) -> DataFrame:
     """Keep a stored model's prediction for every station-hour current. Outliers are not removed."""
-    scaler = collect_scaler(read_table(spark, source, "stored_scaler"))
-    update = partial(station_hours.update_predictions, scaler=scaler, model=load_model(spark, source, model))
+    update = partial(
+        station_hours.update_predictions,
+        scaler=collect_scaler(read_table(spark, scaler or models or source, "stored_scaler")),
+        model=load_model(spark, models or source, model),
+    )
     store = Store.of_job(spark, output, "stream_scoring")
     follow(store, source, "readings", update, every)
     return store.read(station_hours.PREDICTIONS).drop("revision")
@@ -157,15 +201,22 @@ def stream_model_refresh(
     model: str = "forest",
     trees: int = 24,
     max_depth: int = 10,
+    min_growth: float = 0.0,
+    max_f1_drop: float = 0.05,
+    models: str | None = None,
 ) -> DataFrame:
     """Retrain on arriving labels, and switch live scoring over whenever the new forest does better.
 
     Scoring starts with the stored ``model``. The result has one row per batch: the model that
     scored it, its challenger if one was trained, the held-out weighted F1 of both, and whether the
-    challenger took over.
+    challenger took over. Every batch brings a challenger, unless ``min_growth`` asks for that share
+    of new labels first; a batch on which the live F1 falls by more than ``max_f1_drop`` always does.
     """
-    initial = load_model(spark, source, model)
-    update = partial(model_refresh.refresh_model, initial=initial, trees=trees, max_depth=max_depth)
+    update = partial(
+        model_refresh.refresh_model,
+        initial=load_model(spark, models or source, model),
+        retraining=model_refresh.Retraining(trees, max_depth, min_growth, max_f1_drop),
+    )
     store = Store.of_job(spark, output, "stream_model_refresh")
     follow(store, source, "labelled_hours", update, every)
     return store.read(model_refresh.DECISIONS)

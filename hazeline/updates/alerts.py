@@ -9,12 +9,11 @@ from hazeline.functions.times import day_of
 from hazeline.operators.windows import with_lookback
 from hazeline.sources.store import Store, Table, by_month, newest_revision
 from hazeline.standards import HOUR_KEY, UNHEALTHY_CATEGORY
-from hazeline.updates.series import SERIES_KEY, SERIES_PARTITION, upsert_with_neighbours
+from hazeline.updates.series import SERIES_KEY, series_table, upsert_with_neighbours
 
-RATED_HOURS = Table(
+RATED_HOURS = series_table(
     "rated_hours",
     "ts timestamp_ntz, station string, day date, aqi double, category int, revision bigint",
-    SERIES_PARTITION,
     newest_revision(*SERIES_KEY),
 )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,6 @@ from hazeline.sources.store import Store, Table, by_month
 
 INITIAL_MODEL = "initial"
 
-# Training waits until the labels have grown by this share. Its total cost then stays proportional
-# to their number, however small the batches are.
-MIN_GROWTH = 0.25
-
 # A challenger must be this much better, so that noise does not swap models back and forth.
 MIN_F1_GAIN = 0.002
 
@@ -34,6 +31,21 @@ DECISIONS = Table(
 )
 
 
+@dataclass(frozen=True)
+class Retraining:
+    """The forest that challenges the live model, and when one is trained.
+
+    By default every batch of labels brings one. To save training time, ``min_growth`` lets the labels
+    first grow by that share; but a batch on which the live model's weighted F1 falls more than
+    ``max_f1_drop`` below its last held-out score never waits.
+    """
+
+    trees: int = 24
+    max_depth: int = 10
+    min_growth: float = 0.0
+    max_f1_drop: float = 0.05
+
+
 class _Challenge(NamedTuple):
     challenger: str | None = None
     n_held_out: int | None = None
@@ -42,8 +54,8 @@ class _Challenge(NamedTuple):
     promoted: bool = False
 
 
-def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees: int, max_depth: int) -> None:
-    """Score a batch with the live model and, if there are enough new labels, let a new forest challenge it."""
+def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, retraining: Retraining) -> None:
+    """Score a batch with the live model and, if retraining is due, let a new forest challenge it."""
     if not store.write(HISTORY, labelled.select("*", store.revision())):
         return
     batch, marks = store.just_written(HISTORY), store.marks
@@ -51,12 +63,15 @@ def refresh_model(store: Store, labelled: DataFrame, initial: TreeModel, trees:
     live = initial if name == INITIAL_MODEL else load_model(store.spark, f"{store.folder}/models", name)
     store.write(LIVE_PREDICTIONS, predict_with_each(batch, {name: live}))
 
-    n_rows, outcome = batch.count(), _Challenge()
+    scored = summarize(count_outcomes(store.just_written(LIVE_PREDICTIONS), ["model"]), ["model"]).first()
+    n_rows, outcome = scored.n, _Challenge()
     marks["n_rows"] = marks.get("n_rows", 0) + n_rows
-    if marks["n_rows"] >= marks.get("n_rows_at_challenge", 0) * (1 + MIN_GROWTH):
-        outcome = _challenge(store, live, marks.get("batch_of_challenge", -1), trees, max_depth)
+    has_grown = marks["n_rows"] >= marks.get("n_rows_at_challenge", 0) * (1 + retraining.min_growth)
+    if has_grown or scored.f1 < marks["expected_f1"] - retraining.max_f1_drop:
+        outcome = _challenge(store, live, marks.get("batch_of_challenge", -1), retraining.trees, retraining.max_depth)
     if outcome.challenger:
-        marks.update(n_rows_at_challenge=marks["n_rows"], batch_of_challenge=store.next_batch)
+        expected_f1 = outcome.challenger_f1 if outcome.promoted else outcome.live_f1
+        marks.update(n_rows_at_challenge=marks["n_rows"], batch_of_challenge=store.next_batch, expected_f1=expected_f1)
     if outcome.promoted:
         marks["live_model"] = outcome.challenger
     store.write(DECISIONS, small_table(store.spark, [(store.next_batch, n_rows, name, *outcome)], DECISIONS.schema))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import wall_clock
+from hazeline.operators.joins import attach
 from hazeline.operators.partitioning import use_all_cores
 from hazeline.schemas import RAW_READINGS
 from hazeline.sources.report_pages import dated, extract_entries, extract_readings, undated
-from hazeline.sources.scratch import cached
+from hazeline.sources.scratch import cached, materialize
 from hazeline.sources.store import Store, Table, by_day
 
 PAGE_READINGS = Table("readings", f"page_id bigint, {RAW_READINGS}", by_day("ts"))
@@ -19,31 +19,24 @@ UNDATED_ENTRIES = Table(
 FINISHED_PAGES = Table("finished_pages", "page_id bigint, fetched_at timestamp_ntz, run_no int")
 
 
-def _append(store: Store, markup: DataFrame) -> None:
-    with cached(extract_entries(markup)) as entries:
-        store.write(PAGE_READINGS, dated(entries))
-        store.write(UNDATED_ENTRIES, undated(entries))
-
-
 def append_pages(store: Store, pages: DataFrame) -> None:
     """Append the readings of every page, and set aside the entries without a usable time."""
-    _append(store, use_all_cores(pages.select("page_id", "html"), "page_id"))
+    with cached(extract_entries(use_all_cores(pages.select("page_id", "html"), "page_id"))) as entries:
+        store.write(PAGE_READINGS, dated(entries))
+        store.write(UNDATED_ENTRIES, undated(entries))
 
 
-def load_unfinished_pages(store: Store, pages: DataFrame) -> bool:
-    """Append the pages that no earlier run has handled, record them as this run's, and say if there were any.
+def load_unfinished_pages(store: Store, pages: DataFrame) -> None:
+    """Append the pages that no earlier run has handled, and record them as this run's.
 
-    The unfinished pages are found without reading any markup. Their span of fetch times then lets
-    the scan skip the finished parts of the archive.
+    Pages that are offered again are found without reading any markup. They are few, usually none,
+    so taking them out does not shuffle the others.
     """
-    unfinished = pages.select("page_id", "fetched_at").join(store.read(FINISHED_PAGES), "page_id", "left_anti")
-    if not store.write(FINISHED_PAGES, unfinished.withColumn("run_no", F.lit(store.next_batch + 1))):
-        return False
-    claimed = store.just_written(FINISHED_PAGES)
-    first, last = map(wall_clock, claimed.agg(F.min("fetched_at"), F.max("fetched_at")).first())
-    markup = pages.where(F.col("fetched_at").between(first, last)).select("page_id", "html")
-    _append(store, use_all_cores(markup, "page_id").join(claimed, "page_id", "left_semi"))
-    return True
+    repeated = materialize(store.read(FINISHED_PAGES, matching=pages.select("page_id")).select("page_id"))
+    unfinished = attach(pages, repeated, "page_id", "left_anti")
+    run_no = F.lit(store.next_batch + 1).alias("run_no")
+    store.write(FINISHED_PAGES, unfinished.select("page_id", "fetched_at", run_no))
+    append_pages(store, unfinished)
 
 
 def backfill_progress(store: Store) -> DataFrame:
@@ -67,12 +60,17 @@ CURRENT_REPORTS = Table(
 )
 
 
-def upsert_reports(store: Store, pages: DataFrame) -> None:
-    """Keep each report's newest fetch that has readings. A failed or empty fetch erases nothing."""
+def newest_usable_fetches(pages: DataFrame) -> DataFrame:
+    """Of each report among some pages, the newest fetch that has readings."""
     fetch = ["url", "fetched_at", "page_id"]
     readings = extract_readings(use_all_cores(pages.select(*fetch, "html"), "page_id"))
     reading = F.struct("ts", "station", "pollutant", "value")
-    store.write(CURRENT_REPORTS, readings.groupBy(*fetch).agg(F.collect_list(reading).alias("readings")))
+    return _newest_fetch(readings.groupBy(*fetch).agg(F.collect_list(reading).alias("readings")))
+
+
+def upsert_reports(store: Store, pages: DataFrame) -> None:
+    """Keep each report's newest fetch that has readings. A failed or empty fetch erases nothing."""
+    store.write(CURRENT_REPORTS, newest_usable_fetches(pages), merged=True)
 
 
 def current_report_readings(store: Store) -> DataFrame:

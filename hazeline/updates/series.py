@@ -7,19 +7,29 @@ small row per station and day, from which the days around a change are worked ou
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_bit
-from hazeline.sources.small import collect_small
-from hazeline.sources.store import Store, Table, by_month, totals
+from hazeline.sources.scratch import materialize
+from hazeline.sources.store import Store, Table, by_day, by_month, totals
 from hazeline.standards import HOUR_KEY
 
-# A series is a table with this key and these partitions, whose ``revision`` is that of a row's last change.
 SERIES_KEY = (*HOUR_KEY, "day")
-SERIES_PARTITION = by_month("day")
+STATION_DAY = ["station", "day"]
+
+
+def series_table(name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> Table:
+    """A table by ``SERIES_KEY`` whose ``revision`` is that of a row's last change."""
+    return Table(name, schema, by_day("day"), merge, by_station=True)
+
 
-_STATION_DAY = ["station", "day"]
+def calendar_of(series: Table) -> Table:
+    merge = totals(*STATION_DAY, hour_bits=F.bit_or, revision=F.max)
+    schema = "station string, day date, hour_bits int, revision bigint"
+    return Table(f"{series.name}_calendar", schema, by_month("day"), merge, by_station=True)
 
 
 def upsert_with_neighbours(store: Store, series: Table, rows: DataFrame, reach: int) -> DataFrame:
@@ -27,38 +37,50 @@ def upsert_with_neighbours(store: Store, series: Table, rows: DataFrame, reach:
 
     The upserted ones are marked ``changed``.
     """
-    calendar = Table(
-        f"{series.name}_calendar",
-        "station string, day date, hour_bits int, revision bigint",
-        merge=totals(*_STATION_DAY, hour_bits=F.bit_or, revision=F.max),
-    )
-    is_first_batch = store.is_empty(series)
+    calendar, is_first_batch = calendar_of(series), store.is_empty(series)
     store.write(series, rows)
     changes = store.just_written(series)
-    store.write(calendar, changes.select(*_STATION_DAY, hour_bit("ts").alias("hour_bits"), store.revision()))
+    touched = store.write(calendar, changes.select(*STATION_DAY, hour_bit("ts").alias("hour_bits"), store.revision()))
     in_this_batch = F.col("revision") == store.next_batch
-    if is_first_batch:
+    if is_first_batch or not touched:
         return changes.withColumn("changed", in_this_batch)
 
-    days = store.read(calendar, matching=store.just_written(calendar).select("station"))
-    needed = _days_within_reach(days, in_this_batch, reach)
-    months = {month for (month,) in collect_small(needed.selectExpr(SERIES_PARTITION).distinct(), "months")}
-    return store.read(series, months, needed).withColumn("changed", in_this_batch)
+    # A day has at least as many rows as clock hours with a row, so counting those errs on the safe side.
+    def days_needed(partitions: set[str]) -> DataFrame:
+        days = store.read(calendar, partitions, store.just_written(calendar).select("station"))
+        return materialize(days_within_reach(days, in_this_batch, F.bit_count("hour_bits"), reach))
+
+    recent, everything = _calendar_partitions(store.partitions(calendar), touched)
+    needed = days_needed(recent)
+    if recent != everything and not needed.where("lacks_history").isEmpty():
+        needed = days_needed(everything)
+    return store.look_up(series, needed.select(*STATION_DAY)).withColumn("changed", in_this_batch)
+
+
+def _calendar_partitions(stored: set[str], touched: list[str]) -> tuple[set[str], set[str]]:
+    """The partitions, named ``<month>_<bucket>``, of the touched buckets: from the month before, and all."""
+    buckets = {name.partition("_")[2] for name in touched}
+    months = {name: name.partition("_")[0] for name in stored if name.partition("_")[2] in buckets}
+    first_touched = months[min(touched)]
+    since = max((month for month in months.values() if month < first_touched), default=first_touched)
+    return {name for name, month in months.items() if month >= since}, set(months)
 
 
-def _days_within_reach(days: DataFrame, touched: Column, reach: int) -> DataFrame:
-    """The days that may have fewer than ``reach`` rows between themselves and a touched day.
+def days_within_reach(days: DataFrame, touched: Column, size: Column, reach: int) -> DataFrame:
+    """The days, of ``size`` rows each, with fewer than ``reach`` rows between themselves and a touched day.
 
-    A day has at least as many rows as clock hours with a row, so counting those errs on the safe side.
+    A day ``follows`` if it is touched or lies so close after one. A touched day ``lacks_history`` if
+    ``days`` has fewer than ``reach`` rows before it.
     """
     order = Window.partitionBy("station").orderBy("day")
     backwards = Window.partitionBy("station").orderBy(F.desc("day"))
     start, end = F.col("start"), F.col("end")
     return (
-        days.withColumn("end", F.sum(F.bit_count("hour_bits")).over(order))
-        .withColumn("start", end - F.bit_count("hour_bits"))
+        days.withColumn("end", F.sum(size).over(order))
+        .withColumn("start", end - size)
         .withColumn("since", start - F.max(F.when(touched, end)).over(order))
         .withColumn("until", F.min(F.when(touched, start)).over(backwards) - end)
         .where(F.least("since", "until") < reach)
-        .select(*_STATION_DAY)
+        .withColumns({"follows": F.col("since") < reach, "lacks_history": touched & (start < reach)})
+        .select(*STATION_DAY, "follows", "lacks_history")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import day_of, wall_clock
+from hazeline.functions.times import day_of
 from hazeline.models.ensemble import TreeModel
 from hazeline.models.scoring import with_prediction
 from hazeline.operators.aqi import EXPOSURE_REACH, finish_exposures, rolling_means, score_exposures
@@ -16,17 +16,16 @@ from hazeline.operators.windows import with_lookback
 from hazeline.schemas import columns_of
 from hazeline.sources.store import Store, Table, by_month, newest_revision, totals
 from hazeline.standards import CONCENTRATIONS, HOUR_KEY
-from hazeline.updates.series import SERIES_KEY, SERIES_PARTITION, upsert_with_neighbours
+from hazeline.updates.series import SERIES_KEY, calendar_of, series_table, upsert_with_neighbours
 
-_SUMS = [f"sum_{column}" for column in CONCENTRATIONS]
-_COUNTS = [f"n_{column}" for column in CONCENTRATIONS]
+SUMS = [f"sum_{column}" for column in CONCENTRATIONS]
+COUNTS = [f"n_{column}" for column in CONCENTRATIONS]
 
 # Sums and counts rather than means, so that a late reading can be averaged in.
-HOUR_TOTALS = Table(
+HOUR_TOTALS = series_table(
     "station_hours",
-    f"ts timestamp_ntz, station string, day date, {columns_of(_SUMS, 'double')}, "
-    f"{columns_of(_COUNTS, 'bigint')}, last_received_at timestamp_ntz, revision bigint",
-    SERIES_PARTITION,
+    f"ts timestamp_ntz, station string, day date, {columns_of(SUMS, 'double')}, "
+    f"{columns_of(COUNTS, 'bigint')}, last_received_at timestamp_ntz, revision bigint",
     totals(*SERIES_KEY, last_received_at=F.max, revision=F.max),
 )
 INDEX = Table(
@@ -35,6 +34,8 @@ INDEX = Table(
     by_month("ts"),
     newest_revision(*HOUR_KEY),
 )
+INDEX_TABLES = (HOUR_TOTALS, calendar_of(HOUR_TOTALS), INDEX)
+
 PREDICTIONS = Table(
     "predictions",
     "ts timestamp_ntz, station string, prediction int, revision bigint",
@@ -43,29 +44,35 @@ PREDICTIONS = Table(
 )
 
 
-def _as_totals(store: Store, readings: DataFrame) -> DataFrame:
+def as_totals(store: Store, readings: DataFrame, *keep: str | Column) -> DataFrame:
+    """Each usable reading as a term of the sums and counts of its station-hour."""
     return usable(readings).select(
+        *keep,
         *HOUR_KEY,
         day_of(F.col("ts")).alias("day"),
         *per_pollutant(F.zeroifnull, F.col("value"), "sum_{}"),
         *per_pollutant(F.zeroifnull, F.lit(1), "n_{}"),
-        F.col("received_at").alias("last_received_at"),
         store.revision(),
     )
 
 
-def _means() -> list[Column]:
-    return [F.try_divide(total, n).alias(column) for column, total, n in zip(CONCENTRATIONS, _SUMS, _COUNTS)]
+def _arrivals(store: Store, readings: DataFrame) -> DataFrame:
+    return as_totals(store, readings, F.col("received_at").alias("last_received_at"))
+
+
+def means() -> list[Column]:
+    """The concentrations that a row of sums and counts stands for."""
+    return [F.try_divide(total, n).alias(column) for column, total, n in zip(CONCENTRATIONS, SUMS, COUNTS)]
 
 
 def update_station_hours(store: Store, readings: DataFrame) -> None:
     """Average the usable readings into their station-hours."""
-    store.write(HOUR_TOTALS, _as_totals(store, readings))
+    store.write(HOUR_TOTALS, _arrivals(store, readings))
 
 
 def stored_station_hours(store: Store) -> DataFrame:
-    n_readings = sum(map(F.col, _COUNTS)).alias("n_readings")
-    return store.read(HOUR_TOTALS).select(*HOUR_KEY, *_means(), n_readings, "last_received_at")
+    n_readings = sum(map(F.col, COUNTS)).alias("n_readings")
+    return store.read(HOUR_TOTALS).select(*HOUR_KEY, *means(), n_readings, "last_received_at")
 
 
 def update_index(store: Store, readings: DataFrame) -> None:
@@ -74,31 +81,15 @@ def update_index(store: Store, readings: DataFrame) -> None:
     def exposures(series: WindowSpec) -> dict[str, Column]:
         return {**rolling_means(series), "affected": F.max("changed").over(series.rowsBetween(-EXPOSURE_REACH, 0))}
 
-    around = upsert_with_neighbours(store, HOUR_TOTALS, _as_totals(store, readings), EXPOSURE_REACH)
-    averaged = with_lookback(around.select(*HOUR_KEY, *_means(), "changed"), ["station"], EXPOSURE_REACH, exposures)
+    around = upsert_with_neighbours(store, HOUR_TOTALS, _arrivals(store, readings), EXPOSURE_REACH)
+    averaged = with_lookback(around.select(*HOUR_KEY, *means(), "changed"), ["station"], EXPOSURE_REACH, exposures)
     index = score_exposures(finish_exposures(averaged.where("affected")))
     store.write(INDEX, index.select(*HOUR_KEY, "aqi", "category", store.revision()), merged=True)
 
 
-def not_yet_indexed(store: Store, readings: DataFrame) -> DataFrame:
-    """The readings that arrived after everything that :func:`catch_up_index` has taken in."""
-    mark = store.marks.get("received_until")
-    return readings.where(F.col("received_at") > wall_clock(mark)) if mark else readings
-
-
-def catch_up_index(store: Store, readings: DataFrame) -> None:
-    """Update the index, and remember up to which time of arrival it is complete."""
-    newest, n_undated = readings.agg(F.max("received_at"), F.count_if(F.col("received_at").isNull())).first()
-    if n_undated:
-        raise ValueError("an incremental update needs the time at which each reading was received")
-    if newest is not None:
-        update_index(store, readings)
-        store.marks["received_until"] = str(newest)
-
-
 def update_predictions(store: Store, readings: DataFrame, scaler: Scaler, model: TreeModel) -> None:
     """Upsert the predicted category of the station-hours that the readings change."""
-    months = store.write(HOUR_TOTALS, _as_totals(store, readings))
-    changed = store.read(HOUR_TOTALS, months, store.just_written(HOUR_TOTALS).select(*SERIES_KEY))
-    scored = with_prediction(to_features(changed.select(*HOUR_KEY, *_means()), scaler), model)
+    days = store.write(HOUR_TOTALS, _arrivals(store, readings))
+    changed = store.read(HOUR_TOTALS, days, store.just_written(HOUR_TOTALS).select(*SERIES_KEY))
+    scored = with_prediction(to_features(changed.select(*HOUR_KEY, *means()), scaler), model)
     store.write(PREDICTIONS, scored.select(*HOUR_KEY, "prediction", store.revision()), merged=True)
