@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,7 @@ from hazeline.plans import (
     index,
     ingest,
     quality,
+    releases,
     stations,
     training,
 )
@@ -31,7 +32,7 @@ _MODULES = ingest, incremental, exploration, quality, features, index, stations,
 
 # Every job by name. A module lists its jobs in ``__all__``.
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (end_to_end, *_MODULES, streaming) for name in module.__all__
+    name: getattr(module, name) for module in (end_to_end, *_MODULES, releases, streaming) for name in module.__all__
 }
 
 
@@ -40,10 +41,10 @@ def _options(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(job).parameters.items())[2:])
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hazeline", description="Air-quality analytics on Spark.")
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -63,14 +64,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    program: str = "hazeline",
+) -> None:
     """Run a job and show the start of its result. A job that writes nothing itself is saved to ``--output``."""
-    parser = build_parser()
+    parser = build_parser(jobs, program)
     parsed = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
 
-    job = JOBS[parsed.job]
+    job = jobs[parsed.job]
     options = {name: getattr(parsed, name) for name in _options(job)}
     try:
         result = job(get_session(parsed.master), parsed.source, **options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import zero_if_negligible
 from hazeline.functions.times import cyclic_encode
 from hazeline.operators.aqi import with_index
-from hazeline.operators.cleaning import fit_fences, is_within, remove_outliers, usable
+from hazeline.operators.cleaning import Fence, fit_fences, is_within, remove_outliers, usable
 from hazeline.operators.pivot import per_pollutant, pivot_station_hours
 from hazeline.schemas import TABLES
 from hazeline.sources.scratch import materialize
@@ -97,13 +97,15 @@ def standardize(station_hours: DataFrame) -> tuple[DataFrame, Scaler]:
     return to_features(stored, scaler), scaler
 
 
-def label_station_hours(readings: DataFrame) -> DataFrame:
+def label_station_hours(readings: DataFrame, fences: Mapping[str, Fence] | None = None) -> DataFrame:
     """The rows of :func:`clean_station_hours` with their ``aqi`` and ``category``.
 
     Labels keep the outliers that features lose. One pivot yields both kinds of means, so they need
     no join; an hour with nothing but outliers is dropped only after it has fed later exposures.
+    ``fences`` are by default fitted to these readings. A pollutant without any keeps its outliers.
     """
-    flagged = usable(readings).withColumn("clean", F.when(is_within(fit_fences(readings)), F.col("value")))
+    is_clean = F.coalesce(is_within(fit_fences(readings) if fences is None else fences), F.lit(True))
+    flagged = usable(readings).withColumn("clean", F.when(is_clean, F.col("value")))
     both = flagged.groupBy(*HOUR_KEY).agg(
         *per_pollutant(F.avg, F.col("value")), *per_pollutant(F.avg, F.col("clean"), "clean_{}")
     )

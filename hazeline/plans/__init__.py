@@ -4,4 +4,7 @@ Each takes a session and the ``source`` folder of its input tables, and returns
 that writes takes an ``output`` folder too, and without one writes to a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, as an
 independent check.
+
+A job that needs stored models, their scaler or the station registry looks in ``source`` unless
+``models``, ``scaler`` or ``stations`` names another folder. A scaler is sought beside its models.
 """

@@ -6,18 +6,22 @@ has finished. Later stages find their inputs through the journal, so they never
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.concurrency import run_together
+from hazeline.models import selection
 from hazeline.models.boosting import BoostingSettings, fit_boosted
-from hazeline.models.ensemble import load_model, load_models, save_model
+from hazeline.models.ensemble import TreeModel, load_model, load_models, save_model
 from hazeline.models.forest import fit_forest
 from hazeline.operators.aqi import index_readings
 from hazeline.operators.features import attach_labels, clean_station_hours, scaler_table, standardize
+from hazeline.operators.stations import station_snapshot
 from hazeline.plans.evaluation import write_evaluation
 from hazeline.plans.explanation import write_explanation
 from hazeline.plans.ingest import read_pages
@@ -25,7 +29,7 @@ from hazeline.plans.stations import write_snapshot
 from hazeline.sources.filesystem import Journal
 from hazeline.sources.report_pages import dated, extract_entries, undated
 from hazeline.sources.scratch import cached, new_folder
-from hazeline.sources.tables import log, read_table, write_table
+from hazeline.sources.tables import locate, log, read_table, write_table
 
 __all__ = ["reports_to_snapshot"]
 
@@ -36,9 +40,21 @@ class _Run:
 
     spark: SparkSession
     source: str
+    stations: str
     trees: int
+    tune: bool
     finished: dict[str, str]
 
+    def basis(self, stage: str) -> list:
+        """What a stage's result depends on besides the earlier stages: its settings and the files that it reads."""
+        if stage == "train":
+            return ["tuned" if self.tune else self.trees]
+        inputs = {"ingest": (self.source, "report_pages"), "snapshot": (self.stations, "stations")}
+        if stage not in inputs:
+            return []
+        files = locate(self.spark, *inputs[stage]).files()
+        return list(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
     def table(self, stage: str, name: str) -> DataFrame:
         return read_table(self.spark, self.finished[stage], name)
 
@@ -62,11 +78,14 @@ def _label(run: _Run, folder: str) -> None:
 
 def _train(run: _Run, folder: str) -> None:
     labelled = run.table("label", "labelled_hours")
-    trainers = {
-        "forest": lambda: fit_forest(labelled, run.trees),
-        "boosted": lambda: fit_boosted(labelled, BoostingSettings(run.trees)),
-    }
-    run_together(run.spark, lambda name: save_model(trainers[name](), folder, name), trainers)
+    data = selection.bin_with_folds(labelled) if run.tune else None
+
+    def fit(family: str) -> TreeModel:
+        if family == "forest":
+            return selection.select_forest(data).model if data else fit_forest(labelled, run.trees)
+        return selection.select_boosted(data).model if data else fit_boosted(labelled, BoostingSettings(run.trees))
+
+    run_together(run.spark, lambda family: save_model(fit(family), folder, family), ("forest", "boosted"))
 
 
 def _evaluate(run: _Run, folder: str) -> None:
@@ -80,7 +99,8 @@ def _explain(run: _Run, folder: str) -> None:
 
 def _snapshot(run: _Run, folder: str) -> None:
     model = load_model(run.spark, run.finished["train"], "forest")
-    write_snapshot(run.table("label", "labelled_hours"), model, read_table(run.spark, run.source, "stations"), folder)
+    stations = read_table(run.spark, run.stations, "stations")
+    write_snapshot(station_snapshot(run.table("label", "labelled_hours"), model, stations).drop("label"), folder)
 
 
 # The stages in order, each with the table that is its main result.
@@ -96,16 +116,24 @@ STAGES: dict[str, tuple[Callable[[_Run, str], None], str]] = {
 
 
 def reports_to_snapshot(
-    spark: SparkSession, source: str, output: str | None = None, stage: str | None = None, trees: int = 100
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    stage: str | None = None,
+    trees: int = 100,
+    tune: bool = False,
+    stations: str | None = None,
 ) -> DataFrame:
     """Run all unfinished stages from report pages to the station snapshot, or only the named ``stage``.
 
-    A named stage needs those before it to have finished, and makes those after it unfinished again.
-    The result is the main table of the last stage in question.
+    With ``tune`` both models are chosen by the grid search of ``train_and_select_models``. A stage
+    whose input files or settings have changed is unfinished again, like all after it. A named stage
+    needs those before it to have finished. The result is the main table of the last stage in question.
     """
     output = output or new_folder(spark, "reports_to_snapshot")
-    journal = Journal(spark, f"{output}/journal")
-    finished = journal.latest() or {}
+    run, journal = _Run(spark, source, stations or source, trees, tune, {}), Journal(spark, f"{output}/journal")
+    recorded = (journal.latest() or {}).items()
+    finished = dict(itertools.takewhile(lambda entry: entry[1]["basis"] == run.basis(entry[0]), recorded))
     wanted = list(STAGES)
     if stage is not None:
         if stage not in STAGES:
@@ -117,10 +145,10 @@ def reports_to_snapshot(
 
     for name in wanted:
         if name not in finished:
-            attempt = f"{name}-{uuid.uuid4().hex[:12]}"
-            log.info("stage %s writes to %s/%s", name, output, attempt)
-            folders = {done: f"{output}/{folder}" for done, folder in finished.items()}
-            STAGES[name][0](_Run(spark, source, trees, folders), f"{output}/{attempt}")
+            attempt = {"folder": f"{name}-{uuid.uuid4().hex[:12]}", "basis": run.basis(name)}
+            log.info("stage %s writes to %s/%s", name, output, attempt["folder"])
+            folders = {done: f"{output}/{entry['folder']}" for done, entry in finished.items()}
+            STAGES[name][0](replace(run, finished=folders), f"{output}/{attempt['folder']}")
             finished[name] = attempt
             journal.append(finished)
-    return spark.read.parquet(f"{output}/{finished[wanted[-1]]}/{STAGES[wanted[-1]][1]}.parquet")
+    return spark.read.parquet(f"{output}/{finished[wanted[-1]]['folder']}/{STAGES[wanted[-1]][1]}.parquet")

@@ -38,41 +38,58 @@ def read_for_scoring(spark: SparkSession, source: str) -> DataFrame:
     return use_all_cores(read_table(spark, source, "labelled_hours"), *HOUR_KEY)
 
 
-def predict_categories(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def predict_categories(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Score every labelled station-hour with each stored model, and write the result as ``prediction_log``."""
-    predictions = predict_with_each(read_for_scoring(spark, source), load_models(spark, source))
+    predictions = predict_with_each(read_for_scoring(spark, source), load_models(spark, models or source))
     return write_table(predictions, output or new_folder(spark, "predict_categories"), "prediction_log")
 
 
-def score_new_readings(spark: SparkSession, source: str, output: str | None = None, model: str = "forest") -> DataFrame:
+def score_new_readings(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str = "forest",
+    models: str | None = None,
+    scaler: str | None = None,
+) -> DataFrame:
     """Apply the stored scaler and a stored model to raw readings, beside the category computed from them."""
-    scaler = collect_scaler(read_table(spark, source, "stored_scaler"))
-    features = to_features(label_station_hours(read_table(spark, source, "readings")), scaler)
-    scored = with_prediction(features, load_model(spark, source, model)).select(
+    scales = collect_scaler(read_table(spark, scaler or models or source, "stored_scaler"))
+    features = to_features(label_station_hours(read_table(spark, source, "readings")), scales)
+    scored = with_prediction(features, load_model(spark, models or source, model)).select(
         *HOUR_KEY, "prediction", "category", (F.col("prediction") == F.col("category")).alias("agrees")
     )
     return write_table(scored, output or new_folder(spark, "score_new_readings"), "scored_hours")
 
 
 def write_evaluation(labelled: DataFrame, models: Mapping[str, TreeModel], output: str) -> DataFrame:
-    """Write ``confusion_matrix``, ``classification_report`` and ``model_metrics`` of the test rows."""
-    test = with_split(labelled).where(F.col("split") == "test")
-    outcomes = metrics.count_outcomes(predict_with_each(test, models), _BY_MODEL)
+    """Write the metrics of some models on the test rows."""
+    return write_metrics(predict_with_each(with_split(labelled).where(F.col("split") == "test"), models), output)
+
+
+def write_metrics(prediction_log: DataFrame, output: str) -> DataFrame:
+    """Write each model's ``confusion_matrix`` and ``classification_report``, and return its ``model_metrics``."""
+    outcomes = metrics.count_outcomes(prediction_log, _BY_MODEL)
     matrix = write_table(metrics.full_matrix(outcomes, _BY_MODEL), output, "confusion_matrix")
     write_table(metrics.category_report(matrix, _BY_MODEL), output, "classification_report")
     headline = metrics.comparison_table(matrix, _BY_MODEL).withColumnRenamed("n", "n_test")
     return write_table(headline, output, "model_metrics")
 
 
-def evaluate_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Score a stratified fifth of the labelled table with every stored model, and report on each."""
-    labelled = read_table(spark, source, "labelled_hours")
-    return write_evaluation(labelled, load_models(spark, source), output or new_folder(spark, "evaluate_models"))
+    output = output or new_folder(spark, "evaluate_models")
+    return write_evaluation(read_table(spark, source, "labelled_hours"), load_models(spark, models or source), output)
 
 
-def boosting_loss_curve(spark: SparkSession, source: str, model: str = "boosted") -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, source: str, model: str = "boosted", models: str | None = None
+) -> DataFrame:
     """Show log loss and accuracy after each boosting round, to see how many of them are needed."""
-    return loss_by_round(read_for_scoring(spark, source), load_model(spark, source, model))
+    return loss_by_round(read_for_scoring(spark, source), load_model(spark, models or source, model))
 
 
 def _logged_outcomes(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import denoise
 from hazeline.models.boosting import BoostingSettings, fit_boosted
 from hazeline.models.ensemble import TreeModel, load_model, save_model
-from hazeline.models.shapley import Explainer, feature_importance, with_feature_rank
+from hazeline.models.shapley import Explainer, feature_importance, rank_features, with_feature_rank
 from hazeline.operators.sampling import exact_sample
 from hazeline.plans.evaluation import read_for_scoring
 from hazeline.plans.features import SAMPLE_SIZE
@@ -39,39 +39,50 @@ def write_explanation(labelled: DataFrame, model: TreeModel, output: str, sample
 
 
 def explain_model(
-    spark: SparkSession, source: str, output: str | None = None, model: str = "boosted", sample_size: int = SAMPLE_SIZE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model: str = "boosted",
+    sample_size: int = SAMPLE_SIZE,
+    models: str | None = None,
 ) -> DataFrame:
     """Explain a stored model on a sample: overall feature importance, and the attributions for good air."""
     labelled = read_table(spark, source, "labelled_hours")
     output = output or new_folder(spark, "explain_model")
-    return write_explanation(labelled, load_model(spark, source, model), output, sample_size)
+    return write_explanation(labelled, load_model(spark, models or source, model), output, sample_size)
 
 
-def shap_values(spark: SparkSession, source: str, output: str | None = None, model: str = "boosted") -> DataFrame:
+def shap_values(
+    spark: SparkSession, source: str, output: str | None = None, model: str = "boosted", models: str | None = None
+) -> DataFrame:
     """Attribute a stored model's margins to the features, for every labelled row and category."""
-    explainer = Explainer(load_model(spark, source, model))
+    explainer = Explainer(load_model(spark, models or source, model))
     attributions = explainer.explain_classes(read_for_scoring(spark, source), HOUR_KEY)
     return write_table(attributions.drop("feature_value"), output or new_folder(spark, "shap_values"), "attributions")
 
 
-def global_feature_importance(spark: SparkSession, source: str, model: str = "boosted") -> DataFrame:
+def global_feature_importance(
+    spark: SparkSession, source: str, model: str = "boosted", models: str | None = None
+) -> DataFrame:
     """Rank the features by their mean absolute attribution over the whole labelled table."""
-    attributions = Explainer(load_model(spark, source, model)).explain_classes(read_for_scoring(spark, source), keep=())
-    return feature_importance(attributions).drop("n_rows")
+    explainer = Explainer(load_model(spark, models or source, model))
+    return rank_features(explainer.mean_sizes(read_for_scoring(spark, source))).drop("n_rows")
 
 
 def class_attributions(
-    spark: SparkSession, source: str, model: str = "boosted", category: int = GOOD_CATEGORY
+    spark: SparkSession, source: str, model: str = "boosted", category: int = GOOD_CATEGORY, models: str | None = None
 ) -> DataFrame:
     """Pair each attribution for one category with its feature value, to show which values push towards it."""
-    explainer = Explainer(load_model(spark, source, model))
+    explainer = Explainer(load_model(spark, models or source, model))
     attributions = explainer.explain_classes(read_for_scoring(spark, source), HOUR_KEY, [category])
     return with_feature_rank(materialize(attributions.select(*_PAIRED)))
 
 
-def station_prediction_drivers(spark: SparkSession, source: str, model: str = "boosted") -> DataFrame:
+def station_prediction_drivers(
+    spark: SparkSession, source: str, model: str = "boosted", models: str | None = None
+) -> DataFrame:
     """Tell which features weigh most in a stored model's own predictions at each station."""
-    explainer = Explainer(load_model(spark, source, model))
+    explainer = Explainer(load_model(spark, models or source, model))
     means = (
         F.struct(
             F.lit(feature).alias("feature"),
