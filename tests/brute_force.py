@@ -113,3 +113,34 @@ def weighted_f1(labels: Sequence[int], predictions: Sequence[int] | int) -> floa
         / ((labels == code).sum() + (predictions == code).sum())
         for code in np.unique(labels)
     )
+
+
+def plain_boosting(
+    values: np.ndarray, labels: np.ndarray, edges: Sequence[np.ndarray], rounds: int, depth: int, rate: float
+) -> list:
+    """Softmax boosting, one node after the other. A split is (feature, threshold, left, right), a leaf its size."""
+
+    def grow(rows: np.ndarray, category: int, levels_left: int):
+        def worth(part: np.ndarray) -> float:
+            return gradient[part, category].sum() ** 2 / (hessian[part, category].sum() + 1)
+
+        best, best_gain = None, 1e-6
+        for feature, threshold in cuts if levels_left else ():
+            sides = rows[values[rows, feature] <= threshold], rows[values[rows, feature] > threshold]
+            gain = worth(sides[0]) + worth(sides[1]) - worth(rows)
+            if gain > best_gain and min(hessian[side, category].sum() for side in sides) >= 1:
+                best, best_gain = (feature, threshold, sides), gain
+        if best:
+            return *best[:2], *(grow(side, category, levels_left - 1) for side in best[2])
+        margins[rows, category] -= rate * gradient[rows, category].sum() / (hessian[rows, category].sum() + 1)
+        return len(rows)
+
+    cuts = [(feature, threshold) for feature, thresholds in enumerate(edges) for threshold in thresholds]
+    margins, trees = np.zeros((len(labels), 5)), []
+    margins[:, np.setdiff1d(range(5), labels)] = -30
+    for _ in range(rounds):
+        chance = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+        # On a grid of 2^-16 sums are exact, so equally good splits tie instead of differing by noise.
+        gradient, hessian = np.rint(np.stack([chance - np.eye(5)[labels], 2 * chance * (1 - chance)]) * 2**16) / 2**16
+        trees += [grow(np.arange(len(labels)), category, depth) for category in range(5)]
+    return trees

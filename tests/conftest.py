@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from hazeline.operators.joins import BROADCAST_BYTES_SETTING
 from hazeline.operators.windows import DEFAULT_SLICE_HOURS, SLICE_HOURS_SETTING
 from hazeline.schemas import TABLES
 from hazeline.session import get_session
+from hazeline.sources.store import STATION_BUCKETS_SETTING
 from tests.awkward import write_awkward_tables
 from tests.helpers import load_table, save_table
 
@@ -25,14 +27,20 @@ def spark():
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +79,22 @@ def any_slice_width(spark, request):
 def tiny_batches(spark):
     """Let no Arrow batch hold more than a sliver of a small table."""
     yield from _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join by shuffles, as tables too large to broadcast are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield from _setting(spark, BROADCAST_BYTES_SETTING, "-1")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Let a file of a few hundred kilobytes be read by several tasks, as a large one is."""
+    yield from _setting(spark, "spark.sql.files.maxPartitionBytes", "64k")
+
+
+@pytest.fixture
+def station_buckets(spark):
+    yield from _setting(spark, STATION_BUCKETS_SETTING, "4")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
@@ -15,13 +17,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazeline.models.ensemble import load_model
-from hazeline.plans import incremental, incremental_sql
+from hazeline.plans import incremental, incremental_sql, index
 from hazeline.schemas import TABLES
 from hazeline.sources.filesystem import Journal
 from hazeline.sources.small import small_table
 from hazeline.sources.store import Store
 from hazeline.streaming import jobs, jobs_sql
-from hazeline.updates import alerts, corrections, model_refresh, reports, station_hours
+from hazeline.updates import alerts, corrections, model_refresh, reports, station_hours, station_map
 from tests.awkward import labelled_row
 from tests.brute_force import read_page
 from tests.helpers import as_arrow, assert_same_rows, at, duckdb_over, load_table, save_table, tuples
@@ -77,13 +79,23 @@ def test_backfill_survives_a_stop_in_mid_write(spark, small_tables, tmp_path, st
     assert_same_rows(store.read(reports.PAGE_READINGS), tagged_readings(small_tables), 0)
 
 
-def test_the_newest_usable_fetch_replaces_a_report(spark, medium_tables, tmp_path):
-    usable = [(page, readings) for page, readings in page_readings(medium_tables).values() if readings]
+def current_readings(folder):
+    usable = [(page, readings) for page, readings in page_readings(folder).values() if readings]
     usable.sort(key=lambda fetch: (fetch[0]["fetched_at"], fetch[0]["page_id"]))
     current = {page["url"]: (page["page_id"], readings) for page, readings in usable}
     assert len(current) < len(usable)
     expected = [(url, page_id, *reading) for url, (page_id, readings) in current.items() for reading in readings]
-    expected = as_arrow(expected, f"url string, {reports.PAGE_READINGS.schema}")
+    return as_arrow(expected, f"url string, {reports.PAGE_READINGS.schema}")
+
+
+def deliver(folder, table, name, rows):
+    (inbox := folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(rows, TABLES[table]) if isinstance(rows, list) else rows, inbox / f"{name}.parquet")
+    return str(folder)
+
+
+def test_the_newest_usable_fetch_replaces_a_report(spark, medium_tables, tmp_path):
+    expected = current_readings(medium_tables)
     for cuts in (["2024-03-05", "2024-11-03"], []):
         assert_same_rows(incremental.upsert_refetched_reports(spark, medium_tables, str(tmp_path), cuts), expected, 0)
 
@@ -113,6 +125,63 @@ def test_refresh_with_all_readings_on_one_side_of_the_cut(spark, tmp_path, cut,
     assert tuples(incremental.refresh_aqi_incrementally(spark, source, cuts=[cut])) == [(at(0), "a", 50, 0, *previous)]
 
 
+def test_refresh_takes_in_later_files_whatever_their_times_of_arrival(spark, tmp_path):
+    deliveries = [
+        ("first", [(at(0), "a", "PM10", 10.0, at(50)), (at(2), "a", "PM10", 20.0, at(50))]),
+        ("equal [1]", [(at(1), "a", "PM10", 600.0, at(50)), (at(2), "a", "PM10", 20.0, at(50))]),
+        ("older", [(at(3), "a", "PM10", 300.0, at(4)), (at(2), "a", "PM10", 80.0, None)]),
+        ("first", [(at(hour), "a", "PM10", 10.0 * hour, at(50)) for hour in (0, 5, 6)]),
+    ]
+    for name, rows in deliveries:
+        source = deliver(tmp_path, "readings", name, rows)
+        stored = incremental.refresh_aqi_incrementally(spark, source, f"{source}/output")
+        columns = "ts", "station", "aqi", "category"
+        assert_same_rows(stored.select(*columns), index.compute_aqi(spark, source).select(*columns))
+
+
+@pytest.mark.parametrize("name", incremental.__all__)
+def test_a_rerun_without_new_input_writes_nothing(spark, small_tables, tmp_path, name):
+    getattr(incremental, name)(spark, small_tables, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    getattr(incremental, name)(spark, small_tables, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("resume_report_backfill", "report_pages"),
+        ("upsert_refetched_reports", "report_pages"),
+        ("merge_reading_corrections", "readings"),
+    ],
+)
+def test_rows_delivered_again_in_another_file_change_nothing(spark, small_tables, tmp_path, name, table):
+    def after_delivery(file):
+        source = deliver(tmp_path, table, file, load_table(small_tables, table))
+        return getattr(incremental, name)(spark, source, f"{source}/output", cuts=[]).toArrow()
+
+    assert_same_rows(after_delivery("once"), after_delivery("twice"), 0)
+    assert Store.of_job(spark, f"{tmp_path}/output", name).next_batch == 2
+
+
+def test_a_late_reading_reads_only_nearby_days_of_its_own_bucket(spark, tmp_path, monkeypatch, station_buckets):
+    hours = [24 * day + hour for day in (10, 40, 70, 71, 72, 73, 74, 75) for hour in range(24)]
+    history = [(at(hour), station, "PM10", 10.0, at(9000)) for hour in hours for station in "abcdef"]
+    store, scanned, scan = Store(spark, str(tmp_path)), set(), Store._scan
+    store.apply(station_hours.update_index, small_table(spark, history, TABLES["readings"]))
+
+    def noting_scan(self, table, pieces):
+        scanned.update((rows := scan(self, table, pieces)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "_scan", noting_scan)
+    late = [(at(24 * 72), "a", "PM10", 600.0, at(9001))]
+    store.apply(station_hours.update_index, small_table(spark, late, TABLES["readings"]))
+    times, buckets = zip(*(file.split("part=")[1].split("/")[0].split("_") for file in scanned))
+    assert set(times) == {"2024-02-01", "2024-03-01", "2024-03-12", "2024-03-13", "2024-03-14"}
+    assert len(set(buckets)) == 1 < len({name[-1] for name in store.partitions(station_hours.HOUR_TOTALS)})
+
+
 def test_a_late_reading_rewrites_only_its_own_and_the_next_23_rows(spark, tmp_path):
     history = [(at(100 * step), station, "PM10", 10.0 + step, at(9000)) for step in range(80) for station in "ab"]
     late = [(at(3050), "a", "PM10", 600.0, at(9001))]
@@ -120,11 +189,11 @@ def test_a_late_reading_rewrites_only_its_own_and_the_next_23_rows(spark, tmp_pa
     for rows in (history, late):
         store.apply(station_hours.update_index, small_table(spark, rows, TABLES["readings"]))
 
-    index = store.read(station_hours.INDEX)
+    stored = store.read(station_hours.INDEX)
     revised = [at(3050), *(at(100 * step) for step in range(31, 54))]
-    assert tuples(index.where("revision = 1").select("station", "ts")) == [("a", ts) for ts in revised]
+    assert tuples(stored.where("revision = 1").select("station", "ts")) == [("a", ts) for ts in revised]
     expected = duckdb_over(save_table(tmp_path, "readings", history + late)).sql(jobs_sql.CURRENT_INDEX)
-    assert_same_rows(index.drop("revision"), expected.to_arrow_table())
+    assert_same_rows(stored.drop("revision"), expected.to_arrow_table())
 
 
 def test_late_rows_retract_and_create_alerts(spark, tmp_path):
@@ -180,6 +249,113 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
         stored = jobs.stream_ingest_reports(spark, small_tables, str(tmp_path))
         assert_same_rows(stored, tagged_readings(small_tables), 0)
         assert Store.of_job(spark, str(tmp_path), "stream_ingest_reports").next_batch == 3
+    quarantine = Store.of_job(spark, str(tmp_path), "stream_ingest_reports").read(reports.UNDATED_ENTRIES)
+    pages = load_table(small_tables, "report_pages").to_pylist()
+    undated = sorted((page["page_id"], n) for page in pages if (n := read_page(page["html"])[1]["n_bad_time"]))
+    assert tuples(quarantine.groupBy("page_id").count()) == undated != []
+
+
+def test_a_stream_picks_up_new_files_in_a_csv_folder(spark, tmp_path):
+    (inbox := tmp_path / "readings.csv").mkdir()
+    for number in (1, 2):
+        (inbox / f"{number}.csv").write_text(f"ts,station,pollutant,value\n2024-01-01T01:00:00,a,CO,{number}\n")
+        means = jobs.stream_daily_means(spark, str(tmp_path), str(tmp_path / "output"))
+    assert tuples(means.select("n", "mean_value")) == [(2, 1.5)]
+
+
+def test_a_stream_picks_up_new_html_files(spark, tmp_path):
+    for network, day in ("city", 1), ("city", 2), ("coast", 3):
+        (folder := tmp_path / "report_pages" / network).mkdir(parents=True, exist_ok=True)
+        (folder / f"{day}.html").write_text(report_with(a={day: 5.0}))
+        readings = jobs.stream_ingest_reports(spark, str(tmp_path), str(tmp_path / "output"))
+    assert tuples(readings.select("ts")) == [(at(1),), (at(2),), (at(3),)]
+
+
+def test_a_stream_refuses_a_single_file_that_has_changed(spark, tmp_path):
+    reading, output = (at(1), "a", "CO", 1.0, at(2)), str(tmp_path / "output")
+    jobs.stream_daily_means(spark, save_table(tmp_path, "readings", [reading]), output)
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_daily_means(spark, save_table(tmp_path, "readings", [reading] * 2), output)
+
+
+def published(spark, output, job, name):
+    folder = Path(Store.of_job(spark, output, job).published(name))
+    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text("utf-8").splitlines()]
+
+
+def test_status_json_appears_only_with_its_batch(spark, tmp_path, stop_once):
+    def public_values():
+        return [(row["value"], row["n"]) for row in published(spark, output, "stream_station_status", "station_status")]
+
+    source, output = save_table(tmp_path, "stations", [("río", "city", 1.0, 2.0)]), str(tmp_path / "output")
+    deliver(tmp_path, "readings", "first", [(at(1), "río", "CO", 1.0, at(9))])
+    jobs.stream_station_status(spark, source, output)
+    deliver(tmp_path, "readings", "second", [(at(2), "río", "CO", 2.0, at(9))])
+    stop_once(published=0, after_publishing=False)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_station_status(spark, source, output)
+    assert public_values() == [(1.0, 1)]
+    jobs.stream_station_status(spark, source, output)
+    assert public_values() == [(2.0, 2)]
+
+
+def report_with(**stations):
+    """A made-up report page with PM2.5 by hour for each station."""
+    tables = []
+    for station, values in stations.items():
+        entries = [{"DATE_TIME": at(hour).isoformat(), "PM2.5": value} for hour, value in values.items()]
+        tables.append(f"<table id='talbe_{station}'><input onclick='plot({json.dumps(entries)})'></table>")
+    return "".join(tables)
+
+
+def expected_map(source, scratch):
+    """The map that the batch rules give for the current readings."""
+    for name in ("stations", "tree_nodes", "stored_scaler"):
+        save_table(scratch, name, load_table(source, name))
+    database = duckdb_over(save_table(scratch, "readings", current_readings(source)))
+    return database.sql(
+        f"""SELECT station, lat, lon, ts, aqi, prediction AS category, n_hours, mean_aqi FROM (
+                SELECT *, count(*) OVER own AS n_hours, avg(aqi) OVER own AS mean_aqi FROM ({jobs_sql.CURRENT_INDEX})
+                WINDOW own AS (PARTITION BY station) QUALIFY ts = max(ts) OVER own)
+            JOIN ({jobs_sql.LIVE_PREDICTIONS}) USING (ts, station) JOIN stations USING (station)"""
+    ).to_arrow_table()
+
+
+def test_the_live_map_equals_the_batch_rules_over_the_current_pages(spark, medium_tables, tmp_path):
+    found = jobs.stream_map_refresh(spark, medium_tables, str(tmp_path))
+    assert_same_rows(found.drop("name", "category_name", "color"), expected_map(medium_tables, tmp_path / "plain"))
+    records = published(spark, str(tmp_path), "stream_map_refresh", "station_map")
+    assert sorted((row["station"], row["name"], row["color"]) for row in records) == tuples(
+        found.select("station", "name", "color")
+    )
+
+
+def test_a_replaced_page_leaves_no_trace_in_the_live_map(spark, small_tables, tmp_path, stop_once):
+    def fetch(page_id, day, html):
+        return page_id, "city", f"https://aire.example/city/horario?dia=2024-01-{day:02d}", at(page_id), html
+
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    save_table(source, "stations", [(station, "city", 1.0, 2.0) for station in "abc"])
+    for name in ("tree_nodes", "stored_scaler"):
+        save_table(source, name, load_table(small_tables, name))
+    early = [
+        fetch(10, 1, report_with(a={hour: 5.0 for hour in range(24)})),
+        fetch(11, 3, report_with(a={48 + hour: 1e17 for hour in range(24)}, b={50: 9.0})),
+        fetch(12, 9, report_with(a={200 + hour: 8.0 for hour in range(30)}, c={200: 3.0})),
+    ]
+    late = [fetch(20, 3, report_with(a={50: 11.0})), fetch(21, 1, None), fetch(1, 9, report_with(c={201: 400.0}))]
+    deliver(source, "report_pages", "early", early)
+    jobs.stream_map_refresh(spark, str(source), output)
+    deliver(source, "report_pages", "late", late)
+    stop_once(published=0, after_publishing=False)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_map_refresh(spark, str(source), output)
+
+    found = jobs.stream_map_refresh(spark, str(source), output)
+    assert tuples(found.select("station", "n_hours")) == [("a", 55), ("c", 1)]
+    assert_same_rows(found.drop("name", "category_name", "color"), expected_map(source, tmp_path / "plain"))
+    revised = Store.of_job(spark, output, "stream_map_refresh").read(station_map.HOURS).where("revision = 1")
+    assert tuples(revised.where("present").select("ts")) == [(at(hour),) for hour in (50, *range(200, 223))]
 
 
 def test_a_running_stream_picks_up_a_late_delivery_of_an_old_file(spark, tmp_path):
@@ -222,15 +398,21 @@ def test_a_better_model_takes_over_live_scoring(spark, small_tables, tmp_path):
     assert set(pc.unique(scored.toArrow()["model"]).to_pylist()) == {decision.live_model for decision in decisions}
 
 
-def test_a_few_new_labels_are_scored_without_retraining(spark, small_tables, tmp_path):
+@pytest.mark.parametrize(
+    ("min_growth", "small_batch_aqi", "challenger"), [(0.0, 120.0, True), (0.25, 120.0, False), (0.25, 10.0, True)]
+)
+def test_a_small_batch_waits_for_retraining_only_if_allowed_and_not_drifted(
+    spark, small_tables, tmp_path, min_growth, small_batch_aqi, challenger
+):
+    retraining = model_refresh.Retraining(trees=1, max_depth=2, min_growth=min_growth)
     initial = load_model(spark, small_tables, "forest")
-    update = partial(model_refresh.refresh_model, initial=initial, trees=1, max_depth=2)
+    update = partial(model_refresh.refresh_model, initial=initial, retraining=retraining)
     store = Store(spark, str(tmp_path))
-    for hours in (range(100), range(100, 110), range(110, 140)):
-        rows = [labelled_row(at(hour), "a", [0.0] * 7, 120.0) for hour in hours]
+    for hours, aqi in (range(300), 120.0), (range(300, 330), small_batch_aqi), (range(330, 500), 120.0):
+        rows = [labelled_row(at(hour), "a", [0.0] * 7, aqi) for hour in hours]
         store.apply(update, small_table(spark, rows, TABLES["labelled_hours"]))
     assert tuples(store.read(model_refresh.DECISIONS).select("batch_no", "live_model", "challenger", "promoted")) == [
         (0, "initial", "challenger_0", True),
-        (1, "challenger_0", None, False),
+        (1, "challenger_0", "challenger_1" if challenger else None, False),
         (2, "challenger_0", "challenger_2", False),
     ]

@@ -6,6 +6,7 @@ import gzip
 import math
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,11 +14,11 @@ from hypothesis import strategies as st
 from hazeline.plans import features, ingest
 from hazeline.schemas import RAW_READINGS
 from hazeline.sources.csv_lines import EXPORT_HEADER, validate_lines
-from hazeline.sources.report_pages import audit_extraction, extract_readings
+from hazeline.sources.report_pages import audit_extraction, extract_inputs, extract_readings
 from hazeline.sources.small import small_table
 from hazeline.sources.tables import read_csv, read_table, write_csv
 from tests.brute_force import read_page
-from tests.helpers import as_arrow, assert_same_rows, at, executed_plan, load_report, load_table, tuples
+from tests.helpers import as_arrow, assert_same_rows, at, executed_plan, load_report, load_table, save_table, tuples
 
 TIME = '"DATE_TIME":"2024-01-01T01:00:00"'
 INPUT = f"""<input onclick='plot([{{{TIME},"CO":9}}])'>"""
@@ -94,10 +95,43 @@ def test_markup_and_payload_variants(extracted, name):
     assert audits[name] == {column: counts[column] for column in audits[name]} | {"page_id": name}
 
 
-@pytest.mark.parametrize("junk", [f"<p>&#{'9' * 5000};</p>", "<![junk[", "<!-- open", "<input onclick='[{"], ids=len)
-def test_hopeless_markup_ends_its_page_but_not_the_job(spark, junk):
-    pages = small_table(spark, [(in_table(INPUT) + junk,), (in_table(INPUT),)], "html string")
-    assert tuples(extract_readings(pages)) == [(at(1), "north", "CO", 9.0)] * 2
+JUNK = [
+    "<![ x ]>",
+    "<![junk[ ]]>",
+    "<![CDATA[ open >",
+    "<!-->",
+    "<!-- odd end --!>",
+    "<!-- open",
+    "<script> open",
+    f"<p title='&#{'9' * 5000};'>&#{'0' * 5000}65;</p>",
+]
+
+
+def test_junk_before_between_or_after_tables_loses_no_station(spark):
+    a, b = in_table(INPUT, "a"), in_table(INPUT, "b")
+    markup = [html for junk in JUNK for html in (junk + a + b, a + junk + b, a + b + junk)]
+    markup += [a + b + cut_off for cut_off in ("<![junk[", "<input onclick='[{", "<input title='>")]
+    pages = small_table(spark, enumerate(markup), "page_id int, html string")
+    expected = [(page, at(1), station, "CO", 9.0) for page in range(len(markup)) for station in "ab"]
+    assert tuples(extract_readings(pages)) == expected
+    assert tuples(audit_extraction(pages).select("n_tables", "n_readings").distinct()) == [(2, 2)]
+
+
+def test_inputs_are_listed_with_their_payloads(pages):
+    found = tuples(extract_inputs(pages).where("page_id IN ('twice encoded', 'bare attribute', 'cut off', 'outside')"))
+    assert found == [
+        ("bare attribute", "north", None, None),
+        ("cut off", "north", f'[{{{TIME},"CO":1}},{{"DATE_TI}}]', None),
+        ("twice encoded", "north", f'[{{{TIME},"CO":9}}]', 1),
+    ]
+
+
+def test_pages_may_write_times_in_a_stated_format(spark, tmp_path):
+    html = with_payload('[{"DATE_TIME":"10/03/2024 02:30","CO":1},{"DATE_TIME":"30/02/2024 02:30","CO":2}]')
+    source = save_table(tmp_path, "report_pages", [(1, "city", "url", at(0), html)])
+    assert tuples(ingest.ingest_reports(spark, source)) == []
+    found = ingest.ingest_reports(spark, source, time_format="dd/MM/yyyy HH:mm")
+    assert tuples(found) == [(datetime(2024, 3, 10, 2, 30), "north", "CO", 1.0)]
 
 
 def test_extraction_parses_once_and_does_not_shuffle(pages):
@@ -145,6 +179,49 @@ def test_features_are_the_same_from_raw_csv_and_from_parquet(spark, small_tables
     assert_same_rows(features.build_features(spark, str(tmp_path)), features.build_features(spark, small_tables))
 
 
+def test_a_plain_csv_file_is_read_in_parallel_in_a_stated_time_format(spark, small_tables, tmp_path, small_splits):
+    raw = load_table(small_tables, "readings").drop_columns("received_at").to_pandas()
+    raw.to_csv(tmp_path / "readings.csv", index=False, date_format="%d/%m/%Y %H.%M.%S")
+    assert read_table(spark, str(tmp_path), "readings").rdd.getNumPartitions() > 3
+    found = features.build_features(spark, str(tmp_path), time_format="dd/MM/yyyy HH.mm.ss")
+    assert_same_rows(found, features.build_features(spark, small_tables))
+
+
+def test_the_labelled_csv_is_ordered_by_station_and_time(spark, small_tables, tmp_path, many_partitions):
+    features.build_labelled_table(spark, small_tables, str(tmp_path))
+    parts = [pd.read_csv(part, keep_default_na=False) for part in sorted(tmp_path.glob("labelled_hours.csv/part-*"))]
+    keys = [key for part in parts for key in zip(part.station, part.ts)]
+    assert len(parts) > 1 and keys == sorted(keys)
+
+
+def test_recovered_lines_join_the_loaded_table_once(spark, tmp_path):
+    lines = {
+        "2024-01-01T01:00:00,a,CO,1": (at(1), "a", "CO", 1.0),
+        "01/01/2024 02:00;a,b;CO;2,5": (at(2), "a,b", "CO", 2.5),
+        '2024-01-01 24:00:00,a,CO,"3,5"': (at(24), "a", "CO", 3.5),
+        "02/01/2024 24:00,a,CO,sin dato": (at(48), "a", "CO", None),
+        "10/03/2024 02:30:15,a,CO,----": (datetime(2024, 3, 10, 2, 30, 15), "a", "CO", None),
+        "1/1/2024 02:00,a,CO,1": "bad_time",
+        "01/01/2024 24:01,a,CO,1": "bad_time",
+        "30/02/2024 24:00,a,CO,1": "bad_time",
+        "01/01/+999999999 02:00,a,CO,1": "bad_time",
+        " 01/01/2024 02:00,a,CO,1": "bad_time",
+        "01/01/2024 02:00;a;CO;1.000,5": "bad_value",
+        "01/01/2024 02:00;a;CO;Sin Dato": "bad_value",
+        "01/01/2024 02:00;a;CO": "bad_fields",
+    }
+    source = save_table(tmp_path, "csv_lines", [("export.csv", *numbered) for numbered in enumerate(lines, start=1)])
+    loaded, output = str(tmp_path / "loaded"), str(tmp_path / "output")
+    ingest.load_raw_csv(spark, source, loaded)
+    for _ in range(2):
+        ingest.recover_rejected_lines(spark, source, output, loaded)
+    readings = [outcome for outcome in lines.values() if isinstance(outcome, tuple)]
+    assert tuples(read_table(spark, loaded, "readings").drop("received_at")) == readings
+    still_rejected = {row["line"]: row["reason"] for row in load_table(output, "unrecovered_lines").to_pylist()}
+    assert still_rejected == {line: reason for line, reason in lines.items() if isinstance(reason, str)}
+    assert tuples(load_table(output, "recovery_counts")) == [("export.csv", 4, 8)]
+
+
 def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
     write_csv(small_table(spark, [(1.0, 2.0)], "co double, no double"), str(tmp_path), "rows")
     stored = read_csv(spark, str(tmp_path), "rows", "co double, no double")

@@ -29,6 +29,7 @@ from tests.helpers import assert_same_rows, duckdb_over
 JOBS_AND_SQL = {
     ingest.report_calendar: ingest_sql.REPORT_CALENDAR,
     ingest.load_raw_csv: ingest_sql.VALIDATED_LINES,
+    ingest.recover_rejected_lines: ingest_sql.RETRIED_LINES,
     incremental.merge_reading_corrections: incremental_sql.CURRENT_READINGS,
     incremental.refresh_aqi_incrementally: incremental_sql.INDEX_BEFORE_AND_AFTER,
     exploration.explore_readings: exploration_sql.READINGS_PROFILE,

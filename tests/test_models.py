@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from hazeline.models import boosting, deep_forest, ensemble, gini, selection
 from hazeline.models.binning import bin_training_rows
 from hazeline.models.boosting import BoostingSettings
 from hazeline.models.ensemble import load_model, save_model
-from hazeline.models.forest import ForestSettings, fit_forest
+from hazeline.models.forest import ForestSettings, fit_forest, fit_mllib, from_mllib
 from hazeline.models.scoring import loss_by_round, with_prediction
+from hazeline.models.shapley import Explainer
+from hazeline.operators.features import feature_vector
 from hazeline.operators.sampling import with_folds
 from hazeline.plans import evaluation, training
 from hazeline.schemas import TABLES
@@ -21,8 +27,8 @@ from hazeline.sources.small import small_table
 from hazeline.sources.tables import read_table
 from hazeline.standards import FEATURES
 from tests.awkward import labelled_row
-from tests.brute_force import expected_scores, trees_of, weighted_f1
-from tests.helpers import assert_same_rows, at, load_report, load_table, save_table, tuples
+from tests.brute_force import expected_scores, plain_boosting, trees_of, weighted_f1
+from tests.helpers import assert_same_rows, at, executed_plan, load_report, load_table, save_table, tuples
 
 TRAINERS = {
     "forest": lambda rows: fit_forest(rows, trees=4, max_depth=4),
@@ -68,7 +74,7 @@ def test_boosted_leaves_are_newton_steps_on_all_earlier_trees(labelled, binned):
     settings = BoostingSettings(trees=15, max_depth=3, learning_rate=0.2)
     model = boosting.boost(binned, settings)
     table = labelled.toPandas()
-    columns, trees = table[list(FEATURES)].values.T.copy(), model.trees
+    columns, trees = table[list(FEATURES)].values.T.copy(), model.first_group
     margins = np.zeros((len(table), 5))
     for roots in trees.roots.reshape(settings.trees, 5):
         chance = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
@@ -83,34 +89,98 @@ def test_boosted_leaves_are_newton_steps_on_all_earlier_trees(labelled, binned):
     assert losses == sorted(losses, reverse=True)
 
 
-def test_boosting_gives_the_same_trees_when_histograms_are_merged_by_shuffles(binned, monkeypatch):
-    settings = BoostingSettings(2, 2)
+def test_every_boosted_split_equals_that_of_a_plain_sequential_booster(labelled, binned):
+    def shape(tree, node_no=0):
+        node = tree[node_no]
+        if node["feature_no"] < 0:
+            return node["cover"]
+        return node["feature_no"], node["threshold"], shape(tree, node["left_no"]), shape(tree, node["right_no"])
+
+    table, settings = labelled.toPandas(), BoostingSettings(trees=6, max_depth=3, learning_rate=0.5)
+    expected = plain_boosting(table[list(FEATURES)].values, table.category.values, binned.edges, *astuple(settings))
+    assert [shape(tree) for tree in trees_of(boosting.boost(binned, settings).nodes.toArrow())] == expected
+
+
+def test_boosting_gives_the_same_trees_with_shuffled_merges_and_frequent_checkpoints(binned, monkeypatch):
+    settings = BoostingSettings(5, 2)
     collected = boosting.boost(binned, settings).nodes
-    monkeypatch.setattr(boosting, "_MAX_COLLECTED_BYTES", 0)
-    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 2)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_REFRESH", 1)
+    monkeypatch.setattr(boosting, "_REFRESHES_PER_CHECKPOINT", 2)
     assert_same_rows(boosting.boost(binned, settings).nodes, collected, 0)
 
 
-def test_a_deep_forest_does_not_depend_on_where_its_crown_ends(labelled, binned, monkeypatch):
+def test_the_node_table_of_a_forest_predicts_what_mllib_does(spark, labelled):
+    forest = fit_mllib(labelled, trees=9, max_depth=6, bins=100)
+    converted = with_prediction(labelled, from_mllib(spark, forest)).withColumnRenamed("prediction", "converted")
+    both = forest.transform(converted.withColumn("features", array_to_vector(feature_vector())))
+    both = both.select("converted", "prediction", "score", F.array_max(vector_to_array("rawPrediction")).alias("votes"))
+    rows = both.toPandas()
+    assert (rows.converted == rows.prediction).all() and np.allclose(rows.score, rows.votes)
+    assert (forest.getSeed(), forest.getNumTrees, forest.getMaxBins()) == (42, 9, 100)
+
+
+def test_the_number_of_bins_limits_the_thresholds(labelled):
+    nodes = boosting.fit_boosted(labelled, BoostingSettings(2, 3), bins=4).nodes.toPandas()
+    assert nodes.groupby("feature_no").threshold.nunique().max() == 3
+
+
+def test_a_deep_forest_does_not_depend_on_which_nodes_count_as_large(labelled, binned, monkeypatch):
     def scores():
         return with_prediction(labelled, deep_forest.grow_forest(binned, ForestSettings(5, None))).toArrow()
 
-    shallow_crown = scores()
-    monkeypatch.setattr(deep_forest, "BUNDLE_ROWS", 60)
-    assert_same_rows(scores(), shallow_crown, 0)
+    in_single_tasks = scores()
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", 150)
+    assert_same_rows(scores(), in_single_tasks, 0)
+
+
+def test_one_step_per_level_serves_all_trees(binned, monkeypatch):
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", 5)
+    grove = deep_forest._Grove([0, 1], ForestSettings(30, 1), len(FEATURES), 0)
+    levels, _ = deep_forest._split_large_nodes(grove, binned)
+    assert len(levels) == 2 and levels[0].count() == 60
+
+
+def test_min_split_counts_distinct_rows_and_not_their_repeats(labelled, binned):
+    rows = labelled.toPandas()[list(FEATURES)].values
+    for tree in trees_of(deep_forest.grow_forest(binned, ForestSettings(10, None, 5)).nodes.toArrow()):
+        passing = Counter()
+        for row in rows:
+            node = tree[0]
+            while node["feature_no"] >= 0:
+                passing[node["node_no"]] += 1
+                node = tree[node["right_no" if row[node["feature_no"]] > node["threshold"] else "left_no"]]
+        assert min(passing.values()) >= 5
+
+
+@pytest.mark.parametrize("task_rows", [20, 1000])
+def test_further_features_are_drawn_while_the_first_are_constant(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", task_rows)
+    rows = [labelled_row(at(0), f"s{n}", [float(n), *[0.0] * 6], 10.0 + 60 * (n // 10 % 2)) for n in range(40)]
+    data = bin_training_rows(small_table(spark, rows, TABLES["labelled_hours"]))
+    leaves = deep_forest.grow_forest(data, ForestSettings(8, None)).nodes.where("feature_no < 0")
+    assert tuples(leaves.select(F.array_max("scores")).distinct()) == [(1.0,)]
+
+
+def test_the_default_grids_have_twenty_candidates_in_order():
+    forests = [astuple(candidate) for candidate in selection.expand(selection.FOREST_GRID, ForestSettings)]
+    boosted = [astuple(candidate) for candidate in selection.expand(selection.BOOSTED_GRID, BoostingSettings)]
+    assert forests == list(itertools.product((100, 200), (10, 20, None), (2, 5)))
+    assert boosted == list(itertools.product((100, 200), (4, 6), (0.05, 0.1)))
 
 
 def test_a_mass_of_inseparable_rows_never_reaches_one_task(spark, monkeypatch):
-    def finish_if_bounded(crown, rows, limits, finish=gini.finish_subtrees):
-        if len(rows) > 40:
+    def grow_if_bounded(top, rows, limits, grow=gini.grow_subtree):
+        if len(rows) > 20:
             raise MemoryError
-        return finish(crown, rows, limits)
+        return grow(top, rows, limits)
 
     copies = [labelled_row(at(0), f"s{number}", [0.0] * 7, 10.0 + 60 * (number % 2)) for number in range(300)]
     others = [labelled_row(at(hour), "a", [float(hour)] * 7, 10.0 * hour) for hour in range(1, 20)]
     data = bin_training_rows(small_table(spark, copies + others, TABLES["labelled_hours"]))
-    monkeypatch.setattr(deep_forest, "BUNDLE_ROWS", 20)
-    monkeypatch.setattr(gini, "finish_subtrees", finish_if_bounded)
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", 20)
+    monkeypatch.setattr(gini, "grow_subtree", grow_if_bounded)
     nodes = deep_forest.grow_forest(data, ForestSettings(2, None)).nodes.toPandas()
     assert nodes[nodes.feature_no < 0].cover.max() > 200
 
@@ -132,7 +202,7 @@ def test_shared_grid_search_equals_one_fit_per_candidate_and_fold(spark, small_t
         "forest": (selection.select_forest, deep_forest.grow_forest, {"max_depth": (2, None), "min_split": (9,)}),
         "boosted": (selection.select_boosted, boosting.boost, {"max_depth": (1, 3), "learning_rate": (0.3,)}),
     }[family]
-    monkeypatch.setattr(deep_forest, "BUNDLE_ROWS", 200)
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", 80)
     rows = with_folds(read_table(spark, small_tables, "labelled_hours"), n_folds=2)
     data = bin_training_rows(rows)
     found = select(data, {"trees": (1, 3), **grid})
@@ -147,12 +217,20 @@ def test_shared_grid_search_equals_one_fit_per_candidate_and_fold(spark, small_t
     assert found.best == np.argmax(found.mean_f1)
 
 
-def test_a_model_too_large_to_broadcast_is_applied_by_joins(spark, labelled, small_tables, monkeypatch):
-    broadcast = with_prediction(labelled, load_model(spark, small_tables, "boosted"))
-    monkeypatch.setattr(ensemble, "MAX_BROADCAST_NODES", 100)
-    model = load_model(spark, small_tables, "boosted")
-    assert model.trees is None
-    assert_same_rows(with_prediction(labelled, model), broadcast)
+@pytest.mark.parametrize("group_nodes", [1, 100])
+def test_a_model_gives_the_same_results_in_groups_of_any_size(spark, labelled, small_tables, monkeypatch, group_nodes):
+    def results():
+        model = ensemble.TreeModel(load_model(spark, small_tables, "boosted").nodes.where("tree_no < 7"))
+        explainer = Explainer(model)
+        explained = explainer.explain_classes(labelled, ["ts", "station"]), explainer.explain_predictions(labelled)
+        return len(model.group_ranges), [with_prediction(labelled, model), *explained, loss_by_round(labelled, model)]
+
+    _, whole = results()
+    monkeypatch.setattr(ensemble, "GROUP_NODES", group_nodes)
+    n_groups, in_groups = results()
+    assert n_groups > 1 and not any("Join" in executed_plan(rows) for rows in in_groups)
+    for found, expected in zip(in_groups, whole):
+        assert_same_rows(found, expected)
 
 
 def test_saving_replaces_a_model_and_keeps_its_description(spark, labelled, tmp_path):
@@ -160,7 +238,7 @@ def test_saving_replaces_a_model_and_keeps_its_description(spark, labelled, tmp_
     save_model(fit_forest(labelled, 3, 2), folder, "mine")
     save_model(fit_forest(labelled, 2, 3, features=["aqi", "co", "o3"]), folder, "mine")
     model = load_model(spark, folder, "mine")
-    assert (model.features, model.settings["max_depth"], len(model.trees.roots)) == (("aqi", "co", "o3"), 3, 2)
+    assert (model.features, model.settings["max_depth"], len(model.first_group.roots)) == (("aqi", "co", "o3"), 3, 2)
     trees = trees_of(model.nodes.toArrow())
     for row in with_prediction(labelled, model).collect():
         totals = sum(expected_scores(tree, [row.aqi or 0, row.co, row.o3], range(3)) for tree in trees)

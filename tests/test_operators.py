@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.operators import cleaning
 from hazeline.operators.components import connected_components
 from hazeline.operators.features import label_station_hours, standardize
+from hazeline.operators.joins import attach, fits_broadcast
 from hazeline.operators.ordering import number_rows
 from hazeline.operators.pivot import pivot_station_hours
 from hazeline.operators.quantiles import exact_quantiles
@@ -122,7 +123,8 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_components_of_long_chains_and_stars(spark, tiny_batches, shuffled):
+@pytest.mark.parametrize("edges_per_task", [70, 1000])
+def test_components_of_long_chains_and_stars(spark, tiny_batches, shuffled, edges_per_task):
     ids = list(range(600))
     if shuffled:
         random.Random(5).shuffle(ids)
@@ -130,7 +132,22 @@ def test_components_of_long_chains_and_stars(spark, tiny_batches, shuffled):
     edges = [*zip(chain, chain[1:]), *((star[50], node) for node in star), *zip(pairs[::2], pairs[1::2])]
     groups = [chain, star, *zip(pairs[::2], pairs[1::2])]
     expected = sorted((node, min(group)) for group in groups for node in group if node != min(group))
-    assert tuples(connected_components(small_table(spark, edges, "a bigint, b bigint"))) == expected
+    assert tuples(connected_components(small_table(spark, edges, "a bigint, b bigint"), edges_per_task)) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark, no_broadcasts, many_partitions, how):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 7)) AS key")
+    table = spark.range(0, 400).selectExpr("id AS key", "-id AS value")
+    joined = attach(rows, table, "key", how, spread_by="id")
+    assert_same_rows(joined, rows.join(table, "key", how))
+    if how != "left_anti":
+        assert joined.selectExpr("key", "spark_partition_id()").distinct().where("key = 0").count() == 3
+
+
+def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(2).selectExpr("struct(repeat('x', 10000000)) AS wide"))
 
 
 def test_a_table_that_must_be_small_is_never_cut_short(spark):

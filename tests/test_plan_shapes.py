@@ -41,3 +41,8 @@ def test_the_split_does_not_shuffle_the_table(spark, small_tables):
 def test_metrics_scan_the_log_once_and_only_three_columns_of_it(spark, small_tables):
     plan = executed_plan(evaluation.classification_report(spark, small_tables))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<model:string,label:int,prediction:int>"]
+
+
+def test_every_join_of_gaps_with_their_neighbours_has_the_time_in_its_key(spark, small_tables):
+    joins = re.findall(r"Join \[(.*?)\]", executed_plan(quality.neighbour_gap_fill(spark, small_tables)))
+    assert len(joins) == 2 and all("ts#" in key for key in joins)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from hazeline.sources import filesystem
 from hazeline.sources import store as store_module
 from hazeline.sources.filesystem import Journal
-from hazeline.sources.scratch import LoopState, materialize, shared_folder
+from hazeline.sources.scratch import KeptVersions, LoopState, materialize, shared_folder
 from hazeline.sources.small import small_table
 from hazeline.sources.store import Store, Table, totals
 from tests.helpers import tuples
@@ -86,3 +87,39 @@ def test_a_loop_builds_on_its_previous_state(spark):
     for _ in range(3):
         rows = state.advance(rows.selectExpr("id * 2 AS id"))
     assert tuples(rows) == [(0,), (8,), (16,)]
+
+
+@pytest.mark.parametrize("n_entries", [0, 1, 2, 3, 1023, 1440])
+def test_the_last_journal_entry_is_found_without_a_listing(spark, tmp_path, monkeypatch, n_entries):
+    for entry in range(n_entries):
+        (tmp_path / f"{entry:012d}.json").write_text(str(entry))
+    probes, exists = [], filesystem.exists
+    monkeypatch.delattr(filesystem, "list_names")
+    monkeypatch.setattr(filesystem, "exists", lambda *place: probes.append(place) or exists(*place))
+
+    journal, last = Journal(spark, str(tmp_path)), n_entries - 1 if n_entries else None
+    assert journal.latest() == last and len(probes) <= 22
+    probes.clear()
+    assert journal.latest() == last and len(probes) == 1
+
+
+def test_a_batch_leaves_no_intermediate_tables_behind(spark, tmp_path, batch):
+    def add_stored(store, rows):
+        add(store, stored := materialize(rows))
+        return stored.inputFiles()
+
+    store = Store(spark, str(tmp_path))
+    files = store.apply(add_stored, batch("a"))
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert tuples(store.read(SUMS)) == [("a", 1)]
+
+
+def test_kept_versions_survive_the_loss_of_their_cache_and_clean_up(spark):
+    with KeptVersions(spark, checkpoint_every=2) as versions:
+        numbers, files = spark.sparkContext.parallelize([1, 2], 2), []
+        for step in range(1, 8):
+            numbers = versions.keep(numbers.map(lambda number: number * 2))
+            assert numbers.sum() == 3 * 2**step
+            files.append(numbers.getCheckpointFile())
+            assert numbers.unpersist(blocking=True).sum() == 3 * 2**step
+    assert any(files) and not any(filesystem.exists(spark, file) for file in files if file)
