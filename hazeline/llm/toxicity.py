@@ -11,10 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,7 +30,7 @@ _TERM_LENGTHS = 64, 4
 
 # The prior of a term's split between toxic and clean texts is a mixture of two Dirichlet
 # distributions of equal strength: nearly all terms are neutral, and a few multiply the odds.
-_PRIOR_STRENGTH = 20.0
+_PRIOR_STRENGTH = 60.0
 _LOADED_SHARE = 1e-3
 _LOADED_ODDS = 200.0
 
@@ -55,14 +53,10 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, base_odds: float) -> np.ndarr
     return np.log(mean / (1 - mean) / base_odds)
 
 
-def _terms(words: Words) -> list[Words]:
-    """The words as whole terms and as stems. A term is marked with its greatest length, as in ``4:idio``."""
-    result = []
+def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Words as whole terms, and then as stems. A term is marked with its greatest length, as in ``4:idio``."""
     for length in _TERM_LENGTHS:
-        cut = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-        terms = pc.binary_join_element_wise(str(length), cut.dictionary, ":")
-        result.append(Words(terms, cut.indices.to_numpy()[words.codes], words.offsets))
-    return result
+        yield pc.binary_join_element_wise(str(length), pc.utf8_slice_codeunits(vocabulary, 0, length), ":")
 
 
 def _words(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -78,20 +72,16 @@ class Lexicon:
     ``without[label]`` holds the scores that the terms would have with one example of that label less.
     """
 
-    terms: np.ndarray
+    terms: pa.Array
     scores: np.ndarray
     without: np.ndarray
     ordinary: float
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.terms)
-
     def segments(self, words: Words, own_labels: np.ndarray | None = None) -> Iterator[tuple[int, list[Segment]]]:
         """The number and the segments of each text that has any. With ``own_labels``, no text vouches for itself."""
         scores, owners = np.full(len(words.codes), self.ordinary), words.owners()
-        for terms in _terms(words):
-            entries = self._index.get_indexer(terms.vocabulary.to_numpy(zero_copy_only=False))[terms.codes]
+        for terms in _terms(words.vocabulary):
+            entries = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[words.codes]
             at = np.flatnonzero(entries >= 0)
             entries = entries[at]
             listed = self.scores[entries] if own_labels is None else self.without[own_labels[owners[at]], entries]
@@ -188,14 +178,17 @@ def _evidence(surprises: dict[int, float]) -> float:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each term occurs. Repeats within a text say nothing new."""
+    """In how many toxic and clean texts each word occurs; a stem counts for each of its words.
+
+    Repeats within a text say nothing new.
+    """
     for batch in batches:
         for rows in slices_of(batch["text"]):
-            is_toxic = batch["label"].to_numpy()[rows] == 1
-            for terms in _terms(_words(Texts.of(batch["text"][rows]))[0]):
-                owners, codes, _ = terms.bags()
-                toxic = np.bincount(codes[is_toxic[owners]], minlength=len(terms.vocabulary))
-                yield pa.record_batch({"term": terms.vocabulary, "toxic": toxic, "clean": np.bincount(codes) - toxic})
+            words = _words(Texts.of(batch["text"][rows]))[0]
+            owners, codes, _ = words.bags()
+            toxic = np.bincount(codes[batch["label"].to_numpy()[rows][owners] == 1], minlength=len(words.vocabulary))
+            for terms in _terms(words.vocabulary):
+                yield pa.record_batch({"term": terms, "toxic": toxic, "clean": np.bincount(codes) - toxic})
 
 
 def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
@@ -212,7 +205,8 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     without = np.stack([log_odds(toxic, np.maximum(clean - 1, 0), base_odds), log_odds(toxic - 1, clean, base_odds)])
     loaded, listed = scores >= TAIL_START, without[0] >= TAIL_START
     ordinary = math.log((1 - toxic[loaded].sum() / all_toxic) / (1 - clean[loaded].sum() / all_clean))
-    return Lexicon(telling["term"].to_numpy()[listed], scores[listed], without[:, listed], min(ordinary, -_LEAST_COST))
+    terms = telling["term"].combine_chunks().filter(listed)
+    return Lexicon(terms, scores[listed], without[:, listed], min(ordinary, -_LEAST_COST))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
