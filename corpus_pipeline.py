@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.cli import main
 from hazeline.llm import jobs
 from hazeline.llm.mixing import mix_documents
 from hazeline.llm.near_dedup import drop_near_duplicates
 from hazeline.llm.quality import drop_low_quality
 from hazeline.llm.toxicity import drop_toxic
-from hazeline.sources.scratch import materialize
+from hazeline.sources.scratch import LoopState
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared checkpoint folder and read again. The result
+    before it is then removed, so the folder never holds more than two copies of the corpus.
+    """
+    docs, stored = jobs.read(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py")

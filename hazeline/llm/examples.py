@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The distinct ``text`` and ``label`` of a repeatable uniform sample of at most ``max_examples`` labelled ids.
 
-    Labels other than 0 and 1, and null ids, are ignored. An id with both labels counts as 1.
+    Labels other than 0 and 1, and null ids, are ignored. An id with both labels counts as 1. ``keep``
+    names further columns of ``docs``, such as metadata.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
     known = materialize(known.groupBy("doc_id").agg(F.max("label").alias("label")))
     chosen = materialize(exact_sample(known, max_examples, key=["doc_id"]))
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    return attach(texts, chosen, "doc_id").select("text", "label").distinct()
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"), *keep)
+    return attach(texts, chosen, "doc_id").select("text", "label", *keep).distinct()
