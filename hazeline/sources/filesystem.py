@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,24 +35,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(content)
+
+
 def read_document(spark: SparkSession, location: str) -> Any:
     """The content of a small JSON file."""
-    filesystem, path = resolve(spark, location)
-    stream = filesystem.open(path)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, location))
 
 
 def write_document(spark: SparkSession, location: str, document: Any) -> None:
-    """Write a small JSON file."""
-    filesystem, path = resolve(spark, location)
-    stream = filesystem.create(path)
-    try:
-        stream.write(json.dumps(document, ensure_ascii=False, default=str).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, location, json.dumps(document, ensure_ascii=False, default=str).encode())
 
 
 class Journal:
