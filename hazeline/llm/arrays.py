@@ -58,18 +58,18 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tu
 
 
 def partial_sum(values: np.ndarray) -> pa.RecordBatch:
-    """One task's contribution to :func:`sum_partials`."""
-    return pa.record_batch({"partial": [values.astype(np.float64).tobytes()]})
+    """One task's contribution to :func:`sum_partials`. It travels in single precision and is added in double."""
+    return pa.record_batch({"partial": [values.astype(np.float32).tobytes()]})
 
 
 def sum_partials(partials: DataFrame, n_partials: int, size: int) -> np.ndarray:
     """Add up arrays of ``size`` numbers in a tree, so that no process receives more than a handful of them."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = (unpack(batch["partial"], np.float64)[0].reshape(-1, size).sum(axis=0) for batch in batches)
-        yield partial_sum(sum(sums, np.zeros(size)))
+        rows = (row for batch in batches for row in unpack(batch["partial"], np.float32)[0].reshape(-1, size))
+        yield partial_sum(sum(rows, np.zeros(size)))
 
     while n_partials > _FAN_IN:
         n_partials = math.ceil(n_partials / _FAN_IN)
         partials = partials.repartition(n_partials).mapInArrow(add_up, PARTIAL_SUM)
-    return sum((np.frombuffer(row.partial) for row in partials.collect()), np.zeros(size))
+    return sum((np.frombuffer(row.partial, np.float32) for row in partials.collect()), np.zeros(size))

@@ -22,7 +22,7 @@ log = logging.getLogger("hazeline")
 SYMBOL_TYPE = np.uint16
 
 # The state probabilities of about this many positions are held at once.
-_POSITIONS_AT_ONCE = 1 << 20
+_POSITIONS_AT_ONCE = 1 << 19
 
 # States start out slow to change, so that the first rounds already pool the evidence of whole passages.
 _INITIAL_STAY = 0.95

@@ -39,6 +39,8 @@ LISTED_BYTES = 12 << 20
 # Below this count, a token's own emission probabilities would be mostly noise.
 _LEAST_OWN_COUNT = 16
 
+_MEASURES = "n_tokens long, n_listed long, listed double, context double, unlisted array<struct<token: string, n: int>>"
+
 
 def tokenize(texts: pa.Array) -> Words:
     words = Texts.of(pc.ascii_lower(texts)).words()
@@ -110,15 +112,12 @@ class LanguageModel:
         so repeated rows stay repeated. Other columns are ignored; an empty table gives no rows.
         """
         alphabet, states = self.alphabet, self.states
-        measure = text_function(
-            lambda texts: _measure(alphabet, states, texts),
-            "n_tokens long, n_listed long, listed double, context double, unlisted array<string>",
-        )
+        measure = text_function(lambda texts: _measure(alphabet, states, texts), _MEASURES)
         rows = docs.select(F.struct(*keep).alias("kept"), measure(text_or_empty("text")).alias("text"))
         rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "kept", "text.*"))
 
-        rare = rows.select("row", F.explode("unlisted").alias("token")).join(self.unlisted, "token").groupBy("row")
-        rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare"))
+        rare = rows.select("row", F.inline("unlisted")).join(self.unlisted, "token").groupBy("row")
+        rare = rare.agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare"))
         counted = F.col("listed") + F.zeroifnull("rare")
         smoothed_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         return rows.join(rare, "row", "left").select(
@@ -158,11 +157,10 @@ def fit_language_model(
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = (tokenize(batch["text"][rows]) for rows in slices_of(batch["text"]))
-        counts = pa.concat_tables(pa.table({"token": part.vocabulary, "n": np.bincount(part.codes)}) for part in parts)
-        for summed in counts.group_by("token", use_threads=False).aggregate([("n", "sum")]).to_batches():
-            tokens = summed["token"]
-            yield pa.record_batch({"token": tokens, "ending": endings(tokens), "count": summed["n_sum"]})
+        for rows in slices_of(batch["text"]):
+            tokens = tokenize(batch["text"][rows])
+            distinct = tokens.vocabulary
+            yield pa.record_batch({"token": distinct, "ending": endings(distinct), "count": np.bincount(tokens.codes)})
 
 
 def _split_by_frequency(counts: DataFrame, listed_bytes: int) -> tuple[pa.Table, DataFrame]:
@@ -198,7 +196,10 @@ def _measure(alphabet: Alphabet, states: HiddenMarkovModel, texts: pa.Array) ->
     """
     tokens = tokenize(texts)
     symbols, counts = alphabet.look_up(tokens.vocabulary)
-    owners, missing = tokens.owners(), np.flatnonzero((counts == 0)[tokens.codes])
+    missing = np.flatnonzero((counts == 0)[tokens.codes])
+    unlisted = Words(tokens.vocabulary, tokens.codes[missing], np.searchsorted(missing, tokens.offsets))
+    owners, codes, repeats = unlisted.bags()
+    entries = pa.StructArray.from_arrays([tokens.vocabulary.take(codes), repeats.astype(np.int32)], ["token", "n"])
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[tokens.codes], tokens.offsets[:-1])
@@ -206,8 +207,8 @@ def _measure(alphabet: Alphabet, states: HiddenMarkovModel, texts: pa.Array) ->
     likelihoods = states.log10_likelihoods(symbols[tokens.codes], tokens.offsets)
     return {
         "n_tokens": tokens.lengths,
-        "n_listed": tokens.lengths - np.bincount(owners[missing], minlength=len(texts)),
+        "n_listed": tokens.lengths - unlisted.lengths,
         "listed": per_text(np.log10(counts + 1)),
         "context": likelihoods - per_text(np.log10(alphabet.masses[symbols])),
-        "unlisted": lists_by_owner(tokens.vocabulary.take(tokens.codes[missing]), owners[missing], len(texts)),
+        "unlisted": lists_by_owner(entries, owners, len(texts)),
     }

@@ -42,6 +42,8 @@ def text_function(kernel: Callable[..., pa.Array | Mapping], return_type: str) -
             for rows in slices_of(columns[0]):
                 result = kernel(*(column[rows] for column in columns))
                 yield pa.record_batch(result).to_struct_array() if isinstance(result, Mapping) else result
+            # Arrow would otherwise keep what it has freed, also while the worker serves other tasks.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 
