@@ -71,6 +71,16 @@ class _Piece(NamedTuple):
     times_merged: int
 
 
+def _for_journal(pieces: Sequence[_Piece]) -> list:
+    """Pieces with each name written once, followed by its partitions."""
+    written_together = itertools.groupby(pieces, lambda piece: (piece.name, piece.times_merged))
+    return [(*write, [piece.partition for piece in parts]) for write, parts in written_together]
+
+
+def _from_journal(writes: list) -> list[_Piece]:
+    return [_Piece(name, part, times_merged) for name, times_merged, parts in writes for part in parts]
+
+
 def totals(*key: str, **others: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
     """A merge rule that adds up each column, except those that ``others`` gives another aggregate."""
 
@@ -113,7 +123,7 @@ class Store:
         self.next_batch: int = state["next_batch"]
         self.marks: dict[str, str | float] = dict(state["marks"])
         self._last_written: dict[str, list[_Piece]] = {}
-        self._pieces = {name: [_Piece(*piece) for piece in pieces] for name, pieces in state["pieces"].items()}
+        self._pieces = {table: _from_journal(pieces) for table, pieces in state["pieces"].items()}
 
     def apply(
         self, update: Callable[[Store, DataFrame], Result], rows: DataFrame, batch: int | None = None
@@ -131,7 +141,8 @@ class Store:
         try:
             with short_lived_intermediates(self.spark):
                 result = update(self, rows)
-            self._journal.append({"next_batch": self.next_batch + 1, "marks": self.marks, "pieces": self._pieces})
+            pieces = {table: _for_journal(pieces) for table, pieces in self._pieces.items()}
+            self._journal.append({"next_batch": self.next_batch + 1, "marks": self.marks, "pieces": pieces})
             return result
         finally:
             self._load()
