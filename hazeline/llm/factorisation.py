@@ -8,6 +8,7 @@ time in proportion to its features, not to their pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import PARTIAL_SUM, offsets_of, partial_sum, spans, sum_partials, unpack
+from hazeline.sources.scratch import cached
 
 _ROWS_PER_STEP = 48
 _STEPS_PER_ROUND = 96
@@ -79,20 +81,21 @@ def fit_machine(examples: DataFrame, n_features: int, rank: int, rounds: int, se
     n_shards = math.ceil(examples.count() / _ROWS_PER_SHARD)
     if not n_shards:
         return FactorisationMachine(np.zeros((1 + rank, n_features)))
-    shards = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
 
-    def one_round(start: np.ndarray, round_no: int) -> np.ndarray:
-        def train(shard: pa.Table) -> pa.Table:
-            trained = _descend(start, shard.sort_by("lot"), np.random.default_rng([seed, round_no]))
-            return pa.Table.from_batches([partial_sum(trained - start)])
+    def one_round(shards: DataFrame, start: np.ndarray, round_no: int) -> np.ndarray:
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if shard := list(batches):
+                rows = pa.Table.from_batches(shard).sort_by("lot")
+                yield partial_sum(_descend(start, rows, np.random.default_rng([seed, round_no])) - start)
 
-        change = sum_partials(shards.applyInArrow(train, PARTIAL_SUM), n_shards, start.size)
+        change = sum_partials(shards.mapInArrow(train, PARTIAL_SUM), n_shards, start.size)
         return start + change.reshape(start.shape) / n_shards
 
     vectors = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, (rank, n_features))
     parameters = np.vstack([np.zeros(n_features), vectors])
-    for round_no in range(rounds):
-        parameters = one_round(parameters, round_no)
+    with cached(examples.repartitionById(n_shards, F.pmod("lot", F.lit(n_shards)).cast("int"))) as shards:
+        for round_no in range(rounds):
+            parameters = one_round(shards, parameters, round_no)
     return FactorisationMachine(parameters)
 
 
