@@ -111,6 +111,15 @@ def test_boosting_gives_the_same_trees_with_shuffled_merges_and_frequent_checkpo
     assert_same_rows(boosting.boost(binned, settings).nodes, collected, 0)
 
 
+def test_a_boosting_grid_is_the_same_whether_spread_by_model_or_by_row(binned, monkeypatch):
+    grid = {"trees": (2, 5), "max_depth": (1, 3)}
+    by_model = selection.select_boosted(binned, grid)
+    monkeypatch.setattr(boosting, "_ROWS_FOR_OWN_TASKS", 0)
+    by_row = selection.select_boosted(binned, grid)
+    assert by_row.mean_f1 == by_model.mean_f1
+    assert_same_rows(by_row.model.nodes, by_model.model.nodes, 0)
+
+
 def test_the_node_table_of_a_forest_predicts_what_mllib_does(spark, labelled):
     forest = fit_mllib(labelled, trees=9, max_depth=6, bins=100)
     converted = with_prediction(labelled, from_mllib(spark, forest)).withColumnRenamed("prediction", "converted")
