@@ -162,7 +162,7 @@ class Store:
     def read_previous(self, table: Table) -> DataFrame:
         """The rows as they were before the last batch."""
         pieces = (self._journal.previous() or _EMPTY)["pieces"].get(table.name, [])
-        return self._merged(table, [_Piece(*piece) for piece in pieces])
+        return self._merged(table, _from_journal(pieces))
 
     def is_empty(self, table: Table) -> bool:
         return not self._pieces.get(table.name)
