@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.llm.order_minhash import OrderMinHash
 from hazeline.llm.texts import text_or_empty
 from hazeline.operators.joins import attach
 from hazeline.operators.sampling import exact_sample
@@ -14,6 +15,9 @@ from hazeline.sources.scratch import materialize
 
 MAX_EXAMPLES = 50_000
 
+# Texts that share half their shingles meet in one of these buckets nine times out of ten.
+_ROUGH_SKETCH = OrderMinHash(sample=2, n_buckets=8)
+
 
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
@@ -34,3 +38,15 @@ def labelled_examples(
     chosen = materialize(exact_sample(known, max_examples, key=["doc_id"]))
     texts = docs.select("doc_id", text_or_empty("text").alias("text"), *keep)
     return attach(texts, chosen, "doc_id").select("text", "label", *keep).distinct()
+
+
+def one_per_family(examples: DataFrame) -> DataFrame:
+    """A stored sample without the examples that resemble an earlier one of the same label.
+
+    A text with hundreds of edited copies is one piece of evidence about its words, not hundreds.
+    """
+    examples = examples.withColumn("lot", F.xxhash64("text", "label"))
+    entries = examples.select("lot", "label", F.explode_outer(_ROUGH_SKETCH.of("text")["buckets"]).alias("bucket"))
+    first = F.min("lot").over(Window.partitionBy("label", F.coalesce("bucket", "lot")))
+    later = entries.withColumn("first", first).where("lot > first").select("lot").distinct()
+    return attach(examples, materialize(later), "lot", "anti").drop("lot")

@@ -14,7 +14,6 @@ So a huge family costs about one alignment per member, and still no pair that sh
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.alignment import SLACK, connect
 from hazeline.llm.arrays import offsets_of, pack, unpack
-from hazeline.llm.order_minhash import OrderMinHash, label_occurrences
-from hazeline.llm.texts import Texts, text_function, text_or_empty
+from hazeline.llm.order_minhash import OrderMinHash, hash_words, label_occurrences
+from hazeline.llm.texts import text_function, text_or_empty
 from hazeline.llm.tiles import block_of, every_block
 from hazeline.operators.components import connected_components
 from hazeline.operators.joins import attach
@@ -59,8 +58,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty("text").alias("text"))
-    sketch = text_function(lambda batch: _sketch(batch, likeness.sketch), "digest binary, buckets array<long>")
-    sketches = materialize(texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"))
+    sketches = materialize(texts.select("id", likeness.sketch.of("text").alias("sketch")).select("id", "sketch.*"))
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
     copies = materialize(copies.where("original < last").drop("last"))
@@ -92,26 +90,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return staying.select("row.*")
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash of every word of some texts, and the offsets of the texts among them."""
-    words = Texts.of(texts).words().lower()
-    return words.hashes().astype(np.uint32)[words.codes], words.offsets
-
-
-def _sketch(texts: pa.Array, sketch: OrderMinHash) -> dict:
-    words, offsets = hash_words(texts)
-    return {
-        "digest": [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(words, offsets[1:-1])],
-        "buckets": pa.array(map(sketch.buckets, _shingle_all(words, offsets, sketch)), pa.list_(pa.int64())),
-    }
-
-
-def _shingle_all(words: np.ndarray, offsets: np.ndarray, sketch: OrderMinHash) -> list[np.ndarray]:
-    """The shingles of each text. All are hashed in one go, and those across two texts are left out."""
-    shingles, offsets = sketch.shingles(words), offsets.tolist()
-    return [shingles[start : max(start, end - sketch.shingle_words + 1)] for start, end in zip(offsets, offsets[1:])]
-
-
 def _circles(entries: DataFrame) -> DataFrame:
     """From rows of ``id`` and ``bucket``: the ``hubs`` of each document that shares a bucket, as a stored table."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
@@ -181,7 +159,7 @@ def _connect_tiles(seats: DataFrame, likeness: Likeness) -> DataFrame:
         hub, before = tile["hub"][0].as_py(), tile["class"].to_numpy()
         probes = np.flatnonzero(tile["is_probe"].to_numpy())
         hub_first = probes[np.argsort(before[probes] != hub, kind="stable")]
-        sequences = _shingle_all(*unpack(tile["words"], np.uint32), likeness.sketch)
+        sequences = likeness.sketch.shingles_of_each(*unpack(tile["words"], np.uint32))
         after = connect(sequences, before, hub_first, likeness.threshold)
         moved = dict(zip(before[after != before].tolist(), after[after != before].tolist()))
         columns = {"hub": [hub] * len(moved), "id": list(moved), "root": list(moved.values())}
@@ -200,7 +178,7 @@ def _without_loners(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     def list_shingles(block: pa.Table) -> pa.Table:
         hub, n_shards = block["hub"][0].as_py(), block["n_blocks"][0].as_py()
-        sequences = _shingle_all(*unpack(block["words"], np.uint32), likeness.sketch)
+        sequences = likeness.sketch.shingles_of_each(*unpack(block["words"], np.uint32))
         owners = np.where(block["is_stray"].to_numpy(), block["id"].to_numpy(), hub)
         labelled = np.concatenate([label_occurrences(sequence) for sequence in sequences])
         shingles, owners = _sole_owners(labelled, np.repeat(owners, [len(sequence) for sequence in sequences]), hub)

@@ -7,18 +7,29 @@ the text has them, name a bucket. Two texts meet there only if they agree in con
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 
 from hazeline.llm.arrays import scramble
+from hazeline.llm.texts import Texts, text_function
 
 _STEP = 0x9E3779B97F4A7C15
 _RANKS_AT_ONCE = 1 << 21
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every word of some texts, whatever its case, and the offsets of the texts among them."""
+    words = Texts.of(texts).words().lower()
+    return words.hashes().astype(np.uint32)[words.codes], words.offsets
+
+
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     """Distinct values for the shingles of one text: the n-th occurrence of a shingle gets the same in every text."""
     ordered = np.sort(shingles)
@@ -52,6 +63,18 @@ class OrderMinHash:
         places = np.arange(1, self.n_buckets * self.sample + 1, dtype=np.uint64) * _STEP
         return scramble(places).reshape(self.n_buckets, self.sample) | 1
 
+    def of(self, text: Column | str) -> Column:
+        """A struct of the ``digest`` of all the words of a text that is not null, and its ``buckets``."""
+
+        def sketch(texts: pa.Array) -> dict:
+            words, offsets = hash_words(texts)
+            return {
+                "digest": [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(words, offsets[1:-1])],
+                "buckets": pa.array(map(self.buckets, self.shingles_of_each(words, offsets)), pa.list_(pa.int64())),
+            }
+
+        return text_function(sketch, "digest binary, buckets array<long>")(text)
+
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """A hash of each run of ``shingle_words`` hashed words; none if the text is shorter."""
         size = max(len(words) - self.shingle_words + 1, 0)
@@ -61,6 +84,11 @@ class OrderMinHash:
             result *= _STEP
         return scramble(result)
 
+    def shingles_of_each(self, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The shingles of several texts. All are hashed in one go, and those across two texts are left out."""
+        shingles, extents = self.shingles(words), pairwise(offsets.tolist())
+        return [shingles[start : max(start, end - self.shingle_words + 1)] for start, end in extents]
+
     def buckets(self, shingles: np.ndarray) -> np.ndarray:
         """The buckets of a text; none if it has no shingles."""
         if not len(shingles):

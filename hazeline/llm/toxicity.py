@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.llm.examples import one_per_family
 from hazeline.llm.segments import TAIL_START, ExtremeValueLaw, Segment, combined_surprise, maximal_segments
 from hazeline.llm.texts import MARK, Texts, Words, slices_of, text_function, text_or_empty
 from hazeline.sources.scratch import temporary
@@ -25,8 +26,8 @@ from hazeline.sources.scratch import temporary
 TOXIC_FROM = 0.5
 MAX_TERMS = 100_000
 
-# A word is known by its first 64 characters and, for its unseen forms, by a stem of its first 4.
-_TERM_LENGTHS = 64, 4
+# A word is known by its first 64 characters, and its stem by the first 4 and a mark that no word has.
+_WORD_LENGTH, _STEM_LENGTH, _STEM_MARK = 64, 4, "*"
 
 # The prior of a term's split between toxic and clean texts is a mixture of two Dirichlet
 # distributions of equal strength: nearly all terms are neutral, and a few multiply the odds.
@@ -34,6 +35,10 @@ _PRIOR_STRENGTH = 60.0
 _LOADED_SHARE = 1e-3
 _LOADED_ODDS = 200.0
 
+# Under a stem that occurs only in toxic texts, this much more of the words are presumed loaded. So a
+# new form of an insult is suspect at once, and a harmless word of the same stem is soon cleared.
+_INHERITED_SHARE = 0.5
+
 # An ordinary word must cost a passage something, or the whole text would be one segment.
 _LEAST_COST = 1e-3
 
@@ -41,22 +46,24 @@ _PASSAGE = pa.struct({"start": pa.int32(), "length": pa.int32(), "log_odds": pa.
 _ASSESSMENT = "score double, passages array<struct<start: int, length: int, log_odds: double, e_value: double>>"
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, base_odds: float) -> np.ndarray:
+def log_odds(
+    toxic: np.ndarray, clean: np.ndarray, base_odds: float, loaded_share: np.ndarray | float = _LOADED_SHARE
+) -> np.ndarray:
     """By how much terms found in so many toxic and clean texts raise the log-odds of toxicity."""
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
     evidence, means = [], []
-    for share, odds in (1 - _LOADED_SHARE, base_odds), (_LOADED_SHARE, base_odds * _LOADED_ODDS):
+    for share, odds in (1 - loaded_share, base_odds), (loaded_share, base_odds * _LOADED_ODDS):
         a, b = _PRIOR_STRENGTH * odds / (1 + odds), _PRIOR_STRENGTH / (1 + odds)
-        evidence.append(math.log(share) + log_gamma(toxic + a) + log_gamma(clean + b) - math.lgamma(a) - math.lgamma(b))
+        evidence.append(np.log(share) + log_gamma(toxic + a) + log_gamma(clean + b) - math.lgamma(a) - math.lgamma(b))
         means.append((toxic + a) / (toxic + clean + _PRIOR_STRENGTH))
     mean = (np.exp(evidence - np.logaddexp(*evidence)) * means).sum(axis=0)
     return np.log(mean / (1 - mean) / base_odds)
 
 
-def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """Words as whole terms, and then as stems. A term is marked with its greatest length, as in ``4:idio``."""
-    for length in _TERM_LENGTHS:
-        yield pc.binary_join_element_wise(str(length), pc.utf8_slice_codeunits(vocabulary, 0, length), ":")
+def _terms(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The stems of some words, and the words themselves, as a lexicon spells them."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH), _STEM_MARK, "")
+    return stems, pc.utf8_slice_codeunits(words, 0, _WORD_LENGTH)
 
 
 def _words(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -67,7 +74,7 @@ def _words(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms that speak for toxicity, and the negative score of every ``ordinary`` word.
+    """The scores of words and, for words that are not listed, of stems. All others are ``ordinary``.
 
     ``without[label]`` holds the scores that the terms would have with one example of that label less.
     """
@@ -85,7 +92,7 @@ class Lexicon:
             at = np.flatnonzero(entries >= 0)
             entries = entries[at]
             listed = self.scores[entries] if own_labels is None else self.without[own_labels[owners[at]], entries]
-            scores[at] = np.maximum(scores[at], np.where(listed >= TAIL_START, listed, self.ordinary))
+            scores[at] = np.where(listed >= TAIL_START, listed, self.ordinary)
 
         for text in np.unique(owners[scores > 0]).tolist():
             start = words.offsets[text]
@@ -134,14 +141,15 @@ class ToxicityModel:
 def fit_toxicity(examples: DataFrame, max_terms: int = MAX_TERMS, max_e_value: float = 0.1) -> ToxicityModel:
     """Learn from the bounded sample of ``text`` and ``label`` that :func:`~.examples.labelled_examples` draws.
 
-    The lexicon lists the ``max_terms`` most telling terms. A passage is significant if a clean text
-    of the same length is expected to hold at most ``max_e_value`` as good. The law and the curve are
-    fitted to every example scored as if it had been left out. Without examples of both labels,
-    nothing is toxic.
+    The lexicon lists at most ``max_terms`` telling terms, and as many more words of their stems. A
+    passage is significant if a clean text of the same length is expected to hold at most
+    ``max_e_value`` as good. The law and the curve are fitted to every example scored as if it had been
+    left out, and a family of near copies counts as one. Without both labels, nothing is toxic.
     """
     if not 0 < max_e_value < 1:
         raise ValueError("max_e_value lies between 0 and 1")
-    with temporary(examples.select(text_or_empty("text").alias("text"), "label")) as examples:
+    with temporary(examples.select(text_or_empty("text").alias("text"), "label")) as stored:
+        examples = one_per_family(stored)
         lexicon = _fit_lexicon(examples, max_terms)
 
         def scan(texts: pa.Array, labels: pa.Array) -> dict:
@@ -196,17 +204,43 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     with temporary(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))) as counts:
         all_toxic, all_clean = (1 + (total or 0) for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
         base_odds = all_toxic / all_clean
-        excess = (F.col("toxic") - base_odds * F.col("clean")) / F.sqrt(F.col("toxic") + F.col("clean"))
-        telling = counts.where((F.col("toxic") > 1) & (F.col("toxic") > 2 * base_odds * (F.col("clean") - 1)))
-        telling = telling.orderBy(excess.desc(), "term").limit(max_terms).toArrow()
-
-    toxic, clean = telling["toxic"].to_numpy(), telling["clean"].to_numpy()
-    scores = log_odds(toxic, clean, base_odds)
-    without = np.stack([log_odds(toxic, np.maximum(clean - 1, 0), base_odds), log_odds(toxic - 1, clean, base_odds)])
-    loaded, listed = scores >= TAIL_START, without[0] >= TAIL_START
-    ordinary = math.log((1 - toxic[loaded].sum() / all_toxic) / (1 - clean[loaded].sum() / all_clean))
-    terms = telling["term"].combine_chunks().filter(listed)
-    return Lexicon(terms, scores[listed], without[:, listed], min(ordinary, -_LEAST_COST))
+        listed = _telling_terms(counts, base_odds, max_terms)
+
+    terms, toxic, clean = listed["term"].combine_chunks(), listed["toxic"].to_numpy(), listed["clean"].to_numpy()
+    scores = _term_scores(terms, toxic, clean, base_odds)
+    one_less = (toxic, np.maximum(clean - 1, 0)), (np.maximum(toxic - 1, 0), clean)
+    without = np.stack([_term_scores(terms, *fewer, base_odds) for fewer in one_less])
+    # Every occurrence was counted twice, for its word and for its stem.
+    loaded = (scores >= TAIL_START) & ~_is_stem(terms)
+    ordinary = math.log((1 - 2 * toxic[loaded].sum() / all_toxic) / (1 - 2 * clean[loaded].sum() / all_clean))
+    return Lexicon(terms, scores, without, min(ordinary, -_LEAST_COST))
+
+
+def _is_stem(terms: pa.Array) -> np.ndarray:
+    return pc.ends_with(terms, _STEM_MARK).to_numpy(zero_copy_only=False)
+
+
+def _telling_terms(counts: DataFrame, base_odds: float, max_terms: int) -> pa.Table:
+    """The counts of the terms that most speak for toxicity, and of the commonest words under such stems."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    enriched = counts.where((toxic > 1) & (toxic > 2 * base_odds * (clean - 1)))
+    enriched = enriched.orderBy((base_odds * clean - toxic) / F.sqrt(toxic + clean), "term").limit(max_terms).toArrow()
+    at_best = log_odds(enriched["toxic"].to_numpy(), np.maximum(enriched["clean"].to_numpy() - 1, 0), base_odds)
+    telling = enriched.filter(at_best >= TAIL_START)
+
+    stems = telling["term"].filter(_is_stem(telling["term"])).to_pylist()
+    kin = counts.where(F.concat(F.substring("term", 1, _STEM_LENGTH), F.lit(_STEM_MARK)).isin(stems))
+    kin = kin.orderBy(-(toxic + clean), "term").limit(max_terms).toArrow()
+    return pa.concat_tables([telling, kin.filter(pc.invert(pc.is_in(kin["term"], telling["term"])))])
+
+
+def _term_scores(terms: pa.Array, toxic: np.ndarray, clean: np.ndarray, base_odds: float) -> np.ndarray:
+    """Each word's log-odds under the prior that its stem sets. A stem scores as a word of it never seen."""
+    lift = np.exp(log_odds(toxic, clean, base_odds))
+    purity = np.maximum(base_odds * (lift - 1) / (1 + base_odds * lift), 0)
+    stems, seen = pc.index_in(_terms(terms)[0], terms).fill_null(-1).to_numpy(), ~_is_stem(terms)
+    shares = _LOADED_SHARE + _INHERITED_SHARE * np.append(purity, 0)[stems]
+    return log_odds(toxic * seen, clean * seen, base_odds, shares)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
