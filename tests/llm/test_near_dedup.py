@@ -130,3 +130,9 @@ def test_unusual_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in tuples(kept.select("doc_id"))] == [None, None, 0, 3, 5, 6, 8, 10]
+
+
+def test_ids_may_be_any_64_bit_integers(spark):
+    text, ids = " ".join(prose(random.Random(20), 60)), (-(2**63), -1, 2**63 - 1)
+    docs = small_table(spark, [(doc_id, f"{text} {doc_id}") for doc_id in ids], "doc_id bigint, text string")
+    assert tuples(find_near_duplicates(docs)) == [(doc_id, ids[0], doc_id == ids[0]) for doc_id in ids]
