@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
@@ -11,6 +11,9 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 
 _SALTS = 4096
 
+# Keys are counted in this many hash cells, which bounds the table of hot ones to about a megabyte.
+_CELLS = 1 << 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, measured row by row, is within ``spark.hazeline.broadcastBytes``."""
@@ -34,6 +37,27 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_splitting_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_salt: int = 100_000
+) -> DataFrame:
+    """The inner join of stored ``rows`` whose keys are mostly rare; only the frequent keys are salted.
+
+    This spares the second shuffle of :func:`salted_join`. All rows are counted by the hash cell of
+    their key, and a cell gets one salt for every ``rows_per_salt`` rows, or for twice the mean cell if
+    that is more. So ``table`` is expected to grow by half at most, whatever the skew.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(_CELLS)).alias("_cell")
+    share = F.greatest(F.lit(rows_per_salt), 2 * F.sum("count").over(Window.partitionBy()) / _CELLS)
+    hot = rows.groupBy(cell).count().select("_cell", F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", cell).join(F.broadcast(hot), "_cell", "left").fillna({"_salts": 1}).drop("_cell")
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts")).drop("_salts")
+    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str | None = None) -> DataFrame:
     """Join a stored ``table`` with one row per key: by broadcast if it is small enough, else by a shuffle.
 

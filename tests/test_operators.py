@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.operators import cleaning
 from hazeline.operators.components import connected_components
 from hazeline.operators.features import label_station_hours, standardize
-from hazeline.operators.joins import attach, fits_broadcast
+from hazeline.operators.joins import attach, fits_broadcast, join_splitting_hot_keys
 from hazeline.operators.ordering import number_rows
 from hazeline.operators.pivot import pivot_station_hours
 from hazeline.operators.quantiles import exact_quantiles
@@ -145,6 +145,16 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark,
         assert joined.selectExpr("key", "spark_partition_id()").distinct().where("key = 0").count() == 3
 
 
+def test_only_the_hot_keys_of_a_join_are_split(spark, no_broadcasts, many_partitions):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 200, 7)) AS key")
+    table = spark.range(0, 150).selectExpr("id AS key", "-id AS value")
+    joined = join_splitting_hot_keys(rows, table, "key", spread_by="id", rows_per_salt=10)
+    assert_same_rows(joined, rows.join(table, "key"))
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").distinct().groupBy("key").count()
+    assert tuples(tasks.where("count > 1")) == [(0, 3)]
+    assert join_splitting_hot_keys(rows.limit(0), table, "key", spread_by="id").isEmpty()
+
+
 def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(2).selectExpr("struct(repeat('x', 10000000)) AS wide"))
