@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import pack, scramble
 from hazeline.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
 from hazeline.llm.texts import Texts, Words, lists_by_owner, slices_of, text_function, text_or_empty
+from hazeline.operators.joins import join_splitting_hot_keys
 from hazeline.sources.scratch import materialize, temporary
 from hazeline.standards import SEED
 
@@ -33,7 +34,7 @@ END = " "
 N_ENDINGS = 1 << 10
 MAX_SYMBOLS = 1 << 15
 
-# The most frequent tokens go to every task, up to this size. No hot token is left for the join.
+# The most frequent tokens of the training texts go to every task, up to this size.
 LISTED_BYTES = 12 << 20
 
 # Below this count, a token's own emission probabilities would be mostly noise.
@@ -116,7 +117,9 @@ class LanguageModel:
         rows = docs.select(F.struct(*keep).alias("kept"), measure(text_or_empty("text")).alias("text"))
         rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "kept", "text.*"))
 
-        rare = rows.select("row", F.inline("unlisted")).join(self.unlisted, "token").groupBy("row")
+        # A token that was rare in training may still stand in most of these texts.
+        uses = rows.select("row", F.inline("unlisted"))
+        rare = join_splitting_hot_keys(uses, self.unlisted, "token", spread_by="row").groupBy("row")
         rare = rare.agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare"))
         counted = F.col("listed") + F.zeroifnull("rare")
         smoothed_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
