@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,13 @@ def maximal_segments(peaks: Iterable[tuple[int, float, float]]) -> list[Segment]
     return [Segment(segment.first, segment.last, segment.high - segment.low) for segment in found]
 
 
+def dense_segments(peaks: Sequence[tuple[int, float, float]], greatest_drop: float) -> list[Segment]:
+    """The maximal segments that result if none may bridge a fall of more than ``greatest_drop`` between two peaks."""
+    falls = [at for at in range(1, len(peaks)) if peaks[at - 1][2] - peaks[at][1] > greatest_drop]
+    stretches = (peaks[start:stop] for start, stop in pairwise([0, *falls, len(peaks)]))
+    return [segment for stretch in stretches for segment in maximal_segments(stretch)]
+
+
 @dataclass(frozen=True)
 class ExtremeValueLaw:
     """By chance, ``n`` positions hold about ``rate * n * exp(-decay * s)`` segments of score ``s`` or more.
@@ -85,3 +93,18 @@ def combined_surprise(surprises: Sequence[float]) -> float:
     """
     totals = enumerate(np.cumsum(sorted(surprises, reverse=True)).tolist(), start=1)
     return max((x - (r - 1) * math.log(x) + math.lgamma(r + 1) + math.lgamma(r) for r, x in totals), default=0.0)
+
+
+def frequency_surprise(surprises: Iterable[float]) -> float:
+    """Minus the logarithm of the chance of so many segments, of which none need be surprising by itself.
+
+    The number of segments as good as the ``r``-th best follows a Poisson law whose mean ``e`` is that
+    segment's E-value. It reaches ``r`` with a chance of at most ``exp(-e) e^r / r! / (1 - e / (r + 1))``.
+    Fewer than two segments give 0.
+    """
+    best = 0.0
+    for r, surprise in enumerate(sorted(surprises, reverse=True)[1:], start=2):
+        if surprise > -math.log(r):
+            e = math.exp(-surprise)
+            best = max(best, e + r * surprise + math.lgamma(r + 1) + math.log1p(-e / (r + 1)))
+    return best

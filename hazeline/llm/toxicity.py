@@ -3,7 +3,8 @@
 Every word scores its log-odds of standing in a toxic rather than a clean text. A linear scan finds
 all segments that no extension or trimming improves, so a short insult in a long text is not
 averaged away. The scores that clean texts reach by chance follow an extreme-value law, which says
-which segments are significant and how much they weigh together.
+which segments are significant and how much they weigh together. Insults that lie far apart make
+only weak segments, so the same law also says whether a text has more such bursts than chance allows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.examples import one_per_family
-from hazeline.llm.segments import TAIL_START, ExtremeValueLaw, Segment, combined_surprise, maximal_segments
+from hazeline.llm.segments import (
+    TAIL_START,
+    ExtremeValueLaw,
+    Segment,
+    combined_surprise,
+    dense_segments,
+    frequency_surprise,
+    maximal_segments,
+)
 from hazeline.llm.texts import MARK, Texts, Words, slices_of, text_function, text_or_empty
 from hazeline.sources.scratch import temporary
 
@@ -42,6 +51,9 @@ _INHERITED_SHARE = 0.5
 # An ordinary word must cost a passage something, or the whole text would be one segment.
 _LEAST_COST = 1e-3
 
+# A run of ordinary words that costs more than this parts one burst of loaded words from the next.
+_BURST_DROP = 2.0
+
 _PASSAGE = pa.struct({"start": pa.int32(), "length": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
 _ASSESSMENT = "score double, passages array<struct<start: int, length: int, log_odds: double, e_value: double>>"
 
@@ -84,8 +96,13 @@ class Lexicon:
     without: np.ndarray
     ordinary: float
 
-    def segments(self, words: Words, own_labels: np.ndarray | None = None) -> Iterator[tuple[int, list[Segment]]]:
-        """The number and the segments of each text that has any. With ``own_labels``, no text vouches for itself."""
+    def scan(
+        self, words: Words, own_labels: np.ndarray | None = None
+    ) -> Iterator[tuple[int, list[Segment], list[float]]]:
+        """For each text with a loaded word: its number, its segments and the scores of its bursts.
+
+        With ``own_labels``, no text vouches for itself.
+        """
         scores, owners = np.full(len(words.codes), self.ordinary), words.owners()
         for terms in _terms(words.vocabulary):
             entries = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[words.codes]
@@ -98,8 +115,8 @@ class Lexicon:
             start = words.offsets[text]
             own = scores[start : words.offsets[text + 1]]
             totals, peaks = np.concatenate([[0], np.cumsum(own)]), np.flatnonzero(own > 0)
-            before, after = totals[peaks].tolist(), totals[peaks + 1].tolist()
-            yield text, maximal_segments(zip((start + peaks).tolist(), before, after))
+            rises = list(zip((start + peaks).tolist(), totals[peaks].tolist(), totals[peaks + 1].tolist()))
+            yield text, maximal_segments(rises), [burst.score for burst in dense_segments(rises, _BURST_DROP)]
 
 
 @dataclass(frozen=True)
@@ -116,8 +133,9 @@ class ToxicityModel:
         """A struct of a text's ``score``, from 0 to 1, and all its significant ``passages`` in order.
 
         A passage has its ``start`` (from 0) and ``length`` in code points, its ``log_odds`` and its
-        ``e_value``. A null or empty text has no passages and the lowest score. Texts of any length
-        are scanned in full, and a score depends on nothing but the text, so equal texts tie.
+        ``e_value``. A long text full of scattered insults can score high without any such passage.
+        A null or empty text has no passages and the lowest score. Texts of any length are scanned in
+        full, and a score depends on nothing but the text, so equal texts tie.
         """
         return text_function(self._assess, _ASSESSMENT)(text_or_empty(text))
 
@@ -125,9 +143,9 @@ class ToxicityModel:
         texts = Texts.of(batch)
         words, starts, ends = _words(texts)
         lengths, evidence, passages = words.lengths, np.zeros(len(batch)), [[] for _ in batch]
-        for text, segments in self.lexicon.segments(words):
+        for text, segments, bursts in self.lexicon.scan(words):
             surprises = _significant(self.law, [segment.score for segment in segments], lengths[text], self.max_e_value)
-            evidence[text] = _evidence(surprises)
+            evidence[text] = _evidence(self.law, surprises, bursts, lengths[text])
             origin = texts.offsets[text]
             characters = origin + np.flatnonzero(texts.data[origin : texts.offsets[text + 1]] & 0xC0 != 0x80)
             for number, surprise in surprises.items():
@@ -154,20 +172,22 @@ def fit_toxicity(examples: DataFrame, max_terms: int = MAX_TERMS, max_e_value: f
 
         def scan(texts: pa.Array, labels: pa.Array) -> dict:
             words = _words(Texts.of(texts))[0]
-            found = dict(lexicon.segments(words, labels.to_numpy()))
-            scores = [[segment.score for segment in found.get(text, ())] for text in range(len(texts))]
-            return {"label": labels, "n_words": words.lengths, "scores": pa.array(scores, pa.list_(pa.float64()))}
+            scores, bursts = [[] for _ in texts], [[] for _ in texts]
+            for text, segments, burst_scores in lexicon.scan(words, labels.to_numpy()):
+                scores[text], bursts[text] = [segment.score for segment in segments], burst_scores
+            scores, bursts = (pa.array(lists, pa.list_(pa.float64())) for lists in (scores, bursts))
+            return {"label": labels, "n_words": words.lengths, "scores": scores, "bursts": bursts}
 
-        scanned = text_function(scan, "label int, n_words long, scores array<double>")("text", "label")
-        scanned = examples.select(scanned.alias("example")).select("example.*").toArrow()
+        scanned = text_function(scan, "label int, n_words long, scores array<double>, bursts array<double>")
+        scanned = examples.select(scanned("text", "label").alias("example")).select("example.*").toArrow()
 
     clean = scanned.filter(pc.equal(scanned["label"], 0))
     law = ExtremeValueLaw.fit(np.sort(pc.list_flatten(clean["scores"]).to_numpy()), clean["n_words"].to_numpy().sum())
     if len(clean) in (0, len(scanned)):
         return ToxicityModel(lexicon, law, max_e_value, -math.inf, 0.0)
-    rows = zip(scanned["scores"].to_pylist(), scanned["n_words"].to_pylist())
-    evidence = np.array([_evidence(_significant(law, scores, n_words, max_e_value)) for scores, n_words in rows])
-    return ToxicityModel(lexicon, law, max_e_value, *_fit_curve(evidence, scanned["label"].to_numpy()))
+    rows = zip(*(scanned[name].to_pylist() for name in ("scores", "bursts", "n_words")))
+    evidence = [_evidence(law, _significant(law, scores, n, max_e_value), bursts, n) for scores, bursts, n in rows]
+    return ToxicityModel(lexicon, law, max_e_value, *_fit_curve(np.array(evidence), scanned["label"].to_numpy()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
@@ -181,8 +201,10 @@ def _significant(law: ExtremeValueLaw, scores: list[float], n_words: int, max_e_
     return {number: surprise for number, surprise in surprises if surprise >= -math.log(max_e_value)}
 
 
-def _evidence(surprises: dict[int, float]) -> float:
-    return math.log1p(combined_surprise(list(surprises.values())))
+def _evidence(law: ExtremeValueLaw, surprises: dict[int, float], bursts: list[float], n_words: int) -> float:
+    """What speaks against a text: its significant segments together, or else the number of its bursts."""
+    scattered = frequency_surprise(law.surprise(score, n_words) for score in bursts)
+    return math.log1p(max(combined_surprise(list(surprises.values())), scattered))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
