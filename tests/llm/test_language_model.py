@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.llm import hmm
 from hazeline.llm.arrays import offsets_of
@@ -115,6 +116,12 @@ def test_scores_do_not_depend_on_how_many_tokens_are_joined_instead_of_listed(sp
     assert_same_rows(joined.score(docs), fitted.score(docs), 1e-5)
 
 
+def test_a_token_that_was_rare_in_training_may_stand_in_every_scored_text(spark, no_broadcasts):
+    model = fit_language_model(documents(spark, ["rare words", "words"]), iterations=1, listed_bytes=0)
+    scores = model.score(spark.range(250_000).select(F.col("id").alias("doc_id"), F.lit("rare new").alias("text")))
+    assert tuples(scores.groupBy("n_tokens", "n_known").count()) == [(3, 2, 250_000)]
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     (row,) = fit_language_model(documents(spark, []), iterations=1).score(documents(spark, ["a b"])).collect()
     assert row[1:5] == (3, 0, 0, 0.0) and row.score == pytest.approx(-3 * math.log10(N_ENDINGS))
