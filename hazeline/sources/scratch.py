@@ -10,10 +10,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.sources.filesystem import resolve
 
@@ -74,6 +75,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(write_intermediate(spark, rows.write.parquet))
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """An intermediate table of ``rows`` in which a ``serial`` number tells even equal rows apart.
+
+    The numbers are arbitrary. Because they are stored, every reader and every repeated task sees the same.
+    """
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that nothing reads after the block."""
@@ -107,6 +116,12 @@ class LoopState:
             _remove(spark, outdated)
         return spark.read.schema(rows.schema).parquet(self._folder)
 
+    def advance_by(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """Advance to what ``step`` returns, and remove the intermediate tables that it made on the way."""
+        outside = copy_context()
+        with short_lived_intermediates(spark):
+            return outside.run(self.advance, step())
+
 
 class KeptVersions:
     """An RDD that an iteration derives again and again from itself, kept on the executors.

@@ -7,7 +7,7 @@ import pytest
 from hazeline.sources import filesystem
 from hazeline.sources import store as store_module
 from hazeline.sources.filesystem import Journal
-from hazeline.sources.scratch import KeptVersions, LoopState, materialize, shared_folder
+from hazeline.sources.scratch import KeptVersions, LoopState, materialize, shared_folder, with_serial
 from hazeline.sources.small import small_table
 from hazeline.sources.store import Store, Table, totals
 from tests.helpers import tuples
@@ -89,6 +89,22 @@ def test_a_loop_builds_on_its_previous_state(spark):
     assert tuples(rows) == [(0,), (8,), (16,)]
 
 
+def test_a_step_leaves_nothing_behind_but_its_result(spark):
+    files = []
+
+    def step():
+        files.extend((stored := materialize(spark.range(2))).inputFiles())
+        return stored
+
+    assert tuples(LoopState().advance_by(spark, step)) == [(0,), (1,)]
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_serial_numbers_tell_equal_rows_apart_and_stay_the_same(spark):
+    rows = with_serial(spark.range(100).selectExpr("'same' AS text").repartition(4))
+    assert len(set(tuples(rows))) == 100 and tuples(rows.coalesce(1)) == tuples(rows)
+
+
 @pytest.mark.parametrize("n_entries", [0, 1, 2, 3, 1023, 1440])
 def test_the_last_journal_entry_is_found_without_a_listing(spark, tmp_path, monkeypatch, n_entries):
     for entry in range(n_entries):
