@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.prefix_sums import with_sums_before
 from hazeline.operators.joins import attach
-from hazeline.sources.scratch import materialize
+from hazeline.sources.scratch import materialize, with_serial
 from hazeline.standards import SEED
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -57,24 +57,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Documents are taken whole, however long, and each source ends within one document of its target.
     A null source is a source like any other and a null id an id like any other. A null or blank
-    text has size 0 and is never taken. Rows that agree in id, source and text all count and are
-    taken equally often. Ties in time go by the shuffle, which is a seeded hash, so reruns agree on
-    any partitioning. Other columns are ignored, and an empty table gives an empty plan.
+    text has size 0 and is never taken. Repeated rows queue one behind the other, each as a document
+    of its own. Ties in time go by the shuffle, which is a seeded hash, so reruns agree on any
+    partitioning. Other columns are ignored, and an empty table gives an empty plan.
     """
-    entries, queue = _schedule(docs, recipe)
-    copies = queue.groupBy("entry").agg(F.count("*").alias("copies"))
-    rows = entries.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    planned = rows.join(copies, "entry", "left").fillna({"copies": 0})
+    sized, sources, queue = _schedule(docs.select(_entry(recipe), word_count("text").alias("size")), recipe)
+    copies = queue.groupBy("serial").agg(F.count("*").alias("copies"))
+    planned = attach(sized, sources, "flow", spread_by="serial").join(copies, "serial", "left").fillna({"copies": 0})
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("entry.doc_id", "size", "source_size", "target", taken, "copies", "entry.source")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: the rows of ``docs`` with all their columns, in order and as often as :func:`plan_mix` says."""
-    _, queue = _schedule(docs, recipe)
-    places = materialize(queue.groupBy("entry").agg(F.collect_list("position").alias("positions")))
-    rows = attach(docs.select(_entry(recipe), F.struct("*").alias("row")), places, "entry")
-    return rows.select("row", F.explode("positions").alias("position")).orderBy("position").select("row.*")
+    """The mix itself: the rows of ``docs`` with all their columns, in order and as often as :func:`plan_mix` says.
+
+    Rows that differ only in further columns queue in the order of a hash of those.
+    """
+    entry = _entry(recipe, F.xxhash64(F.to_json(F.expr("struct(* EXCEPT (text))"))).alias("others"))
+    rows, _, queue = _schedule(docs.select(entry, word_count("text").alias("size"), F.struct("*").alias("row")), recipe)
+    places = materialize(queue.groupBy("serial").agg(F.collect_list("position").alias("positions")))
+    taken = attach(rows, places, "serial").select("row", F.explode("positions").alias("position"))
+    return taken.orderBy("position").select("row.*")
 
 
 def word_count(text: Column | str) -> Column:
@@ -82,37 +85,40 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD)).cast("long")
 
 
-def _entry(recipe: Recipe) -> Column:
-    """What identifies a document in the queue. Entries sort in shuffled order, and null fields compare equal."""
+def _entry(recipe: Recipe, *tie_breaks: Column) -> Column:
+    """A document's place in the queue of its source: entries sort in shuffled order."""
     lot = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-    return F.struct(lot.alias("lot"), "doc_id", "source").alias("entry")
+    return F.struct(lot.alias("lot"), "doc_id", "source", *tie_breaks).alias("entry")
 
 
-def _schedule(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    """All entries with the figures of their sources, and each copy taken with its ``position`` in words."""
-    sized = docs.groupBy(_entry(recipe), word_count("text").alias("size")).agg(F.count("*").alias("rows"))
+def _schedule(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Queue rows of ``entry`` and ``size``.
+
+    Returns the rows, stored with their ``serial`` and ``flow``; the figures of each flow; and each
+    copy taken, with its ``position`` in words.
+    """
     # As a struct, the source sorts with null last and joins with null equal to null.
     flow = F.struct(F.isnull("entry.source").alias("is_null"), F.col("entry.source").alias("source"))
-    sized = materialize(sized).withColumns({"flow": flow, "words": F.col("size") * F.col("rows")})
+    rows = with_serial(rows).withColumn("flow", flow)
+    sized = rows.select("flow", "entry", "serial", "size")
     sources, budget = _source_targets(sized, recipe)
 
-    entries = with_sums_before(sized, ["flow", "entry"], words_before=F.col("words"))
-    entries = attach(entries, sources, "flow", spread_by="entry")
+    entries = with_sums_before(sized, ["flow", "entry", "serial"], words_before=F.col("size"))
+    entries = attach(entries, sources, "flow", spread_by="serial")
     sent = F.col("epoch") * F.col("source_size") + F.col("words_before") - F.col("source_start")
     # A copy that would start beyond its source's target never queues, so no source overshoots by more than one.
     waiting = (
         entries.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .where((F.col("words") > 0) & (sent < F.col("target")))
-        .select("entry", "words", ((sent + F.col("words")) / F.col("target")).alias("finish"))
+        .where((F.col("size") > 0) & (sent < F.col("target")))
+        .select("entry", "serial", "size", ((sent + F.col("size")) / F.col("target")).alias("finish"))
     )
-    queue = with_sums_before(materialize(waiting), ["finish", "entry"], position=F.col("words"))
-    described = attach(sized, sources, "flow", spread_by="entry")
-    return described, queue.where(F.col("position") + F.col("words") <= budget)
+    queue = with_sums_before(materialize(waiting), ["finish", "entry"], position=F.col("size"))
+    return rows, sources, queue.where(F.col("position") + F.col("size") <= budget)
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     """Each source with its size, its target and the words of the sources before it; and the budget in words."""
-    sources = sized.groupBy("flow").agg(F.sum("words").alias("source_size"))
+    sources = sized.groupBy("flow").agg(F.sum("size").alias("source_size"))
     sources = with_sums_before(sources, ["flow"], rank=F.lit(1), source_start=F.col("source_size"))
     weight, cap = recipe.weight(F.col("flow.source"), F.col("rank")), F.col("source_size") * recipe.max_epochs
     sources = materialize(sources.withColumns({"weight": weight, "cap": cap}))

@@ -26,7 +26,7 @@ WORDS = ["".join(parts) for parts in itertools.product("ba de ki lo mu ré sa t
 INSULTS = ["grolk", "snarvel", "zibbot"]
 
 # Names that the operators use for their own intermediate and result columns.
-CLASHING = "id row score label size entry weight target position key node kept vector count part rank".split()
+CLASHING = "id row score label size entry weight target position key node kept vector count part rank serial".split()
 
 
 def prose(chance: random.Random, n_words: int) -> list[str]:

@@ -91,6 +91,17 @@ def test_unusual_rows_and_sources_without_weight(spark):
     assert_same_rows(mix_documents(docs, recipe), small_table(spark, rows[2:5] * 2, SCHEMA))
 
 
+def test_a_row_repeated_very_often_is_taken_only_as_far_as_its_target_allows(spark, many_partitions):
+    rows = [(0, "x y", "a")] * 300 + [(number, "x y", "b") for number in range(1, 301)]
+    docs = small_table(spark, [(*row, copy % 7) for copy, row in enumerate(rows)], f"{SCHEMA}, crawl int")
+    plan = plan_mix(docs, RECIPE).groupBy("source").agg(F.count("*"), F.max("target"), F.sum("taken"))
+    assert tuples(plan) == [("a", 300, 400.0, 400), ("b", 300, 800.0, 800)]
+
+    mixed = mix_documents(docs, RECIPE).collect()
+    assert all([row.source for row in mixed[start : start + 3]].count("a") == 1 for start in range(0, 600, 3))
+    assert mix_documents(docs.repartition(4, "crawl"), RECIPE).collect() == mixed
+
+
 @pytest.mark.parametrize("arguments", [([],), ([-1],), ([1], -0.5), ([1], 1.0, 0)])
 def test_a_senseless_recipe_is_refused(arguments):
     with pytest.raises(ValueError, match="a mix needs"):
