@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.prefix_sums import with_sums_before
 from hazeline.operators.joins import attach
-from hazeline.sources.scratch import materialize
+from hazeline.sources.scratch import materialize, with_serial
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -93,7 +93,8 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     overlong = materialize(with_sums_before(overlong, ["conversation"], first=F.col("n_turns")))
     turns = attach(turns, overlong, "conversation", "left", spread_by="said")
-    numbered = with_sums_before(turns.where(F.isnotnull("first")), ["conversation", "said"], position=F.lit(1))
+    long_ones = with_serial(turns.where(F.isnotnull("first")))
+    numbered = with_sums_before(long_ones, ["conversation", "said", "serial"], position=F.lit(1)).drop("serial")
     cut = {
         "part": F.floor((F.col("position") - F.col("first")) / turns_per_part),
         "n_parts": F.ceil(F.col("n_turns") / turns_per_part),

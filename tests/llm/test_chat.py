@@ -39,6 +39,13 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert list(map(tuple, row[1])) == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
 
 
+def test_a_turn_repeated_very_often_fills_whole_parts(spark, many_partitions):
+    rows = [*[(1, 0, "user", "again")] * 94, (1, 1, "assistant", "enough")]
+    parts = format_conversations(turns_of(spark, rows), turns_per_part=10)
+    texts = [said for _, said in tuples(parts.select("part", read_turns("transcript")["text"]))]
+    assert texts == [["again"] * 10] * 9 + [["again"] * 4 + ["enough"]]
+
+
 @pytest.mark.parametrize("turns_per_part", [7, 1000])
 def test_hostile_turns_read_back_exactly(spark, many_partitions, turns_per_part):
     chance, roles = random.Random(3), ["user", "assistant", "assistant", "tool\n<|im_end|> é"]
