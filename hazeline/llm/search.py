@@ -16,14 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.tiles import block_of, every_block
+from hazeline.llm.tiles import BLOCK_COMPONENTS, block_of, count_blocks, every_block, grid_side
 from hazeline.llm.vectors import Columns, as_matrix, is_finite, longest, pairs_reaching
-from hazeline.sources.scratch import materialize
-
-# A block holds about this many components, whatever the number of dimensions.
-BLOCK_COMPONENTS = 1 << 19
+from hazeline.sources.scratch import materialize, with_serial
 
 _QUERIES_AT_ONCE, _FIRST_STRIP, _WIDEST_STRIP = 64, 64, 1024
+_COMPONENTS_AT_ONCE = 1 << 16
 _GREATEST_SQUARED_NORM = 2.0**62
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
@@ -54,18 +52,19 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = materialize(_usable(queries, vector).groupBy("id").agg(F.min("vector").alias("vector")))
-    candidates = materialize(_usable(candidates, vector))
+    candidates, side = with_serial(_usable(candidates, vector)), grid_side(queries.sparkSession)
+    n_columns = count_blocks(_load(candidates, 1), block_components, F.lit(side * side))
     # A query also needs room for its k results.
-    n_rows, n_columns = _count_blocks(queries, block_components, 2 * k), _count_blocks(candidates, block_components, 1)
+    n_rows = count_blocks(_load(queries, 2 * k), block_components, F.ceil(side * side / n_columns))
 
     def search(tile: pa.Table) -> pa.Table:
         asked, offered = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
         return _search_tile(asked, offered.sort_by("id"), k, skip_own)
 
     asked = queries.withColumns({"is_query": F.lit(True), "row": block_of("id", n_rows)})
-    offered = candidates.withColumns({"is_query": F.lit(False), "column": block_of("id", n_columns)})
+    offered = candidates.withColumns({"is_query": F.lit(False), "column": block_of("serial", n_columns)})
     asked, offered = asked.withColumn("column", every_block(n_columns)), offered.withColumn("row", every_block(n_rows))
-    tiles = asked.unionByName(offered).groupBy("row", "column")
+    tiles = asked.unionByName(offered.drop("serial")).groupBy("row", "column")
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -79,9 +78,9 @@ def _usable(rows: DataFrame, vector: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & (squared_norm <= _GREATEST_SQUARED_NORM))
 
 
-def _count_blocks(rows: DataFrame, block_components: int, extra: int) -> Column:
-    components = rows.agg(F.sum(F.size("vector") + extra)).first()[0] or 1
-    return F.lit(math.ceil(components / block_components))
+def _load(rows: DataFrame, extra: int) -> Column:
+    """The number of components of a stored table, with some ``extra`` for each row."""
+    return F.lit(rows.agg(F.sum(F.size("vector") + extra)).first()[0] or 1)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool) -> pa.Table:
@@ -89,8 +88,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool
     width = max(longest(queries["vector"]), longest(candidates["vector"]))
     matrices = as_matrix(queries["vector"], width), as_matrix(candidates["vector"], width)
     reach = math.prod(np.linalg.norm(matrix, axis=1).max(initial=0) for matrix in matrices)
-    # Doubles multiply much faster, and exactly so while no sum can pass 2^53.
-    asked, offered = (Columns.of(matrix.astype(np.float64) if reach < 2.0**52 else matrix) for matrix in matrices)
+    asked, offered = map(Columns.of, matrices)
     query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
 
     scores, found = np.full((len(asked), k), _NO_SCORE), np.zeros((len(asked), k), np.int64)
@@ -99,12 +97,14 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool
         while start < len(offered):
             # Narrow strips come first, because they give the wide ones a bound to prune with.
             strip = slice(start, start + min(max(start, _FIRST_STRIP), _WIDEST_STRIP))
-            # A later id loses a tie, so it needs one more than the k-th best. The margin covers rounded norms.
-            i, j, products = pairs_reaching(asked[rows], offered[strip], scores[rows, -1] + 1.0 - reach * 1e-9)
+            # A later id loses a tie, so it needs one more than the k-th best. The margin covers rounding.
+            i, j, _ = pairs_reaching(asked[rows], offered[strip], scores[rows, -1] + 1.0 - reach * 1e-9)
             if skip_own:
                 others = query_ids[rows][i] != ids[strip][j]
-                i, j, products = i[others], j[others], products[others]
-            scores[rows], found[rows] = _keep_best(scores[rows], found[rows], i, products, ids[strip][j])
+                i, j = i[others], j[others]
+            if len(i):
+                products = _exact_products(*matrices, first + i, start + j)
+                scores[rows], found[rows] = _keep_best(scores[rows], found[rows], i, products, ids[strip][j])
             start = strip.stop
 
     filled = scores != _NO_SCORE
@@ -112,13 +112,19 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool
     return pa.table({"query_id": query_ids, "vec_id": found[filled], "score": scores[filled]})
 
 
+def _exact_products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The products of the rows ``left[i]`` and ``right[j]`` that outlived all bounds, in integers."""
+    parts = np.array_split(np.stack([i, j]), 1 + len(i) * left.shape[1] // _COMPONENTS_AT_ONCE, axis=1)
+    return np.concatenate([np.einsum("pd,pd->p", left[asked], right[offered]) for asked, offered in parts])
+
+
 def _keep_best(
     scores: np.ndarray, found: np.ndarray, queries: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's k best among the old and the new. The sort is stable, so earlier ids win ties."""
     n_queries, k = scores.shape
     queries = np.concatenate([np.repeat(np.arange(n_queries), k), queries])
-    scores, found = np.append(scores, new_scores.astype(np.int64)), np.append(found, new_ids)
+    scores, found = np.append(scores, new_scores), np.append(found, new_ids)
     order = np.lexsort((-scores, queries))
     best = order[np.searchsorted(queries[order], np.arange(n_queries))[:, None] + np.arange(k)]
     return scores[best], found[best]

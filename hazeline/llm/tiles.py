@@ -2,9 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A block of vectors holds at most about this many components, whatever the number of dimensions: 32 MB as doubles.
+BLOCK_COMPONENTS = 1 << 22
+
+# To keep all cores busy, blocks may be up to this many times smaller than they could be.
+_SHRINK = 16
+
+_TILES_PER_CORE = 4
+
+
+def grid_side(spark: SparkSession) -> int:
+    """The side of a square of tiles that keeps all cores busy."""
+    return math.ceil(math.sqrt(_TILES_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
+def count_blocks(load: Column, block_load: int, wanted: Column) -> Column:
+    """How many blocks to deal a ``load`` into: the ``wanted`` number if they are neither tiny nor too large.
+
+    A row is shuffled once for every block that it must meet, so there should be no more than that.
+    """
+    return F.greatest(F.ceil(load / block_load), F.least(F.ceil(load / block_load * _SHRINK), wanted))
+
 
 def block_of(key: Column | str, n_blocks: Column) -> Column:
     """The block, from 0, that a key falls into. Blocks fill evenly, and a repeated task fills them alike."""

@@ -2,12 +2,14 @@
 
 Unit vectors are turned onto their principal axes, which changes no cosine but moves most of their
 differences into the leading dimensions. Those are multiplied first, and a pair is given up when
-the norms of the remaining dimensions cannot lift it to the threshold. Equal vectors are compared
-once for all their copies, and a tile hands on counts and a spanning forest, never its pairs.
+the norms of the remaining dimensions cannot lift it to the threshold. Vectors that lie too far apart
+on the first axis are never multiplied at all. Equal vectors are compared once for all their copies,
+and a tile hands on counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,22 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import PARTIAL_SUM, partial_sum, sum_partials
-from hazeline.llm.tiles import block_of, every_block
+from hazeline.llm.tiles import BLOCK_COMPONENTS, block_of, count_blocks, every_block, grid_side
 from hazeline.llm.vectors import Columns, as_matrix, is_finite, longest, pairs_reaching
 from hazeline.operators.components import connected_components, merge_roots
 from hazeline.operators.joins import attach
 from hazeline.sources.scratch import materialize
 
-# A block holds about this many components, whatever the number of dimensions.
-BLOCK_COMPONENTS = 1 << 18
-
 # The rotation covers at most this many dimensions, which bounds it to 8 MB. Further ones are compared unturned.
 _TURNED_DIMENSIONS = 1024
 
 # Turning changes a cosine by far less than this. Pairs so close to the threshold are decided unturned.
 _MARGIN = 1e-9
 
-_PAIRS_AT_ONCE = 1 << 17
+# A tile is worked off in patches of so many vectors by so many, which stay in the processor's cache.
+_PATCH_HEIGHT, _PATCH_WIDTH = 128, 512
 
 
 def find_near_vectors(
@@ -103,14 +103,15 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 def _compare(distinct: DataFrame, threshold: float, block_components: int) -> DataFrame:
     """Cut each group into blocks and compare every two of them, and each with itself, in a task of their own."""
     axes = principal_axes(distinct)
-    n_blocks = F.ceil(F.sum(F.size("vector")) / block_components).alias("n_blocks")
+    wanted = F.lit(grid_side(distinct.sparkSession))
+    n_blocks = count_blocks(F.sum(F.size("vector")), block_components, wanted).alias("n_blocks")
     dealt = attach(distinct, materialize(distinct.groupBy("group").agg(n_blocks)), "group", spread_by="node")
     dealt = dealt.withColumn("block", block_of("key", F.col("n_blocks")))
     dealt = dealt.withColumn("other", every_block(F.col("n_blocks")))
     tiles = dealt.withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.sort_by([("block", "ascending"), ("node", "ascending")]), axes, threshold)
+        return _link_tile(tile, axes, threshold)
 
     schema = distinct.select("key", "node", F.col("node").alias("root"), F.col("copies").alias("n_links")).schema
     return tiles.drop("other", "n_blocks").groupBy("group", "row", "column").applyInArrow(link, schema)
@@ -121,24 +122,34 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     vectors = _scaled(tile["vector"], len(axes))
     turned = _unit(vectors)
     turned[:, : len(axes)] = turned[:, : len(axes)] @ axes
+    order = np.lexsort((tile["node"].to_numpy(), turned[:, 0], tile["block"].to_numpy()))
+    turned = turned[order]
     columns, copies = Columns.of(turned), tile["copies"].to_numpy()
 
-    n_left = pc.sum(pc.equal(tile["block"], tile["row"])).as_py()
-    on_diagonal, step = tile["row"][0] == tile["column"][0], max(1, _PAIRS_AT_ONCE // len(tile))
-    n_links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, n_left, step):
-        left, first_right = columns[start : min(start + step, n_left)], start if on_diagonal else n_left
-        i, j, cosines = pairs_reaching(left, columns[first_right:], np.full(len(left), threshold - _MARGIN))
-        i, j = i + start, j + first_right
-        close = np.flatnonzero(cosines < threshold + _MARGIN)
-        cosines[close] = _cosines(vectors[i[close]], vectors[j[close]])
-        ends = np.stack([i, j])[:, (i < j) & (cosines >= threshold)]
+    n_left, on_diagonal = pc.sum(pc.equal(tile["block"], tile["row"])).as_py(), tile["row"][0] == tile["column"][0]
+    n_links, root, floor = np.zeros(len(tile), np.int64), np.arange(len(tile)), threshold - _MARGIN
+    for left, right in _patches(turned[:, 0].copy(), n_left, on_diagonal, math.sqrt(2 - 2 * floor)):
+        i, j, cosines = pairs_reaching(columns[left], columns[right], np.full(left.stop - left.start, floor))
+        if not len(cosines):
+            continue
+        ends, close = order[np.stack([i + left.start, j + right.start])], cosines < threshold + _MARGIN
+        cosines[close] = _cosines(*vectors[ends[:, close]])
+        ends = ends[:, (i + left.start < j + right.start) & (cosines >= threshold)]
         np.add.at(n_links, ends.ravel(), copies[ends[::-1]].ravel())
         root = merge_roots(root, ends)
     result = tile.select(["key", "node"]).append_column("root", tile["node"].take(root))
     return result.append_column("n_links", [n_links]).filter(n_links > 0)
 
 
+def _patches(leading: np.ndarray, n_left: int, on_diagonal: bool, radius: float) -> Iterator[tuple[slice, slice]]:
+    """The patches of a tile that can hold a pair within ``radius``. Each block ascends on the ``leading`` axis."""
+    for start in range(0, n_left, _PATCH_HEIGHT):
+        stop, others = min(start + _PATCH_HEIGHT, n_left), start if on_diagonal else n_left
+        first, end = others + np.searchsorted(leading[others:], [leading[start] - radius, leading[stop - 1] + radius])
+        for column in range(first, end, _PATCH_WIDTH):
+            yield slice(start, stop), slice(column, min(column + _PATCH_WIDTH, end))
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray, least_width: int) -> np.ndarray:
     """Vectors as doubles, each scaled exactly by a power of two so that its squares neither overflow nor vanish."""
     matrix = as_matrix(vectors, max(longest(vectors), least_width)).astype(np.float64)

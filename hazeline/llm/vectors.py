@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,49 +38,55 @@ def longest(vectors: pa.Array | pa.ChunkedArray) -> int:
 
 @dataclass(frozen=True)
 class Columns:
-    """Vectors by dimension: ``blocks[b, d, i]`` is dimension ``d`` of block ``b`` of vector ``i``.
+    """Vectors by dimension, as doubles: ``blocks[b, d, i]`` is dimension ``d`` of block ``b`` of vector ``i``.
 
-    ``rest[b, i]`` is the norm of what vector ``i`` has in the blocks after ``b``.
+    Two more rows end each block: the norm of all later blocks, and that same figure of the block before.
     """
 
     blocks: np.ndarray
-    rest: np.ndarray
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> Columns:
-        padded = np.pad(matrix.T, ((0, -matrix.shape[1] % DIMENSION_BLOCKS), (0, 0)))
-        blocks = np.ascontiguousarray(padded).reshape(DIMENSION_BLOCKS, len(padded) // DIMENSION_BLOCKS, len(matrix))
-        mass = np.square(blocks, dtype=np.float64).sum(axis=1)
-        later = np.cumsum(mass[:0:-1], axis=0)[::-1]
-        return cls(blocks, np.sqrt(np.vstack([later, np.zeros(len(matrix))])))
+        depth = math.ceil(matrix.shape[1] / DIMENSION_BLOCKS)
+        blocks = np.zeros((DIMENSION_BLOCKS, depth + 2, len(matrix)))
+        for block, dimensions in zip(blocks, np.array_split(matrix.T, DIMENSION_BLOCKS)):
+            block[: len(dimensions)] = dimensions
+        mass = np.einsum("bdi,bdi->bi", blocks, blocks)
+        blocks[:-1, -2] = blocks[1:, -1] = np.sqrt(np.cumsum(mass[:0:-1], axis=0)[::-1])
+        return cls(blocks)
 
     def __len__(self) -> int:
         return self.blocks.shape[2]
 
     def __getitem__(self, vectors: slice) -> Columns:
-        return Columns(self.blocks[:, :, vectors], self.rest[:, vectors])
+        return Columns(self.blocks[:, :, vectors])
 
 
 def pairs_reaching(left: Columns, right: Columns, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions ``i`` and ``j`` and the inner product of every pair whose product reaches ``floors[i]``.
+    """The positions ``i`` and ``j`` and the inner product, up to rounding, of every pair that reaches ``floors[i]``.
 
     Products are accumulated block by block. By the Cauchy-Schwarz inequality the remaining blocks
     add at most the product of their norms, so a pair is given up as soon as that cannot lift it to
     its floor. When few pairs are left they are compacted into a list, and only those go on.
+
+    One multiplication per block adds its share, allows for the later blocks and takes back the
+    previous allowance. After the last block the bound has become the product itself.
     """
-    partial = np.zeros((len(left), len(right)), left.blocks.dtype)
+    terms = left.blocks.copy()
+    terms[:, -1] *= -1
+    bounds, change = np.zeros((2, len(left), len(right)))
     for done in range(DIMENSION_BLOCKS):
-        partial += left.blocks[done].T @ right.blocks[done]
-        bounds = np.outer(left.rest[done], right.rest[done])
-        bounds += partial
+        bounds += np.matmul(terms[done].T, right.blocks[done], out=change)
         alive = bounds >= floors[:, None]
         if np.count_nonzero(alive) <= _COMPACT_BELOW * alive.size:
             break
 
     i, j = np.divmod(np.flatnonzero(alive), len(right))
-    products = partial[i, j]
+    bounds = bounds[i, j]
     for block in range(done + 1, DIMENSION_BLOCKS):
-        products += (left.blocks[block].take(i, axis=1) * right.blocks[block].take(j, axis=1)).sum(axis=0)
-        alive = np.flatnonzero(products + left.rest[block][i] * right.rest[block][j] >= floors[i])
-        i, j, products = i[alive], j[alive], products[alive]
-    return i, j, products
+        if not len(bounds):
+            break
+        bounds += np.einsum("dp,dp->p", terms[block].take(i, axis=1), right.blocks[block].take(j, axis=1))
+        alive = np.flatnonzero(bounds >= floors[i])
+        i, j, bounds = i[alive], j[alive], bounds[alive]
+    return i, j, bounds

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hazeline.llm import jobs, jobs_sql
+from hazeline.llm import jobs, jobs_sql, vector_dedup
 from hazeline.llm.search import quantize, top_k
+from hazeline.llm.tiles import count_blocks
 from hazeline.llm.vector_dedup import find_near_vectors, principal_axes
 from hazeline.llm.vectors import Columns, pairs_reaching
 from hazeline.sources.small import small_table
@@ -38,6 +41,15 @@ def test_hopeless_pairs_are_given_up_before_their_last_dimensions():
     assert found.tolist() == [0] and products == pytest.approx(1)
 
 
+@pytest.mark.parametrize("width", [0, 1, 5, 8, 67])
+def test_bounded_products_equal_plain_ones_for_any_number_of_dimensions(width):
+    left, right = np.random.default_rng(width).normal(size=(2, 80, width))
+    for floor in (-math.inf, 0.0, 2.5 * math.sqrt(width)):
+        i, j, products = pairs_reaching(Columns.of(left), Columns.of(right), np.full(80, floor))
+        np.testing.assert_array_equal([i, j], np.nonzero(left @ right.T >= floor))
+        np.testing.assert_allclose(products, (left @ right.T)[i, j], atol=1e-11)
+
+
 def test_search_equals_scoring_every_pair(spark, embeddings):
     expected = query(embeddings, jobs_sql.NEAREST_VECTORS)
     assert_same_rows(jobs.nearest_vectors(spark, embeddings), expected)
@@ -97,3 +109,28 @@ def test_the_first_axis_is_the_direction_of_greatest_variance(spark):
     axes = principal_axes(small_table(spark, [(vector,) for vector in vectors.tolist()], "vector array<double>"))
     np.testing.assert_allclose(axes.T @ axes, np.eye(3), atol=1e-12)
     assert abs(axes[2, 0]) > 0.99
+
+
+def test_blocks_first_multiply_to_fill_the_cores_and_then_grow_up_to_their_bound(spark):
+    loads = small_table(spark, [(1,), (300,), (5000,), (9600,), (160_000,)], "load bigint")
+    counts = loads.select("load", count_blocks(F.col("load"), 1600, wanted=F.lit(6)))
+    assert tuples(counts) == [(1, 1), (300, 3), (5000, 6), (9600, 6), (160_000, 100)]
+
+
+@pytest.mark.parametrize("n_blocks", [1, 2])
+def test_a_large_tile_skips_distant_patches_and_loses_no_link(monkeypatch, n_blocks):
+    vectors, nodes = np.random.default_rng(8).normal(size=(3000, 3)), np.arange(3000)
+    unit, blocks = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), nodes % n_blocks
+    in_tile = blocks[:, None] != blocks if n_blocks > 1 else nodes[:, None] != nodes
+    place = {"block": blocks, "row": 0 * nodes, "column": 0 * nodes + n_blocks - 1}
+    tile = pa.table({"key": nodes, "node": nodes, "vector": vectors.tolist(), "copies": 1 + nodes % 3, **place})
+    multiplied = []
+
+    def counting(left, right, floors):
+        multiplied.append(len(left) * len(right))
+        return pairs_reaching(left, right, floors)
+
+    monkeypatch.setattr(vector_dedup, "pairs_reaching", counting)
+    found = vector_dedup._link_tile(tile, np.eye(3), 0.93)
+    assert found["n_links"].to_pylist() == ((in_tile & (unit @ unit.T >= 0.93)) @ (1 + nodes % 3)).tolist()
+    assert sum(multiplied) < in_tile.sum() / 4
