@@ -25,7 +25,7 @@ from hazeline.llm.arrays import pack, scramble
 from hazeline.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
 from hazeline.llm.texts import Texts, Words, lists_by_owner, slices_of, text_function, text_or_empty
 from hazeline.operators.joins import join_splitting_hot_keys
-from hazeline.sources.scratch import materialize, temporary
+from hazeline.sources.scratch import materialize, temporary, with_serial
 from hazeline.standards import SEED
 
 # No word contains a space, so this token cannot be mistaken for one.
@@ -115,15 +115,15 @@ class LanguageModel:
         alphabet, states = self.alphabet, self.states
         measure = text_function(lambda texts: _measure(alphabet, states, texts), _MEASURES)
         rows = docs.select(F.struct(*keep).alias("kept"), measure(text_or_empty("text")).alias("text"))
-        rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "kept", "text.*"))
+        rows = with_serial(rows.select("kept", "text.*"))
 
         # A token that was rare in training may still stand in most of these texts.
-        uses = rows.select("row", F.inline("unlisted"))
-        rare = join_splitting_hot_keys(uses, self.unlisted, "token", spread_by="row").groupBy("row")
+        uses = rows.select("serial", F.inline("unlisted"))
+        rare = join_splitting_hot_keys(uses, self.unlisted, "token", spread_by="serial").groupBy("serial")
         rare = rare.agg(F.sum("n").alias("n_rare"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare"))
         counted = F.col("listed") + F.zeroifnull("rare")
         smoothed_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        return rows.join(rare, "row", "left").select(
+        return rows.join(rare, "serial", "left").select(
             "kept.*",
             "n_tokens",
             (F.col("n_listed") + F.zeroifnull("n_rare")).alias("n_known"),
