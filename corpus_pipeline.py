@@ -8,6 +8,8 @@ table stays empty; each operator's docstring says what becomes of other unusual
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.cli import main
@@ -57,11 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``.
 
     Each result is written as Parquet to the shared checkpoint folder and read again. The result
-    before it is then removed, so the folder never holds more than two copies of the corpus.
+    before it and the stage's working tables are then removed, so no stage adds to the next one's disk.
     """
     docs, stored = jobs.read(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+        docs = stored.advance_by(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
