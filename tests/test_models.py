@@ -47,6 +47,15 @@ def binned(labelled):
     return bin_training_rows(labelled)
 
 
+def scattered_hours(spark, n_rows):
+    """Labelled rows made up for the tests: hashed features, and a category that mostly follows two of them."""
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1000)) / 1000 for name in FEATURES}
+    category = (2 * F.col("pm10") + 2 * F.col("pm25") + F.pmod(F.xxhash64("id"), F.lit(100)) / 100).cast("int")
+    keys = {"ts": F.lit("2024-01-01").cast("timestamp_ntz"), "station": F.col("id").cast("string")}
+    rows = spark.range(n_rows).withColumns({**keys, **features, "fold": (F.col("id") % 2).cast("int")})
+    return rows.withColumn("category", category).drop("id")
+
+
 def gain_over_commonest(rows, commonest):
     return weighted_f1(rows.label, rows.prediction) - weighted_f1(rows.label, commonest)
 
@@ -151,6 +160,30 @@ def test_one_step_per_level_serves_all_trees(binned, monkeypatch):
     assert len(levels) == 2 and levels[0].count() == 60
 
 
+@pytest.mark.parametrize("task_rows", [2000, 6000])
+def test_parcels_stay_small_however_many_rows_a_node_has(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(deep_forest, "TASK_ROWS", task_rows)
+    grove = deep_forest._Grove([0, 1], ForestSettings(2, None), len(FEATURES), 0)
+    _, parcels = deep_forest._split_large_nodes(grove, bin_training_rows(scattered_hours(spark, 6000)))
+    assert parcels.agg(F.max(F.length("rows"))).first()[0] < 5000
+
+
+def test_a_subtree_is_the_same_when_grown_in_small_branches():
+    chance, rows = np.random.default_rng(3), np.zeros(3000, gini.row_type(len(FEATURES)))
+    rows["label"], rows["weight"] = chance.integers(5, size=3000), chance.integers(1, 4, size=3000)
+    rows["codes"][:, :4] = chance.integers(6, size=(3000, 4))
+    (root,) = deep_forest._Grove([0], ForestSettings(1), len(FEATURES), 0).crowns
+
+    def leaves(rows_at_once):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(gini, "_ROWS_AT_ONCE", rows_at_once)
+            nodes = gini.grow_subtree(root, rows, ForestSettings(1, None))
+        reached = nodes[gini.descend(nodes, rows["codes"], nodes["feature"] >= 0)]
+        return len(nodes), reached["path"].tolist(), reached["tally"].tolist()
+
+    assert leaves(1) == leaves(100) == leaves(3000)
+
+
 def test_min_split_counts_distinct_rows_and_not_their_repeats(labelled, binned):
     rows = labelled.toPandas()[list(FEATURES)].values
     for tree in trees_of(deep_forest.grow_forest(binned, ForestSettings(10, None, 5)).nodes.toArrow()):
