@@ -168,6 +168,16 @@ def test_parcels_stay_small_however_many_rows_a_node_has(spark, monkeypatch, tas
     assert parcels.agg(F.max(F.length("rows"))).first()[0] < 5000
 
 
+def test_more_trees_with_small_roots_move_no_more_rows(spark):
+    data = bin_training_rows(scattered_hours(spark, 500))
+
+    def bytes_moved(trees):
+        grove = deep_forest._Grove([0, 1], ForestSettings(trees, None), len(FEATURES), 0)
+        return deep_forest._split_large_nodes(grove, data)[1].agg(F.sum(F.length("rows"))).first()[0]
+
+    assert bytes_moved(40) == bytes_moved(10)
+
+
 def test_a_subtree_is_the_same_when_grown_in_small_branches():
     chance, rows = np.random.default_rng(3), np.zeros(3000, gini.row_type(len(FEATURES)))
     rows["label"], rows["weight"] = chance.integers(5, size=3000), chance.integers(1, 4, size=3000)
