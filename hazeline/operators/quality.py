@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import denoise
 from hazeline.functions.times import day_of, epoch_hour, hour_bit, hours_between, month_of
 from hazeline.operators.cleaning import is_located, is_valid, usable
+from hazeline.operators.partitioning import tasks_for
 from hazeline.operators.pivot import per_pollutant, pivot_station_hours, unpivot
 from hazeline.operators.windows import find_runs, time_slice
 from hazeline.standards import CONCENTRATIONS, HOUR_KEY, POLLUTANTS
@@ -77,8 +78,8 @@ def find_outages(readings: DataFrame, min_hours: int = 2) -> DataFrame:
 def find_stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """The runs of ``min_points`` or more reports of one value by one sensor, whatever their spacing."""
     sensor = ["station", "pollutant"]
-    # The rows travel to their slices in wide form, which is a third of the bytes.
-    wide = pivot_station_hours(readings).repartition("station", time_slice(readings))
+    # The rows travel to their slices in wide form, which is a third of the bytes. A task holds them in long form.
+    wide = pivot_station_hours(readings).repartition(tasks_for(readings), "station", time_slice(readings))
     points = unpivot(wide, HOUR_KEY, "value").dropna().withColumn("value", denoise(F.col("value")))
     runs = find_runs(points, sensor, "value", keep=F.col("n") >= min_points)
     return runs.select(*sensor, "start_ts", "end_ts", F.col("n").alias("n_points"), "value")
