@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hazeline.operators import partitioning
-from hazeline.plans import quality
+from hazeline.plans import index, quality
 from tests.helpers import at, executed_plan, save_table, tuples
 
 
@@ -21,3 +21,9 @@ def test_runs_are_found_in_tasks_sized_by_the_long_rows(spark, readings):
     runs = quality.stuck_sensor_runs(spark, readings)
     assert ", 20), REPARTITION_BY_NUM" in executed_plan(runs)
     assert tuples(runs) == [("a", "PM2.5", at(0), at(99), 100, 37.5)]
+
+
+def test_both_rules_are_compared_in_tasks_of_bounded_size(spark, readings):
+    changes = index.aqi_rule_impact(spark, readings)
+    assert ", 20), REPARTITION_BY_NUM" in executed_plan(changes)
+    assert tuples(changes) == [("a", 0, 1, 100, 1.0)]
