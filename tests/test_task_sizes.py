@@ -27,3 +27,11 @@ def test_both_rules_are_compared_in_tasks_of_bounded_size(spark, readings):
     changes = index.aqi_rule_impact(spark, readings)
     assert ", 20), REPARTITION_BY_NUM" in executed_plan(changes)
     assert tuples(changes) == [("a", 0, 1, 100, 1.0)]
+
+
+def test_clock_windows_get_more_tasks_for_more_hours(spark, readings, monkeypatch):
+    for rows_per_task, n_tasks in (20, 10), (8, 25):
+        monkeypatch.setattr(partitioning, "ROWS_PER_TASK", rows_per_task)
+        hours = index.corrected_aqi(spark, readings)
+        assert f", {n_tasks}), REPARTITION_BY_NUM" in executed_plan(hours)
+        assert tuples(hours) == [(at(hour), "a", None, 37.5, None, None, 100.0, 1) for hour in range(100)]
