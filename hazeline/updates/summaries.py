@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import lookup
 from hazeline.functions.times import day_of, epoch_hour, from_epoch_hour
 from hazeline.operators.cleaning import is_pollutant, usable
+from hazeline.operators.partitioning import tasks_for
 from hazeline.operators.spatial import with_coordinates
 from hazeline.sources.store import Store, Table, by_month, totals
 from hazeline.standards import EXPOSURES
@@ -48,6 +49,7 @@ WINDOW_TOTALS = Table(
     "station string, pollutant string, window_end timestamp_ntz, n bigint, total double",
     by_month("window_end"),
     totals(*_SENSOR, "window_end"),
+    ranges=("window_end", "station"),
 )
 
 
@@ -65,6 +67,7 @@ def update_sliding_exposures(store: Store, readings: DataFrame) -> None:
         .where(is_pollutant(list(lengths)))
         .groupBy(*_SENSOR, epoch_hour(F.col("ts")).alias("hour"))
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        .repartition(tasks_for(readings), *_SENSOR)
         .withColumn("span", F.least(F.lead(hour).over(series) - hour, length))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .withColumns({name: F.when(F.col("offset") == 0, F.col(name)) for name in ("n", "total")})

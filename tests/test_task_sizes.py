@@ -6,6 +6,7 @@ import pytest
 
 from hazeline.operators import partitioning
 from hazeline.plans import index, quality
+from hazeline.streaming import jobs
 from tests.helpers import at, executed_plan, save_table, tuples
 
 
@@ -35,3 +36,10 @@ def test_clock_windows_get_more_tasks_for_more_hours(spark, readings, monkeypatc
         hours = index.corrected_aqi(spark, readings)
         assert f", {n_tasks}), REPARTITION_BY_NUM" in executed_plan(hours)
         assert tuples(hours) == [(at(hour), "a", None, 37.5, None, None, 100.0, 1) for hour in range(100)]
+
+
+def test_exposures_of_several_batches_are_added_up_in_bounded_ranges(spark, readings):
+    exposures = jobs.stream_sliding_exposures(spark, readings)
+    after_shuffle, before_shuffle = executed_plan(exposures).split("Exchange rangepartitioning(window_end")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+    assert tuples(exposures) == [("a", "PM2.5", at(end), 2 * min(end, 24, 124 - end), 37.5) for end in range(1, 124)]
