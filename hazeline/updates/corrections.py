@@ -25,7 +25,11 @@ def _last_received(readings: DataFrame) -> DataFrame:
 
 
 CURRENT_READINGS = Table(
-    "current_readings", f"{TABLES['readings']}, first_received_at timestamp_ntz", by_month("ts"), _last_received
+    "current_readings",
+    f"{TABLES['readings']}, first_received_at timestamp_ntz",
+    by_month("ts"),
+    _last_received,
+    ranges=("ts", "station"),
 )
 
 # Equal rows of a batch are stored once with their number, so a repeated batch adds nothing here either.

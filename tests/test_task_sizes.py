@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hazeline.operators import partitioning
-from hazeline.plans import index, quality
+from hazeline.plans import incremental, index, quality
 from hazeline.streaming import jobs
 from tests.helpers import at, executed_plan, save_table, tuples
 
@@ -43,3 +43,10 @@ def test_exposures_of_several_batches_are_added_up_in_bounded_ranges(spark, read
     after_shuffle, before_shuffle = executed_plan(exposures).split("Exchange rangepartitioning(window_end")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
     assert tuples(exposures) == [("a", "PM2.5", at(end), 2 * min(end, 24, 124 - end), 37.5) for end in range(1, 124)]
+
+
+def test_corrections_are_stored_from_the_ranges_that_merged_them(spark, readings, tmp_path):
+    merged = incremental.merge_reading_corrections(spark, readings, str(tmp_path / "out"))
+    assert tuples(merged) == [(at(hour), "a", "PM2.5", 37.5, at(hour + 9000), at(hour)) for hour in range(100)]
+    pieces = tmp_path.glob("out/*/current_readings/piece=*")
+    assert [len(list(piece.rglob("*.parquet"))) for piece in pieces] == [10, 10]
