@@ -15,9 +15,13 @@ from hazeline.standards import CONCENTRATIONS, HOUR_KEY, POLLUTANTS
 
 
 def find_repeats(readings: DataFrame) -> DataFrame:
-    """The readings delivered more than once, and how far their copies disagree."""
+    """The readings delivered more than once, and how far their copies disagree.
+
+    Repeats are rare, so aggregating before the shuffle would only widen the rows. They travel once, as they are.
+    """
     return (
         usable(readings)
+        .repartition(tasks_for(readings), *HOUR_KEY)
         .groupBy(*HOUR_KEY, "pollutant")
         .agg(
             F.count("*").alias("n_rows"),

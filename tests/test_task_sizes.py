@@ -50,3 +50,10 @@ def test_corrections_are_stored_from_the_ranges_that_merged_them(spark, readings
     assert tuples(merged) == [(at(hour), "a", "PM2.5", 37.5, at(hour + 9000), at(hour)) for hour in range(100)]
     pieces = tmp_path.glob("out/*/current_readings/piece=*")
     assert [len(list(piece.rglob("*.parquet"))) for piece in pieces] == [10, 10]
+
+
+def test_repeats_are_found_with_one_shuffle_of_plain_rows(spark, readings):
+    repeats = quality.repeated_readings(spark, readings)
+    _, before_shuffle = executed_plan(repeats).split("Exchange")
+    assert ", 20), REPARTITION_BY_NUM" in before_shuffle and "Aggregate" not in before_shuffle
+    assert tuples(repeats) == [(at(h), "a", "PM2.5", 2, 1, 37.5, 37.5, 37.5, at(h), at(h + 9000)) for h in range(100)]
