@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from hazeline.operators import partitioning
+from hazeline.operators.features import label_station_hours
+from hazeline.operators.pivot import pivot_station_hours
 from hazeline.plans import incremental, index, quality
+from hazeline.sources.tables import read_table
 from hazeline.streaming import jobs
 from tests.helpers import at, executed_plan, save_table, tuples
 
@@ -38,6 +41,14 @@ def test_clock_windows_get_more_tasks_for_more_hours(spark, readings, monkeypatc
         assert tuples(hours) == [(at(hour), "a", None, 37.5, None, None, 100.0, 1) for hour in range(100)]
 
 
+@pytest.mark.parametrize("pivot", [pivot_station_hours, label_station_hours])
+def test_station_hours_are_averaged_in_tasks_sized_by_the_readings(spark, readings, pivot):
+    hours = pivot(read_table(spark, readings, "readings")).select("ts", "pm25")
+    _, shuffle, *_ = executed_plan(hours).split(", 20), REPARTITION_BY_NUM")
+    assert "Aggregate" not in shuffle.split("FileScan")[0]
+    assert tuples(hours) == [(at(hour), 37.5) for hour in range(100)]
+
+
 def test_exposures_of_several_batches_are_added_up_in_bounded_ranges(spark, readings):
     exposures = jobs.stream_sliding_exposures(spark, readings)
     after_shuffle, before_shuffle = executed_plan(exposures).split("Exchange rangepartitioning(window_end")
