@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.joins import attach
 from hazeline.operators.partitioning import use_all_cores
 from hazeline.schemas import RAW_READINGS
-from hazeline.sources.report_pages import dated, extract_entries, extract_readings, undated
+from hazeline.sources.report_pages import dated, extract_entries, readings_by_page, undated
 from hazeline.sources.scratch import cached, materialize
 from hazeline.sources.store import Store, Table, by_day
 
@@ -62,10 +62,8 @@ CURRENT_REPORTS = Table(
 
 def newest_usable_fetches(pages: DataFrame) -> DataFrame:
     """Of each report among some pages, the newest fetch that has readings."""
-    fetch = ["url", "fetched_at", "page_id"]
-    readings = extract_readings(use_all_cores(pages.select(*fetch, "html"), "page_id"))
-    reading = F.struct("ts", "station", "pollutant", "value")
-    return _newest_fetch(readings.groupBy(*fetch).agg(F.collect_list(reading).alias("readings")))
+    fetches = use_all_cores(pages.select("url", "fetched_at", "page_id", "html"), "page_id")
+    return _newest_fetch(readings_by_page(fetches))
 
 
 def upsert_reports(store: Store, pages: DataFrame) -> None:

@@ -15,6 +15,7 @@ from hazeline.models.ensemble import TreeModel
 from hazeline.models.scoring import with_prediction
 from hazeline.operators.aqi import EXPOSURE_REACH, with_index
 from hazeline.operators.features import Scaler, to_features
+from hazeline.operators.partitioning import tasks_for
 from hazeline.operators.spatial import with_coordinates
 from hazeline.schemas import columns_of
 from hazeline.sources.scratch import materialize
@@ -30,11 +31,17 @@ _SUMMARY = (
     f"ts timestamp_ntz, aqi double, {columns_of(CONCENTRATIONS, 'double')}, revision bigint"
 )
 
+
+def _newest_shares(shares: DataFrame) -> DataFrame:
+    """Shares seldom repeat, so they travel as they are, in one shuffle that also serves the sums per hour and day."""
+    return newest_revision("url", *SERIES_KEY)(shares.repartition(tasks_for(shares, weight=2), *STATION_DAY))
+
+
 # A withdrawn share has no counts, a removed hour is not ``present``, and an emptied summary has no hours.
 SHARES = series_table(
     "report_shares",
     f"url string, {_HOUR}, {columns_of(SUMS, 'double')}, {columns_of(COUNTS, 'bigint')}, revision bigint",
-    newest_revision("url", *SERIES_KEY),
+    _newest_shares,
 )
 HOURS = series_table(
     "station_hours",
@@ -82,13 +89,13 @@ def _replace_reports(store: Store, pages: DataFrame) -> DataFrame:
     """Store the fetches that are newer than their report's current one, and return the shares that they change."""
     fetch = F.struct("fetched_at", "page_id")
     arrived = materialize(newest_usable_fetches(pages))
-    stored = store.look_up(CURRENT_REPORTS, arrived.select("url"))
-    stored = stored.select("url", fetch.alias("old_fetch"), F.col("readings").alias("old_readings"))
-    newer = materialize(arrived.join(stored, "url", "left").where(F.isnull("old_fetch") | (fetch > F.col("old_fetch"))))
-    store.write(CURRENT_REPORTS, newer, merged=True)
+    stored = materialize(store.look_up(CURRENT_REPORTS, arrived.select("url")))
+    compared = arrived.join(stored.select("url", fetch.alias("old_fetch")), "url", "left")
+    store.write(CURRENT_REPORTS, compared.where(F.isnull("old_fetch") | (fetch > F.col("old_fetch"))), merged=True)
+    newer = store.just_written(CURRENT_REPORTS)
+    replaced = stored.join(newer.select("url"), "url", "left_semi")
 
-    added = as_totals(store, newer.select("url", F.inline("readings")), "url")
-    withdrawn = as_totals(store, newer.select("url", F.inline("old_readings")), "url")
+    added, withdrawn = (as_totals(store, own.select("url", F.inline("readings")), "url") for own in (newer, replaced))
     withdrawn = withdrawn.withColumns({name: F.lit(0) for name in (*SUMS, *COUNTS)})
     return totals("url", *SERIES_KEY, revision=F.max)(added.unionByName(withdrawn))
 
