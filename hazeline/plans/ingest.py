combine_reading_sources: stream rows into the monthly files

Symptom: Each task held all its rows while writing the archive, so tasks with large splits spilled to disk.
Evidence: Spark put a sort by month in front of the split CSV write; on 0.09 GB of input it held up to 134 MB in a task, and it grows with the rows of a split.
Fix: Keep a file open per month (up to 120, then Spark sorts the rest) and, as parsing now lasts until the write ends, hand pages to Python 8 MB at a time. Both settings live in a copy of the session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1973 -> 1381 s, shuffle 0.68 -> 0.68 GB, spill 1.59 -> 0.00 GB, read 1.61 -> 1.60 GB, longest task 62 -> 42 s, peak JVM execution memory of a task 671 -> 0 MB; at 6 GB of input CPU 10006 -> 8587 s, shuffle 0.00 -> 0.00 GB, spill 13.44 -> 0.00 GB, read 9.69 -> 9.54 GB, longest task 138 -> 113 s, peak JVM execution memory of a task 940 -> 0 MB; with hot keys, at 1 GB of input CPU 1908 -> 1706 s, shuffle 0.68 -> 0.68 GB, spill 1.63 -> 0.00 GB, read 1.61 -> 1.60 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -12,6 +12,7 @@ from hazeline.functions.numbers import finite
 from hazeline.functions.times import month_of
 from hazeline.operators.partitioning import use_all_cores
 from hazeline.schemas import RAW_READINGS, REJECTED_LINES
+from hazeline.session import with_settings
 from hazeline.sources import report_pages
 from hazeline.sources.csv_lines import LocalFormats, validate_lines
 from hazeline.sources.scratch import cached, new_folder
@@ -38,6 +39,9 @@ LOCAL_MISSING_TEXTS = ("----", "sin dato")
 
 _READING = ("ts", "station", "pollutant", "value")
 
+# A batch of pages stays in memory, in the JVM and in Python, until the last of its readings has been written.
+_SMALL_PAGE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
     """The id and markup of the stored report pages, ready for parsing."""
@@ -173,7 +177,7 @@ def combine_reading_sources(spark: SparkSession, source: str, output: str | None
     archive = reduce(DataFrame.unionByName, tagged).withColumns(
         {**texts, "value": finite(F.col("value")), "month": month_of(F.col("ts"))}
     )
-    n_readings = write_csv(archive, output, "archive", split_by=["month"])
+    n_readings = write_csv(with_settings(archive, _SMALL_PAGE_BATCHES), output, "archive", split_by=["month"])
     report(spark, output, "combine_reading_sources", readings_written=n_readings)
     stored = read_csv(spark, output, "archive", f"source string, {RAW_READINGS}, month date")
     return stored.select("source", "month", *_READING)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from hazeline import schemas
 from hazeline.functions.times import parse_timestamp
+from hazeline.session import with_settings
 from hazeline.sources.filesystem import exists, list_names, write_document
 
 log = logging.getLogger("hazeline")
@@ -38,6 +39,9 @@ _CSV_DIALECT = {
 # noncharacter, which no text contains; unquoted empty fields still read as null.
 _UNUSED_NULL_TEXT = "\uffff"
 
+# A task that splits CSV into folders keeps up to this many files open, such as one per month of ten years.
+MAX_OPEN_FILES = 120
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -153,9 +157,17 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> int:
-    """Write gzipped CSV with headers in place of an earlier table, and return the row count."""
+    """Write gzipped CSV with headers in place of an earlier table, and return the row count.
+
+    By default Spark sorts all rows of a task by ``split_by``, so as to write one file at a time. An open CSV file
+    holds only a small buffer, so here each row goes straight to its file. A task that reaches ``MAX_OPEN_FILES``
+    sorts the rows that it has left.
+    """
     times = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows, counter = _counted(rows.withColumns(times))
+    rows = rows.withColumns(times)
+    if split_by:
+        rows = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+    rows, counter = _counted(rows)
     writer = rows.write.mode("overwrite").partitionBy(*split_by).options(**_CSV_DIALECT)
     writer.csv(claim_output(rows.sparkSession, folder, f"{name}.csv"), compression="gzip", lineSep="\n")
     return counter.get["n"]
