@@ -11,6 +11,7 @@ from hazeline.models.scoring import with_prediction
 from hazeline.operators.aqi import EXPOSURE_REACH, finish_exposures, rolling_means, score_exposures
 from hazeline.operators.cleaning import usable
 from hazeline.operators.features import Scaler, to_features
+from hazeline.operators.partitioning import tasks_for
 from hazeline.operators.pivot import per_pollutant
 from hazeline.operators.windows import with_lookback
 from hazeline.schemas import columns_of
@@ -88,8 +89,17 @@ def update_index(store: Store, readings: DataFrame) -> None:
 
 
 def update_predictions(store: Store, readings: DataFrame, scaler: Scaler, model: TreeModel) -> None:
-    """Upsert the predicted category of the station-hours that the readings change."""
-    days = store.write(HOUR_TOTALS, _arrivals(store, readings))
-    changed = store.read(HOUR_TOTALS, days, store.just_written(HOUR_TOTALS).select(*SERIES_KEY))
+    """Upsert the predicted category of the station-hours that the readings change.
+
+    The totals of a day that is new to the store are complete as written. Only the other days need a join and a merge.
+    """
+    known_days = store.partitions(HOUR_TOTALS)
+    days = set(store.write(HOUR_TOTALS, _arrivals(store, readings)))
+    new_days = store.just_written(HOUR_TOTALS, days - known_days)
+    # Every task loads the model, so the small files of many days share one.
+    changed = new_days.coalesce(tasks_for(new_days))
+    if revisited := days & known_days:
+        keys = store.just_written(HOUR_TOTALS, revisited).select(*SERIES_KEY)
+        changed = changed.unionByName(store.read(HOUR_TOTALS, revisited, keys))
     scored = with_prediction(to_features(changed.select(*HOUR_KEY, *means()), scaler), model)
     store.write(PREDICTIONS, scored.select(*HOUR_KEY, "prediction", store.revision()), merged=True)
