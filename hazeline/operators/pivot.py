stuck_sensor_runs: shuffle the readings once

Symptom: The search for stuck sensors shuffled about four and a half times the bytes that it read.
Evidence: On 0.05 GB the readings moved by station and time to be averaged (164 MB), and the averages moved again by station and time slice (60 MB).
Fix: Send the readings straight to their slice, with the pollutant as a number, and average and search them there. To make room in that task, unwanted runs of one point are dropped before the run aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 873 -> 627 s, shuffle 2.34 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3818 -> 2428 s, shuffle 15.19 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1174 -> 571 MB; with hot keys, at 1 GB of input CPU 864 -> 621 s, shuffle 2.34 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -25,17 +25,28 @@ def per_pollutant(aggregate: Callable[[Column], Column], value: Column, name: st
     ]
 
 
-def by_station_hour(readings: DataFrame) -> GroupedData:
+def by_station_hour(readings: DataFrame, period: Column | None = None) -> GroupedData:
     """The usable readings, grouped in tasks that are sized by their number.
 
     Aggregating before the shuffle would hold all station-hours of a split, many times its stored size.
+    ``period`` is an expression of ``ts`` and one more grouping column. A station's period then stays in one task.
     """
-    return usable(readings).repartition(tasks_for(readings), *HOUR_KEY).groupBy(*HOUR_KEY)
-
-
-def pivot_station_hours(readings: DataFrame) -> DataFrame:
-    """One row per station and time that has a usable reading."""
-    return by_station_hour(readings).agg(*per_pollutant(F.avg, F.col("value")))
+    if period is None:
+        return usable(readings).repartition(tasks_for(readings), *HOUR_KEY).groupBy(*HOUR_KEY)
+    # The pollutant travels as a number, which is shorter than its name and compresses better.
+    names, pollutant = F.lit(list(POLLUTANT_COLUMNS)), F.col("pollutant")
+    return (
+        usable(readings)
+        .withColumn("pollutant", F.array_position(names, pollutant).cast("int"))
+        .repartition(tasks_for(readings), "station", period)
+        .withColumn("pollutant", F.element_at(names, pollutant))
+        .groupBy(*HOUR_KEY, period)
+    )
+
+
+def pivot_station_hours(readings: DataFrame, period: Column | None = None) -> DataFrame:
+    """One row per station and time that has a usable reading. Windows by station and ``period`` need no shuffle."""
+    return by_station_hour(readings, period).agg(*per_pollutant(F.avg, F.col("value")))
 
 
 def pivot_network_hours(readings: DataFrame) -> DataFrame:

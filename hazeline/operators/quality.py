@@ -82,8 +82,8 @@ def find_outages(readings: DataFrame, min_hours: int = 2) -> DataFrame:
 def find_stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """The runs of ``min_points`` or more reports of one value by one sensor, whatever their spacing."""
     sensor = ["station", "pollutant"]
-    # The rows travel to their slices in wide form, which is a third of the bytes. A task holds them in long form.
-    wide = pivot_station_hours(readings).repartition(tasks_for(readings), "station", time_slice(readings))
+    # The readings travel straight to their slices, where they are both averaged and searched for runs.
+    wide = pivot_station_hours(readings, time_slice(readings))
     points = unpivot(wide, HOUR_KEY, "value").dropna().withColumn("value", denoise(F.col("value")))
     runs = find_runs(points, sensor, "value", keep=F.col("n") >= min_points)
     return runs.select(*sensor, "start_ts", "end_ts", F.col("n").alias("n_points"), "value")

@@ -130,15 +130,20 @@ def find_runs(
     folds = {**totals, "_opens": F.max, "_closes": F.max}
     order = Window.partitionBy(*keys, "_slice").orderBy("start_ts")
 
-    def fuse(pieces: DataFrame, adjacent: Column) -> DataFrame:
+    def fuse(pieces: DataFrame, adjacent: Column, wanted: Column) -> DataFrame:
         continues = adjacent & (F.lag(state).over(order) == F.col(state))
         if max_gap is not None:
             continues &= F.col("start_ts") <= F.lag("end_ts").over(order) + F.lit(max_gap)
+        run = F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        alone = (F.col("_starts") == 1) & (F.lead("_starts", default=1).over(order) == 1)
+        # A piece that is a run by itself already has its totals. Unless it is wanted, the aggregate need not hold it.
         return (
             pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
-            .withColumn("_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumns({"_run": run, "_alone": alone})
+            .where(~F.col("_alone") | wanted)
             .groupBy(*keys, "_slice", "_run", state)
             .agg(*(fold(column).alias(column) for column, fold in folds.items()))
+            .where(wanted)
         )
 
     ts = F.col("ts")
@@ -147,5 +152,5 @@ def find_runs(
     )
     at_cut = F.col("_opens") | F.col("_closes")
     # Only the two pieces at the ends of each slice meet in one group; the others stay in their slice.
-    pieces = fuse(points, F.lit(True)).where(at_cut | keep).withColumn("_slice", F.when(~at_cut, F.col("_slice")))
-    return fuse(pieces, F.col("_opens")).where(keep).select(*keys, state, *totals)
+    pieces = fuse(points, F.lit(True), at_cut | keep).withColumn("_slice", F.when(~at_cut, F.col("_slice")))
+    return fuse(pieces, F.col("_opens"), keep).select(*keys, state, *totals)
